@@ -1,0 +1,143 @@
+"""A regression forest kept as a table of nodes, and scoring with it."""
+
+from collections.abc import Iterator, Sequence
+from functools import cached_property
+
+import numpy as np
+import pandas as pd
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
+
+from demandlab.errors import MissingInput
+from demandlab.functions.sql import array, literal, named, quote
+from demandlab.models.trees import Tree
+from demandlab.runtime import checkpoint
+from demandlab.sources.tables import require_columns
+
+# About 200 MB as arrays. A tree of depth 20 has at most half as many nodes.
+MAX_BROADCAST_NODES = 2**22
+
+
+class Forest:
+    """A forest whose forecast is the mean, over its trees, of the reached leaf's value.
+
+    A forest grows with its training data, so its size is checked before it is broadcast.
+    One that is too large is applied a group of trees at a time, with the running sum
+    checkpointed in between, so that no process ever holds more than one group.
+    """
+
+    def __init__(self, nodes: DataFrame):
+        self.nodes = nodes
+
+    @cached_property
+    def _trees(self) -> list[Row]:
+        """One summary row per tree."""
+        figures = named(
+            n_nodes="count(*)",
+            features="collect_set(IF(is_leaf, NULL, feature))",
+            lowest="min(IF(is_leaf, node_value, NULL))",
+            highest="max(IF(is_leaf, node_value, NULL))",
+        )
+        trees = sorted(self.nodes.groupBy("tree_id").agg(*figures).collect())
+        if not trees:
+            raise MissingInput("the forest has no trees")
+        return trees
+
+    @property
+    def n_trees(self) -> int:
+        """The number of trees."""
+        return len(self._trees)
+
+    @property
+    def n_nodes(self) -> int:
+        """The number of nodes in all trees."""
+        return sum(tree.n_nodes for tree in self._trees)
+
+    @cached_property
+    def features(self) -> list[str]:
+        """The columns that the splits read."""
+        return sorted({name for tree in self._trees for name in tree.features})
+
+    def predict(self, features: DataFrame, output: str = "prediction") -> DataFrame:
+        """Add the forecast to a table. Its rows are not shuffled."""
+        require_columns(features, self.features)
+        scored = features.withColumn(output, F.lit(0.0))
+        for group in self._groups[:-1]:
+            trees = self._broadcast(group)
+            scored = checkpoint(scored.withColumn(output, F.col(output) + self._leaf_sum(trees)))
+            trees.destroy()
+        scored = scored.withColumn(output, F.col(output) + self._leaf_sum(self._last_group))
+        # A mean lies within its values' range, which floating-point addition can miss by a bit.
+        lowest = literal(min(tree.lowest for tree in self._trees))
+        highest = literal(max(tree.highest for tree in self._trees))
+        mean = f"least(greatest({quote(output)} / {self.n_trees}, {lowest}), {highest})"
+        return scored.withColumn(output, F.expr(mean))
+
+    @cached_property
+    def _groups(self) -> list[list[int]]:
+        """Runs of tree ids whose nodes fit into one broadcast."""
+        groups, room = [], 0
+        for tree in self._trees:
+            if tree.n_nodes > room:
+                groups.append([])
+                room = MAX_BROADCAST_NODES
+            groups[-1].append(tree.tree_id)
+            room -= tree.n_nodes
+        return groups
+
+    @cached_property
+    def _last_group(self) -> Broadcast:
+        return self._broadcast(self._groups[-1])
+
+    def _broadcast(self, tree_ids: Sequence[int]) -> Broadcast:
+        names = array(map(literal, self.features))
+        nodes = self.nodes.where(F.col("tree_id").between(tree_ids[0], tree_ids[-1])).selectExpr(
+            "tree_id",
+            "node_id",
+            "node_depth",
+            "IF(is_leaf, node_id, left_id) AS left_id",
+            "IF(is_leaf, node_id, right_id) AS right_id",
+            f"int(IF(is_leaf, 0, array_position({names}, feature) - 1)) AS feature",
+            "threshold",
+            "node_value",
+        )
+        table = nodes.toArrow()
+        columns = {name: table[name].to_numpy() for name in table.column_names}
+        return self.nodes.sparkSession.sparkContext.broadcast(list(_link_trees(columns)))
+
+    def _leaf_sum(self, trees: Broadcast) -> Column:
+        def leaf_sum(*columns: pd.Series) -> pd.Series:
+            rows = np.column_stack([column.to_numpy(np.float64) for column in columns])
+            total = np.zeros(len(rows))
+            for tree, node_value in trees.value:
+                total += node_value.take(Tree(*tree).leaves(rows))
+            return pd.Series(total)
+
+        # A forest of bare roots reads no feature, but the function needs some input.
+        inputs = [quote(name) for name in self.features] or [F.lit(0.0)]
+        return F.pandas_udf(leaf_sum, "double")(*inputs)
+
+
+def _link_trees(nodes: dict[str, np.ndarray]) -> Iterator[tuple[tuple, np.ndarray]]:
+    """Each tree's arrays and node values, in plain tuples that any worker can unpickle."""
+    order = np.lexsort((nodes["node_id"], nodes["tree_id"]))
+    for places in np.split(order, np.flatnonzero(np.diff(nodes["tree_id"][order])) + 1):
+        columns = ("node_id", "left_id", "right_id", "feature", "threshold")
+        root = int(nodes["node_depth"][places].argmin())
+        tree = Tree.link(*(nodes[name][places] for name in columns), root)
+        yield tuple(tree), nodes["node_value"][places]
+
+
+def feature_importances(nodes: DataFrame, features: Sequence[str]) -> dict[str, float]:
+    """Each feature's share of a tree's error reduction, averaged over the trees.
+
+    ``nodes`` needs the gain column that training writes. The largest share comes first,
+    ties by name. The shares sum to 1, unless no tree splits at all.
+    """
+    gains = nodes.where("NOT is_leaf").groupBy("tree_id", "feature").agg(*named(gain="sum(gain)"))
+    per_tree = gains.toArrow().to_pandas().sort_values(["tree_id", "feature"])
+    shares = per_tree.gain / per_tree.groupby("tree_id").gain.transform("sum")
+    found = shares.groupby(per_tree.feature).sum() / per_tree.tree_id.nunique()
+    importances = {name: float(found.get(name, 0.0)) for name in features}
+    return dict(sorted(importances.items(), key=lambda item: (-item[1], item[0])))

@@ -1,0 +1,342 @@
+"""Growing a random forest on the cluster, after PLANET (Panda et al., 2009).
+
+1. The rows are binned once and checkpointed in compact blocks.
+2. Roots, and all nodes with more rows than a task should hold, are split level by level:
+   each partition counts histogram cells, Spark sums them by node, and the best cut wins.
+3. Spark then shuffles each tree's rows to the small nodes that remain, and tasks finish
+   those branches side by side, so the deep levels cost no further scans.
+
+Every tree draws from all rows, no task holds more than ``MAX_BRANCH_ROWS`` of them, and
+the nodes stay a DataFrame. MLlib's forest is not used because it has no minimum number of
+rows to split, scans the data again for every level and builds the whole model in one process.
+"""
+
+import math
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial, reduce
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from demandlab.columns import TARGET
+from demandlab.errors import NotEnoughData
+from demandlab.functions.numbers import is_finite
+from demandlab.functions.sql import aliased, array, literal, named, pick, quote
+from demandlab.models.linear import feature_columns
+from demandlab.models.splits import (
+    CELL,
+    MAX_WEIGHT,
+    N_BINS,
+    NODE,
+    SUMS,
+    TREE_STRIDE,
+    Sample,
+    SplitRules,
+    bootstrap,
+    count_cells,
+    grow_branch,
+    left_ids,
+    split_nodes,
+)
+from demandlab.models.trees import Tree
+from demandlab.operators.encoding import baseline_columns, is_binary
+from demandlab.operators.evaluation import labelled
+from demandlab.operators.sampling import ticket
+from demandlab.runtime import checkpoint
+
+MAX_BRANCH_ROWS = 200_000
+BLOCK_ROWS = 50_000
+MIN_TASK_ROWS = 2_000
+MAX_TASK_ROWS = 2_000_000
+
+# Bin edges are quantiles of about this many drawn rows; all rows are then binned by them.
+EDGE_ROWS = 10_000
+
+# Trees are grown in waves of at most this many (tree, row) pairs, but at least one tree.
+# That bounds a wave's shuffle, and its upper nodes, which are collected and broadcast, to
+# about a million; a single tree has at most 2^(MAX_DEPTH + 1) nodes.
+MAX_WAVE_PAIRS = 5_000_000_000
+MAX_DEPTH = 21
+
+_BLOCK_SCHEMA = "tickets binary, bins binary, target binary"
+_BRANCH_SCHEMA = "node_id bigint, bins binary, target binary, weight binary"
+_CELL_SCHEMA = ", ".join(f"{name} bigint" for name in CELL.names)
+_NODE_SCHEMA = f"{_CELL_SCHEMA}, gain double"
+
+
+@dataclass(frozen=True)
+class ForestSettings:
+    """The forest's shape. Row limits count a tree's distinct drawn rows.
+
+    Without ``features_per_split``, a split tries the square root of the feature count.
+    """
+
+    n_trees: int = 100
+    max_depth: int = 20
+    min_rows_to_split: int = 20
+    min_rows_per_leaf: int = 3
+    features_per_split: int | None = None
+    seed: int = 42
+
+    def __post_init__(self) -> None:
+        if not 1 <= self.max_depth <= MAX_DEPTH:
+            raise ValueError(f"max_depth must be 1 to {MAX_DEPTH}")
+        if self.n_trees < 1 or self.min_rows_per_leaf < 1 or self.min_rows_to_split < 2:
+            raise ValueError("a forest needs a tree, a row per leaf and two rows to split")
+
+    def rules(self, n_features: int) -> SplitRules:
+        """The rules for splitting nodes of a table with this many features."""
+        n_candidates = min(self.features_per_split or math.isqrt(n_features), n_features)
+        limits = (self.max_depth, self.min_rows_to_split, self.min_rows_per_leaf)
+        return SplitRules(n_features, n_candidates, *limits, self.seed)
+
+
+class GrownForest(NamedTuple):
+    """A forest's node table, not yet computed, and the features that it could choose from."""
+
+    nodes: DataFrame
+    features: list[str]
+
+
+@dataclass(frozen=True)
+class _Binning:
+    """How features become bin numbers and the target a count of ``target_step``."""
+
+    n_rows: int
+    edges: Mapping[str, list[float]]
+    target_step: float
+    target_range: tuple[float, float]
+
+
+def grow_forest(train: DataFrame, settings: ForestSettings = ForestSettings()) -> GrownForest:
+    """Grow a forest on the rows with a target, without the first indicator of each block."""
+    rows = labelled(train)
+    binning = _learn_binning(rows, settings.seed)
+    rules = settings.rules(len(binning.edges))
+    blocks = checkpoint(
+        rows.selectExpr(f"{ticket(settings.seed)} AS ticket", TARGET, *map(quote, binning.edges))
+        .toDF("ticket", "target", *(f"x{number}" for number in range(rules.n_features)))
+        .repartition(_task_count(rows, binning.n_rows), "ticket")
+        .mapInArrow(partial(_pack_blocks, binning), _BLOCK_SCHEMA)
+    )
+    per_wave = max(MAX_WAVE_PAIRS // binning.n_rows, 1)
+    tree_ids = np.arange(1, settings.n_trees + 1)
+    waves = np.split(tree_ids, range(per_wave, settings.n_trees, per_wave))
+    grown = (_grow_wave(blocks, binning.n_rows, wave, rules) for wave in waves)
+    nodes = next(grown) if len(waves) == 1 else reduce(DataFrame.union, map(checkpoint, grown))
+    return GrownForest(_node_table(nodes, binning), list(binning.edges))
+
+
+def _task_count(frame: DataFrame, n_rows: int) -> int:
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return max(min(cores, math.ceil(n_rows / MIN_TASK_ROWS)), math.ceil(n_rows / MAX_TASK_ROWS))
+
+
+def _learn_binning(rows: DataFrame, seed: int) -> _Binning:
+    columns = feature_columns(rows)
+    found = rows.agg(
+        *named(
+            n="count(*)",
+            n_finite=f"count_if({' AND '.join(is_finite(quote(name)) for name in columns)})",
+            binary=array(map(is_binary, columns)),
+            lowest=f"min({TARGET})",
+            highest=f"max({TARGET})",
+            size=f"sum(abs({TARGET}))",
+        )
+    ).first()
+    if not found.n:
+        raise NotEnoughData(f"no training row has a finite {TARGET}")
+    if found.n_finite < found.n:
+        raise NotEnoughData("the features hold missing or infinite values")
+
+    binary = [name for name, flag in zip(columns, found.binary, strict=True) if flag]
+    baselines = baseline_columns(binary)
+    edges = {name: [0.5] for name in columns if name not in baselines}
+    if continuous := [name for name in edges if name not in binary]:
+        drawn = rows.where(f"pmod({ticket(seed)}, {math.ceil(found.n / EDGE_ROWS)}) = 0")
+        edges |= _quantile_edges(drawn, continuous)
+
+    # The finest power of two at which every weighted sum of targets is an exact double.
+    step = 2.0 ** (math.frexp(MAX_WEIGHT * found.size)[1] - 52)
+    return _Binning(found.n, edges, step, (found.lowest, found.highest))
+
+
+def _quantile_edges(drawn: DataFrame, columns: Sequence[str]) -> dict[str, list[float]]:
+    # Bins narrow towards both ends, where few rows are spread over a wide range of values.
+    shares = (1 - np.cos(np.pi * np.arange(1, N_BINS) / N_BINS)) / 2
+    wanted = array(map(literal, shares.tolist()))
+    found = drawn.selectExpr(*(f"percentile({quote(name)}, {wanted})" for name in columns)).first()
+    return {name: sorted(set(edges)) for name, edges in zip(columns, found, strict=True)}
+
+
+def _grow_wave(
+    blocks: DataFrame, n_rows: int, tree_ids: np.ndarray, rules: SplitRules
+) -> DataFrame:
+    spark = blocks.sparkSession
+    upper = np.zeros(len(tree_ids), NODE)
+    upper["node_id"], upper["n_rows"] = tree_ids * TREE_STRIDE + 1, rules.min_rows_to_split
+    while (large := _is_large(upper) & rules.is_open(upper)).any():
+        shared = spark.sparkContext.broadcast((upper, large))
+        upper = np.concatenate([upper[~large], _split_on_cluster(blocks, shared, rules)])
+        upper = upper[upper["node_id"].argsort()]
+        shared.destroy()
+
+    small = rules.is_open(upper)
+    shared = spark.sparkContext.broadcast((upper, small))
+
+    def finish(branch: pa.Table) -> pa.Table:
+        sample = Sample(
+            _unpack(branch["bins"], np.uint8).reshape(-1, rules.n_features),
+            _unpack(branch["target"], np.float64),
+            _unpack(branch["weight"], np.uint8),
+        )
+        return pa.table(_to_arrow(grow_branch(branch["node_id"][0].as_py(), sample, rules)))
+
+    return (
+        blocks.mapInArrow(partial(_send_to_branches, shared), _BRANCH_SCHEMA)
+        .repartition(_task_count(blocks, n_rows * len(tree_ids)), "node_id")
+        .groupBy("node_id")
+        .applyInArrow(finish, _NODE_SCHEMA)
+        .union(spark.createDataFrame(pa.table(_to_arrow(upper[~small]))).coalesce(1))
+    )
+
+
+def _is_large(nodes: np.ndarray) -> np.ndarray:
+    return (nodes["node_id"] % TREE_STRIDE == 1) | (nodes["n_rows"] > MAX_BRANCH_ROWS)
+
+
+def _split_on_cluster(blocks: DataFrame, shared: Broadcast, rules: SplitRules) -> np.ndarray:
+    """One level: the chosen nodes with their splits, and their successors."""
+
+    def choose(summed: pa.Table) -> pa.Table:
+        ordered = summed.sort_by([(name, "ascending") for name in ("node_id", "feature", "bin")])
+        nodes, successors = split_nodes(_from_arrow(ordered, CELL), rules)
+        kept = np.concatenate([nodes[nodes["gain"] > 0], successors[successors["n_rows"] > 0]])
+        return pa.table(_to_arrow(kept))
+
+    decided = (
+        blocks.mapInArrow(partial(_count_partition, shared, rules), _CELL_SCHEMA)
+        .groupBy("node_id", "attempt", "feature", "bin")
+        .agg(*(F.sum(name).alias(name) for name in SUMS))
+        .groupBy(F.expr("node_id div 1024"))
+        .applyInArrow(choose, _NODE_SCHEMA)
+    )
+    return _from_arrow(decided.toArrow(), NODE)
+
+
+def _node_table(nodes: DataFrame, binning: _Binning) -> DataFrame:
+    """From bins and sums back to feature names, thresholds and target values."""
+    position = f"(node_id % {TREE_STRIDE})"
+    edges = array(array(map(literal, edges)) for edges in binning.edges.values())
+    step, (lowest, highest) = literal(binning.target_step), map(literal, binning.target_range)
+    columns = {
+        "node_id": "node_id",
+        "tree_id": f"node_id div {TREE_STRIDE}",
+        "node_depth": f"length(bin({position})) - 1",
+        "is_leaf": "gain = 0",
+        "feature": f"IF(gain = 0, '', {pick(binning.edges, 'int(feature)')})",
+        "threshold": f"IF(gain = 0, 0D, {edges}[int(feature)][int(bin)])",
+        "left_id": f"IF(gain = 0, node_id, node_id + {position})",
+        "right_id": f"IF(gain = 0, node_id, node_id + {position} + 1)",
+        "node_value": f"least(greatest(total / weight * {step}, {lowest}), {highest})",
+        "n_rows": "n_rows",
+        "gain": f"gain * {step} * {step}",
+    }
+    return nodes.selectExpr(*aliased(columns))
+
+
+def _pack_blocks(binning: _Binning, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn rows into blocks: one Spark row for many training rows, one byte per feature."""
+
+    def block(rows: pa.Table) -> pa.RecordBatch:
+        tickets, target, *features = (column.to_numpy() for column in rows.columns)
+        bins = np.column_stack(list(map(np.searchsorted, binning.edges.values(), features)))
+        columns = {
+            "tickets": tickets,
+            "bins": bins.astype(np.uint8),
+            "target": np.rint(target / binning.target_step),
+        }
+        return pa.record_batch({name: [values.tobytes()] for name, values in columns.items()})
+
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= BLOCK_ROWS:
+            yield block(pa.Table.from_batches(waiting))
+            waiting = []
+    if waiting:
+        yield block(pa.Table.from_batches(waiting))
+
+
+def _rows_in_chosen_nodes(
+    shared: Broadcast, batches: Iterator[pa.RecordBatch]
+) -> Iterator[tuple[np.ndarray, np.ndarray, Sample]]:
+    """Per block and tree: the chosen nodes that rows reach, each row's node, and the rows."""
+    upper, chosen = shared.value
+    bounds = np.flatnonzero(np.diff(upper["node_id"] // TREE_STRIDE)) + 1
+    trees = [
+        (nodes, wanted, _link(nodes))
+        for nodes, wanted in zip(np.split(upper, bounds), np.split(chosen, bounds), strict=True)
+        if wanted.any()
+    ]
+    for block in (block for batch in batches for block in batch.to_pylist()):
+        tickets, target = np.frombuffer(block["tickets"], np.int64), np.frombuffer(block["target"])
+        bins = np.frombuffer(block["bins"], np.uint8).reshape(len(tickets), -1)
+        for nodes, wanted, tree in trees:
+            sample = bootstrap(tickets, bins, target, nodes["node_id"][0] // TREE_STRIDE)
+            at = tree.leaves(sample.bins)
+            reached = wanted & (np.bincount(at, minlength=len(nodes)) > 0)
+            if reached.any():
+                rows = np.flatnonzero(wanted.take(at))
+                yield nodes[reached], (np.cumsum(reached) - 1).take(at[rows]), sample.take(rows)
+
+
+def _link(nodes: np.ndarray) -> Tree:
+    ids, is_split = nodes["node_id"], nodes["gain"] > 0
+    left = np.where(is_split, left_ids(ids), ids)
+    return Tree.link(ids, left, left + is_split, nodes["feature"], nodes["bin"].astype(np.uint8))
+
+
+def _count_partition(
+    shared: Broadcast, rules: SplitRules, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for nodes, at, sample in _rows_in_chosen_nodes(shared, batches):
+        yield _to_arrow(count_cells(nodes, at, sample, rules))
+
+
+def _send_to_branches(
+    shared: Broadcast, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """One Spark row per block and open node, holding the rows that reach the node."""
+    for nodes, at, sample in _rows_in_chosen_nodes(shared, batches):
+        ends = np.cumsum(np.bincount(at))
+        by_node = sample.take(at.astype(np.min_scalar_type(len(nodes))).argsort(kind="stable"))
+        packed = {name: _pack(values, ends) for name, values in by_node._asdict().items()}
+        yield pa.record_batch({"node_id": nodes["node_id"].copy(), **packed})
+
+
+def _pack(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """One binary value for each run of rows that stops at ``ends``."""
+    offsets = (np.append(0, ends) * values[:1].nbytes).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(ends), buffers)
+
+
+def _unpack(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_numpy()), dtype)
+
+
+def _to_arrow(records: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({name: records[name].copy() for name in records.dtype.names})
+
+
+def _from_arrow(table: pa.Table, dtype: np.dtype) -> np.ndarray:
+    records = np.empty(len(table), dtype)
+    for name in dtype.names:
+        records[name] = table[name].to_numpy()
+    return records

@@ -1,0 +1,53 @@
+"""Decision trees as flat arrays, walked for a whole batch of rows at once."""
+
+from typing import NamedTuple, Self
+
+import numpy as np
+
+# Rows that have reached a leaf are set aside after this many steps.
+_STEPS_PER_SWEEP = 4
+
+
+class Tree(NamedTuple):
+    """One tree with its nodes in ``node_id`` order.
+
+    ``children`` holds the places of each node's left and right child in turn. A leaf is
+    both of its own children, so a row that has arrived can safely take further steps.
+    """
+
+    node_id: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+    children: np.ndarray
+    root: int
+
+    @classmethod
+    def link(
+        cls,
+        node_id: np.ndarray,
+        left_id: np.ndarray,
+        right_id: np.ndarray,
+        feature: np.ndarray,
+        threshold: np.ndarray,
+        root: int = 0,
+    ) -> Self:
+        """Build a tree from node columns that are sorted by ``node_id``."""
+        children = np.searchsorted(node_id, np.column_stack([left_id, right_id]).ravel())
+        return cls(node_id, feature.astype(np.intp), np.ascontiguousarray(threshold), children, root)
+
+    def leaves(self, rows: np.ndarray) -> np.ndarray:
+        """The place of the leaf that each row reaches, going left at values <= threshold."""
+        n_rows, n_features = rows.shape
+        values = rows.ravel()
+        reached = np.empty(n_rows, np.intp)
+        moving = np.arange(n_rows)
+        at = np.full(n_rows, self.root)
+        while moving.size:
+            row_start = moving * n_features
+            for _ in range(_STEPS_PER_SWEEP):
+                right = values.take(row_start + self.feature.take(at)) > self.threshold.take(at)
+                at = self.children.take(2 * at + right)
+            reached[moving] = at
+            inner = np.flatnonzero(self.children.take(2 * at) != at)
+            moving, at = moving.take(inner), at.take(inner)
+        return reached
