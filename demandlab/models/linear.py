@@ -130,7 +130,7 @@ def fit_per_group(
     summary = named(
         n_rows="count(x0)",
         mean=array(f"avg({x})" for x in values),
-        varies=array(f"min({x}) < max({x})" for x in values),
+        varies=array(f"coalesce(min({x}) < max({x}), false)" for x in values),
         covariance=array(
             f"covar_pop({x}, {y})" for x, y in combinations_with_replacement(values, 2)
         ),
