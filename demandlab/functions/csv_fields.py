@@ -44,16 +44,17 @@ def line_content(line: str) -> str:
 
 
 def split_fields(line: str) -> str:
-    """The line's fields, still quoted, as an array; null if its quoting is invalid."""
+    """The line's fields, unquoted, as an array; null if its quoting is invalid."""
     ended = f"concat({line}, ',')"
+    quoted = f"regexp_extract_all({ended}, r'({_FIELD}),', 1)"
     return (
         f"CASE WHEN NOT contains({line}, {_QUOTE}) THEN split({line}, ',')"
         rf" WHEN {ended} RLIKE r'\A(?:(?:{_FIELD}),)*+\z'"
-        f" THEN regexp_extract_all({ended}, r'({_FIELD}),', 1) END"
+        f" THEN transform({quoted}, field -> {_unquote('field')}) END"
     )
 
 
-def unquote(field: str) -> str:
+def _unquote(field: str) -> str:
     """The text that a valid field stands for."""
     inner = f"substring({field}, 2, length({field}) - 2)"
     return (
@@ -62,5 +63,5 @@ def unquote(field: str) -> str:
 
 
 def is_missing(text: str) -> str:
-    """Whether an unquoted field is exactly one of the spellings of a missing value."""
+    """Whether a field is exactly one of the spellings of a missing value."""
     return f"({text} IN ({', '.join(map(literal, MISSING_SPELLINGS))}))"

@@ -21,7 +21,9 @@ def finite(number: str) -> str:
 
 def parse_number(text: str) -> str:
     """The finite decimal number that the text spells, else null."""
-    return finite(f"IF({text} RLIKE r'{_DECIMAL_NUMBER}', try_cast({text} AS DOUBLE), NULL)")
+    number = f"IF({text} RLIKE r'{_DECIMAL_NUMBER}', try_cast({text} AS DOUBLE), NULL)"
+    # Unlike ``finite``, this rules out an overflow without parsing the text twice.
+    return f"nullif(nullif({number}, double('inf')), double('-inf'))"
 
 
 def round_half_even(number: str, decimals: int) -> str:

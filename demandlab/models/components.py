@@ -11,6 +11,11 @@ from pyspark.sql import DataFrame
 from demandlab.errors import NotEnoughData
 from demandlab.operators.scaling import Scaler, fit_scalers
 
+SCREE_SCHEMA = (
+    "component_no int, explained_ratio double, cumulative_ratio double,"
+    " is_k90 boolean, is_k95 boolean, is_elbow boolean"
+)
+
 # Figures that differ by less than this are equal but for floating-point noise.
 _TIE = 1e-12
 

@@ -1,22 +1,20 @@
-"""Least-squares models: one for a whole feature table, or one per group of rows.
+"""The linear model, and fitting it to a feature table by least squares.
 
 Wherever a function takes ``Moments``, the target is their last column.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
 from typing import Self
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandlab.columns import INTERCEPT, ROW_ID, TARGET
 from demandlab.errors import NotEnoughData
-from demandlab.functions.numbers import is_finite, weighted_sum
-from demandlab.functions.sql import aliased, array, literal, named, quote
+from demandlab.functions.numbers import weighted_sum
+from demandlab.functions.sql import literal, quote
 from demandlab.models.solvers import least_squares
 from demandlab.operators.encoding import baseline_columns
 from demandlab.operators.evaluation import labelled
@@ -113,55 +111,3 @@ def training_moments(train: DataFrame) -> Moments | None:
 def fit_linear(train: DataFrame) -> LinearModel:
     """Fit the linear demand model to a feature table in one scan."""
     return fit_without_baselines(require_usable(training_moments(train)), feature_columns(train))
-
-
-def fit_per_group(
-    table: DataFrame, key: str, features: Sequence[str], target: str, min_rows: int
-) -> DataFrame:
-    """Fit a model per non-null ``key`` on the group's rows in which all values are finite.
-
-    Returns the key, n_rows, intercept, one coef_ column per feature, r2 and rmse; a group
-    with fewer than ``min_rows`` has only n_rows. Built-in aggregates reduce each group to a
-    covariance matrix before the shuffle, so a group's size doesn't matter.
-    """
-    columns = [quote(name) for name in (*features, target)]
-    usable = " AND ".join(map(is_finite, columns))
-    values = {f"x{i}": f"IF(usable, double({name}), NULL)" for i, name in enumerate(columns)}
-    summary = named(
-        n_rows="count(x0)",
-        mean=array(f"avg({x})" for x in values),
-        varies=array(f"coalesce(min({x}) < max({x}), false)" for x in values),
-        covariance=array(
-            f"covar_pop({x}, {y})" for x, y in combinations_with_replacement(values, 2)
-        ),
-    )
-    outputs = ["intercept", *(f"coef_{name}" for name in features), "r2", "rmse"]
-    solve = F.pandas_udf(_solve_groups, "array<double>")
-    enough_rows = F.expr(f"IF(n_rows >= {min_rows}, n_rows, 0)")
-    return (
-        table.where(f"{quote(key)} IS NOT NULL")
-        .withColumn("usable", F.expr(usable))
-        .selectExpr(quote(key), *aliased(values))
-        .groupBy(quote(key))
-        .agg(*summary)
-        .withColumn("fit", solve(enough_rows, "mean", "varies", "covariance"))
-        .selectExpr(
-            quote(key), "n_rows", *aliased({name: f"fit[{i}]" for i, name in enumerate(outputs)})
-        )
-    )
-
-
-def _solve_groups(
-    counts: pd.Series, means: pd.Series, varying: pd.Series, covariances: pd.Series
-) -> pd.Series:
-    def solve(n: int, mean: np.ndarray, varies: np.ndarray, triangle: np.ndarray) -> list | None:
-        if not n:
-            return None
-        upper = np.triu_indices(len(mean))
-        scatter = np.empty((len(mean), len(mean)))
-        scatter[upper] = scatter.T[upper] = n * triangle
-        moments = Moments(n, mean, scatter * np.outer(varies, varies), np.zeros_like(varies))
-        weights = least_squares_weights(moments)
-        return [intercepts(moments, weights), *weights, *fit_quality(moments, weights)]
-
-    return pd.Series(list(map(solve, counts, means, varying, covariances)), dtype=object)

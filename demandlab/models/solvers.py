@@ -76,8 +76,8 @@ def _sign_search(
     tolerance = OPTIMALITY_TOLERANCE * np.abs(cross).max()
     for _ in range(MAX_STEPS):
         active = np.flatnonzero(signs)
-        goal = np.zeros_like(weights)
-        goal[active] = np.linalg.solve(hessian[active][:, active], (cross - penalty * signs)[active])
+        goal, shrunk = np.zeros_like(weights), cross - penalty * signs
+        goal[active] = np.linalg.solve(hessian[active][:, active], shrunk[active])
         flipping = np.flatnonzero(goal * signs < 0)
         if flipping.size:
             steps = weights[flipping] / (weights[flipping] - goal[flipping])

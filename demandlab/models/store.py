@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from demandlab.columns import CATEGORICAL_INPUTS, INTERCEPT, NUMERIC_INPUTS
 from demandlab.errors import DemandLabError, MissingInput
-from demandlab.models.forest import Forest
+from demandlab.models.forest.scoring import Forest
 from demandlab.models.linear import LinearModel
 from demandlab.models.transform import FeatureTransform, NumericInput
 from demandlab.operators.encoding import Encoder

@@ -1,6 +1,6 @@
 """Turning export rows into typed records, and audits of what that does to the values."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,7 @@ from demandlab.functions.dates import day_first_seconds, is_day_first
 from demandlab.functions.sql import aliased, literal, named, quote
 from demandlab.functions.text import clean_category, clean_text, numeric_id
 from demandlab.operators.missing import present_values
-from demandlab.operators.profiling import level_counts
+from demandlab.operators.profiling import column_kinds, level_counts
 
 
 class Rule(NamedTuple):
@@ -38,22 +38,24 @@ _LOSS_COUNTERS = {
 }
 
 
-def clean_records(export: DataFrame) -> DataFrame:
+def clean_records(export: DataFrame, keys: Collection[str] = (ROW_ID,)) -> DataFrame:
     """Clean a table or stream of export rows in one projection; no row is dropped.
 
     Unreadable, emptied and non-finite values become null. The rule of an absent column is
-    skipped, and columns without a rule, such as row identifiers, pass through.
+    skipped. Further text columns are trimmed and lower-cased, except for the row's ``keys``.
     """
-    return export.selectExpr(*aliased(_clean_columns(export)))
+    return export.selectExpr(*aliased(_clean_columns(export, keys)))
 
 
-def _clean_columns(export: DataFrame) -> dict[str, str]:
+def _clean_columns(export: DataFrame, keys: Collection[str] = ()) -> dict[str, str]:
+    _, text_columns = column_kinds(export)
     columns = {}
     for name, value in present_values(export).items():
         if name in RULES:
             columns[RULES[name].output] = RULES[name].expression(value)
         elif name not in DROPPED_COLUMNS:
-            columns[name] = value
+            is_free_text = name in text_columns and name not in keys
+            columns[name] = clean_text(value) if is_free_text else value
     if "date_timestamp" in columns:
         columns["date_timestamp"] = columns.pop("date_timestamp")
     return columns

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from demandlab.columns import DEMAND
-from demandlab.functions.csv_fields import is_missing, line_content, split_fields, unquote
+from demandlab.functions.csv_fields import is_missing, line_content, split_fields
 from demandlab.functions.numbers import parse_number
 from demandlab.functions.sql import aliased, array, literal, named
 from demandlab.operators.cleaning import DROPPED_COLUMNS
@@ -36,8 +36,9 @@ _STATUS = """
 
 
 def _split(lines: DataFrame) -> DataFrame:
+    # As the output of a generator, the fields are not computed again by each filter on them.
     return lines.selectExpr("*", f"{line_content('line_text')} AS content").selectExpr(
-        "*", f"{split_fields('content')} AS fields"
+        "*", f"explode(array({split_fields('content')})) AS fields"
     )
 
 
@@ -48,34 +49,24 @@ def _position(name: str) -> str:
 
 def read_headers(lines: DataFrame) -> DataFrame:
     """Per file with a line 1: header_width, null for an invalid header, and positions."""
-    names = f"IF(content = '', NULL, transform(fields, field -> {unquote('field')}))"
     positions = array(f"int(array_position(names, {literal(h)}))" for h in CSV_HEADERS.values())
     return (
         _split(lines.where("line_no = 1").select("file_name", "line_text").distinct())
-        .selectExpr("file_name", f"{names} AS names")
+        .selectExpr("file_name", "IF(content = '', NULL, fields) AS names")
         .selectExpr("file_name", "array_size(names) AS header_width", f"{positions} AS positions")
     )
 
 
 def classify_lines(lines: DataFrame, headers: Sized) -> DataFrame:
-    """Distinct lines with their fields, their file's header and their status."""
+    """The lines with their fields, their file's header and their status."""
     placed = lookup_join(lines.select(*CSV_LINES), headers, ["file_name"], "left")
     return _split(placed).selectExpr("*", f"{_STATUS} AS status")
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Classify the lines of whole files. A redelivered line counts once."""
-    return classify_lines(lines.select(*CSV_LINES).distinct(), pin(read_headers(lines)))
-
-
 def _accepted_text(parsed: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The unquoted fields of accepted lines; null where the header or the line lacks one."""
+    """The fields of accepted lines; null where the header or the line lacks one."""
     fields = {name: f"get(fields, {_position(name)} - 1)" for name in columns}
-    return (
-        parsed.where("status = 'accepted'")
-        .selectExpr(*LINE_KEY, *aliased(fields))
-        .selectExpr(*LINE_KEY, *aliased({name: unquote(name) for name in columns}))
-    )
+    return parsed.where("status = 'accepted'").selectExpr(*LINE_KEY, *aliased(fields))
 
 
 def accepted_rows(parsed: DataFrame) -> DataFrame:
@@ -90,51 +81,67 @@ def quarantined_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(IS_QUARANTINED).selectExpr(*CSV_LINES, "status AS reason")
 
 
-def validate_files(parsed: DataFrame) -> DataFrame:
-    """Per file: line counts by status, the columns it lacks, and what it can be used for."""
-    absent = array(
-        f"IF({_position(name)} > 0, NULL, {literal(header)})"
-        for name, header in CSV_HEADERS.items()
-    )
+def parse_files(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The accepted rows and the quarantine of whole files. A redelivered line counts once."""
+    headers = pin(read_headers(lines))
+    accepted = accepted_rows(classify_lines(lines.select(*CSV_LINES).distinct(), headers))
+    return accepted, quarantined_lines(classify_lines(lines, headers)).distinct()
 
-    def lacks_only(*optional: str) -> str:
-        headers = array(literal(CSV_HEADERS[name]) for name in optional)
-        return f"array_size(array_except(missing_columns, {headers})) = 0"
 
-    return (
-        parsed.groupBy("file_name", "positions")
+def validate_files(lines: DataFrame) -> DataFrame:
+    """Per file: line counts by status, the columns it lacks, and what it can be used for.
+
+    A redelivered line counts once. Only the lines' verdicts are shuffled, not their text.
+    """
+    headers = pin(read_headers(lines))
+    counts = (
+        classify_lines(lines, headers)
+        .selectExpr(*LINE_KEY, "status", "array_size(fields) < header_width AS is_short")
+        .distinct()
+        .groupBy("file_name")
         .agg(
             *named(
                 n_accepted="count_if(status = 'accepted')",
-                n_short="count_if(status = 'accepted' AND array_size(fields) < header_width)",
+                n_short="count_if(status = 'accepted' AND is_short)",
                 n_quarantined=f"count_if({IS_QUARANTINED})",
                 n_empty="count_if(status = 'empty')",
-                missing_columns=f"sort_array(array_compact({absent}))",
             )
         )
-        .drop("positions")
-        .selectExpr(
-            "*",
-            f"{lacks_only(*DROPPED_COLUMNS)} AS can_train",
-            f"{lacks_only(*DROPPED_COLUMNS, DEMAND)} AS can_score",
-        )
+    )
+    absent = array(
+        f"IF({_position(name)} > 0, NULL, {literal(header)})"
+        for name, header in CSV_HEADERS.items()
+    )
+
+    def lacks_only(*optional: str) -> str:
+        allowed = array(literal(CSV_HEADERS[name]) for name in optional)
+        return f"array_size(array_except(missing_columns, {allowed})) = 0"
+
+    return lookup_join(counts, headers, ["file_name"], "left").selectExpr(
+        *counts.columns,
+        f"sort_array(array_compact({absent})) AS missing_columns",
+        f"{lacks_only(*DROPPED_COLUMNS)} AS can_train",
+        f"{lacks_only(*DROPPED_COLUMNS, DEMAND)} AS can_score",
     )
 
 
-def audit_numbers(parsed: DataFrame) -> DataFrame:
-    """Per numeric column, how many fields were numbers, missing, absent or unreadable."""
-    counts = summary_rows(
-        _accepted_text(parsed, NUMERIC_FIELDS),
+def audit_numbers(lines: DataFrame) -> DataFrame:
+    """Per numeric column, how many fields were numbers, missing, absent or unreadable.
+
+    A redelivered line counts once. Only the fields' outcomes are shuffled, not their text.
+    """
+    counters = ("n_numbers", "n_missing", "n_absent", "n_unreadable")
+    outcomes = {
+        name: f"CASE WHEN {parse_number(name)} IS NOT NULL THEN 0 WHEN {is_missing(name)} THEN 1"
+        f" WHEN {name} IS NULL THEN 2 ELSE 3 END"
+        for name in NUMERIC_FIELDS
+    }
+    fields = _accepted_text(classify_lines(lines, pin(read_headers(lines))), NUMERIC_FIELDS)
+    return summary_rows(
+        fields.selectExpr(*LINE_KEY, *aliased(outcomes)).distinct(),
         (
-            {
-                "column_name": literal(name),
-                "n_numbers": f"count({parse_number(name)})",
-                "n_missing": f"count_if({is_missing(name)})",
-                "n_absent": f"count(*) - count({name})",
-                "n_fields": f"count({name})",
-            }
+            {"column_name": literal(name)}
+            | {counter: f"count_if({name} = {code})" for code, counter in enumerate(counters)}
             for name in NUMERIC_FIELDS
         ),
     )
-    unreadable = "n_fields - n_numbers - n_missing AS n_unreadable"
-    return counts.selectExpr("* EXCEPT (n_fields)", unreadable)

@@ -1,18 +1,19 @@
 """Measuring forecasts against known targets."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandlab.columns import REQUEST_ID, TARGET
 from demandlab.functions.metrics import error_metrics, verdict
-from demandlab.functions.numbers import bin_number, is_finite, round_half_even
-from demandlab.functions.sql import aliased, array, literal, named, quote, struct
+from demandlab.functions.numbers import bin_number, finite, is_finite, round_half_even
+from demandlab.functions.sql import aliased, array, literal, named, pick, struct
 from demandlab.operators.histograms import histogram, value_ranges
 from demandlab.operators.joins import lookup_join
-from demandlab.operators.outliers import SKETCH_ACCURACY
 from demandlab.operators.profiling import summary_rows
+from demandlab.operators.sketches import estimate_quantiles
 
 METRICS = ("r2", "rmse", "nrmse", "mae", "mape_pct")
 REPORTED_DECIMALS = 4
@@ -38,6 +39,19 @@ def logged_once(log: DataFrame, *extra: str) -> DataFrame:
     return log.select("prediction_id", "model_name", "actual", "predicted", *extra).distinct()
 
 
+def summarise_predictions(predictions: DataFrame) -> DataFrame:
+    """Per model, the count, range and mean of the usable targets and of the usable forecasts."""
+    figures = {"n_rows": "count(*)"}
+    for column in ("actual", "predicted"):
+        value = finite(column)
+        figures[f"n_{column}"] = f"count({value})"
+        figures[f"{column}_min"] = f"min({value})"
+        figures[f"{column}_max"] = f"max({value})"
+        figures[f"{column}_mean"] = f"avg({value})"
+    figures["n_negative"] = f"count_if({finite('predicted')} < 0)"
+    return predictions.groupBy(*_MODEL).agg(*named(**figures))
+
+
 def metrics_by(predictions: DataFrame, *keys: str) -> DataFrame:
     """The error metrics and the verdict of each group of measurable rows, or of a stream."""
     metrics = predictions.groupBy(*keys).agg(*named(**error_metrics("actual", "predicted")))
@@ -63,12 +77,11 @@ def compare_forecasts(
     return summary_rows(scored, rows).selectExpr("*", f"{verdict()} AS verdict")
 
 
-def split_metrics(train: DataFrame, test: DataFrame, forecast: str) -> DataFrame:
-    """A forecast's r2, rmse and mae on the training and on the test rows."""
-    return (
-        compare_forecasts(train, {"train": forecast})
-        .union(compare_forecasts(test, {"test": forecast}))
-        .selectExpr("model_name AS split_name", "n_rows", "r2", "rmse", "mae")
+def split_metrics(splits: Mapping[str, DataFrame], forecast: str) -> DataFrame:
+    """A forecast's r2, rmse and mae on each of several tables, by split_name."""
+    measured = (compare_forecasts(rows, {name: forecast}) for name, rows in splits.items())
+    return reduce(DataFrame.union, measured).selectExpr(
+        "model_name AS split_name", "n_rows", "r2", "rmse", "mae"
     )
 
 
@@ -155,14 +168,12 @@ def scatter_grid(
 def residual_quantiles(
     predictions: DataFrame, percentiles: Sequence[int] = RESIDUAL_PERCENTILES
 ) -> DataFrame:
-    """Sketched percentiles of each model's residuals; the sketches merge across tasks."""
-    shares = array(literal(pct / 100) for pct in percentiles)
-    sketch = f"percentile_approx({_RESIDUAL}, {shares}, {SKETCH_ACCURACY})"
-    return (
-        predictions.groupBy(*_MODEL)
-        .agg(*named(n_rows="count(*)", pct=array(map(str, percentiles)), residual=sketch))
-        .selectExpr(*_MODEL, "n_rows", "inline(arrays_zip(pct, residual))")
-        .select(*_MODEL, "pct", "n_rows", "residual")
+    """Sketched percentiles of each model's residuals."""
+    residuals = predictions.selectExpr(*_MODEL, f"{_RESIDUAL} AS residual")
+    sketched = estimate_quantiles(residuals, ["residual"], [p / 100 for p in percentiles], _MODEL)
+    pct = f"int({pick(percentiles, 'place')})"
+    return sketched.selectExpr("*", "posexplode(residual.quantiles) AS (place, found)").select(
+        *_MODEL, *named(pct=pct, n_rows="residual.n_values", residual="found")
     )
 
 

@@ -54,7 +54,8 @@ def lookup_join(
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Give each key one salt per ``ROWS_PER_SALT`` rows, and copy its lookup row to each.
 
-    A row's salt is a hash of its content, so a retried task sends it to the same place.
+    A row's salt follows from its partition. That spreads even equal rows, and a retried
+    task sends each row to the same place as before.
     """
     key_hash = F.xxhash64(*keys).alias("_key_hash")
     hot_keys = checkpoint(
@@ -69,8 +70,7 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
         counted = side.select("*", key_hash).join(F.broadcast(hot_keys), "_key_hash", "left")
         return counted.selectExpr(*map(quote, side.columns), f"{salt} AS _salt")
 
-    content = ", ".join(map(quote, rows.columns))
-    salted_rows = salted(rows, f"pmod(xxhash64({content}), coalesce(_salts, 1))")
+    salted_rows = salted(rows, "spark_partition_id() % coalesce(_salts, 1)")
     salted_lookup = salted(lookup, "explode(sequence(0L, coalesce(_salts, 1) - 1))")
     return salted_rows.join(salted_lookup, [*keys, "_salt"], how).drop("_salt")
 

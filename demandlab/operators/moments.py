@@ -88,7 +88,7 @@ def grouped_moments(table: DataFrame, values: Sequence[str], group: str) -> dict
     summaries = (
         table.selectExpr(f"bigint({group}) AS group", *columns)
         .mapInArrow(_summarise_partition, _GROUPED_SCHEMA)
-        .selectExpr("*", f"pmod(xxhash64(mean), {MERGE_TASKS}) AS merger")
+        .selectExpr("*", f"spark_partition_id() % {MERGE_TASKS} AS merger")
         .repartition("merger")
         .mapInArrow(_merge_summaries, _GROUPED_SCHEMA)
     )
@@ -104,7 +104,7 @@ def _summarise_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
     def parts() -> Iterator[tuple[int, Moments]]:
         for batch in batches:
             groups = batch.column(0).to_numpy()
-            columns = np.stack([column.to_numpy() for column in batch.columns[1:]])
+            columns = np.stack([np.asarray(column) for column in batch.columns[1:]])
             for group in np.unique(groups).tolist():
                 yield group, Moments.of(columns.compress(groups == group, axis=1))
 

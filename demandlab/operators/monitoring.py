@@ -24,7 +24,7 @@ def input_drift(history: DataFrame, requests: DataFrame, columns: Sequence[str])
     def figures(name: str, value: str) -> dict[str, str]:
         known = baselines[name]
         known_mean = f"double({literal(known.mean_value)})"
-        low, high = literal(known.min_value), literal(known.max_value)
+        outside = f"{value} NOT BETWEEN {literal(known.min_value)} AND {literal(known.max_value)}"
         return {
             "column_name": literal(name),
             "n_requests": f"count({value})",
@@ -33,7 +33,7 @@ def input_drift(history: DataFrame, requests: DataFrame, columns: Sequence[str])
             "request_mean": f"avg({value})",
             "shift": f"try_divide(avg({value}) - {known_mean}, {literal(known.std_value)})",
             "n_outliers": count_if_known(is_outlier(value, known), known.n_values),
-            "n_out_of_range": count_if_known(f"{value} NOT BETWEEN {low} AND {high}", known.n_values),
+            "n_out_of_range": count_if_known(outside, known.n_values),
         }
 
     def count_if_known(condition: str, n_history_values: int) -> str:

@@ -1,6 +1,6 @@
 """First looks at a table: kinds, missing values, distinct values and level counts.
 
-Each operator covers all its columns in one scan with partial aggregation.
+Each operator reads each column once, and aggregates before it shuffles.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -8,12 +8,9 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from demandlab.columns import ROW_ID
-from demandlab.functions.numbers import finite, percent
+from demandlab.functions.numbers import percent
 from demandlab.functions.sql import array, literal, named, pick, quote, struct
-from demandlab.operators.missing import present_values
-
-# 2^14 registers give a standard error of 0.8 % in 8 KB per column.
-SKETCH_LOG_REGISTERS = 14
+from demandlab.operators.missing import present_values, stack_numbers
 
 
 def column_kinds(table: DataFrame, key: str = ROW_ID) -> tuple[list[str], list[str]]:
@@ -57,44 +54,23 @@ def distinct_values(table: DataFrame, key: str = ROW_ID) -> DataFrame:
 
     Missing counts as one value, with neither a text_value nor a number_value.
     """
-    numeric, categorical = column_kinds(table, key)
-    cells = [f"{quote(name)}, double(NULL)" for name in categorical]
-    cells += [f"string(NULL), {finite(quote(name))}" for name in numeric]
-    numbered = ", ".join(f"{number}, {cell}" for number, cell in enumerate(cells))
-    return (
-        table.selectExpr(
-            quote(key), f"stack({len(cells)}, {numbered}) AS (column_no, text_value, number_value)"
-        )
-        .groupBy("column_no", "text_value", "number_value")
-        .agg(*named(first_row_id=f"min({quote(key)})", n_rows="count(*)"))
-        .selectExpr(
-            f"{pick(categorical + numeric, 'column_no')} AS column_name",
-            "first_row_id",
-            "text_value",
-            "number_value",
-            "n_rows",
-        )
-    )
-
 
-def estimate_distinct(table: DataFrame, key: str = ROW_ID) -> DataFrame:
-    """Per data column, the exact number of values and a sketched number of distinct ones."""
-
-    def estimate(value: str) -> str:
-        hashed = f"IF({value} IS NULL, NULL, xxhash64({value}))"
-        return f"hll_sketch_estimate(hll_sketch_agg({hashed}, {SKETCH_LOG_REGISTERS}))"
+    def counted(cells: DataFrame, columns: Sequence[str], text: str, number: str) -> DataFrame:
+        return (
+            cells.groupBy(*cells.drop(key).columns)
+            .agg(*named(first_row_id=f"min({quote(key)})", n_rows="count(*)"))
+            .selectExpr(
+                f"{pick(columns, 'column_no')} AS column_name",
+                "first_row_id",
+                f"string({text}) AS text_value",
+                f"double({number}) AS number_value",
+                "n_rows",
+            )
+        )
 
-    return summary_rows(
-        table,
-        (
-            {
-                "column_name": literal(name),
-                "n_values": f"count({value})",
-                "approx_distinct": f"least({estimate(value)}, count({value}))",
-            }
-            for name, value in present_values(table.drop(key)).items()
-        ),
-    )
+    numeric, categorical = column_kinds(table, key)
+    texts = counted(stack_levels(table, categorical, [key]), categorical, "level", "NULL")
+    return texts.union(counted(stack_numbers(table, numeric, [key]), numeric, "NULL", "value"))
 
 
 def stack_levels(table: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

@@ -1,14 +1,15 @@
 """Jobs that move data between CSV files and tables."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from demandlab.columns import ROW_ID
 from demandlab.operators.cleaning import clean_records
-from demandlab.operators.csv_lines import LINE_KEY, accepted_rows, parse_lines, quarantined_lines
+from demandlab.operators.csv_lines import LINE_KEY, parse_files
 from demandlab.operators.ranking import number_rows
-from demandlab.runtime import run_together
+from demandlab.runtime import preferred_settings
 from demandlab.sources.csv_files import read_csv, read_lines, write_csv
 from demandlab.sources.schemas import CSV_LINES, EXPORT
 from demandlab.sources.tables import Outputs, conform, read_table
@@ -35,18 +36,15 @@ def ingest_lines(spark: SparkSession, lines_path: str, out_dir: str) -> DataFram
 def clean_lines(spark: SparkSession, lines_path: str, out_dir: str) -> DataFrame:
     """Parse and clean a table of CSV lines in one go. Writes ``clean`` and ``quarantine``."""
     lines = read_table(spark, lines_path, CSV_LINES)
-    return _load(lines, Outputs(spark, out_dir), "clean", clean_records)
+    return _load(lines, Outputs(spark, out_dir), "clean", partial(clean_records, keys=LINE_KEY))
 
 
 def _load(
     lines: DataFrame, out: Outputs, name: str, finish: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    parsed = parse_lines(lines)
-    loaded, _ = run_together(
-        out.spark,
-        lambda: out.table(name, finish(accepted_rows(parsed))),
-        lambda: out.table("quarantine", quarantined_lines(parsed)),
-    )
+    accepted, quarantined = parse_files(lines)
+    with preferred_settings(out.spark):
+        loaded, _ = out.tables({name: finish(accepted), "quarantine": quarantined})
     return loaded
 
 

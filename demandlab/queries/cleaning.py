@@ -6,7 +6,7 @@ from demandlab.operators.cleaning import audit_codes, audit_dates, audit_text, c
 from demandlab.plans.cleaning import clean_export
 from demandlab.plans.history import load_history, merge_export
 from demandlab.runtime import fresh_folder
-from demandlab.sources.tables import load, read_table, spread, table_path
+from demandlab.sources.tables import load, load_spread, table_path
 
 
 def clean_inventory_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,8 +31,7 @@ def text_cleanup_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row on a cleaning run: shapes, duplicate records and values lost as unreadable."""
-    path = table_path(data_dir, "inventory_raw")
-    return cleaning_summary(spread(read_table(spark, path), path))
+    return cleaning_summary(load_spread(spark, data_dir, "inventory_raw"))
 
 
 def merge_export_into_history(spark: SparkSession, data_dir: str) -> DataFrame:

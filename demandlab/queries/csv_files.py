@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from demandlab.operators.csv_lines import audit_numbers, parse_lines, validate_files
+from demandlab.operators.csv_lines import audit_numbers, validate_files
 from demandlab.plans.ingest import clean_lines, export_csv, ingest_lines
 from demandlab.runtime import fresh_folder
-from demandlab.sources.tables import load, table_path
+from demandlab.sources.tables import load_spread, table_path
 
 
 def ingest_inventory_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,12 +16,12 @@ def ingest_inventory_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file, its bad lines and missing columns, and whether it can train or be scored."""
-    return validate_files(parse_lines(load(spark, data_dir, "inventory_lines")))
+    return validate_files(load_spread(spark, data_dir, "inventory_lines", "line_no"))
 
 
 def csv_number_coercion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per numeric column, how many fields were read as numbers and why the others were not."""
-    return audit_numbers(parse_lines(load(spark, data_dir, "inventory_lines")))
+    return audit_numbers(load_spread(spark, data_dir, "inventory_lines", "line_no"))
 
 
 def csv_to_clean_table(spark: SparkSession, data_dir: str) -> DataFrame:

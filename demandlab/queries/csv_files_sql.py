@@ -19,7 +19,8 @@ _LINES = r"""(
         FROM inventory_lines
     ),
     cut AS (
-        SELECT *, CASE WHEN text <> '' AND regexp_full_match(text || ',', '(("([^"]|"")*"|[^",]*),)*')
+        SELECT *, CASE
+            WHEN text <> '' AND regexp_full_match(text || ',', '(("([^"]|"")*"|[^",]*),)*')
             THEN [CASE WHEN f[1] = '"' THEN replace(f[2:-2], '""', '"') ELSE f END
                   FOR f IN regexp_extract_all(text || ',', '("(?:[^"]|"")*"|[^",]*),', 1)]
             END AS fields

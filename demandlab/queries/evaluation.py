@@ -3,8 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from demandlab.columns import FOREST_LABEL, LINEAR_LABEL, REQUEST_ID, ROW_ID, TARGET
-from demandlab.functions.numbers import finite
-from demandlab.functions.sql import named
 from demandlab.operators.evaluation import (
     compare_forecasts,
     head_to_head,
@@ -17,6 +15,7 @@ from demandlab.operators.evaluation import (
     rounded,
     scatter_grid,
     stack_forecasts,
+    summarise_predictions,
 )
 from demandlab.plans.evaluation import FORECAST_COLUMNS, evaluate_models, predict_test_rows
 from demandlab.plans.scoring import ProductionModels
@@ -43,16 +42,7 @@ def saved_model_test_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per logged model, the range and mean of its predictions beside those of the targets."""
-    figures = {"n_rows": "count(*)"}
-    for column in ("actual", "predicted"):
-        value = finite(column)
-        figures[f"n_{column}"] = f"count({value})"
-        figures[f"{column}_min"] = f"min({value})"
-        figures[f"{column}_max"] = f"max({value})"
-        figures[f"{column}_mean"] = f"avg({value})"
-    figures["n_negative"] = f"count_if({finite('predicted')} < 0)"
-    log = logged_once(load(spark, data_dir, "prediction_log"))
-    return log.groupBy("model_name").agg(*named(**figures))
+    return summarise_predictions(logged_once(load(spark, data_dir, "prediction_log")))
 
 
 def _measurable_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,17 +45,18 @@ PREDICTION_SUMMARY = f"""
            max(y) AS actual_max, avg(y) AS actual_mean, count(p) AS n_predicted,
            min(p) AS predicted_min, max(p) AS predicted_max, avg(p) AS predicted_mean,
            count(*) FILTER (p < 0) AS n_negative
-    FROM (SELECT DISTINCT *, {finite("actual")} AS y, {finite("predicted")} AS p FROM prediction_log)
-    GROUP BY ALL
+    FROM (
+        SELECT DISTINCT *, {finite("actual")} AS y, {finite("predicted")} AS p FROM prediction_log
+    ) GROUP BY ALL
 """
 
 REGRESSION_METRICS = (
     f"SELECT * REPLACE ({_ROUNDED_METRICS}) FROM {metrics(MEASURABLE_LOG, 'model_name')}"
 )
 
-RESIDUAL_HISTOGRAMS = histogram(
-    f"(SELECT model_name, actual - predicted AS x FROM {MEASURABLE_LOG})", "model_name", 50, "n_rows"
-)
+_RESIDUALS = f"(SELECT model_name, actual - predicted AS x FROM {MEASURABLE_LOG})"
+
+RESIDUAL_HISTOGRAMS = histogram(_RESIDUALS, "model_name", 50, "n_rows")
 
 ACTUAL_VS_PREDICTED = f"""
     SELECT model_name, {bin_of("actual", 50)} AS actual_bin,

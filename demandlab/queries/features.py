@@ -1,7 +1,6 @@
 """Queries on splitting, encoding, scaling and principal components."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from demandlab.columns import (
     CATEGORICAL_INPUTS,
@@ -12,11 +11,16 @@ from demandlab.columns import (
     REQUEST_ID,
     ROW_ID,
     TARGET,
-    component_names,
 )
 from demandlab.functions.numbers import finite
-from demandlab.models.components import Components, fit_components, scree
+from demandlab.models.components import SCREE_SCHEMA, Components, fit_components, scree
 from demandlab.models.transform import FeatureTransform
+from demandlab.operators.component_charts import (
+    NEW_SERIES,
+    TRAIN_SERIES,
+    component_grid,
+    component_sample,
+)
 from demandlab.operators.encoding import (
     MAX_VECTOR_LENGTH,
     Encoder,
@@ -25,21 +29,13 @@ from demandlab.operators.encoding import (
     vocabulary,
 )
 from demandlab.operators.evaluation import labelled
-from demandlab.operators.histograms import component_grid
-from demandlab.operators.sampling import assign_folds, draw_rows
+from demandlab.operators.sampling import assign_folds
 from demandlab.operators.scaling import column_statistics, fit_scalers, scale_inputs
 from demandlab.plans.features import apply_features, fit_features
 from demandlab.plans.history import split_history
 from demandlab.runtime import fresh_folder
 from demandlab.sources.tables import load, small_table, table_path, table_paths
 
-# The labels of the two series in charts of component space.
-TRAIN_SERIES = "train"
-NEW_SERIES = "nuevos"
-
-SCATTER_ROWS = 1000
-SCATTER_SEED = 42
-
 
 def fit_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the feature job: every history row's split, components, indicators and target."""
@@ -106,12 +102,7 @@ def input_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pca_scree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each component's share of the variance, with three suggestions of how many to keep."""
-    return small_table(
-        spark,
-        scree(_components(spark, data_dir).explained_ratios()),
-        "component_no int, explained_ratio double, cumulative_ratio double,"
-        " is_k90 boolean, is_k95 boolean, is_elbow boolean",
-    )
+    return small_table(spark, scree(_components(spark, data_dir).explained_ratios()), SCREE_SCHEMA)
 
 
 def pca_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,14 +147,5 @@ def component_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def component_scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of 1,000 training and 1,000 new rows for a scatter chart."""
-    columns = [ROW_ID, *component_names(3)]
-
-    def drawn(table: str, series: str, target: str) -> DataFrame:
-        rows = load(spark, data_dir, table).selectExpr(*columns, f"{target} AS {TARGET}")
-        return draw_rows(rows, SCATTER_ROWS, SCATTER_SEED).withColumn("series", F.lit(series))
-
-    sample = drawn("features_train", TRAIN_SERIES, finite(TARGET)).union(
-        drawn("features_new", NEW_SERIES, "double(NULL)")
-    )
-    sample_no = F.row_number().over(Window.partitionBy("series").orderBy(ROW_ID))
-    return sample.select("series", sample_no.alias("sample_no"), *columns, TARGET)
+    train, new = load(spark, data_dir, "features_train"), load(spark, data_dir, "features_new")
+    return component_sample(train, new)

@@ -62,7 +62,8 @@ SCALED_REQUESTS = f"""
             CASE WHEN column_name = 'discount'
                  THEN (filled - min_value) / coalesce(nullif(max_value - min_value, 0), 1)
                  ELSE (filled - mean_value) / coalesce(nullif(std_value, 0), 1) END, 0) AS z
-        FROM {numbers(REQUESTS, INPUTS, "request_id")} JOIN ({SCALER_STATISTICS}) USING (column_name)
+        FROM {numbers(REQUESTS, INPUTS, "request_id")}
+        JOIN ({SCALER_STATISTICS}) USING (column_name)
     ) GROUP BY ALL
 """
 

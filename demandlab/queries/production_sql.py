@@ -41,9 +41,9 @@ EXPORT_FORECASTS = f"""
 EXPECTED_COLUMNS = f"""
     WITH models AS (
         SELECT model_name, (count(*) - 1)::INT AS n_features,
-               coalesce(list(feature ORDER BY feature)
-                        FILTER (NOT list_contains({["Intercept", "row_id", *FEATURES]}, feature)), [])
-               AS missing_features, len(missing_features) = 0 AS can_score
+               coalesce(list(feature ORDER BY feature) FILTER (
+                   NOT list_contains({["Intercept", "row_id", *FEATURES]}, feature)
+               ), []) AS missing_features, len(missing_features) = 0 AS can_score
         FROM saved_linear GROUP BY model_name
     )
     SELECT models.*, count(yhat) AS n_scored, min(yhat) AS yhat_min, max(yhat) AS yhat_max,

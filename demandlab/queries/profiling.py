@@ -14,9 +14,9 @@ from demandlab.operators.profiling import (
     column_kinds,
     column_profile,
     distinct_values,
-    estimate_distinct,
     level_counts,
 )
+from demandlab.operators.sketches import estimate_distinct
 from demandlab.plans.history import diagnose_numbers, find_duplicates
 from demandlab.runtime import fresh_folder
 from demandlab.sources.tables import load, table_path
@@ -63,9 +63,8 @@ def outlier_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_outlier_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values and outliers per store and measure, by the store's own quartiles."""
     figures = distributions(load(spark, data_dir, "demand_history"), MEASURES, by=["store_id"])
-    return figures.selectExpr(
-        "store_id", "column_name", "n_values", "n_missing", "q1", "q3", "n_low + n_high AS outliers_n"
-    )
+    shown = ("store_id", "column_name", "n_values", "n_missing", "q1", "q3")
+    return figures.selectExpr(*shown, "n_low + n_high AS outliers_n")
 
 
 def numeric_histograms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,9 +44,11 @@ DISTINCT_VALUES = f"""
 """
 
 NUMERIC_DIAGNOSTICS = f"""
-    SELECT column_name, round_even(10000 * (count(*) - count(x)) / count(*), 0) / 100 AS missing_pct,
+    SELECT column_name,
+           round_even(10000 * (count(*) - count(x)) / count(*), 0) / 100 AS missing_pct,
            q1, q3, count(*) FILTER (x < low OR x > high) AS outliers_n,
-           coalesce(round_even(10000 * outliers_n / nullif(count(x), 0), 0) / 100, 0) AS outliers_pct
+           coalesce(round_even(10000 * outliers_n / nullif(count(x), 0), 0) / 100, 0)
+           AS outliers_pct
     FROM {fenced(_DIAGNOSED)} GROUP BY column_name, q1, q3
 """
 

@@ -34,7 +34,8 @@ CURRENT_FORECASTS = f"""
     FROM {_WINNER_FORECASTS}
     WHERE store_id IS NOT NULL AND product_id IS NOT NULL AND date_timestamp IS NOT NULL
     QUALIFY row_number() OVER (
-        PARTITION BY store_id, product_id, date_timestamp ORDER BY requested_at DESC, request_id DESC
+        PARTITION BY store_id, product_id, date_timestamp
+        ORDER BY requested_at DESC, request_id DESC
     ) = 1
 """
 

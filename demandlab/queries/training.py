@@ -1,16 +1,12 @@
 """Queries that fit models and look into them."""
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from demandlab.columns import (
-    BASE_LABEL,
     CATEGORICAL_INPUTS,
     DEMAND,
     ELASTIC_NET_LABEL,
-    FOREST_LABEL,
     LASSO_LABEL,
-    LINEAR_LABEL,
     NUMERIC_INPUTS,
     RIDGE_LABEL,
     ROW_ID,
@@ -18,37 +14,17 @@ from demandlab.columns import (
 )
 from demandlab.functions.numbers import finite
 from demandlab.functions.sql import literal, named
-from demandlab.models.forest import Forest
-from demandlab.models.forest_training import grow_forest
-from demandlab.models.linear import (
-    fit_linear,
-    fit_per_group,
-    fit_without_baselines,
-    intercepts,
-    require_usable,
-    squared_errors,
-    training_moments,
-)
-from demandlab.models.regularized import (
-    ALPHAS,
-    L1_RATIOS,
-    CrossValidation,
-    lowest_error,
-    sparse_path,
-)
+from demandlab.models import reports
+from demandlab.models.comparison import rank_model_kinds
+from demandlab.models.forest.training import grow_forest
+from demandlab.models.linear import fit_linear, require_usable, training_moments
+from demandlab.models.per_group import fit_per_group
+from demandlab.models.regularized import CrossValidation
 from demandlab.models.sweep import sweep_component_counts
-from demandlab.operators.evaluation import compare_forecasts, split_metrics
-from demandlab.plans.training import (
-    coefficients_side_by_side,
-    importance_table,
-    r2_of,
-    read_splits,
-    train_forest,
-    train_linear,
-    train_regularized,
-)
-from demandlab.runtime import checkpoint, fresh_folder, run_together
-from demandlab.sources.tables import as_records, load, small_table, spread, table_paths
+from demandlab.operators.evaluation import split_metrics
+from demandlab.plans.training import read_splits, train_forest, train_linear, train_regularized
+from demandlab.runtime import fresh_folder
+from demandlab.sources.tables import load, small_table, spread, table_paths
 
 # What a store's own model explains demand by, and how many usable rows it takes.
 STORE_MODEL_INPUTS = (
@@ -74,7 +50,7 @@ def train_linear_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def linear_train_test_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fresh linear model's errors on training and test rows; a wide gap means overfitting."""
     train, test = read_splits(spark, *_split_paths(data_dir))
-    return split_metrics(train, test, fit_linear(train).expression())
+    return split_metrics({"train": train, "test": test}, fit_linear(train).expression())
 
 
 def linear_fit_per_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,62 +78,25 @@ def _validation(spark: SparkSession, data_dir: str) -> CrossValidation:
     return CrossValidation.of(load(spark, data_dir, "features_train"))
 
 
-def _curve(spark: SparkSession, score: str, by_fold: np.ndarray, best: int) -> DataFrame:
-    return small_table(
-        spark,
-        (
-            (number, ALPHAS[number], folds.mean(), folds.min(), folds.max(), number == best)
-            for number, folds in enumerate(by_fold)
-        ),
-        f"alpha_no int, alpha double, mean_{score} double, min_{score} double,"
-        f" max_{score} double, is_best boolean",
-    )
-
-
 def ridge_cv_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ridge's validation r2 over the five folds, for each penalty."""
-    r2 = _validation(spark, data_dir).ridge_r2()
-    return _curve(spark, "r2", r2, int(r2.mean(axis=1).argmax()))
+    return reports.ridge_curve(spark, _validation(spark, data_dir))
 
 
 def lasso_cv_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lasso's validation error over the five folds, for each penalty."""
-    errors = _validation(spark, data_dir).sparse_mse([1.0])
-    _, best = lowest_error(errors.mean(axis=2))
-    return _curve(spark, "mse", errors[0], best)
+    return reports.lasso_curve(spark, _validation(spark, data_dir))
 
 
 def elastic_net_cv_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The elastic net's mean validation error for each mixing ratio and penalty."""
-    errors = _validation(spark, data_dir).sparse_mse(L1_RATIOS).mean(axis=2)
-    best = lowest_error(errors)
-    return small_table(
-        spark,
-        (
-            (ratio_no, alpha_no, L1_RATIOS[ratio_no], ALPHAS[alpha_no], error)
-            + ((ratio_no, alpha_no) == best,)
-            for (ratio_no, alpha_no), error in np.ndenumerate(errors)
-        ),
-        "ratio_no int, alpha_no int, l1_ratio double, alpha double, mean_mse double,"
-        " is_best boolean",
-    )
+    return reports.elastic_net_curve(spark, _validation(spark, data_dir))
 
 
 def lasso_coefficient_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lasso's weights for each penalty, which shows in what order features drop out."""
     moments = require_usable(training_moments(load(spark, data_dir, "features_train")))
-    rows = []
-    for number, weights in enumerate(sparse_path(moments, l1_ratio=1.0)):
-        alpha, intercept = ALPHAS[number], intercepts(moments, weights)
-        mse = squared_errors(moments, weights, intercept) / moments.n
-        objective = mse / 2 + alpha * np.abs(weights).sum()
-        rows.append((number, alpha, objective, mse, intercept, weights, np.count_nonzero(weights)))
-    return small_table(
-        spark,
-        rows,
-        "alpha_no int, alpha double, objective double, train_mse double, intercept double,"
-        " weights array<double>, n_nonzero int",
-    )
+    return reports.lasso_path(spark, moments)
 
 
 def regularized_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,7 +108,7 @@ def regularized_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
         elastic_alpha=literal(tuned[ELASTIC_NET_LABEL].alpha),
         elastic_l1_ratio=literal(tuned[ELASTIC_NET_LABEL].l1_ratio),
     )
-    return coefficients_side_by_side(spark, tuned).select("*", *settings)
+    return reports.coefficients_side_by_side(spark, tuned).select("*", *settings)
 
 
 def train_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,29 +119,11 @@ def train_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features ranked by their share of a fresh forest's error reduction."""
-    return importance_table(*grow_forest(load(spark, data_dir, "features_train")))
+    return reports.importances(*grow_forest(load(spark, data_dir, "features_train")))
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """All five kinds of model, trained on the same rows and ranked by their test r2."""
     train_path, test_path = _split_paths(data_dir)
     train, test = read_splits(spark, train_path, test_path)
-
-    def linear_forecasts() -> dict[str, str]:
-        validation = CrossValidation.of(train)
-        models = {label: fit.model for label, fit in validation.tuned_models().items()}
-        models[LINEAR_LABEL] = fit_without_baselines(validation.total, validation.features)
-        return {label: model.expression() for label, model in models.items() if label != BASE_LABEL}
-
-    forest, linear = run_together(
-        spark, lambda: Forest(checkpoint(grow_forest(train).nodes)), linear_forecasts
-    )
-    forecasts = {LINEAR_LABEL: linear.pop(LINEAR_LABEL), FOREST_LABEL: "prediction", **linear}
-    rows = as_records(compare_forecasts(forest.predict(spread(test, test_path)), forecasts))
-    ranked = enumerate(sorted(rows, key=r2_of, reverse=True), start=1)
-    return small_table(
-        spark,
-        (row | {"place": place} for place, row in ranked),
-        "model_name string, n_rows bigint, r2 double, rmse double, mae double, nrmse double,"
-        " place int, verdict string",
-    )
+    return rank_model_kinds(train, spread(test, test_path))

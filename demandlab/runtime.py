@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -11,6 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from demandlab.errors import DemandLabError
 
+PREFERRED_SETTINGS = {
+    # The JVM only interprets a method of more bytes than this, several times more slowly.
+    # With the limit, Spark runs a stage that long operator by operator instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Stream state lives on the executors' disks, not their heaps. Only its changes are
+    # uploaded, and no lookup is spent on counting its rows.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def get_session(app_name: str = "demandlab") -> SparkSession:
     """A session for the command line. Master, memory and sizing come from spark-submit."""
@@ -23,6 +37,19 @@ def get_session(app_name: str = "demandlab") -> SparkSession:
     )
 
 
+@contextmanager
+def preferred_settings(spark: SparkSession) -> Iterator[None]:
+    """For a while, fill in those of ``PREFERRED_SETTINGS`` that the session leaves open."""
+    unset = [key for key in PREFERRED_SETTINGS if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, PREFERRED_SETTINGS[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor sees.
 

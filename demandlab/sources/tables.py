@@ -52,7 +52,7 @@ def spread(table: DataFrame, path: str, key: str = ROW_ID) -> DataFrame:
     """Prepare the table read from ``path`` for costly per-row work on every core.
 
     Spark cannot split a row group, so a table of a few small files would run on a few
-    cores. Only such a table is shuffled, by its unique ``key``; a large one stays as it is.
+    cores. Only such a table is shuffled, by ``key``; a large one stays as it is.
     """
     spark = table.sparkSession
     n_files, n_bytes = files.footprint(spark, path)
@@ -61,6 +61,11 @@ def spread(table: DataFrame, path: str, key: str = ROW_ID) -> DataFrame:
     return table.repartition(useful_tasks, key) if useful_tasks > 2 * scan_tasks else table
 
 
+def load_spread(spark: SparkSession, data_dir: str, name: str, key: str = ROW_ID) -> DataFrame:
+    """``load`` a table and ``spread`` it."""
+    return spread(load(spark, data_dir, name), table_path(data_dir, name), key)
+
+
 def require_columns(table: DataFrame, required: Iterable[str]) -> None:
     """Raise ``MissingColumns``, naming all of them, unless the table has every column."""
     if missing := set(required) - set(table.columns):
@@ -103,10 +108,23 @@ def computed(summary: DataFrame) -> DataFrame:
     return summary.sparkSession.createDataFrame(summary.toArrow(), summary.schema)
 
 
-def write_table(table: DataFrame, path: str) -> DataFrame:
-    """Write a Parquet table in place of an earlier one, and return it as stored."""
+def write_observed(table: DataFrame, path: str, aggregates: Mapping[str, str]) -> dict[str, Any]:
+    """Write a Parquet table in place of an earlier one, and aggregate its rows as they pass."""
+    observation = Observation()
+    if aggregates:
+        table = table.observe(observation, *named(**aggregates))
     table.write.mode("overwrite").parquet(path)
     log.info("wrote %s", path)
+    return observation.get if aggregates else {}
+
+
+def write_table(table: DataFrame, path: str) -> DataFrame:
+    """Write a Parquet table in place of an earlier one, and return it as stored."""
+    write_observed(table, path, {})
+    return _as_stored(table, path)
+
+
+def _as_stored(table: DataFrame, path: str) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
@@ -133,8 +151,8 @@ class Outputs:
         self, name: str, table: DataFrame, **aggregates: str
     ) -> tuple[DataFrame, dict[str, Any]]:
         """Write a table, and compute aggregates over its rows while they pass."""
-        observation = Observation()
-        return self.table(name, table.observe(observation, *named(**aggregates))), observation.get
+        figures = write_observed(table, self.path(name), aggregates)
+        return _as_stored(table, self.path(name)), figures
 
     def csv(self, name: str, summary: DataFrame) -> None:
         """Write a summary of fixed size as one CSV file with a header."""

@@ -10,12 +10,14 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from demandlab.errors import MissingInput
 from demandlab.functions.dates import SECONDS_PER_DAY
 from demandlab.functions.sql import literal, named, quote, record
 from demandlab.sources import files
+from demandlab.sources.tables import write_observed
 
 _MARKER = "_COMMITTED"
 _NOTES = "_version.json"
@@ -56,12 +58,12 @@ class VersionedTable:
         """What was recorded with a committed version."""
         return files.read_json(self.spark, f"{self.folder(version)}/{_NOTES}")
 
-    def commit(self, rows: DataFrame, version: int) -> None:
-        """Write the rows as a version that is not committed yet."""
+    def commit(self, rows: DataFrame, version: int, **aggregates: str) -> None:
+        """Write the rows as a new version, and note any ``aggregates`` over them."""
         if self.is_committed(version):
             raise FileExistsError(f"{self.folder(version)} is already committed")
-        rows.write.mode("overwrite").parquet(self.folder(version))
-        self.mark(version, rows.schema)
+        figures = write_observed(rows, self.folder(version), aggregates)
+        self.mark(version, rows.schema, **figures)
 
     def mark(self, version: int, schema: StructType, **notes: Any) -> None:
         """Make a written folder count. Creating the empty marker is the one atomic step."""
@@ -148,8 +150,9 @@ class KeyedTable:
         values = [name for name in rows.columns if name not in (*self.keys, "created_in")]
         winner = f"max_by({record(values)}, {record(precedence)})"
         columns = (f"winner.{quote(n)}" if n in values else quote(n) for n in rows.columns)
+        # Spark sorts for this aggregate, and a leading hash settles nearly every comparison.
         return (
-            rows.groupBy(*self.keys)
+            rows.groupBy(F.xxhash64(*self.keys), *self.keys)
             .agg(*named(winner=winner, created_in="min(created_in)"))
             .selectExpr(*columns)
         )
@@ -158,6 +161,8 @@ class KeyedTable:
         return [f"{self.store.folder(held)}/period={period}" for period, held in periods.items()]
 
     def _read(self, notes: dict[str, Any], only: Collection[str] | None = None) -> DataFrame:
-        periods = {key: held for key, held in notes["periods"].items() if only is None or key in only}
+        periods = notes["periods"]
+        if only is not None:
+            periods = {period: periods[period] for period in only if period in periods}
         reader = self.store.spark.read.schema(StructType.fromJson(notes["schema"]))
         return reader.parquet(*self._folders(periods))

@@ -1,7 +1,5 @@
 """Loading CSV lines and export rows as they arrive."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,10 +14,11 @@ from demandlab.operators.csv_lines import (
     quarantined_lines,
     read_headers,
 )
-from demandlab.operators.joins import measure
+from demandlab.operators.joins import lookup_join, measure
 from demandlab.runtime import run_together
 from demandlab.sources.schemas import CSV_LINES, EXPORT, HISTORY, ddl
 from demandlab.sources.versioned import VersionedTable
+from demandlab.streaming.batch_log import BatchLog, Span
 from demandlab.streaming.runner import (
     StreamOptions,
     cached_batches,
@@ -44,46 +43,53 @@ def cleaned_so_far(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.schema(ddl(HISTORY)).parquet(f"{out_dir}/clean")
 
 
-@dataclass(frozen=True)
 class CsvDeliveries:
-    """The tables of a streamed CSV load.
+    """The tables of a streamed CSV load; each batch appends to all four.
 
     A line can be judged only once its file's header is known, and may arrive before it.
-    Such lines wait in a table rather than in keyed state, where a huge file would burden
-    one task. Each batch adds to ``headers``, ``accepted`` and ``quarantine``, and replaces
-    ``waiting``.
+    Such a line goes to the table ``early`` rather than into keyed state, where a huge file
+    would burden one task. The batch that adds the header to ``headers`` fetches the line
+    back and passes it on to ``accepted`` or ``quarantine``.
     """
 
-    spark: SparkSession
-    out_dir: str
-
-    def _table(self, name: str) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.out_dir}/{name}")
+    def __init__(self, spark: SparkSession, out_dir: str):
+        self._accepted = VersionedTable(spark, f"{out_dir}/accepted")
+        self._quarantine = VersionedTable(spark, f"{out_dir}/quarantine")
+        self._headers = BatchLog(VersionedTable(spark, f"{out_dir}/headers"), "file_name")
+        self._early = BatchLog(VersionedTable(spark, f"{out_dir}/early"), "file_name")
 
     def add(self, lines: DataFrame, batch_id: int) -> None:
         """Take in one batch of lines, none of which has been delivered before."""
-        headers, waiting = self._table("headers"), self._table("waiting")
-        commit_batch(headers, read_headers(lines), batch_id)
+        file_names = Span(*lines.selectExpr("min(file_name)", "max(file_name)").first())
+        self._headers.append(read_headers(lines), batch_id)
         if batch_id:
-            lines = lines.unionByName(waiting.read([batch_id - 1]).select(*CSV_LINES))
-        parsed = classify_lines(lines, measure(headers.read(range(batch_id + 1))))
+            lines = lines.unionByName(self._released_by(batch_id))
+        parsed = classify_lines(lines, measure(self._headers.within(file_names, batch_id)))
         placed = parsed.where("positions IS NOT NULL")
-        unplaced = parsed.where("positions IS NULL").select(*CSV_LINES, "status")
+        early = parsed.where("positions IS NULL").select(*CSV_LINES, "status")
         run_together(
-            self.spark,
-            lambda: commit_batch(self._table("accepted"), accepted_rows(placed), batch_id),
-            lambda: commit_batch(self._table("quarantine"), quarantined_lines(placed), batch_id),
-            lambda: commit_batch(waiting, unplaced, batch_id),
+            lines.sparkSession,
+            lambda: commit_batch(self._accepted, accepted_rows(placed), batch_id),
+            lambda: commit_batch(self._quarantine, quarantined_lines(placed), batch_id),
+            lambda: self._early.append(early, batch_id),
         )
 
+    def _released_by(self, batch_id: int) -> DataFrame:
+        """The early lines whose header came with this batch."""
+        early = self._early.within(self._headers.span(batch_id), batch_id - 1).select(*CSV_LINES)
+        return lookup_join(early, measure(self._headers.part(batch_id)), ["file_name"], "left_semi")
+
+    def _still_waiting(self) -> DataFrame:
+        headed_files = measure(self._headers.table.read_all().select("file_name"))
+        return lookup_join(self._early.table.read_all(), headed_files, ["file_name"], "left_anti")
+
     def accepted(self) -> DataFrame:
         """The typed rows accepted so far."""
-        return self._table("accepted").read_all()
+        return self._accepted.read_all()
 
     def quarantined(self) -> DataFrame:
         """The bad lines with their reasons, including those whose header has not come."""
-        orphans = quarantined_lines(self._table("waiting").read_latest())
-        return self._table("quarantine").read_all().unionByName(orphans)
+        return self._quarantine.read_all().unionByName(quarantined_lines(self._still_waiting()))
 
     def file_totals(self) -> DataFrame:
         """Per file: its accepted and quarantined lines, and the count and sum of its targets."""
@@ -93,9 +99,9 @@ class CsvDeliveries:
 
         lines = (
             tally(self.accepted(), "true", "false", DEMAND)
-            .union(tally(self._table("quarantine").read_all(), "false", "true"))
-            .union(tally(self._table("waiting").read_latest(), "false", IS_QUARANTINED))
-            .union(tally(self._table("headers").read_all(), "false", "false"))
+            .union(tally(self._quarantine.read_all(), "false", "true"))
+            .union(tally(self._still_waiting(), "false", IS_QUARANTINED))
+            .union(tally(self._headers.table.read_all(), "false", "false"))
         )
         totals = named(
             n_accepted="count_if(accepted)",
@@ -111,8 +117,4 @@ def stream_csv_lines(
 ) -> StreamingQuery:
     """Parse CSV lines that arrive in any order into the tables of ``CsvDeliveries``."""
     lines = first_deliveries(read_stream(spark, lines_path, CSV_LINES, options), LINE_KEY, options)
-
-    def add(batch: DataFrame, batch_id: int) -> None:
-        CsvDeliveries(batch.sparkSession, out_dir).add(batch, batch_id)
-
-    return start(spark, cached_batches(lines, add), out_dir, options)
+    return start(spark, cached_batches(lines, CsvDeliveries(spark, out_dir).add), out_dir, options)

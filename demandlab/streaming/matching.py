@@ -6,7 +6,6 @@ sides are appended to tables instead, and each batch joins only what is new to t
 of the other side that is close enough in time.
 """
 
-from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +15,9 @@ from demandlab.columns import REQUEST_ID
 from demandlab.functions.numbers import is_finite
 from demandlab.functions.sql import literal, named
 from demandlab.operators.joins import lookup_join, measure
-from demandlab.runtime import run_together
 from demandlab.sources.schemas import REPORTS, REQUESTS
 from demandlab.sources.versioned import VersionedTable
+from demandlab.streaming.batch_log import BatchLog
 from demandlab.streaming.runner import (
     StreamOptions,
     cached_batches,
@@ -29,48 +28,40 @@ from demandlab.streaming.runner import (
 )
 from demandlab.streaming.scoring import REQUEST_STAMP, with_winner_forecast
 
+WINDOW_DAYS = 14
+
 
-@dataclass(frozen=True)
 class ReportMatches:
     """The tables of the match: ``forecasts``, ``reports`` and ``matches``.
 
-    The first two store times as microseconds, for which Parquet keeps the ranges that let
-    a scan skip the batches of other weeks.
+    The first two hold the times ``asked`` and ``told``, in microseconds since 1970.
     """
 
-    spark: SparkSession
-    out_dir: str
-    window_days: int = 14
-
-    def _table(self, name: str) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.out_dir}/{name}")
-
-    @property
-    def _window(self) -> str:
-        return literal(timedelta(days=self.window_days) // timedelta(microseconds=1))
+    def __init__(self, spark: SparkSession, out_dir: str, window_days: int = WINDOW_DAYS):
+        self._forecasts = BatchLog(VersionedTable(spark, f"{out_dir}/forecasts"), "asked")
+        self._reports = BatchLog(VersionedTable(spark, f"{out_dir}/reports"), "told")
+        self._matches = VersionedTable(spark, f"{out_dir}/matches")
+        self._window = timedelta(days=window_days) // timedelta(microseconds=1)
 
     def add(self, arrivals: DataFrame, batch_id: int) -> None:
         """Store one batch of new forecasts and reports, and append the matches they complete."""
-        forecasts, reports = self._table("forecasts"), self._table("reports")
-        timed = arrivals.selectExpr(REQUEST_ID, "unix_micros(time) AS micros", "yhat", "actual")
-        first, last = map(literal, timed.selectExpr("min(micros)", "max(micros)").first())
-        new_forecasts = timed.where("actual IS NULL").selectExpr(REQUEST_ID, "micros AS asked", "yhat")
-        new_reports = timed.where("actual IS NOT NULL").selectExpr(
-            REQUEST_ID, "micros AS told", "actual"
+        forecasts, reports = self._forecasts, self._reports
+        new_forecasts = arrivals.where("actual IS NULL").selectExpr(
+            REQUEST_ID, "unix_micros(time) AS asked", "yhat"
         )
-        run_together(
-            self.spark,
-            lambda: commit_batch(forecasts, new_forecasts, batch_id),
-            lambda: commit_batch(reports, new_reports, batch_id),
+        new_reports = arrivals.where("actual IS NOT NULL").selectExpr(
+            REQUEST_ID, "unix_micros(time) AS told", "actual"
         )
+        forecasts.append(new_forecasts, batch_id)
+        reports.append(new_reports, batch_id)
 
-        near = f"asked BETWEEN {first} - {self._window} AND {last}"
-        matches = self._join(reports.read([batch_id]), forecasts.read(range(batch_id + 1)).where(near))
+        answered = forecasts.within(reports.span(batch_id).widened(before=self._window), batch_id)
+        matches = self._join(reports.part(batch_id), answered)
         if batch_id:
-            near = f"told BETWEEN {first} AND {last} + {self._window}"
-            early_reports = reports.read(range(batch_id)).where(near)
-            matches = matches.union(self._join(early_reports, forecasts.read([batch_id])))
-        commit_batch(self._table("matches"), matches, batch_id)
+            awaited = forecasts.span(batch_id).widened(after=self._window)
+            early_reports = reports.within(awaited, batch_id - 1)
+            matches = matches.union(self._join(early_reports, forecasts.part(batch_id)))
+        commit_batch(self._matches, matches, batch_id)
 
     def _join(self, reports: DataFrame, forecasts: DataFrame) -> DataFrame:
         columns = named(
@@ -82,13 +73,13 @@ class ReportMatches:
         )
         return (
             lookup_join(reports, measure(forecasts), [REQUEST_ID])
-            .where(f"told BETWEEN asked AND asked + {self._window}")
+            .where(f"told BETWEEN asked AND asked + {literal(self._window)}")
             .select(REQUEST_ID, *columns)
         )
 
     def read(self) -> DataFrame:
         """The matches so far, each with its residual."""
-        return self._table("matches").read_all()
+        return self._matches.read_all()
 
 
 def stream_report_matches(
@@ -99,7 +90,7 @@ def stream_report_matches(
     winner_path: str,
     out_dir: str,
     options: StreamOptions = StreamOptions(),
-    window_days: int = 14,
+    window_days: int = WINDOW_DAYS,
 ) -> StreamingQuery:
     """Match each forecast with the usable reports of the following ``window_days``."""
     requests = read_stream(spark, requests_path, REQUESTS, options)
@@ -110,8 +101,5 @@ def stream_report_matches(
         allowMissingColumns=True,
     )
     once = first_deliveries(arrivals, [REQUEST_ID, "time", "actual"], options, time="time")
-
-    def add(batch: DataFrame, batch_id: int) -> None:
-        ReportMatches(batch.sparkSession, out_dir, window_days).add(batch, batch_id)
-
-    return start(spark, cached_batches(once, add), out_dir, options)
+    tables = ReportMatches(spark, out_dir, window_days)
+    return start(spark, cached_batches(once, tables.add), out_dir, options)

@@ -1,7 +1,6 @@
 """What all streaming jobs share: sources, redelivery, batch sinks and starting a query."""
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -10,18 +9,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from demandlab.runtime import preferred_settings
 from demandlab.sources import files
 from demandlab.sources.schemas import Layout, ddl
 from demandlab.sources.versioned import VersionedTable
 
-# State lives on the executors' disks, not their heaps, and only its changes are uploaded.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -40,7 +32,9 @@ class StreamOptions:
     lateness: str | None = None
 
 
-def read_stream(spark: SparkSession, path: str, layout: Layout, options: StreamOptions) -> DataFrame:
+def read_stream(
+    spark: SparkSession, path: str, layout: Layout, options: StreamOptions
+) -> DataFrame:
     """The Parquet files at ``path`` as a stream with a declared schema."""
     files.require(spark, path)
     if files.is_file(spark, path):
@@ -72,7 +66,7 @@ def _thin_copies(keys: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator
         yield batch.take(firsts["_at_min"].combine_chunks())
 
 
-def commit_batch(table: VersionedTable, rows: DataFrame, batch_id: int) -> None:
+def commit_batch(table: VersionedTable, rows: DataFrame, batch_id: int, **aggregates: str) -> None:
     """Store one batch's rows as the version ``batch_id``, exactly once.
 
     A replayed batch is still computed, since that is what advances the query's state.
@@ -80,7 +74,7 @@ def commit_batch(table: VersionedTable, rows: DataFrame, batch_id: int) -> None:
     if table.is_committed(batch_id):
         rows.write.format("noop").mode("overwrite").save()
     else:
-        table.commit(rows, batch_id)
+        table.commit(rows, batch_id, **aggregates)
 
 
 def cached_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
@@ -108,18 +102,7 @@ def start(
 ) -> StreamingQuery:
     """Start a query, or resume it from the checkpoint below ``out_dir``."""
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
-    with _state_defaults(spark):
-        return writer.trigger(**trigger).option("checkpointLocation", f"{out_dir}/checkpoint").start()
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the settings that the session leaves open; a query copies them as it starts."""
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    writer = writer.trigger(**trigger).option("checkpointLocation", f"{out_dir}/checkpoint")
+    # A query copies the session's settings as it starts.
+    with preferred_settings(spark):
+        return writer.start()

@@ -50,7 +50,7 @@ def stream_forecasts(
     out_dir: str,
     options: StreamOptions = StreamOptions(),
 ) -> StreamingQuery:
-    """Append the winner's yhat and the forest's prediction for each request, once per request."""
+    """Append the winner's yhat and the forest's prediction, once for each request."""
     stream = read_stream(spark, requests_path, REQUESTS, options)
     requests = first_deliveries(stream, [REQUEST_ID], options, time="requested_at")
     features = with_winner_forecast(requests, transform_path, winner_path, REQUEST_STAMP)
@@ -96,7 +96,7 @@ def stream_current_forecasts(
     def upsert(batch: DataFrame, batch_id: int) -> None:
         keyed, unkeyed = split_by_key(batch, RECORD_KEY)
         forecasts = keyed.select(*RECORD_KEY, *REQUEST_STAMP, "yhat")
-        table = current_forecasts(batch.sparkSession, out_dir, period_days)
+        table = current_forecasts(spark, out_dir, period_days)
         run_together(
             spark,
             lambda: commit_batch(unkeyed_requests(spark, out_dir), unkeyed, batch_id),

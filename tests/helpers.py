@@ -2,6 +2,7 @@
 
 import json
 import math
+from collections.abc import Sequence
 from pathlib import Path
 
 import duckdb
@@ -9,7 +10,9 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from demandlab.sources.tables import small_table
 
 
 def frame(data_dir: str, table: str) -> pd.DataFrame:
@@ -77,3 +80,15 @@ def plan_of(table: DataFrame, capsys) -> str:
     """The physical plan as text."""
     table.explain("formatted")
     return capsys.readouterr().out
+
+
+def evaluate(spark: SparkSession, expression: str, values: Sequence, kind: str = "string") -> list:
+    """The expression's result for each value of a column ``x``."""
+    table = small_table(spark, ([value] for value in values), f"x {kind}")
+    return [row[0] for row in table.selectExpr(expression).collect()]
+
+
+def write_frame(path: Path, rows: pd.DataFrame) -> str:
+    """Write pandas rows as one Parquet file and return its path."""
+    rows.to_parquet(path, index=False, coerce_timestamps="us")
+    return str(path)
