@@ -19,6 +19,10 @@ class MissingColumns(DemandLabError):
         super().__init__(f"missing columns: {', '.join(self.columns)}")
 
 
+class OutputInTheWay(DemandLabError):
+    """An output's place is taken by files that no job of this package wrote."""
+
+
 class NotEnoughData(DemandLabError):
     """There are too few usable rows, or too little variation, to learn from."""
 

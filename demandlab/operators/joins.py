@@ -1,7 +1,8 @@
 """Attaching one row per key to many rows, whatever the sizes and however hot a key is."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -25,6 +26,10 @@ class Sized:
     n_rows: int
     n_bytes: int
 
+    def where(self, condition: str) -> Self:
+        """Some of the rows; the measured size still bounds theirs."""
+        return replace(self, frame=self.frame.where(condition))
+
 
 def pin(frame: DataFrame) -> Sized:
     """Checkpoint a computed DataFrame, and measure it in the same pass."""

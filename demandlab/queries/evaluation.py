@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from demandlab.columns import FOREST_LABEL, LINEAR_LABEL, REQUEST_ID, ROW_ID, TARGET
+from demandlab.models.comparison import duel, name_winner
 from demandlab.operators.evaluation import (
     compare_forecasts,
     head_to_head,
@@ -32,6 +33,12 @@ def evaluate_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate_models(spark, *_test_inputs(data_dir), fresh_folder(spark, "evaluation"))
 
 
+def model_choice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which saved model to use, the test r2 and rmse that justify it, and how far to trust it."""
+    predictions = predict_test_rows(spark, *_test_inputs(data_dir))
+    return name_winner(rounded(duel(predictions, FORECAST_COLUMNS)))
+
+
 def saved_model_test_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test row's prediction and residual under the saved linear model and forest."""
     predictions = predict_test_rows(spark, *_test_inputs(data_dir))

@@ -40,6 +40,16 @@ MODEL_COMPARISON = f"""
     )
 """
 
+MODEL_CHOICE = f"""
+    WITH comparison AS MATERIALIZED ({MODEL_COMPARISON})
+    SELECT w.model_name AS winner, w.verdict,
+           CASE w.verdict WHEN 'VERDE' THEN 'reliable for data like this'
+                          WHEN 'ROJO' THEN 'not reliable for data like this'
+                          ELSE 'usable with care, depending on the purpose' END AS meaning,
+           w.r2, w.rmse, o.model_name AS runner_up, o.r2 AS runner_up_r2, o.rmse AS runner_up_rmse
+    FROM comparison AS w JOIN comparison AS o ON w.best_r2 = NOT o.best_r2 WHERE w.best_r2
+"""
+
 PREDICTION_SUMMARY = f"""
     SELECT model_name, count(*) AS n_rows, count(y) AS n_actual, min(y) AS actual_min,
            max(y) AS actual_max, avg(y) AS actual_mean, count(p) AS n_predicted,

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from demandlab.columns import DIAGNOSED_COLUMNS, MEASURES, ROW_ID, TEXT_COLUMNS
 from demandlab.operators.histograms import column_histograms
+from demandlab.operators.missing import null_non_finite
 from demandlab.operators.outliers import (
     box_plots,
     distributions,
@@ -14,6 +15,7 @@ from demandlab.operators.profiling import (
     column_kinds,
     column_profile,
     distinct_values,
+    first_rows,
     level_counts,
 )
 from demandlab.operators.sketches import estimate_distinct
@@ -27,6 +29,11 @@ def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_profile(load(spark, data_dir, "inventory_raw"))
 
 
+def raw_first_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five rows of the export, for a first look at it."""
+    return first_rows(null_non_finite(load(spark, data_dir, "inventory_raw")))
+
+
 def raw_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """All distinct values of each export column; first_row_id orders them by appearance."""
     return distinct_values(load(spark, data_dir, "inventory_raw"))

@@ -38,6 +38,11 @@ COLUMN_PROFILE = f"""
     )
 """
 
+FIRST_ROWS = f"""
+    SELECT * REPLACE ({", ".join(f"{finite(name)} AS {name}" for name in MEASURES)})
+    FROM inventory_raw ORDER BY row_id LIMIT 5
+"""
+
 DISTINCT_VALUES = f"""
     SELECT column_name, min(row_id) AS first_row_id, text_value, number_value, count(*) AS n_rows
     FROM {_EXPORT_CELLS} GROUP BY ALL

@@ -16,6 +16,7 @@ from demandlab.functions.numbers import finite
 from demandlab.functions.sql import literal, named
 from demandlab.models import reports
 from demandlab.models.comparison import rank_model_kinds
+from demandlab.models.forest.scoring import describe_trees
 from demandlab.models.forest.training import grow_forest
 from demandlab.models.linear import fit_linear, require_usable, training_moments
 from demandlab.models.per_group import fit_per_group
@@ -111,6 +112,17 @@ def regularized_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.coefficients_side_by_side(spark, tuned).select("*", *settings)
 
 
+def component_shrinkage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each component's coefficient by least squares and by the tuned elastic net."""
+    tuned = _validation(spark, data_dir).tuned_models()
+    return reports.component_shrinkage(reports.coefficients_side_by_side(spark, tuned))
+
+
+def regularized_metric_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test r2, rmse and mae of least squares and the three tuned models, for a bar chart."""
+    return reports.metric_bars(train_regularized_job(spark, data_dir))
+
+
 def train_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the forest training job: every test row's target and prediction."""
     predictions = train_forest(spark, *_split_paths(data_dir), fresh_folder(spark, "forest"))
@@ -122,6 +134,11 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.importances(*grow_forest(load(spark, data_dir, "features_train")))
 
 
+def forest_tree_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size and depth of each tree of a fresh forest, which shows whether its limits bind."""
+    return describe_trees(grow_forest(load(spark, data_dir, "features_train")).nodes)
+
+
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """All five kinds of model, trained on the same rows and ranked by their test r2."""
     train_path, test_path = _split_paths(data_dir)

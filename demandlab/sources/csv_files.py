@@ -16,6 +16,7 @@ _DIALECT = {
     "encoding": "UTF-8",
     "quote": '"',
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "nullValue": "",
     "ignoreLeadingWhiteSpace": False,
@@ -31,6 +32,7 @@ def write_csv(table: DataFrame, folder: str) -> None:
 
     Nulls, NaN, infinities and empty text become empty fields.
     """
+    files.claim(table.sparkSession, folder)
     (
         null_non_finite(table)
         .write.mode("overwrite")

@@ -8,7 +8,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from demandlab.errors import MissingInput
+from demandlab.errors import MissingInput, OutputInTheWay
 
 
 def _locate(spark: SparkSession, path: str):
@@ -62,6 +62,20 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def claim(spark: SparkSession, path: str) -> None:
+    """Note in a hidden file beside ``path`` that it is an output, which a rerun may replace.
+
+    Overwriting clears a folder, so one that holds anything else is refused.
+    """
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    note = f"{parent}{slash}.{name}.output"
+    if exists(spark, note):
+        return
+    if exists(spark, path) and footprint(spark, path)[0]:
+        raise OutputInTheWay(f"{path} holds files that are not an earlier output")
+    write_text(spark, note, "")
+
+
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Write a JSON document. JSON has no NaN or infinity, so they become null."""
     text = json.dumps(_without_non_finite(content), ensure_ascii=False, indent=2, default=str)

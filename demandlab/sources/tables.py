@@ -110,6 +110,7 @@ def computed(summary: DataFrame) -> DataFrame:
 
 def write_observed(table: DataFrame, path: str, aggregates: Mapping[str, str]) -> dict[str, Any]:
     """Write a Parquet table in place of an earlier one, and aggregate its rows as they pass."""
+    files.claim(table.sparkSession, path)
     observation = Observation()
     if aggregates:
         table = table.observe(observation, *named(**aggregates))

@@ -132,6 +132,7 @@ class KeyedTable:
         merged = self._one_per_key(rows, precedence)
 
         folder = self.store.folder(version)
+        files.claim(self.store.spark, folder)
         (
             merged.selectExpr("*", f"{period} AS period")
             .hint("rebalance", "period")

@@ -67,6 +67,13 @@ def test_constant_features_have_no_importance(spark, awkward_dir):
     assert list(found.items())[-2:] == [("category___furniture", 0), ("pc5", 0)]
 
 
+def test_the_summary_shows_a_hundred_binary_trees_within_their_limits(spark, sample_dir):
+    trees = result(training.forest_tree_summary(spark, sample_dir), "tree_id")
+    assert trees.tree_id.tolist() == list(range(1, 101)) and trees.depth.max() == 20
+    assert trees.n_nodes.equals(2 * trees.n_leaves - 1)
+    assert set(trees.features.explode()) == set(KEPT)
+
+
 def test_every_node_takes_the_best_split_that_the_rules_allow(spark, awkward_dir):
     table = evaluation.labelled(load(spark, awkward_dir, "features_train"))
     settings = ForestSettings(n_trees=1, max_depth=5, features_per_split=len(KEPT))
@@ -113,7 +120,7 @@ def test_each_tree_draws_its_own_bootstrap_sample():
     rows = np.arange(100_000)
     first, second = (splits.bootstrap(rows, rows, rows, tree_id) for tree_id in (1, 2))
     drawn_share = 1 - 1 / np.e
-    assert first.weight.sum() == pytest.approx(len(rows), rel=0.01)
+    assert int(first.weight.sum()) == pytest.approx(len(rows), rel=0.01)
     assert len(first.target) == pytest.approx(drawn_share * len(rows), rel=0.01)
     in_both = np.intersect1d(first.target, second.target)
     assert len(in_both) == pytest.approx(drawn_share**2 * len(rows), rel=0.02)
