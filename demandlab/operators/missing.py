@@ -21,12 +21,11 @@ def null_non_finite(table: DataFrame) -> DataFrame:
     return table.selectExpr(*aliased(present_values(table)))
 
 
-def split_by_key(table: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The rows with a full key, and the others with a reason that names a missing part."""
+def unkeyed_rows(table: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows with a null in their key, and a reason that names the first missing part."""
     cases = (f"WHEN {quote(name)} IS NULL THEN {literal(f'missing {name}')}" for name in key)
     incomplete = any_of(f"{quote(name)} IS NULL" for name in key)
-    rejected = table.where(incomplete).selectExpr("*", f"CASE {' '.join(cases)} END AS reason")
-    return table.where(f"NOT {incomplete}"), rejected
+    return table.where(incomplete).selectExpr("*", f"CASE {' '.join(cases)} END AS reason")
 
 
 def as_numbers(table: DataFrame, columns: Iterable[str]) -> dict[str, str]:

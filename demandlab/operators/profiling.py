@@ -26,8 +26,9 @@ def summary_rows(table: DataFrame, rows: Iterable[Mapping[str, str]]) -> DataFra
 
 
 def first_rows(table: DataFrame, count: int = 5, key: str = ROW_ID) -> DataFrame:
-    """The rows with the smallest keys; each task keeps only its own best few."""
-    return table.orderBy(key).limit(count)
+    """The rows with the smallest keys. Finding those first lets the scan skip the rest."""
+    (last,) = table.select(key).orderBy(key).limit(count).selectExpr(f"max({quote(key)})").first()
+    return table.where(f"{quote(key)} <= {literal(last)}").orderBy(key).limit(count)
 
 
 def column_profile(table: DataFrame, key: str = ROW_ID) -> DataFrame:

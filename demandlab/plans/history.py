@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from demandlab.columns import DEMAND, DIAGNOSED_COLUMNS, RECORD_KEY, ROW_ID
 from demandlab.operators.cleaning import clean_records
 from demandlab.operators.duplicates import duplicate_members
-from demandlab.operators.missing import null_non_finite, split_by_key
+from demandlab.operators.missing import null_non_finite, unkeyed_rows
 from demandlab.operators.outliers import diagnostics, distributions
 from demandlab.operators.sampling import share_condition
+from demandlab.runtime import run_together
 from demandlab.sources.schemas import CLEAN_RECORD, EXPORT, HISTORY
 from demandlab.sources.tables import Outputs, computed, conform, read_table, require_columns, spread
 from demandlab.sources.versioned import KeyedTable, VersionedTable
@@ -87,8 +88,12 @@ def merge_export(spark: SparkSession, export_path: str, store_dir: str) -> DataF
 
 def _upsert(table: KeyedTable, records: DataFrame, store_dir: str) -> int:
     require_columns(records, HISTORY)
-    keyed, unkeyed = split_by_key(records.select(*HISTORY), RECORD_KEY)
-    # The quarantine comes first, so that no committed version lacks one.
+    records = records.select(*HISTORY)
     out = Outputs(records.sparkSession, store_dir)
-    out.table(f"quarantine/version={table.store.next_version()}", unkeyed)
-    return table.upsert(keyed, precedence=["updated_in", ROW_ID])
+    quarantine = f"quarantine/version={table.store.next_version()}"
+    version, _ = run_together(
+        out.spark,
+        lambda: table.upsert(records, precedence=["updated_in", ROW_ID]),
+        lambda: out.table(quarantine, unkeyed_rows(records, RECORD_KEY)),
+    )
+    return version

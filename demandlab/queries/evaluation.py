@@ -104,6 +104,7 @@ def production_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     requests = load(spark, data_dir, "scoring_requests").select(REQUEST_ID, *saved.transform.inputs)
     actuals = latest_actuals(load(spark, data_dir, "demand_reports"))
-    scored = saved.forecast(requests.distinct().join(actuals, REQUEST_ID), ["actual"])
+    reported = requests.distinct().join(actuals, REQUEST_ID)
+    scored = saved.forecast(saved.transform.apply(reported, ["actual"]))
     metrics = compare_forecasts(scored, {name: f"yhat_{name}" for name in saved.models}, "actual")
     return metrics.select("model_name", "n_rows", "r2", "rmse", "mae", "mape_pct")

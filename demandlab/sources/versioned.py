@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from demandlab.errors import MissingInput
 from demandlab.functions.dates import SECONDS_PER_DAY
-from demandlab.functions.sql import literal, named, quote, record
+from demandlab.functions.sql import any_of, literal, named, quote, record
 from demandlab.sources import files
 from demandlab.sources.tables import write_observed
 
@@ -117,7 +117,8 @@ class KeyedTable:
         """Merge rows in, and return the new version.
 
         Of all stored and new rows of a key, the greatest by the ``precedence`` columns stays.
-        Put updated_in first to let any new row replace the stored one.
+        Put updated_in first to let any new row replace the stored one. Rows with a null in
+        their key are left out.
         """
         version = self.store.next_version()
         empty = {"period_days": self.period_days, "periods": {}}
@@ -151,10 +152,13 @@ class KeyedTable:
         values = [name for name in rows.columns if name not in (*self.keys, "created_in")]
         winner = f"max_by({record(values)}, {record(precedence)})"
         columns = (f"winner.{quote(n)}" if n in values else quote(n) for n in rows.columns)
+        # As a filter on the rows, this would be pushed down and compute derived keys twice.
+        lacks_key = f"bool_or({any_of(f'{quote(name)} IS NULL' for name in self.keys)})"
         # Spark sorts for this aggregate, and a leading hash settles nearly every comparison.
         return (
             rows.groupBy(F.xxhash64(*self.keys), *self.keys)
-            .agg(*named(winner=winner, created_in="min(created_in)"))
+            .agg(*named(winner=winner, created_in="min(created_in)", lacks_key=lacks_key))
+            .where("NOT lacks_key")
             .selectExpr(*columns)
         )
 

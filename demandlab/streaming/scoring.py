@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from demandlab.columns import RECORD_KEY, REQUEST_ID, WINNER
 from demandlab.models.store import load_forest, load_linear, load_transform
-from demandlab.operators.missing import split_by_key
+from demandlab.operators.missing import unkeyed_rows
 from demandlab.runtime import run_together
 from demandlab.sources.schemas import REQUESTS
 from demandlab.sources.tables import require_columns
@@ -94,8 +94,8 @@ def stream_current_forecasts(
     scored = with_winner_forecast(requests, transform_path, winner_path, list(REQUESTS))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        keyed, unkeyed = split_by_key(batch, RECORD_KEY)
-        forecasts = keyed.select(*RECORD_KEY, *REQUEST_STAMP, "yhat")
+        unkeyed = unkeyed_rows(batch, RECORD_KEY)
+        forecasts = batch.select(*RECORD_KEY, *REQUEST_STAMP, "yhat")
         table = current_forecasts(spark, out_dir, period_days)
         run_together(
             spark,

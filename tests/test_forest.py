@@ -10,7 +10,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 
 from demandlab.errors import MissingColumns, NotEnoughData
-from demandlab.models.forest import scoring, splits
+from demandlab.models.forest import scoring, splits, tasks
 from demandlab.models.forest import training as growing
 from demandlab.models.forest.binning import learn_binning
 from demandlab.models.forest.scoring import Forest, feature_importances
@@ -111,6 +111,8 @@ def test_trees_do_not_depend_on_where_their_nodes_are_grown(spark, awkward_dir,
     assert not other_seed.equals(in_tasks)
 
     monkeypatch.setattr(growing, "MAX_BRANCH_ROWS", 150)
+    monkeypatch.setattr(growing, "MAX_NODES_PER_BLOCK", 1)
+    monkeypatch.setattr(tasks, "BLOCK_ROWS", 50)
     monkeypatch.setattr(growing, "MIN_TASK_ROWS", 200)
     monkeypatch.setattr(growing, "MAX_WAVE_PAIRS", 1500)
     assert result(grow_forest(table.repartition(7), FEW_TREES).nodes, "node_id").equals(in_tasks)

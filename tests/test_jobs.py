@@ -6,7 +6,7 @@ from pathlib import Path
 import pandas as pd
 import pytest
 
-from demandlab.columns import STANDARD_FEATURES
+from demandlab.columns import RECORD_KEY, STANDARD_FEATURES
 from demandlab.errors import MissingColumns, MissingInput, NotEnoughData, OutputInTheWay
 from demandlab.models.forest.training import ForestSettings
 from demandlab.models.store import describe, load_linear
@@ -218,7 +218,7 @@ def test_the_winner_reports_on_its_forecasts(run, out_dir):
 
 def test_production_scoring_writes_features_and_a_table_per_model(run, out_dir):
     forecasts = result(run(scoring.score_requests)).set_index("request_id")
-    assert list(stored(f"{out_dir}/features")) == ["request_id", *FEATURES]
+    assert list(stored(f"{out_dir}/features")) == ["request_id", *RECORD_KEY, *FEATURES]
     for model in ("linear", "forest", "winner"):
         scored = stored(f"{out_dir}/scored_{model}").set_index("request_id")
         assert scored.yhat.to_dict() == forecasts[f"yhat_{model}"].to_dict()
