@@ -117,5 +117,5 @@ def save_forest(path: str, nodes: DataFrame, expected: Sequence[str], **details:
 
 
 def load_forest(spark: SparkSession, path: str) -> Forest:
-    """Open a saved forest; its nodes are read when it first scores."""
+    """Open a saved forest. Its nodes stay in the table until it scores."""
     return Forest(read_table(spark, path, SAVED_FOREST))

@@ -66,7 +66,8 @@ def load_history(
     """
     table = stored_history(spark, store_dir, period_days)
     if not table.store.versions():
-        _upsert(table, null_non_finite(read_table(spark, history_path, HISTORY)), store_dir)
+        records = spread(read_table(spark, history_path, HISTORY), history_path)
+        _upsert(table, null_non_finite(records), store_dir)
     return table.read()
 
 

@@ -12,7 +12,7 @@ from demandlab.operators.ranking import number_rows
 from demandlab.runtime import preferred_settings
 from demandlab.sources.csv_files import read_csv, read_lines, write_csv
 from demandlab.sources.schemas import CSV_LINES, EXPORT
-from demandlab.sources.tables import Outputs, conform, read_table
+from demandlab.sources.tables import Outputs, conform, read_table, spread
 
 
 def import_csv_files(spark: SparkSession, csv_path: str, out_dir: str) -> DataFrame:
@@ -52,5 +52,5 @@ def export_csv(spark: SparkSession, table_path: str, out_dir: str) -> DataFrame:
     """Write a table to the folder ``csv`` for other tools, and return it as read back."""
     table = read_table(spark, table_path)
     folder = Outputs(spark, out_dir).path("csv")
-    write_csv(table, folder)
+    write_csv(spread(table, table_path, table.columns[0]), folder)
     return read_csv(spark, folder, table.schema)

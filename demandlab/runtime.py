@@ -11,6 +11,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from demandlab.errors import DemandLabError
+from demandlab.sources import files
 
 PREFERRED_SETTINGS = {
     # The JVM only interprets a method of more bytes than this, several times more slowly.
@@ -56,11 +57,14 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not context.master.startswith("local"):
+    current = context.getCheckpointDir() or ""
+    if configured := spark.conf.get("spark.checkpoint.dir", None):
+        if not current.startswith(files.qualified(spark, configured).rstrip("/") + "/"):
+            context.setCheckpointDir(configured)
+    elif not current:
+        if not context.master.startswith("local"):
             raise DemandLabError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="demandlab-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="demandlab-"))
     return context.getCheckpointDir()
 
 

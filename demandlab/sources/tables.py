@@ -58,7 +58,7 @@ def spread(table: DataFrame, path: str, key: str = ROW_ID) -> DataFrame:
     n_files, n_bytes = files.footprint(spark, path)
     scan_tasks = max(n_files, n_bytes // ROW_GROUP_BYTES)
     useful_tasks = min(spark.sparkContext.defaultParallelism, n_bytes // MIN_TASK_BYTES)
-    return table.repartition(useful_tasks, key) if useful_tasks > 2 * scan_tasks else table
+    return table.repartition(useful_tasks, quote(key)) if useful_tasks > 2 * scan_tasks else table
 
 
 def load_spread(spark: SparkSession, data_dir: str, name: str, key: str = ROW_ID) -> DataFrame:
@@ -155,9 +155,14 @@ class Outputs:
         figures = write_observed(table, self.path(name), aggregates)
         return _as_stored(table, self.path(name)), figures
 
-    def csv(self, name: str, summary: DataFrame) -> None:
-        """Write a summary of fixed size as one CSV file with a header."""
-        write_csv(summary.coalesce(1), self.path(name))
+    def csv(self, name: str, summary: DataFrame, *order: str) -> None:
+        """Write a summary of fixed size as one CSV file with a header.
+
+        One that is still to be aggregated needs an ``order``. It is then gathered by a
+        shuffle, which leaves the aggregation itself on many tasks.
+        """
+        rows = summary.repartition(1).sortWithinPartitions(*order) if order else summary.coalesce(1)
+        write_csv(rows, self.path(name))
         log.info("wrote %s", self.path(name))
 
     def json(self, name: str, content: Mapping[str, Any]) -> None:

@@ -4,7 +4,6 @@ A job that stops halfway leaves an unmarked folder that no reader sees and that
 takes over. Earlier versions are never touched. Each table has one writer at a time.
 """
 
-import re
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -35,9 +34,13 @@ class VersionedTable:
         return f"{self.path}/version-{version:010d}"
 
     def versions(self) -> list[int]:
-        """The committed versions, oldest first."""
-        markers = files.matching(self.spark, self.path, f"version-*/{_MARKER}")
-        return sorted(int(re.findall(r"version-(\d+)", marker)[-1]) for marker in markers)
+        """The committed versions, oldest first.
+
+        A writer finishes one version before the next, so only the last can lack its marker.
+        """
+        folders = files.matching(self.spark, self.path, "version-*")
+        begun = sorted(int(folder.rpartition("-")[2]) for folder in folders)
+        return begun if begun and self.is_committed(begun[-1]) else begun[:-1]
 
     def latest_version(self) -> int:
         """The newest committed version; fail if there is none."""

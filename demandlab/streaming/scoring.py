@@ -22,6 +22,9 @@ from demandlab.streaming.runner import (
 
 REQUEST_STAMP = (REQUEST_ID, "requested_at")
 
+# Requests are for the days around now, so a batch rewrites two or three such periods.
+FORECAST_PERIOD_DAYS = 7
+
 
 def with_winner_forecast(
     requests: DataFrame, transform_path: str, winner_path: str, keep: Sequence[str]
@@ -65,7 +68,9 @@ def stream_forecasts(
     return start(spark, features.writeStream.foreachBatch(append), out_dir, options)
 
 
-def current_forecasts(spark: SparkSession, out_dir: str, period_days: int = 30) -> KeyedTable:
+def current_forecasts(
+    spark: SparkSession, out_dir: str, period_days: int = FORECAST_PERIOD_DAYS
+) -> KeyedTable:
     """The table that ``stream_current_forecasts`` maintains."""
     versions = VersionedTable(spark, f"{out_dir}/forecasts")
     return KeyedTable(versions, RECORD_KEY, period_days=period_days)
@@ -83,7 +88,7 @@ def stream_current_forecasts(
     winner_path: str,
     out_dir: str,
     options: StreamOptions = StreamOptions(),
-    period_days: int = 30,
+    period_days: int = FORECAST_PERIOD_DAYS,
 ) -> StreamingQuery:
     """Keep the forecast of the latest request for each store, product and day.
 

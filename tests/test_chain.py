@@ -9,6 +9,7 @@ from numpy.testing import assert_allclose
 from demandlab import cli
 from demandlab.plans import chain
 from demandlab.queries import cleaning_sql, production
+from demandlab.queries.catalogue import QUERIES
 from demandlab.sources.tables import table_path, table_paths
 from tests.brute_force import indicators, least_squares, metrics, predict, scores
 from tests.helpers import frame, result, run_sql, stored, stored_csv, stored_json
@@ -93,3 +94,8 @@ def test_every_command_explains_itself(job, capsys):
     with pytest.raises(SystemExit, match="0"):
         cli.main([job.__name__.replace("_", "-"), "--help"])
     assert job.__doc__.split()[0] in capsys.readouterr().out
+
+
+def test_every_query_is_documented():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"| `{name}` |" not in guide] == []

@@ -1,12 +1,16 @@
 """What keeps the jobs fast on large, skewed tables: their plans, joins and checkpoints."""
 
 import re
+import subprocess
+import sys
 from types import SimpleNamespace
 
 import pytest
+from pyspark import cloudpickle
 
 from demandlab import runtime
 from demandlab.errors import DemandLabError
+from demandlab.models.forest import tasks
 from demandlab.models.store import load_linear, load_transform
 from demandlab.operators import joins
 from demandlab.operators.cleaning import clean_records
@@ -109,19 +113,26 @@ def test_filters_reach_the_scan(spark, tiny_dir, capsys):
     assert "IsNotNull(store_id)" in pushed and "In(model_name" in pushed
 
 
-def cluster_session(settings: dict) -> SimpleNamespace:
-    """A stand-in for the session of a cluster."""
-    folders = [None]
-    context = SimpleNamespace(
-        master="yarn", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
-    )
-    return SimpleNamespace(sparkContext=context, conf=settings)
+def test_checkpoints_and_job_folders_go_where_the_session_says(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", str(tmp_path))
+    runtime.checkpoint(session.range(3))
+    assert list(tmp_path.glob("*/rdd-*"))
+    assert str(tmp_path) in runtime.fresh_folder(session, "job")
+    assert len(list(tmp_path.iterdir())) == 1
 
 
-def test_a_cluster_uses_its_shared_folder_and_never_a_local_one():
-    assert runtime.shared_folder(cluster_session({"spark.checkpoint.dir": "/shared"})) == "/shared"
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(DemandLabError, match="spark.checkpoint.dir"):
-        runtime.shared_folder(cluster_session({}))
+        runtime.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_task_code_loads_where_the_package_is_not_installed():
+    script = "import pickle, sys; sys.modules['demandlab'] = None; pickle.load(sys.stdin.buffer)"
+    shipped = cloudpickle.dumps([tasks.pack_blocks, tasks.send_to_branches, tasks.finish_branch])
+    subprocess.run([sys.executable, "-c", script], input=shipped, check=True, timeout=60)
 
 
 def test_preferred_settings_yield_to_the_session_and_leave_no_trace(spark, setting):
