@@ -138,16 +138,19 @@ def _link_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def describe_trees(nodes: DataFrame) -> DataFrame:
     """Per tree: its size and depth, the range of its leaves, and the features that it reads."""
-    return nodes.groupBy("tree_id").agg(
-        *named(
-            n_nodes="count(*)",
-            n_leaves="count_if(is_leaf)",
-            depth="max(node_depth)",
-            lowest_leaf="min(IF(is_leaf, node_value, NULL))",
-            highest_leaf="max(IF(is_leaf, node_value, NULL))",
-            features="sort_array(collect_set(IF(is_leaf, NULL, feature)))",
-        )
+    per_feature = named(
+        n="count(*)", depth="max(node_depth)", low="min(node_value)", high="max(node_value)"
+    )
+    per_tree = named(
+        n_nodes="sum(n)",
+        n_leaves="sum(n) FILTER (WHERE is_leaf)",
+        depth="max(depth)",
+        lowest_leaf="min(low) FILTER (WHERE is_leaf)",
+        highest_leaf="max(high) FILTER (WHERE is_leaf)",
+        features="sort_array(collect_list(feature) FILTER (WHERE NOT is_leaf))",
     )
+    grouped = nodes.groupBy("tree_id", "is_leaf", "feature").agg(*per_feature)
+    return grouped.groupBy("tree_id").agg(*per_tree)
 
 
 def feature_importances(nodes: DataFrame, features: Sequence[str]) -> dict[str, float]:

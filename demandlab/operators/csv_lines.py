@@ -9,16 +9,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from demandlab.columns import DEMAND
+from demandlab.columns import DEMAND, ROW_ID
 from demandlab.functions.csv_fields import is_missing, line_content, split_fields
 from demandlab.functions.numbers import parse_number
 from demandlab.functions.sql import aliased, array, literal, named
 from demandlab.operators.cleaning import DROPPED_COLUMNS
-from demandlab.operators.joins import Sized, lookup_join, pin
+from demandlab.operators.joins import Sized, lookup_join, measure, pin
 from demandlab.operators.profiling import summary_rows
+from demandlab.operators.ranking import number_rows
 from demandlab.sources.schemas import CSV_HEADERS, CSV_LINES, EXPORT
 
 LINE_KEY = ("file_name", "line_no")
+ROW_IDS_PER_FILE = 10**11
 NUMERIC_FIELDS = tuple(name for name in CSV_HEADERS if EXPORT[name] != "string")
 
 # The status of a line is "header", "empty", "accepted" or one of these reasons.
@@ -88,6 +90,20 @@ def parse_files(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, quarantined_lines(classify_lines(lines, headers)).distinct()
 
 
+def as_export(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The export rows and the quarantine of whole files whose lines each come once.
+
+    A row_id is made of the file's place and the line number, so no line is shuffled to get one.
+    """
+    headers = pin(read_headers(lines))
+    places = measure(number_rows(headers.frame.select("file_name"), ["file_name"], "file_no"))
+    parsed = classify_lines(lines, headers)
+    export = lookup_join(accepted_rows(parsed), places, ["file_name"]).selectExpr(
+        f"(file_no - 1) * {ROW_IDS_PER_FILE} + line_no AS {ROW_ID}", *CSV_HEADERS
+    )
+    return export, quarantined_lines(parsed)
+
+
 def validate_files(lines: DataFrame) -> DataFrame:
     """Per file: line counts by status, the columns it lacks, and what it can be used for.
 

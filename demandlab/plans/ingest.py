@@ -1,14 +1,9 @@
 """Jobs that move data between CSV files and tables."""
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from demandlab.columns import ROW_ID
 from demandlab.operators.cleaning import clean_records
-from demandlab.operators.csv_lines import LINE_KEY, parse_files
-from demandlab.operators.ranking import number_rows
+from demandlab.operators.csv_lines import LINE_KEY, as_export, parse_files
 from demandlab.runtime import preferred_settings
 from demandlab.sources.csv_files import read_csv, read_lines, write_csv
 from demandlab.sources.schemas import CSV_LINES, EXPORT
@@ -18,34 +13,28 @@ from demandlab.sources.tables import Outputs, conform, read_table, spread
 def import_csv_files(spark: SparkSession, csv_path: str, out_dir: str) -> DataFrame:
     """Turn a CSV file, or a folder of them, into the export table that cleaning starts from.
 
-    Writes ``export``, with row_id numbering the rows by file and line, and ``quarantine``.
+    Writes ``export``, whose row_id rises with the file's name and the line, and ``quarantine``.
     """
-
-    def as_export(rows: DataFrame) -> DataFrame:
-        return conform(number_rows(rows, LINE_KEY, ROW_ID).select(*EXPORT), EXPORT)
-
-    return _load(read_lines(spark, csv_path), Outputs(spark, out_dir), "export", as_export)
+    export, quarantined = as_export(read_lines(spark, csv_path))
+    return _store(Outputs(spark, out_dir), "export", conform(export, EXPORT), quarantined)
 
 
 def ingest_lines(spark: SparkSession, lines_path: str, out_dir: str) -> DataFrame:
     """Parse a table of CSV lines. Writes the typed ``accepted`` rows and the ``quarantine``."""
-    lines = read_table(spark, lines_path, CSV_LINES)
-    return _load(lines, Outputs(spark, out_dir), "accepted", lambda rows: rows)
+    accepted, quarantined = parse_files(read_table(spark, lines_path, CSV_LINES))
+    return _store(Outputs(spark, out_dir), "accepted", accepted, quarantined)
 
 
 def clean_lines(spark: SparkSession, lines_path: str, out_dir: str) -> DataFrame:
     """Parse and clean a table of CSV lines in one go. Writes ``clean`` and ``quarantine``."""
-    lines = read_table(spark, lines_path, CSV_LINES)
-    return _load(lines, Outputs(spark, out_dir), "clean", partial(clean_records, keys=LINE_KEY))
+    accepted, quarantined = parse_files(read_table(spark, lines_path, CSV_LINES))
+    return _store(Outputs(spark, out_dir), "clean", clean_records(accepted, LINE_KEY), quarantined)
 
 
-def _load(
-    lines: DataFrame, out: Outputs, name: str, finish: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    accepted, quarantined = parse_files(lines)
+def _store(out: Outputs, name: str, rows: DataFrame, quarantined: DataFrame) -> DataFrame:
     with preferred_settings(out.spark):
-        loaded, _ = out.tables({name: finish(accepted), "quarantine": quarantined})
-    return loaded
+        stored, _ = out.tables({name: rows, "quarantine": quarantined})
+    return stored
 
 
 def export_csv(spark: SparkSession, table_path: str, out_dir: str) -> DataFrame:

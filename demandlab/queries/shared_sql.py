@@ -168,15 +168,19 @@ def linear_forecast(rows: str, key: str, model: str, output: str = "yhat") -> st
 def forest_forecast(rows: str, key: str, output: str = "prediction") -> str:
     """The forecast of each row under saved_forest, by walking every tree."""
     return f"""(
-        WITH RECURSIVE inputs AS MATERIALIZED {_feature_values(rows, key)},
+        WITH RECURSIVE inputs AS MATERIALIZED (
+            SELECT {key}, [{", ".join(FEATURES)}] AS x FROM {rows}
+        ),
+        splits AS MATERIALIZED (
+            SELECT *, list_position({FEATURES}, feature) AS i FROM saved_forest WHERE NOT is_leaf
+        ),
         walk AS (
             SELECT {key}, unnest((SELECT list(node_id) FROM saved_forest WHERE node_depth = 0))
                    AS node_id
             FROM {rows}
             UNION ALL
-            SELECT {key}, CASE WHEN x <= threshold THEN left_id ELSE right_id END
-            FROM walk JOIN saved_forest USING (node_id) JOIN inputs USING ({key}, feature)
-            WHERE NOT is_leaf
+            SELECT {key}, CASE WHEN x[i] <= threshold THEN left_id ELSE right_id END
+            FROM walk JOIN splits USING (node_id) JOIN inputs USING ({key})
         )
         SELECT {key}, avg(node_value) AS {output}
         FROM walk JOIN saved_forest USING (node_id) WHERE is_leaf GROUP BY ALL

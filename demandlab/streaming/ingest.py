@@ -17,6 +17,7 @@ from demandlab.operators.csv_lines import (
 from demandlab.operators.joins import lookup_join, measure
 from demandlab.runtime import run_together
 from demandlab.sources.schemas import CSV_LINES, EXPORT, HISTORY, ddl
+from demandlab.sources.tables import spread
 from demandlab.sources.versioned import VersionedTable
 from demandlab.streaming.batch_log import BatchLog, Span
 from demandlab.streaming.runner import (
@@ -32,9 +33,12 @@ from demandlab.streaming.runner import (
 def stream_cleaning(
     spark: SparkSession, export_path: str, out_dir: str, options: StreamOptions = StreamOptions()
 ) -> StreamingQuery:
-    """Clean export rows as they arrive and append them to the table ``clean``. No state is kept."""
-    clean = clean_records(read_stream(spark, export_path, EXPORT, options))
-    writer = clean.writeStream.format("parquet").option("path", f"{out_dir}/clean")
+    """Clean export rows as they arrive and append them to the table ``clean``, without state."""
+    export = read_stream(spark, export_path, EXPORT, options)
+    if not options.every:
+        # Only a run that stops by itself knows how small its input is.
+        export = spread(export, export_path)
+    writer = clean_records(export).writeStream.format("parquet").option("path", f"{out_dir}/clean")
     return start(spark, writer, out_dir, options)
 
 

@@ -76,8 +76,12 @@ def current_forecasts(
     return KeyedTable(versions, RECORD_KEY, period_days=period_days)
 
 
-def unkeyed_requests(spark: SparkSession, out_dir: str) -> VersionedTable:
-    """The quarantine of ``stream_current_forecasts``: each delivery that lacked a full key."""
+def unkeyed_requests(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The requests that ``stream_current_forecasts`` has quarantined, each once."""
+    return _quarantine(spark, out_dir).read_all().distinct()
+
+
+def _quarantine(spark: SparkSession, out_dir: str) -> VersionedTable:
     return VersionedTable(spark, f"{out_dir}/quarantine")
 
 
@@ -104,7 +108,7 @@ def stream_current_forecasts(
         table = current_forecasts(spark, out_dir, period_days)
         run_together(
             spark,
-            lambda: commit_batch(unkeyed_requests(spark, out_dir), unkeyed, batch_id),
+            lambda: commit_batch(_quarantine(spark, out_dir), unkeyed, batch_id),
             lambda: table.upsert(forecasts, precedence=["requested_at", REQUEST_ID]),
         )
 

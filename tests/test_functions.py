@@ -51,7 +51,7 @@ EXAMPLES = {
         "7.": 7.0,
         **dict.fromkeys(["7d", "12,5", "$4", "0x10", "inf", "NaN", "1e999", "-1e999", ".", ""]),
     },
-    line_content: {"﻿a\r": "a", "a\r\r": "a\r", "a﻿": "a﻿"},
+    line_content: {"\ufeffa\r": "a", "a\r\r": "a\r", "a\ufeff": "a\ufeff"},
     split_fields: {
         "a,,": ["a", "", ""],
         '"a,""b""",c': ['a,"b"', "c"],
