@@ -26,6 +26,11 @@ class Sized:
     n_rows: int
     n_bytes: int
 
+    @property
+    def is_small(self) -> bool:
+        """Whether it may be broadcast."""
+        return self.n_bytes <= MAX_BROADCAST_BYTES
+
     def where(self, condition: str) -> Self:
         """Some of the rows; the measured size still bounds theirs."""
         return replace(self, frame=self.frame.where(condition))
@@ -51,11 +56,18 @@ def lookup_join(
     A lookup measured to be small is broadcast, which leaves the rows where they are.
     A larger one is shuffled, with the rows of hot keys spread over many tasks.
     """
-    if lookup.n_bytes <= MAX_BROADCAST_BYTES:
+    if lookup.is_small:
         return rows.join(F.broadcast(lookup.frame), list(keys), how)
     return _salted_join(rows, lookup.frame, keys, how)
 
 
+def stored_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner ``lookup_join`` of two stored tables, either of which may be the small one."""
+    if measure(rows).is_small:
+        return F.broadcast(rows).join(lookup, list(keys))
+    return lookup_join(rows, measure(lookup), keys)
+
+
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Give each key one salt per ``ROWS_PER_SALT`` rows, and copy its lookup row to each.
 

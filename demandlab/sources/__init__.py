@@ -1 +1 @@
-"""Reading and writing: table layouts, Parquet and CSV files, reports and stored models."""
+"""Reading and writing: table layouts, Parquet and CSV files, reports and versioned tables."""

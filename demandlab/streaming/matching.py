@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from demandlab.columns import REQUEST_ID
 from demandlab.functions.numbers import is_finite
 from demandlab.functions.sql import literal, named
-from demandlab.operators.joins import lookup_join, measure
+from demandlab.operators.joins import stored_join
 from demandlab.sources.schemas import REPORTS, REQUESTS
 from demandlab.sources.versioned import VersionedTable
 from demandlab.streaming.batch_log import BatchLog
@@ -72,7 +72,7 @@ class ReportMatches:
             residual="actual - yhat",
         )
         return (
-            lookup_join(reports, measure(forecasts), [REQUEST_ID])
+            stored_join(reports, forecasts, [REQUEST_ID])
             .where(f"told BETWEEN asked AND asked + {literal(self._window)}")
             .select(REQUEST_ID, *columns)
         )

@@ -47,7 +47,8 @@ def stored_json(path: str):
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the tables of a data folder."""
-    with duckdb.connect() as database:
+    # By default DuckDB would spill into the working directory.
+    with duckdb.connect(config={"temp_directory": ""}) as database:
         database.execute("SET TimeZone = 'UTC'")
         for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path

@@ -69,6 +69,17 @@ def test_results_do_not_depend_on_broadcasts(spark, awkward_dir, query, sql):
     assert_same_rows(query(spark, awkward_dir), run_sql(awkward_dir, sql))
 
 
+@pytest.mark.parametrize(("n_rows", "n_keys"), [(10, 1000), (1000, 10)])
+def test_either_side_of_a_stored_join_may_be_broadcast(
+    spark, setting, monkeypatch, capsys, n_rows, n_keys
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    joined = joins.stored_join(spark.range(n_rows), spark.range(n_keys), ["id"])
+    side = "BuildLeft" if n_rows < n_keys else "BuildRight"
+    assert f"BroadcastHashJoin Inner {side}" in plan_of(joined, capsys) and joined.count() == 10
+
+
 def test_a_lookup_is_measured_by_its_bytes_not_its_rows(spark):
     nested = spark.range(2).selectExpr("struct(array(repeat('x', 50000)) AS texts) AS record")
     sized = joins.pin(nested)
