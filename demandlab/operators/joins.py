@@ -1,12 +1,12 @@
 """Attaching one row per key to many rows, whatever the sizes and however hot a key is."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from typing import Self
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from demandlab.functions.sql import named, quote
 from demandlab.runtime import checkpoint
@@ -20,11 +20,12 @@ MAX_SALTED_KEYS = 100_000
 
 @dataclass(frozen=True)
 class Sized:
-    """A DataFrame that is cheap to read again, with its measured size."""
+    """A DataFrame that is cheap to read again, with its measured size and other figures."""
 
     frame: DataFrame
     n_rows: int
     n_bytes: int
+    figures: Mapping[str, Any] | None = None
 
     @property
     def is_small(self) -> bool:
@@ -35,12 +36,17 @@ class Sized:
         """Some of the rows; the measured size still bounds theirs."""
         return replace(self, frame=self.frame.where(condition))
 
+    def select(self, *columns: str) -> Self:
+        """Some of the columns, perhaps renamed; the measured size still bounds theirs."""
+        return replace(self, frame=self.frame.selectExpr(*columns))
 
-def pin(frame: DataFrame) -> Sized:
-    """Checkpoint a computed DataFrame, and measure it in the same pass."""
+
+def pin(frame: DataFrame, **aggregates: str) -> Sized:
+    """Checkpoint a computed DataFrame; measure it and take ``aggregates`` in the same pass."""
     observation = Observation()
-    stored = checkpoint(frame.observe(observation, *_size_aggregates(frame)))
-    return Sized(stored, **observation.get)
+    stored = checkpoint(frame.observe(observation, *_size_aggregates(frame), *named(**aggregates)))
+    figures = observation.get
+    return Sized(stored, figures["n_rows"], figures["n_bytes"], figures)
 
 
 def measure(stored: DataFrame) -> Sized:
@@ -58,7 +64,7 @@ def lookup_join(
     """
     if lookup.is_small:
         return rows.join(F.broadcast(lookup.frame), list(keys), how)
-    return _salted_join(rows, lookup.frame, keys, how)
+    return salted_join(rows, lookup.frame, keys, how)
 
 
 def stored_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -68,7 +74,7 @@ def stored_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> Data
     return lookup_join(rows, measure(lookup), keys)
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Give each key one salt per ``ROWS_PER_SALT`` rows, and copy its lookup row to each.
 
     A row's salt follows from its partition. That spreads even equal rows, and a retried
@@ -99,7 +105,7 @@ def _size_aggregates(frame: DataFrame) -> list[Column]:
 
 def _bytes(value: str, kind: DataType) -> str:
     """About how much memory a value takes in a row."""
-    if isinstance(kind, StringType):
+    if isinstance(kind, StringType | BinaryType):
         return f"16 + coalesce(octet_length({value}), 0)"
     if isinstance(kind, ArrayType):
         added = f"(total, item) -> total + {_bytes('item', kind.elementType)}"
