@@ -16,13 +16,19 @@ from demandlab.llm.words import AT_PUNCTUATION, as_set, hash_words, runs
 MAX_TRAINING_ROWS = 10_000
 MAX_TRAINING_ENTRIES = 5_000_000
 
-# The feature space: hashed words, then byte values, then two measures of repetition.
+# The feature space: hashed words and stems, then byte values, then two measures of repetition.
+STEM_BYTES = 4
 WORD_FEATURES = 2**20
 _N_FEATURES = WORD_FEATURES + 256 + 2
 
-# A word that is present counts 1. Shares are scaled up, so that the penalty spares them.
+# A word counts log(1 + its percentage). The other shares are scaled up to a like size.
 _SHARE_SCALE = 10.0
 
+# A word enters the model if a G-test ties it to the grades this strongly, per degree of freedom.
+# With three grades, about one unrelated word in 20,000 gets so far.
+MIN_EVIDENCE = 10.0
+MIN_WORDS = 20
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -74,7 +80,7 @@ class QualityModel:
 def fit_quality_model(
     docs: DataFrame,
     ratings: DataFrame,
-    penalty: float = 1.0,
+    penalty: float = 0.1,
     max_rows: int = MAX_TRAINING_ROWS,
     max_entries: int = MAX_TRAINING_ENTRIES,
 ) -> QualityModel:
@@ -107,12 +113,29 @@ def fit_quality_model(
     features, values = (table[name].combine_chunks() for name in ("features", "values"))
     parts = features.flatten(), values.flatten(), features.value_lengths()
     rows = SparseRows(*map(np.asarray, parts))
-    weights, thresholds = fit_ordinal(rows, ranks, _N_FEATURES, penalty)
+    weights, thresholds = fit_ordinal(_screened(rows, ranks), ranks, _N_FEATURES, penalty)
     return QualityModel(grades, thresholds, weights)
 
 
+def _screened(rows: SparseRows, ranks: np.ndarray) -> SparseRows:
+    """The rows without the words that say nothing of the grade, but would let a fit memorise it."""
+    used, feature = np.unique(rows.features, return_inverse=True)
+    totals = np.bincount(ranks)
+    cell = feature * len(totals) + np.repeat(ranks, rows.sizes)
+    holding = np.bincount(cell, minlength=len(used) * len(totals)).reshape(len(used), -1)
+    evidence = np.zeros(len(used))
+    for counts in (holding, totals - holding):
+        expected = np.maximum(counts.sum(axis=1, keepdims=True), 1) * totals / len(ranks)
+        evidence += 2 * (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=1)
+    strongest = np.sort(evidence[used < WORD_FEATURES])[-MIN_WORDS:]
+    needed = strongest.min(initial=MIN_EVIDENCE * (len(totals) - 1))
+    kept = ((evidence >= needed) | (used >= WORD_FEATURES))[feature]
+    sizes = np.add.reduceat(kept, np.cumsum(rows.sizes) - rows.sizes, dtype=np.int64)
+    return SparseRows(rows.features[kept], rows.values[kept], sizes)
+
+
 def hashed_text(texts: list[bytes]) -> SparseRows:
-    """Each text's features: its words, the shares of its bytes, and how much it repeats itself."""
+    """Each text's features: its words and stems, its bytes' shares, and its repetitiveness."""
     features, values = zip(*_text_features(texts), strict=True)
     sizes = np.array([len(row) for row in features])
     return SparseRows(np.concatenate(features), np.concatenate(values), sizes)
@@ -120,16 +143,19 @@ def hashed_text(texts: list[bytes]) -> SparseRows:
 
 def _text_features(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     words = hash_words(texts, AT_PUNCTUATION)
-    slots, triples = (words.hashes % WORD_FEATURES).astype(np.int32), words.chains(3)
+    stems, triples = hash_words(texts, AT_PUNCTUATION, STEM_BYTES), words.chains(3)
+    slots = (np.column_stack([words.hashes, stems.hashes]) % WORD_FEATURES).astype(np.int32)
     for text, (start, end) in zip(texts, pairwise(words.offsets.tolist()), strict=True):
-        present, n_words = as_set(slots[start:end]), max(end - start, 1)
-        repeated = [1 - len(present) / n_words, 1 - len(as_set(triples[start:end])) / n_words]
+        present, counts = np.unique(slots[start:end], return_counts=True)
+        n_words = max(end - start, 1)
+        frequencies = np.log1p(100 * counts / n_words)
+        repeated = [1 - len(as_set(run[start:end])) / n_words for run in (words.hashes, triples)]
         byte_shares = np.bincount(np.frombuffer(text, np.uint8), minlength=256) / max(len(text), 1)
         shares = np.append(np.sqrt(byte_shares), repeated)
         held = np.flatnonzero(shares)
         yield (
             np.concatenate([present, WORD_FEATURES + held], dtype=np.int32),
-            np.concatenate([np.ones(len(present)), _SHARE_SCALE * shares[held]], dtype=np.float32),
+            np.concatenate([frequencies, _SHARE_SCALE * shares[held]], dtype=np.float32),
         )
 
 

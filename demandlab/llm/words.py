@@ -60,12 +60,15 @@ def runs(texts: pa.Array | pa.ChunkedArray) -> Iterator[list[bytes]]:
         yield run
 
 
-def hash_words(texts: Sequence[bytes], folding: bytes) -> Words:
-    """Translate the texts' bytes by ``folding``, cut them at spaces and hash each word."""
+def hash_words(texts: Sequence[bytes], folding: bytes, stem_bytes: int | None = None) -> Words:
+    """Translate the texts' bytes by ``folding``, cut them at spaces and hash each word.
+
+    With ``stem_bytes``, words that begin alike for so many bytes get the same hash.
+    """
     data = (b" " + b" ".join(texts) + b" " * 8).translate(folding)
     inside = np.frombuffer(data, np.uint8) != ord(" ")
     edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
-    starts, lengths = edges[::2], edges[1::2] - edges[::2]
+    starts, lengths = edges[::2], (edges[1::2] - edges[::2]).clip(max=stem_bytes)
     eight_bytes_at = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
 
     def part_hashes(at: np.ndarray, left: np.ndarray) -> np.ndarray:
