@@ -10,6 +10,7 @@ spreads hot sources and large clusters evenly, and leaves about one part-filled
 
 import math
 from bisect import bisect_left, insort
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -77,7 +78,7 @@ def pack_documents(
     A row has ``doc_id``, ``source``, ``cluster`` and ``size``; ``copy_no``, which counts repeated
     rows from 0; ``piece_no``, ``start`` and ``length`` within the document; ``bin_id`` and
     ``bin_offset``. A null source or cluster conflicts with nothing. A document without tokens
-    has one piece of length 0 and no bin. Pieces go longest first and ties by id, so the result
+    has one piece of length 0 and no bin. Ties between pieces go by id, so the result
     does not depend on the order or the partitioning of the rows.
     """
     if min(capacity, per_source) < 1:
@@ -99,6 +100,7 @@ def pack_documents(
 
     def pack_lot(lot: pa.Table) -> pa.Table:
         lot = lot.sort_by([("length", "descending"), *((name, "ascending") for name in ties)])
+        lot = lot.take(_hardest_first(lot, capacity))
         marks = _numbers(lot["source"]), _numbers(lot["cluster"])
         described = zip(lot["length"].to_pylist(), *marks, strict=True)
         places = list(best_fit((piece for piece in described if piece[0]), capacity, per_source))
@@ -131,6 +133,22 @@ def _pieces(items: DataFrame, capacity: int) -> DataFrame:
     )
 
 
+def _hardest_first(lot: pa.Table, capacity: int) -> list[int]:
+    """The order of packing, for pieces sorted by falling length.
+
+    Pieces that need a bin each come first. Next are those that can conflict, while there is
+    still room in many bins, and the others fill up what is left.
+    """
+    lengths, sources, clusters = (lot[name].to_pylist() for name in ("length", "source", "cluster"))
+    n_bins, of_source, of_cluster = sum(lengths) / capacity, Counter(sources), Counter(clusters)
+
+    def turn(at: int) -> tuple[bool, ...]:
+        is_contested = of_cluster[clusters[at]] > 1 or of_source[sources[at]] > n_bins
+        return not lengths[at], 2 * lengths[at] <= capacity, not is_contested
+
+    return sorted(range(len(lot)), key=turn)
+
+
 def _numbers(values: pa.ChunkedArray) -> list[int | None]:
     """Equal values get the same small number, which is their bit in a bitmap; null stays null."""
     return values.combine_chunks().dictionary_encode().indices.to_pylist()
