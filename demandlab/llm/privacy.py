@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 
 from demandlab.functions.sql import literal, named
 from demandlab.llm.frames import KEY, TEXT, attach, store
-from demandlab.llm.spans import Rule, excerpt, find_spans, let, matches, paged, rewrite
+from demandlab.llm.spans import Rule, excerpt, find_spans, paged, rewrite
 from demandlab.operators.joins import Sized
 
 _LETTER = r"[\p{L}\p{M}\p{N}]"
 _TERM = f"{_LETTER}+"
+_WORD_CLASS = """CASE WHEN match RLIKE '[0-9]' THEN '[NUMBER]'
+    WHEN match != lower(match) THEN '[NAME]' ELSE '[WORD]' END"""
 
 _DIGITS = "regexp_replace(match, '[^0-9]', '')"
 _LUHN = f"""aggregate(
@@ -83,7 +85,7 @@ class Policy:
 
 
 def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """A table of spans: the entities, and the terms near them that disclose too much.
+    """A table of spans: the entities, and their documents' terms that disclose too much.
 
     Each has its ``disclosure`` and the ``substitute`` that ``sanitise`` writes for it. Documents
     without an entity, null and empty ones included, have no spans. Rows that agree in id and
@@ -95,24 +97,21 @@ def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
         )
     ).frame
     nearby = store(_terms_nearby(docs, mentions, policy.reach)).frame
+    disclosures = _disclosures(docs, mentions, nearby, policy.min_texts)
+    too_high = store(disclosures.where(f"disclosure >= {literal(float(policy.generalise_at))}"))
     telling = store(
-        _disclosures(docs, mentions, nearby, policy.min_texts).where(
-            f"disclosure >= {literal(float(policy.generalise_at))}"
-        )
+        attach(nearby, too_high, "pair")
+        .groupBy(*named(use="struct(key, pair.term)"))
+        .agg(F.max("disclosure").alias("disclosure"))
     )
     removed = f"disclosure >= {literal(float(policy.remove_at))}"
-    terms = (
-        attach(nearby, telling, "pair")
-        .groupBy("key", "start", "end", "word_class")
-        .agg(F.max("disclosure").alias("disclosure"))
-        .selectExpr(
-            "key",
-            f"if({removed}, 'removed', 'generalised') AS kind",
-            "start",
-            "end",
-            "disclosure",
-            f"if({removed}, '', word_class) AS substitute",
-        )
+    terms = _occurrences(docs, telling).selectExpr(
+        "key",
+        f"if({removed}, 'removed', 'generalised') AS kind",
+        "start",
+        "end",
+        "disclosure",
+        f"if({removed}, '', {_WORD_CLASS}) AS substitute",
     )
     entities = mentions.selectExpr(
         "key", "kind", "start", "end", "1D AS disclosure", "'[' || upper(kind) || ']' AS substitute"
@@ -135,46 +134,48 @@ def _entity_digest() -> str:
 
 
 def _terms_nearby(docs: DataFrame, mentions: DataFrame, reach: int) -> DataFrame:
-    """Each ``pair`` of a mentioned entity and a whole term within reach, with the term's span.
+    """Per document, each distinct ``pair`` of a mentioned entity and a whole term within reach.
 
     A stretch of text ends at the neighbouring mention. So no term belongs to an entity, and a
-    document yields at most two rows per term, however many entities it holds.
+    document yields at most two pairs per word, however many entities it holds.
     """
     order = "PARTITION BY key ORDER BY start, end, kind"
     last_end = f"max(end) OVER ({order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    # One code point more than the reach is read, to see whether the outermost term is whole.
+    # One code point more than the reach is read, and a term that gets so far is left out.
     low = f"greatest(start - {reach + 1}, {last_end}, 0) AS low"
     high = f"least(end + {reach + 1}, lead(start) OVER ({order})) AS high"
-    sides = """array(struct(entity, start, end, low, start AS high),
-        struct(entity, start, end, end AS low, high))"""
     stretches = store(
         mentions.selectExpr("*", low, high)
         .groupBy("key")
-        .agg(F.expr(f"flatten(collect_list({sides})) AS sides"))
-    )
-    read = f"side -> struct(side AS side, {excerpt('side.low', 'side.high')} AS passage)"
-    passages = attach(docs.selectExpr(f"{KEY} AS key", "text"), stretches, "key").selectExpr(
-        "key", f"inline({paged('text', f'transform(sides, {read})')})"
+        .agg(F.expr("collect_list(struct(entity, low, start, end, high)) AS stretches"))
     )
-    end = "aggregate(slice(terms, 1, n + 1), side.low, (at, earlier) -> at + earlier.stride)"
-    placed = f"transform(terms, (term, n) -> struct(term.match AS term, {end} AS end))"
-    terms = let("terms", matches("passage", _TERM), placed)
-    word_class = """CASE WHEN term RLIKE '[0-9]' THEN '[NUMBER]'
-        WHEN term != lower(term) THEN '[NAME]' ELSE '[WORD]' END"""
+    sides = f"{excerpt('at.low', 'at.start')} AS before, {excerpt('at.end', 'at.high')} AS after"
+    read = paged("text", f"transform(stretches, at -> struct(at.entity AS entity, {sides}))")
+
+    def within_reach(side: str, outermost: str) -> str:
+        trimmed = f"regexp_replace({side}, {literal(outermost)}, '')"
+        return f"if(length({side}) > {reach}, {trimmed}, {side})"
+
+    before, after = within_reach("before", rf"\A{_TERM}"), within_reach("after", rf"{_TERM}\z")
+    terms = f"explode(regexp_extract_all({before} || ' ' || {after}, {literal(_TERM)}, 0)) AS term"
     return (
-        passages.selectExpr("key", "side", f"inline({terms})")
-        .withColumn("start", F.expr("end - length(term)"))
-        .where(f"start >= side.start - {reach} AND end <= side.end + {reach}")
-        .selectExpr(
-            "key",
-            "start",
-            "end",
-            f"{word_class} AS word_class",
-            f"struct(side.entity, {_term_hash('term')} AS term) AS pair",
-        )
+        attach(docs.selectExpr(f"{KEY} AS key", "text"), stretches, "key")
+        .selectExpr("key", f"inline({read})")
+        .selectExpr("key", "entity", terms)
+        .selectExpr("key", f"struct(entity, {_term_hash('term')} AS term) AS pair")
+        .distinct()
     )
 
 
+def _occurrences(docs: DataFrame, telling: Sized) -> DataFrame:
+    """The span of each telling term wherever its document has it, near the entity or not."""
+    affected = store(telling.frame.select("use.key").distinct())
+    texts = attach(docs.selectExpr(f"{KEY} AS key", "doc_id", "text"), affected, "key", "semi")
+    words = find_spans(texts, [Rule("term", _TERM, hint="true")])
+    use = f"struct(key, {_term_hash('match')} AS term) AS use"
+    return attach(words.selectExpr("key", "start", "end", "match", use), telling, "use")
+
+
 def _term_hash(term: str) -> str:
     return f"xxhash64(lower({term}))"
 
@@ -186,7 +187,6 @@ def _disclosures(
     holders = mentions.select("key", "copies", "entity").distinct()
     together = store(
         nearby.selectExpr("key", "pair", "pair.entity")
-        .distinct()
         .join(holders, ["key", "entity"])
         .groupBy("pair")
         .agg(*named(n_both="sum(copies)", n_texts="count(DISTINCT key.text_hash)"))

@@ -30,12 +30,12 @@ class Rule(NamedTuple):
     hint: str | None = None
 
 
-def let(name: str, value: str, body: str) -> str:
+def _let(name: str, value: str, body: str) -> str:
     """``body`` with ``name`` standing for ``value``, which is computed only once."""
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def matches(text: str, pattern: str) -> str:
+def _matches(text: str, pattern: str) -> str:
     """Each ``match`` of a pattern, with the ``stride`` from the end of the last to its own."""
     found = f"regexp_extract_all({text}, {literal(pattern)}, 0)"
     both = "(match, gap) -> struct(match AS match, length(gap) + length(match) AS stride)"
@@ -53,7 +53,7 @@ def find_spans(docs: DataFrame, rules: Sequence[Rule], carry: str = "0") -> Data
     def hits(number: int, rule: Rule) -> str:
         hint = rule.hint or f"text RLIKE {literal(rule.pattern)}"
         hit = f"struct({number} AS rule, n AS n, found.match AS match, found.stride AS stride)"
-        numbered = f"transform({matches('text', rule.pattern)}, (found, n) -> {hit})"
+        numbered = f"transform({_matches('text', rule.pattern)}, (found, n) -> {hit})"
         return f"if({hint}, {numbered}, array())"
 
     all_hits = f"flatten({array(hits(*numbered) for numbered in enumerate(rules))})"
@@ -93,7 +93,7 @@ def with_spans(docs: DataFrame, spans: DataFrame, kinds: Sequence[str]) -> DataF
 
 def paged(text: str, body: str) -> str:
     """``body``, in which ``excerpt`` reads from ``text``."""
-    return let("pages", f"regexp_extract_all({text}, '(?s).{{1,{_PAGE}}}', 0)", body)
+    return _let("pages", f"regexp_extract_all({text}, '(?s).{{1,{_PAGE}}}', 0)", body)
 
 
 def excerpt(start: str, end: str) -> str:
