@@ -17,7 +17,9 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from demandlab.llm.frames import TEXT, WORD_COUNT, store
+from demandlab.functions.sql import literal, named
+from demandlab.llm.frames import TEXT, WORD, WORD_COUNT, store
+from demandlab.operators.joins import salted_join
 
 LOT_PIECES = 2048
 
@@ -113,6 +115,23 @@ def pack_documents(
     return pieces.groupBy("lot").applyInArrow(pack_lot, ", ".join(columns)).drop("lot")
 
 
+def assemble_sequences(docs: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Per ``bin_id``: its ``words`` in order, and the ``lengths`` of the pieces that they make up.
+
+    ``pieces`` must come from packing ``docs`` with the default size and cluster.
+    """
+    texts = docs.selectExpr(f"struct(doc_id, {EQUAL_TEXTS} AS cluster) AS key", "text").distinct()
+    placed = pieces.where("length > 0").selectExpr("*", "struct(doc_id, cluster) AS key")
+    words = f"slice(regexp_extract_all(text, {literal(WORD)}, 0), int(start + 1), int(length))"
+    part = f"struct(bin_offset, length, {words} AS words)"
+    return (
+        salted_join(placed, texts, ["key"], "inner")
+        .groupBy("bin_id")
+        .agg(*named(parts=f"sort_array(collect_list({part}))"))
+        .selectExpr("bin_id", "flatten(parts.words) AS words", "parts.length AS lengths")
+    )
+
+
 def _pieces(items: DataFrame, capacity: int) -> DataFrame:
     """Number each item's pieces in two steps, so that many tasks share a much repeated row."""
     last = "count * n_pieces - 1"

@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from demandlab.llm import packing, queries
-from demandlab.llm.packing import best_fit, pack_documents
+from demandlab.llm.packing import assemble_sequences, best_fit, pack_documents
 from tests.helpers import result
 from tests.llm.corpus import documents, rows_of, table_rows, with_clashes, words_of
 
@@ -62,6 +62,16 @@ def test_a_hot_cluster_and_a_much_repeated_row_are_spread_over_lots(spark, monke
     assert result(pack_documents(docs.repartition(5), 32, 2), *order).equals(pieces)
 
 
+def test_sequences_hold_the_words_of_their_pieces(spark):
+    docs = documents(spark, [(1, "a b c d e f"), (None, "g"), (None, "g"), (2, "h\ni"), (3, None)])
+    assert rows_of(assemble_sequences(docs, pack_documents(docs, capacity=4))) == [
+        (0, ["a", "b", "c", "d"], [4]),
+        (1, ["e", "f", "h", "i"], [2, 2]),
+        (2, ["g"], [1]),
+        (3, ["g"], [1]),
+    ]
+
+
 def test_odd_rows(spark):
     rows = [(None, "a", None), (1, "b", None), (2, None), (3, " "), (4, "c " * 500_001)]
     pieces = pack_documents(with_clashes(documents(spark, rows)), 250_000, per_source=1)
