@@ -1,99 +1,95 @@
 """A regression forest kept as a table of nodes: scoring with it, and looking into it."""
 
 import math
-from collections.abc import Iterator, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cached_property
+from pathlib import Path
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Row, Window
+import pyarrow.parquet as pq
+from pyarrow import feather
+from pyspark import SparkFiles
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandlab.errors import DemandLabError, MissingInput
+from demandlab.errors import MissingInput
 from demandlab.functions.sql import array, literal, named, quote
 from demandlab.models.forest.trees import Tree
-from demandlab.runtime import checkpoint
+from demandlab.runtime import fresh_folder
+from demandlab.sources import files
 from demandlab.sources.tables import require_columns
 
-# At 14 bytes per node this is 235 MB, and room for eight full trees of depth 20.
-MAX_BROADCAST_NODES = 2**24
+# At 14 bytes per node this is 59 MB, of which each Python worker holds its own copy.
+MAX_BROADCAST_NODES = 2**22
 NODES_PER_TASK = 200_000
 
 _ARRAY_TYPES = (np.int16, np.float64, np.int32)
+_PACKED = "tree_id bigint, " + ", ".join(f"{name} binary" for name in Tree._fields)
+
+
+class ForestSummary(NamedTuple):
+    """A forest's size, the range of its leaves, and the columns that its splits read."""
+
+    n_trees: int
+    n_nodes: int
+    lowest_leaf: float
+    highest_leaf: float
+    features: list[str]
+
+    @classmethod
+    def of(cls, nodes: DataFrame) -> Self:
+        """Summarise a table of nodes."""
+        figures = nodes.selectExpr(
+            "count_if(node_depth = 0)",
+            "count(*)",
+            "min(node_value) FILTER (WHERE is_leaf)",
+            "max(node_value) FILTER (WHERE is_leaf)",
+            "sort_array(collect_set(feature) FILTER (WHERE NOT is_leaf))",
+        )
+        return cls(*figures.first())
 
 
 class Forest:
     """A forest whose forecast is the mean, over its trees, of the reached leaf's value.
 
-    A forest grows with its training data, so its size is checked before it is broadcast.
-    One that is too large is applied a group of trees at a time, with the running sum
-    checkpointed in between, so that no process ever holds more than one group.
+    Tasks pack each tree into flat arrays, which reach the executors once, however often the
+    forest scores. A forest grows with its training data, so only a small one is broadcast. A
+    large one goes to the executors' disks as files, which their workers map into memory.
+
+    A saved forest brings its ``summary`` and the folder of its ``packed`` trees along.
     """
 
-    def __init__(self, nodes: DataFrame):
-        self.nodes = nodes
-        self._trees: list[Row] = sorted(describe_trees(nodes).collect())
-        if not self._trees:
+    def __init__(
+        self, nodes: DataFrame, summary: ForestSummary | None = None, packed: str | None = None
+    ):
+        self.nodes, self._packed = nodes, packed
+        self.summary = summary or ForestSummary.of(nodes)
+        self.n_trees, self.n_nodes, *_, self.features = self.summary
+        if not self.n_trees:
             raise MissingInput("the forest has no trees")
-        if any(tree.n_nodes > MAX_BROADCAST_NODES for tree in self._trees):
-            raise DemandLabError(f"a tree has more than {MAX_BROADCAST_NODES} nodes")
-
-    @property
-    def n_trees(self) -> int:
-        """The number of trees."""
-        return len(self._trees)
-
-    @property
-    def n_nodes(self) -> int:
-        """The number of nodes in all trees."""
-        return sum(tree.n_nodes for tree in self._trees)
-
-    @cached_property
-    def features(self) -> list[str]:
-        """The columns that the splits read."""
-        return sorted({name for tree in self._trees for name in tree.features})
 
     def predict(self, features: DataFrame, output: str = "prediction") -> DataFrame:
-        """Add the forecast to a table. Its rows are not shuffled."""
+        """Add the forecast to a table or stream, in one pass and without a shuffle."""
         require_columns(features, self.features)
-        scored, earlier = features, F.lit(0.0)
-        for group in self._groups[:-1]:
-            trees = self._broadcast(group)
-            scored = checkpoint(scored.withColumn(output, earlier + self._leaf_sum(trees)))
-            earlier = F.col(quote(output))
-            trees.destroy()
-        mean = (earlier + self._leaf_sum(self._last_group)) / self.n_trees
+        mean = self._leaf_sum() / self.n_trees
         # A mean lies within its values' range, which floating-point addition can miss by a bit.
-        lowest = F.lit(min(tree.lowest_leaf for tree in self._trees))
-        highest = F.lit(max(tree.highest_leaf for tree in self._trees))
+        lowest, highest = F.lit(self.summary.lowest_leaf), F.lit(self.summary.highest_leaf)
         clipped = F.when(mean < lowest, lowest).when(mean > highest, highest).otherwise(mean)
-        return scored.withColumn(output, clipped)
-
-    @cached_property
-    def _groups(self) -> list[list[Row]]:
-        """Runs of trees whose nodes fit into one broadcast."""
-        groups, room = [], 0
-        for tree in self._trees:
-            if tree.n_nodes > room:
-                groups.append([])
-                room = MAX_BROADCAST_NODES
-            groups[-1].append(tree)
-            room -= tree.n_nodes
-        return groups
+        return features.withColumn(output, clipped)
 
-    @cached_property
-    def _last_group(self) -> Broadcast:
-        return self._broadcast(self._groups[-1])
+    def packed_into(self, folder: str) -> Self:
+        """Write the packed trees to a new folder, and return the forest that scores from there."""
+        self._pack().write.parquet(folder)
+        return type(self)(self.nodes, self.summary, folder)
 
-    def _broadcast(self, trees: Sequence[Row]) -> Broadcast:
-        """Have tasks turn a group's nodes into compact arrays, and share those."""
+    def _pack(self) -> DataFrame:
         names = array(map(literal, self.features))
-        n_tasks = math.ceil(sum(tree.n_nodes for tree in trees) / NODES_PER_TASK)
-        linked = (
-            self.nodes.where(F.col("tree_id").between(trees[0].tree_id, trees[-1].tree_id))
-            .selectExpr(
-                "tree_id",
+        return (
+            self.nodes.selectExpr(
+                "bigint(tree_id)",
                 "node_id",
                 "IF(is_leaf, node_id, left_id) AS left_id",
                 "right_id",
@@ -101,20 +97,34 @@ class Forest:
                 "IF(is_leaf, node_value, threshold) AS threshold",
                 "node_depth = 0 AS is_root",
             )
-            .repartition(n_tasks, "tree_id")
-            .mapInArrow(_link_trees, ", ".join(f"{name} binary" for name in Tree._fields))
+            .repartition(math.ceil(self.n_nodes / NODES_PER_TASK), "tree_id")
+            .mapInArrow(_link_trees, _PACKED)
         )
-        rows = linked.toArrow().to_pylist()
-        return self.nodes.sparkSession.sparkContext.broadcast([list(row.values()) for row in rows])
 
-    def _leaf_sum(self, trees: Broadcast) -> Column:
+    @cached_property
+    def _shipped(self) -> Callable[[], Iterable[pa.Table]]:
+        """Send the packed trees to the executors; the result fetches them inside a task."""
+        spark = self.nodes.sparkSession
+        is_small = self.n_nodes <= MAX_BROADCAST_NODES
+        if not is_small and self._packed is None:
+            return self.packed_into(fresh_folder(spark, "trees"))._shipped
+        paths = files.matching(spark, self._packed, "*.parquet") if self._packed else []
+        if is_small:
+            trees = spark.read.schema(_PACKED).parquet(*paths) if paths else self._pack()
+            shared = spark.sparkContext.broadcast(trees.toArrow())
+            return lambda: [shared.value]
+        for path in paths:
+            spark.sparkContext.addFile(path)
+        return lambda: (_mapped(path.rpartition("/")[2]) for path in paths)
+
+    def _leaf_sum(self) -> Column:
         """The sum of the reached leaves' values; null if a feature is null or NaN."""
+        fetch_trees = self._shipped
 
         def leaf_sum(*columns: pa.Array) -> pa.Array:
             rows = np.column_stack([np.asarray(column, np.float64) for column in columns])
             total = np.zeros(len(rows))
-            for arrays in trees.value:
-                tree = Tree(*map(np.frombuffer, arrays, _ARRAY_TYPES))
+            for tree in _in_id_order(fetch_trees()):
                 total += tree.threshold.take(tree.leaves(rows))
             return pa.array(total, mask=np.isnan(rows).any(axis=1))
 
@@ -123,6 +133,27 @@ class Forest:
         return F.arrow_udf(leaf_sum, "double")(F.lit(-math.inf), *map(quote, self.features))
 
 
+def _mapped(name: str) -> pa.Table:
+    """A shipped file of trees, mapped into memory. The first task to need it unpacks it."""
+    shipped = Path(SparkFiles.get(name))
+    flat = shipped.with_suffix(".arrow")
+    if not flat.exists():
+        draft = shipped.with_suffix(f".{uuid.uuid4().hex}")
+        feather.write_feather(pq.ParquetFile(shipped).read(), draft, compression="uncompressed")
+        draft.replace(flat)
+    return feather.read_table(flat, memory_map=True)
+
+
+def _in_id_order(tables: Iterable[pa.Table]) -> list[Tree]:
+    """Views of the packed trees, in the order that makes a forecast the same to the last bit."""
+    trees = {
+        tree_id.as_py(): Tree(*map(np.frombuffer, (a.as_buffer() for a in arrays), _ARRAY_TYPES))
+        for table in tables
+        for tree_id, *arrays in zip(*table.columns, strict=True)
+    }
+    return [trees[tree_id] for tree_id in sorted(trees)]
+
+
 def _link_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per tree, with the bytes of its arrays."""
     if not (received := list(batches)):
@@ -133,7 +164,16 @@ def _link_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     order = np.lexsort((columns["node_id"], tree_id))
     for places in np.split(order, np.flatnonzero(np.diff(tree_id[order])) + 1):
         tree = Tree.link(**{name: values[places] for name, values in columns.items()})
-        yield pa.record_batch([[values.tobytes()] for values in tree], list(Tree._fields))
+        arrays = {name: [values.tobytes()] for name, values in tree._asdict().items()}
+        yield pa.record_batch({"tree_id": tree_id[places[:1]], **arrays})
+
+
+def cut_to_depth(nodes: DataFrame, depth: int) -> DataFrame:
+    """The nodes of the forest that the same training would have given with this depth limit."""
+    leaf = {"is_leaf": "true", "feature": "''", "threshold": "0D", "gain": "0D"}
+    leaf |= {"left_id": "node_id", "right_id": "node_id"}
+    changes = {name: F.expr(f"IF(node_depth = {depth}, {x}, {name})") for name, x in leaf.items()}
+    return nodes.where(f"node_depth <= {depth}").withColumns(changes)
 
 
 def describe_trees(nodes: DataFrame) -> DataFrame:

@@ -1,17 +1,19 @@
 """Saving and loading models.
 
 A model is a Parquet table that any engine can read, with a JSON description beside its
-files. Tables that came from elsewhere may lack the description.
+files. The description is written last and commits the model: its table announces it, and does
+not load without it. Tables that came from elsewhere need no description.
 """
 
 from collections.abc import Mapping, Sequence
+from json import JSONDecodeError
 from typing import Any
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from demandlab.columns import CATEGORICAL_INPUTS, INTERCEPT, NUMERIC_INPUTS
 from demandlab.errors import DemandLabError, MissingInput
-from demandlab.models.forest.scoring import Forest
+from demandlab.models.forest.scoring import Forest, ForestSummary
 from demandlab.models.linear import LinearModel
 from demandlab.models.transform import FeatureTransform, NumericInput
 from demandlab.operators.encoding import Encoder
@@ -24,6 +26,10 @@ MAX_PARAMETER_ROWS = 1_000_000
 
 # Spark skips files that start with an underscore when it reads the folder as a table.
 _DESCRIPTION = "_model.json"
+_PACKED_TREES = "_trees"
+
+# The metadata by which a table's first column announces a description.
+_ANNOUNCEMENT = {"described_in": _DESCRIPTION}
 
 
 def describe(spark: SparkSession, path: str) -> dict[str, Any]:
@@ -31,7 +37,10 @@ def describe(spark: SparkSession, path: str) -> dict[str, Any]:
     files.require(spark, path)
     if files.is_file(spark, path):
         return {}
-    return files.read_json(spark, f"{path}/{_DESCRIPTION}") or {}
+    try:
+        return files.read_json(spark, f"{path}/{_DESCRIPTION}") or {}
+    except JSONDecodeError as error:
+        raise MissingInput(f"the description of the model at {path} is cut short") from error
 
 
 def expected_columns(spark: SparkSession, path: str, default: Sequence[str]) -> list[str]:
@@ -39,15 +48,24 @@ def expected_columns(spark: SparkSession, path: str, default: Sequence[str]) ->
     return describe(spark, path).get("expected_columns", list(default))
 
 
-def _save(table: DataFrame, path: str, expected: Sequence[str], **details: Any) -> DataFrame:
-    stored = write_table(table, path)
+def _write(table: DataFrame, path: str) -> DataFrame:
+    return write_table(table.withMetadata(table.columns[0], _ANNOUNCEMENT), path)
+
+
+def _commit(spark: SparkSession, path: str, expected: Sequence[str], **details: Any) -> None:
     description = {**details, "expected_columns": list(expected), "saved_at": files.current_time()}
-    files.write_json(table.sparkSession, f"{path}/{_DESCRIPTION}", description)
-    return stored
+    files.write_json(spark, f"{path}/{_DESCRIPTION}", description)
+
+
+def _read(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
+    table = read_table(spark, path, layout)
+    if table.schema[0].metadata == _ANNOUNCEMENT and not describe(spark, path):
+        raise MissingInput(f"the model at {path} was not saved completely")
+    return table
 
 
 def _parameters(spark: SparkSession, path: str, layout: Layout) -> list[Row]:
-    rows = read_table(spark, path, layout).limit(MAX_PARAMETER_ROWS + 1).collect()
+    rows = _read(spark, path, layout).limit(MAX_PARAMETER_ROWS + 1).collect()
     if not rows:
         raise MissingInput(f"the model table {path} is empty")
     if len(rows) > MAX_PARAMETER_ROWS:
@@ -59,7 +77,8 @@ def save_transform(spark: SparkSession, path: str, transform: FeatureTransform)
     """Save the scaling, loadings and levels, one row per input column."""
     rows = [(*item, []) for item in transform.numeric]
     rows += [(name, 0.0, 1.0, [], levels) for name, levels in transform.encoder.levels.items()]
-    _save(small_table(spark, rows, ddl(SAVED_TRANSFORM)).coalesce(1), path, transform.inputs)
+    _write(small_table(spark, rows, ddl(SAVED_TRANSFORM)).coalesce(1), path)
+    _commit(spark, path, transform.inputs)
 
 
 def load_transform(spark: SparkSession, path: str) -> FeatureTransform:
@@ -91,7 +110,8 @@ def save_linear(
     **details: Any,
 ) -> None:
     """Save a linear model with the columns it expects, the time and any further details."""
-    _save(linear_table(spark, {model_name: model}), path, expected, **details)
+    _write(linear_table(spark, {model_name: model}), path)
+    _commit(spark, path, expected, **details)
 
 
 def load_linear_models(
@@ -112,10 +132,15 @@ def load_linear(spark: SparkSession, path: str, model_name: str) -> LinearModel:
 
 
 def save_forest(path: str, nodes: DataFrame, expected: Sequence[str], **details: Any) -> Forest:
-    """Save a forest straight from the executors, and return it as stored."""
-    return Forest(_save(nodes, path, expected, **details))
+    """Save a forest straight from the executors, packed for scoring, and return it as stored."""
+    forest = Forest(_write(nodes, path)).packed_into(f"{path}/{_PACKED_TREES}")
+    _commit(nodes.sparkSession, path, expected, **details, summary=forest.summary._asdict())
+    return forest
 
 
 def load_forest(spark: SparkSession, path: str) -> Forest:
-    """Open a saved forest. Its nodes stay in the table until it scores."""
-    return Forest(read_table(spark, path, SAVED_FOREST))
+    """Open a saved forest. Its nodes are read only if it was saved without its packed trees."""
+    nodes, summary = _read(spark, path, SAVED_FOREST), describe(spark, path).get("summary")
+    if summary is None:
+        return Forest(nodes)
+    return Forest(nodes, ForestSummary(**summary), f"{path}/{_PACKED_TREES}")
