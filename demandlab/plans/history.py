@@ -8,10 +8,10 @@ from demandlab.operators.duplicates import duplicate_members
 from demandlab.operators.missing import null_non_finite, unkeyed_rows
 from demandlab.operators.outliers import diagnostics, distributions
 from demandlab.operators.sampling import share_condition
-from demandlab.runtime import run_together
+from demandlab.runtime import checkpoint
 from demandlab.sources.schemas import CLEAN_RECORD, EXPORT, HISTORY
 from demandlab.sources.tables import Outputs, computed, conform, read_table, require_columns, spread
-from demandlab.sources.versioned import KeyedTable, VersionedTable
+from demandlab.sources.versioned import HISTORY_FOLDER, KeyedTable, VersionedTable
 
 
 def find_duplicates(spark: SparkSession, history_path: str, out_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def split_history(
 
 def stored_history(spark: SparkSession, store_dir: str, period_days: int = 30) -> KeyedTable:
     """The maintained history: the latest record of each store, product and day."""
-    versions = VersionedTable(spark, f"{store_dir}/history")
+    versions = VersionedTable(spark, f"{store_dir}/{HISTORY_FOLDER}")
     return KeyedTable(versions, RECORD_KEY, period_days=period_days)
 
 
@@ -74,12 +74,14 @@ def load_history(
 def merge_export(spark: SparkSession, export_path: str, store_dir: str) -> DataFrame:
     """Clean an export and upsert it into the maintained history.
 
-    A key's last export row replaces the stored one whole. Until the merge is complete,
-    readers see the earlier table. Returns the table with each row's merge_action.
+    A key's last export row replaces the stored one whole. Until both the merge and its
+    quarantine are complete, readers see the earlier table. Returns the table with each row's
+    merge_action. Any job that reads a history also takes ``store_dir`` in its place.
     """
     table = stored_history(spark, store_dir)
     export = conform(read_table(spark, export_path, [ROW_ID]), EXPORT)
-    version = _upsert(table, clean_records(spread(export, export_path)), store_dir)
+    cleaned_once = checkpoint(clean_records(spread(export, export_path)))
+    version = _upsert(table, cleaned_once, store_dir)
     action = (
         f"CASE WHEN updated_in < {version} THEN 'kept'"
         f" WHEN created_in = {version} THEN 'inserted' ELSE 'replaced' END"
@@ -91,10 +93,8 @@ def _upsert(table: KeyedTable, records: DataFrame, store_dir: str) -> int:
     require_columns(records, HISTORY)
     records = records.select(*HISTORY)
     out = Outputs(records.sparkSession, store_dir)
-    quarantine = f"quarantine/version={table.store.next_version()}"
-    version, _ = run_together(
-        out.spark,
-        lambda: table.upsert(records, precedence=["updated_in", ROW_ID]),
-        lambda: out.table(quarantine, unkeyed_rows(records, RECORD_KEY)),
-    )
-    return version
+
+    def quarantine(version: int) -> None:
+        out.table(f"quarantine/version={version}", unkeyed_rows(records, RECORD_KEY))
+
+    return table.upsert(records, precedence=["updated_in", ROW_ID], alongside=quarantine)

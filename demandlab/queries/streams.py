@@ -50,7 +50,7 @@ def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_forecast_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each store, product and day, the forecast of its latest streamed request."""
     out_dir = _run(spark, scoring.stream_current_forecasts, data_dir, "scoring_requests", *_SAVED)
-    return scoring.current_forecasts(spark, out_dir).read().drop("created_in", "updated_in")
+    return scoring.current_forecasts(spark, out_dir).read()
 
 
 def stream_request_quality(spark: SparkSession, data_dir: str) -> DataFrame:

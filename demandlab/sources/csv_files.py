@@ -51,6 +51,20 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> Data
     )
 
 
+def holds_csv(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a CSV file or a folder of them, going by their names."""
+    if files.is_file(spark, path):
+        return path.lower().endswith(".csv")
+    return bool(files.matching(spark, path, "*.{csv,CSV}"))
+
+
+def read_text_columns(spark: SparkSession, path: str) -> DataFrame:
+    """CSV files that share one header, with every column as text."""
+    dialect = {name: value for name, value in _DIALECT.items() if name != "lineSep"}
+    reader = spark.read.options(**dialect, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    return reader.csv(path)
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The text files at ``path`` as rows of file_name, line_no (from 1) and line_text.
 

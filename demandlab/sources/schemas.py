@@ -1,8 +1,8 @@
 """The declared layout of every input table, as column name to SQL type."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
-from demandlab.columns import DEMAND, STANDARD_FEATURES, TARGET
+from demandlab.columns import DEMAND, LEVEL_SEPARATOR, STANDARD_FEATURES, TARGET, is_component
 from demandlab.functions.sql import quote
 
 Layout = Mapping[str, str]
@@ -109,6 +109,13 @@ SAVED_FOREST = {
 }
 
 
+def layout_by_names(names: Iterable[str]) -> Layout:
+    """The types of those columns that the library knows by name, features among them."""
+    known = CSV_LINES | EXPORT | HISTORY | REQUESTS | {TARGET: "double", "yhat": "double"}
+    features = (name for name in names if is_component(name) or LEVEL_SEPARATOR in name)
+    return known | dict.fromkeys(features, "double")
+
+
 def ddl(layout: Layout) -> str:
     """A layout as the schema text that Spark's readers take."""
     return ", ".join(f"{quote(name)} {kind}" for name, kind in layout.items())

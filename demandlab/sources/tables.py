@@ -1,4 +1,4 @@
-"""Parquet tables in, and a job's tables and reports out."""
+"""Tables in, and a job's tables and reports out."""
 
 import logging
 from collections.abc import Iterable, Mapping, Sequence
@@ -7,17 +7,19 @@ from functools import partial
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from demandlab.columns import ROW_ID
 from demandlab.errors import MissingColumns
-from demandlab.functions.sql import aliased, named, quote
+from demandlab.functions.sql import aliased, quote
 from demandlab.runtime import run_together
 from demandlab.sources import files
-from demandlab.sources.csv_files import write_csv
-from demandlab.sources.schemas import Layout
+from demandlab.sources.csv_files import holds_csv, read_text_columns, write_csv
+from demandlab.sources.parquet_files import write_observed
+from demandlab.sources.schemas import Layout, layout_by_names
+from demandlab.sources.versioned import find_store
 
 log = logging.getLogger(__name__)
 
@@ -31,9 +33,19 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, path: str, required: Iterable[str] = ()) -> DataFrame:
-    """Read a Parquet table; fail if it is missing or lacks a ``required`` column."""
+    """Read a Parquet table, CSV files, or the current rows of a store such as the history.
+
+    CSV files must be headed by the table's column names, which decide the types. Fails if the
+    table is missing or lacks a ``required`` column.
+    """
     files.require(spark, path)
-    table = spark.read.parquet(path)
+    if store := find_store(spark, path):
+        table = store.read_current()
+    elif holds_csv(spark, path):
+        text = read_text_columns(spark, path)
+        table = conform(text, layout_by_names(text.columns))
+    else:
+        table = spark.read.parquet(path)
     require_columns(table, required)
     return table
 
@@ -73,13 +85,22 @@ def require_columns(table: DataFrame, required: Iterable[str]) -> None:
 
 
 def conform(table: DataFrame, layout: Layout) -> DataFrame:
-    """Cast columns to their declared types. Absent and unknown columns are left alone."""
+    """Cast columns to their declared types. Absent and unknown columns are left alone.
+
+    A value that its type cannot hold becomes null, such as a fraction among whole numbers.
+    """
     if all(layout.get(name, kind) == kind for name, kind in table.dtypes):
         return table
-    casts = {
-        name: f"try_cast({quote(name)} AS {layout.get(name, kind)})" for name, kind in table.dtypes
-    }
-    return table.selectExpr(*aliased(casts))
+
+    def cast(name: str, kind: str) -> str:
+        value, wanted = quote(name), layout.get(name, kind)
+        if wanted.endswith("int") and kind.startswith(("double", "float", "decimal")):
+            value = f"IF({value} % 1 = 0, {value}, NULL)"
+        elif wanted.endswith("int") and kind == "string":
+            value = f"regexp_replace({value}, '[.]0*$', '')"
+        return value if wanted == kind else f"try_cast({value} AS {wanted})"
+
+    return table.selectExpr(*aliased({name: cast(name, kind) for name, kind in table.dtypes}))
 
 
 def small_table(
@@ -108,17 +129,6 @@ def computed(summary: DataFrame) -> DataFrame:
     return summary.sparkSession.createDataFrame(summary.toArrow(), summary.schema)
 
 
-def write_observed(table: DataFrame, path: str, aggregates: Mapping[str, str]) -> dict[str, Any]:
-    """Write a Parquet table in place of an earlier one, and aggregate its rows as they pass."""
-    files.claim(table.sparkSession, path)
-    observation = Observation()
-    if aggregates:
-        table = table.observe(observation, *named(**aggregates))
-    table.write.mode("overwrite").parquet(path)
-    log.info("wrote %s", path)
-    return observation.get if aggregates else {}
-
-
 def write_table(table: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table in place of an earlier one, and return it as stored."""
     write_observed(table, path, {})

@@ -4,7 +4,7 @@ A job that stops halfway leaves an unmarked folder that no reader sees and that
 takes over. Earlier versions are never touched. Each table has one writer at a time.
 """
 
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -15,19 +15,29 @@ from pyspark.sql.types import StructType
 from demandlab.errors import MissingInput
 from demandlab.functions.dates import SECONDS_PER_DAY
 from demandlab.functions.sql import any_of, literal, named, quote, record
+from demandlab.runtime import run_together
 from demandlab.sources import files
-from demandlab.sources.tables import write_observed
+from demandlab.sources.parquet_files import write_observed
 
 _MARKER = "_COMMITTED"
 _NOTES = "_version.json"
 
+# Where a store that also has a quarantine keeps its main table.
+HISTORY_FOLDER = "history"
+
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """Numbered versions, used either as snapshots or as the parts of a growing table."""
+    """Numbered versions: snapshots, or the parts of a table that ``grows``."""
 
     spark: SparkSession
     path: str
+    grows: bool = False
+
+    @property
+    def provisional(self) -> str:
+        """A growing table's folder for rows that count for now, and that a later run replaces."""
+        return f"{self.path}/provisional"
 
     def folder(self, version: int) -> str:
         """The folder of one version, which is an ordinary Parquet table."""
@@ -61,24 +71,33 @@ class VersionedTable:
         """What was recorded with a committed version."""
         return files.read_json(self.spark, f"{self.folder(version)}/{_NOTES}")
 
-    def commit(self, rows: DataFrame, version: int, **aggregates: str) -> None:
-        """Write the rows as a new version, and note any ``aggregates`` over them."""
+    def commit(self, rows: DataFrame, version: int) -> None:
+        """Write the rows as a new version."""
         if self.is_committed(version):
             raise FileExistsError(f"{self.folder(version)} is already committed")
-        figures = write_observed(rows, self.folder(version), aggregates)
-        self.mark(version, rows.schema, **figures)
+        write_observed(rows, self.folder(version), {})
+        self.mark(version, rows.schema)
 
     def mark(self, version: int, schema: StructType, **notes: Any) -> None:
-        """Make a written folder count. Creating the empty marker is the one atomic step."""
+        """Make a written folder count. Creating the empty marker is the one atomic step.
+
+        The note ``current`` may list the version and subfolder of each part of the table's
+        rows, and ``winners`` the arguments by which ``one_per_key`` decides among them.
+        """
         folder = self.folder(version)
-        files.write_json(self.spark, f"{folder}/{_NOTES}", {"schema": schema.jsonValue(), **notes})
+        notes = {"schema": schema.jsonValue(), "grows": self.grows, **notes}
+        files.write_json(self.spark, f"{folder}/{_NOTES}", notes)
         files.write_text(self.spark, f"{folder}/{_MARKER}", "")
 
     def read(self, versions: Iterable[int]) -> DataFrame:
         """The rows of one or more committed versions."""
         versions = list(versions)
-        schema = StructType.fromJson(self.notes(versions[-1])["schema"])
-        return self.spark.read.schema(schema).parquet(*map(self.folder, versions))
+        return self.read_folders(map(self.folder, versions), self.notes(versions[-1]))
+
+    def read_folders(self, folders: Iterable[str], notes: dict[str, Any]) -> DataFrame:
+        """All rows below some folders, in the layout that a version's ``notes`` record."""
+        reader = self.spark.read.schema(StructType.fromJson(notes["schema"]))
+        return reader.parquet(*folders, recursiveFileLookup=True)
 
     def read_latest(self) -> DataFrame:
         """The newest snapshot."""
@@ -88,6 +107,32 @@ class VersionedTable:
         """The rows of all committed versions."""
         return self.read(self.versions() or [self.latest_version()])
 
+    def live_folders(self) -> list[str]:
+        """The folders of the current rows. All others serve only older versions."""
+        return self._current()[0]
+
+    def read_current(self) -> DataFrame:
+        """The current rows, in whichever way the table's writer keeps them."""
+        folders, notes = self._current()
+        rows = self.read_folders(folders, notes)
+        return one_per_key(rows, *notes["winners"]) if notes.get("winners") else rows
+
+    def _current(self) -> tuple[list[str], dict[str, Any]]:
+        latest = self.latest_version()
+        notes = self.notes(latest)
+        if notes.get("grows"):
+            is_complete = files.exists(self.spark, f"{self.provisional}/_SUCCESS")
+            return [*map(self.folder, self.versions()), *[self.provisional] * is_complete], notes
+        parts = notes.get("current", [(latest, "")])
+        return [f"{self.folder(version)}/{part}".rstrip("/") for version, part in parts], notes
+
+
+def find_store(spark: SparkSession, path: str) -> VersionedTable | None:
+    """The versioned table that ``path`` stands for; None for a plain file or folder."""
+    folders = () if files.is_file(spark, path) else (path, f"{path}/{HISTORY_FOLDER}")
+    stores = (folder for folder in folders if files.matching(spark, folder, "version-[0-9]*"))
+    return next((VersionedTable(spark, folder) for folder in stores), None)
+
 
 # Periods wrap around at this count, so that stray dates cannot create endless folders.
 MAX_PERIODS = 1024
@@ -110,67 +155,70 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._read(self.store.notes(self.store.latest_version()))
+        return self.store.read_current()
 
     def live_folders(self) -> list[str]:
         """The folders of the current rows. Other period folders serve only older versions."""
-        return self._folders(self.store.notes(self.store.latest_version())["periods"])
-
-    def upsert(self, updates: DataFrame, precedence: Sequence[str]) -> int:
+        return self.store.live_folders()
+
+    def upsert(
+        self,
+        updates: DataFrame,
+        precedence: Sequence[str],
+        alongside: Callable[[int], Any] = lambda version: None,
+    ) -> int:
         """Merge rows in, and return the new version.
 
         Of all stored and new rows of a key, the greatest by the ``precedence`` columns stays.
         Put updated_in first to let any new row replace the stored one. Rows with a null in
-        their key are left out.
+        their key are left out. ``alongside`` writes whatever else belongs to the version,
+        which counts only once both writes have succeeded.
         """
         version = self.store.next_version()
-        empty = {"period_days": self.period_days, "periods": {}}
+        empty = {"period_days": self.period_days, "current": []}
         notes = self.store.notes(version - 1) if version else empty
+        held = {part: holder for holder, part in notes["current"]}
         length = literal(notes["period_days"] * SECONDS_PER_DAY)
         period = f"coalesce(pmod({self.day} div {length}, {MAX_PERIODS}), 0)"
 
         rows = updates.selectExpr("*", f"{version}L AS updated_in", f"{version}L AS created_in")
-        if notes["periods"]:
-            touched = updates.selectExpr(f"string({period})").distinct().collect()
-            rows = rows.unionByName(self._read(notes, {row[0] for row in touched}))
-        merged = self._one_per_key(rows, precedence)
-
-        folder = self.store.folder(version)
-        files.claim(self.store.spark, folder)
-        (
-            merged.selectExpr("*", f"{period} AS period")
-            .hint("rebalance", "period")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")
-            .partitionBy("period")
-            .parquet(folder)
+        if held:
+            touched = updates.selectExpr(f"'period=' || {period}").distinct().collect()
+            parts = held.keys() & {row[0] for row in touched}
+            stale = [f"{self.store.folder(held[part])}/{part}" for part in sorted(parts)]
+            rows = rows.unionByName(self.store.read_folders(stale, notes))
+        merged = one_per_key(rows, self.keys, precedence, created_in="min(created_in)")
+
+        spark, folder = self.store.spark, self.store.folder(version)
+        placed = merged.selectExpr("*", f"{period} AS period")
+        run_together(
+            spark,
+            lambda: write_observed(placed, folder, {}, ["period"]),
+            lambda: alongside(version),
         )
-        written = files.matching(self.store.spark, folder, "period=*")
-        periods = notes["periods"] | {path.rpartition("=")[2]: version for path in written}
-        self.store.mark(version, merged.schema, period_days=notes["period_days"], periods=periods)
+        written = files.matching(spark, folder, "period=*")
+        held |= {path.rpartition("/")[2]: version for path in written}
+        current = [(holder, part) for part, holder in held.items()]
+        self.store.mark(version, merged.schema, period_days=notes["period_days"], current=current)
         return version
 
-    def _one_per_key(self, rows: DataFrame, precedence: Sequence[str]) -> DataFrame:
-        """An aggregate rather than a window, so a hot key is reduced before the shuffle."""
-        values = [name for name in rows.columns if name not in (*self.keys, "created_in")]
-        winner = f"max_by({record(values)}, {record(precedence)})"
-        columns = (f"winner.{quote(n)}" if n in values else quote(n) for n in rows.columns)
-        # As a filter on the rows, this would be pushed down and compute derived keys twice.
-        lacks_key = f"bool_or({any_of(f'{quote(name)} IS NULL' for name in self.keys)})"
-        # Spark sorts for this aggregate, and a leading hash settles nearly every comparison.
-        return (
-            rows.groupBy(F.xxhash64(*self.keys), *self.keys)
-            .agg(*named(winner=winner, created_in="min(created_in)", lacks_key=lacks_key))
-            .where("NOT lacks_key")
-            .selectExpr(*columns)
-        )
 
-    def _folders(self, periods: dict[str, int]) -> list[str]:
-        return [f"{self.store.folder(held)}/period={period}" for period, held in periods.items()]
+def one_per_key(
+    rows: DataFrame, keys: Sequence[str], precedence: Sequence[str], **aggregates: str
+) -> DataFrame:
+    """Each full key's greatest row by ``precedence``, but for the columns named in ``aggregates``.
 
-    def _read(self, notes: dict[str, Any], only: Collection[str] | None = None) -> DataFrame:
-        periods = notes["periods"]
-        if only is not None:
-            periods = {period: periods[period] for period in only if period in periods}
-        reader = self.store.spark.read.schema(StructType.fromJson(notes["schema"]))
-        return reader.parquet(*self._folders(periods))
+    This is an aggregate rather than a window, so a hot key is reduced before the shuffle.
+    """
+    values = [name for name in rows.columns if name not in (*keys, *aggregates)]
+    winner = f"max_by({record(values)}, {record(precedence)})"
+    columns = (f"winner.{quote(n)}" if n in values else quote(n) for n in rows.columns)
+    # As a filter on the rows, this would be pushed down and compute derived keys twice.
+    lacks_key = f"bool_or({any_of(f'{quote(name)} IS NULL' for name in keys)})"
+    # Spark sorts for this aggregate, and a leading hash settles nearly every comparison.
+    return (
+        rows.groupBy(F.xxhash64(*keys), *keys)
+        .agg(*named(winner=winner, lacks_key=lacks_key, **aggregates))
+        .where("NOT lacks_key")
+        .selectExpr(*columns)
+    )

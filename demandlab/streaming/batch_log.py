@@ -1,62 +1,97 @@
-"""Rows that a stream keeps in a table, for later batches to join with."""
+"""Tables that a stream adds to in every batch, at a cost that follows the batch, not their age.
 
-from typing import Any, NamedTuple
+Each batch writes one part. Every eighth batch also takes in the seven parts before it, every
+64th the seven larger parts before those, and so on. So after n batches a row has been written
+log8(n) times, and the table lies in at most seven parts of each size.
+"""
+
+from collections.abc import Collection, Sequence
+from functools import lru_cache
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from demandlab.functions.sql import literal, quote
-from demandlab.sources.versioned import VersionedTable
-from demandlab.streaming.runner import commit_batch
+from demandlab.sources.parquet_files import write_observed
+from demandlab.sources.versioned import VersionedTable, one_per_key
+from demandlab.streaming.runner import pass_over
 
+FAN_IN = 8
 
-class Span(NamedTuple):
-    """The values from ``low`` to ``high``, both included. With None for both, it is empty."""
+# Slots wrap around at this count, which bounds a part's notes and its folders.
+N_SLOTS = FAN_IN**4
 
-    low: Any
-    high: Any
 
-    def meets(self, other: "Span") -> bool:
-        """Whether the two spans share a value."""
-        if self.low is None or other.low is None:
-            return False
-        return self.low <= other.high and other.low <= self.high
+class Winners(NamedTuple):
+    """Of the rows with equal ``keys``, only the greatest by ``precedence`` counts."""
 
-    def widened(self, before: int = 0, after: int = 0) -> "Span":
-        """A span of numbers with its ends moved outwards."""
-        return self if self.low is None else Span(self.low - before, self.high + after)
+    keys: Sequence[str]
+    precedence: Sequence[str]
 
 
 class BatchLog:
-    """A table that grows by one part per batch, and notes each part's span of one column.
+    """The rows of all batches so far, or only the ``winners`` among them.
 
-    A batch opens only the parts that can concern it, so its cost doesn't grow with the age
-    of the stream. Nothing expires: a very late row simply opens an old part.
+    ``slot`` is an integer expression by which rows are looked up, such as a day or a hash. A
+    part notes which slots it holds, and spreads them over as many folders as it has batches.
+    Nothing expires: a very late row simply opens a folder of an old part.
     """
 
-    def __init__(self, table: VersionedTable, column: str):
-        self.table = table
-        self._column = quote(column)
-        self._spans: dict[int, Span] = {}
+    def __init__(self, table: VersionedTable, slot: str = "0", winners: Winners | None = None):
+        self.table, self._winners = table, winners
+        self._slot = f"pmod({slot}, {N_SLOTS})"
+        self._notes = lru_cache(table.notes)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a batch's part, exactly once."""
-        span = {"low": f"min({self._column})", "high": f"max({self._column})"}
-        commit_batch(self.table, rows, batch_id, **span)
-
-    def part(self, batch_id: int) -> DataFrame:
-        """The rows that one batch stored."""
-        return self.table.read([batch_id])
-
-    def span(self, batch_id: int) -> Span:
-        """The span of one batch's part."""
-        if batch_id not in self._spans:
-            notes = self.table.notes(batch_id)
-            self._spans[batch_id] = Span(notes["low"], notes["high"])
-        return self._spans[batch_id]
-
-    def within(self, wanted: Span, last_batch_id: int) -> DataFrame:
-        """The rows in the ``wanted`` span that the batches up to ``last_batch_id`` stored."""
-        parts = [number for number in range(last_batch_id + 1) if self.span(number).meets(wanted)]
-        rows = self.table.read(parts or [last_batch_id])
-        low, high = map(literal, wanted)
-        return rows.where(f"{self._column} BETWEEN {low} AND {high}")
+        """Store a batch's rows, exactly once."""
+        if self.table.is_committed(batch_id):
+            pass_over(rows)
+            return
+        live, n_batches = _live_parts(batch_id), _batches_in(batch_id)
+        if absorbed := sorted(set(_live_parts(batch_id - 1)) - set(live)):
+            rows = rows.unionByName(self.table.read(absorbed))
+        if self._winners:
+            rows = one_per_key(rows, *self._winners)
+        shelves = {"shelf": f"{self._slot} % {n_batches} AS shelf"} if absorbed else {}
+        figures = write_observed(
+            rows.selectExpr("*", *shelves.values()),
+            self.table.folder(batch_id),
+            {"slots": f"collect_set({self._slot})"},
+            partition_by=list(shelves),
+        )
+        current = [(part, "") for part in live]
+        self.table.mark(batch_id, rows.schema, current=current, winners=self._winners, **figures)
+
+    def read(self) -> DataFrame:
+        """The rows that count now."""
+        return self.table.read_current()
+
+    def slots_of(self, rows: DataFrame) -> set[int]:
+        """The slots that some rows belong to."""
+        return {slot for (slot,) in rows.selectExpr(self._slot).distinct().collect()}
+
+    def within(self, slots: Collection[int], last_batch_id: int) -> DataFrame:
+        """The rows in ``slots`` that the batches up to ``last_batch_id`` stored."""
+        wanted, folders = {slot % N_SLOTS for slot in slots}, set()
+        for part in _live_parts(last_batch_id):
+            folder, n_batches = self.table.folder(part), _batches_in(part)
+            for slot in wanted.intersection(self._notes(part)["slots"]):
+                folders.add(f"{folder}/shelf={slot % n_batches}" if n_batches > 1 else folder)
+        rows = self.table.read_folders(sorted(folders), self._notes(last_batch_id))
+        return rows.where(f"{self._slot} IN ({', '.join(map(str, wanted)) or 'NULL'})")
+
+
+def _batches_in(part: int) -> int:
+    """How many batches' rows a part holds: the greatest power of ``FAN_IN`` in its count."""
+    n_batches = 1
+    while (part + 1) % (n_batches * FAN_IN) == 0:
+        n_batches *= FAN_IN
+    return n_batches
+
+
+def _live_parts(last_batch_id: int) -> list[int]:
+    """The parts that together hold each batch up to the given one once, newest first."""
+    parts, part = [], last_batch_id
+    while part >= 0:
+        parts.append(part)
+        part -= _batches_in(part)
+    return parts

@@ -17,10 +17,11 @@ from demandlab.operators.csv_lines import (
 from demandlab.operators.joins import lookup_join, measure
 from demandlab.runtime import run_together
 from demandlab.sources.schemas import CSV_LINES, EXPORT, HISTORY, ddl
-from demandlab.sources.tables import spread
+from demandlab.sources.tables import spread, write_table
 from demandlab.sources.versioned import VersionedTable
-from demandlab.streaming.batch_log import BatchLog, Span
+from demandlab.streaming.batch_log import BatchLog
 from demandlab.streaming.runner import (
+    QueryWithEnding,
     StreamOptions,
     cached_batches,
     commit_batch,
@@ -53,22 +54,25 @@ class CsvDeliveries:
     A line can be judged only once its file's header is known, and may arrive before it.
     Such a line goes to the table ``early`` rather than into keyed state, where a huge file
     would burden one task. The batch that adds the header to ``headers`` fetches the line
-    back and passes it on to ``accepted`` or ``quarantine``.
+    back and passes it on to ``accepted`` or ``quarantine``. Lines that are still waiting
+    when a run ends are quarantined provisionally, since a later run may bring their header.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str):
-        self._accepted = VersionedTable(spark, f"{out_dir}/accepted")
-        self._quarantine = VersionedTable(spark, f"{out_dir}/quarantine")
-        self._headers = BatchLog(VersionedTable(spark, f"{out_dir}/headers"), "file_name")
-        self._early = BatchLog(VersionedTable(spark, f"{out_dir}/early"), "file_name")
+        self._accepted = VersionedTable(spark, f"{out_dir}/accepted", grows=True)
+        self._quarantine = VersionedTable(spark, f"{out_dir}/quarantine", grows=True)
+        self._headers = BatchLog(VersionedTable(spark, f"{out_dir}/headers"), "hash(file_name)")
+        self._early = BatchLog(VersionedTable(spark, f"{out_dir}/early"), "hash(file_name)")
 
     def add(self, lines: DataFrame, batch_id: int) -> None:
         """Take in one batch of lines, none of which has been delivered before."""
-        file_names = Span(*lines.selectExpr("min(file_name)", "max(file_name)").first())
-        self._headers.append(read_headers(lines), batch_id)
+        slots, headers = self._headers.slots_of(lines), read_headers(lines)
+        self._headers.append(headers, batch_id)
         if batch_id:
-            lines = lines.unionByName(self._released_by(batch_id))
-        parsed = classify_lines(lines, measure(self._headers.within(file_names, batch_id)))
+            waiting = self._early.within(slots, batch_id - 1).select(*CSV_LINES)
+            headed_files = measure(headers.select("file_name"))
+            lines = lines.unionByName(lookup_join(waiting, headed_files, ["file_name"], "semi"))
+        parsed = classify_lines(lines, measure(self._headers.within(slots, batch_id)))
         placed = parsed.where("positions IS NOT NULL")
         early = parsed.where("positions IS NULL").select(*CSV_LINES, "status")
         run_together(
@@ -78,14 +82,14 @@ class CsvDeliveries:
             lambda: self._early.append(early, batch_id),
         )
 
-    def _released_by(self, batch_id: int) -> DataFrame:
-        """The early lines whose header came with this batch."""
-        early = self._early.within(self._headers.span(batch_id), batch_id - 1).select(*CSV_LINES)
-        return lookup_join(early, measure(self._headers.part(batch_id)), ["file_name"], "left_semi")
+    def quarantine_waiting(self) -> None:
+        """Store the lines whose header has not come, in place of those of the run before."""
+        if self._early.table.versions():
+            write_table(quarantined_lines(self._still_waiting()), self._quarantine.provisional)
 
     def _still_waiting(self) -> DataFrame:
-        headed_files = measure(self._headers.table.read_all().select("file_name"))
-        return lookup_join(self._early.table.read_all(), headed_files, ["file_name"], "left_anti")
+        headed_files = measure(self._headers.read().select("file_name"))
+        return lookup_join(self._early.read(), headed_files, ["file_name"], "left_anti")
 
     def accepted(self) -> DataFrame:
         """The typed rows accepted so far."""
@@ -105,7 +109,7 @@ class CsvDeliveries:
             tally(self.accepted(), "true", "false", DEMAND)
             .union(tally(self._quarantine.read_all(), "false", "true"))
             .union(tally(self._still_waiting(), "false", IS_QUARANTINED))
-            .union(tally(self._headers.table.read_all(), "false", "false"))
+            .union(tally(self._headers.read(), "false", "false"))
         )
         totals = named(
             n_accepted="count_if(accepted)",
@@ -120,5 +124,7 @@ def stream_csv_lines(
     spark: SparkSession, lines_path: str, out_dir: str, options: StreamOptions = StreamOptions()
 ) -> StreamingQuery:
     """Parse CSV lines that arrive in any order into the tables of ``CsvDeliveries``."""
-    lines = first_deliveries(read_stream(spark, lines_path, CSV_LINES, options), LINE_KEY, options)
-    return start(spark, cached_batches(lines, CsvDeliveries(spark, out_dir).add), out_dir, options)
+    lines = first_deliveries(read_stream(spark, lines_path, CSV_LINES, options), LINE_KEY)
+    tables = CsvDeliveries(spark, out_dir)
+    query = start(spark, cached_batches(lines, tables.add), out_dir, options)
+    return QueryWithEnding(query, tables.quarantine_waiting)

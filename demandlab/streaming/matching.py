@@ -2,19 +2,19 @@
 
 Either side may arrive first and arbitrarily late. A stream-to-stream join would then keep
 both sides in its state for good, with all reports of one request on one task. Here both
-sides are appended to tables instead, and each batch joins only what is new to the stretch
-of the other side that is close enough in time.
+sides are appended to tables instead, and each batch joins only what is new to the days
+of the other side that are close enough in time.
 """
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from demandlab.columns import REQUEST_ID
+from demandlab.functions.dates import SECONDS_PER_DAY
 from demandlab.functions.numbers import is_finite
 from demandlab.functions.sql import literal, named
 from demandlab.operators.joins import stored_join
+from demandlab.runtime import run_together
 from demandlab.sources.schemas import REPORTS, REQUESTS
 from demandlab.sources.versioned import VersionedTable
 from demandlab.streaming.batch_log import BatchLog
@@ -30,6 +30,8 @@ from demandlab.streaming.scoring import REQUEST_STAMP, with_winner_forecast
 
 WINDOW_DAYS = 14
 
+_DAY = SECONDS_PER_DAY * 1_000_000
+
 
 class ReportMatches:
     """The tables of the match: ``forecasts``, ``reports`` and ``matches``.
@@ -38,10 +40,14 @@ class ReportMatches:
     """
 
     def __init__(self, spark: SparkSession, out_dir: str, window_days: int = WINDOW_DAYS):
-        self._forecasts = BatchLog(VersionedTable(spark, f"{out_dir}/forecasts"), "asked")
-        self._reports = BatchLog(VersionedTable(spark, f"{out_dir}/reports"), "told")
-        self._matches = VersionedTable(spark, f"{out_dir}/matches")
-        self._window = timedelta(days=window_days) // timedelta(microseconds=1)
+        def log_by_day(name: str, time: str) -> BatchLog:
+            day = f"({time} - pmod({time}, {_DAY})) div {_DAY}"
+            return BatchLog(VersionedTable(spark, f"{out_dir}/{name}"), day)
+
+        self._forecasts = log_by_day("forecasts", "asked")
+        self._reports = log_by_day("reports", "told")
+        self._matches = VersionedTable(spark, f"{out_dir}/matches", grows=True)
+        self._window_days = window_days
 
     def add(self, arrivals: DataFrame, batch_id: int) -> None:
         """Store one batch of new forecasts and reports, and append the matches they complete."""
@@ -52,15 +58,19 @@ class ReportMatches:
         new_reports = arrivals.where("actual IS NOT NULL").selectExpr(
             REQUEST_ID, "unix_micros(time) AS told", "actual"
         )
-        forecasts.append(new_forecasts, batch_id)
-        reports.append(new_reports, batch_id)
+        delays = range(self._window_days + 1)
+        answered = {day - delay for day in reports.slots_of(new_reports) for delay in delays}
+        run_together(
+            arrivals.sparkSession,
+            lambda: forecasts.append(new_forecasts, batch_id),
+            lambda: reports.append(new_reports, batch_id),
+        )
 
-        answered = forecasts.within(reports.span(batch_id).widened(before=self._window), batch_id)
-        matches = self._join(reports.part(batch_id), answered)
+        matches = self._join(new_reports, forecasts.within(answered, batch_id))
         if batch_id:
-            awaited = forecasts.span(batch_id).widened(after=self._window)
+            awaited = {day + delay for day in forecasts.slots_of(new_forecasts) for delay in delays}
             early_reports = reports.within(awaited, batch_id - 1)
-            matches = matches.union(self._join(early_reports, forecasts.part(batch_id)))
+            matches = matches.union(self._join(early_reports, new_forecasts))
         commit_batch(self._matches, matches, batch_id)
 
     def _join(self, reports: DataFrame, forecasts: DataFrame) -> DataFrame:
@@ -73,7 +83,7 @@ class ReportMatches:
         )
         return (
             stored_join(reports, forecasts, [REQUEST_ID])
-            .where(f"told BETWEEN asked AND asked + {literal(self._window)}")
+            .where(f"told BETWEEN asked AND asked + {literal(self._window_days * _DAY)}")
             .select(REQUEST_ID, *columns)
         )
 
@@ -100,6 +110,6 @@ def stream_report_matches(
         reports.selectExpr(REQUEST_ID, "reported_at AS time", "actual + 0D AS actual"),
         allowMissingColumns=True,
     )
-    once = first_deliveries(arrivals, [REQUEST_ID, "time", "actual"], options, time="time")
+    once = first_deliveries(arrivals, [REQUEST_ID, "time", "actual"])
     tables = ReportMatches(spark, out_dir, window_days)
     return start(spark, cached_batches(once, tables.add), out_dir, options)

@@ -1,6 +1,6 @@
 """Running checks of incoming records, requests and predictions."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,10 +11,10 @@ from demandlab.operators.duplicates import duplicate_sets
 from demandlab.operators.evaluation import measurable, metrics_by
 from demandlab.operators.monitoring import daily_quality
 from demandlab.sources.schemas import HISTORY, PREDICTION_LOG, REQUESTS
-from demandlab.sources.versioned import KeyedTable, VersionedTable
+from demandlab.sources.versioned import VersionedTable
+from demandlab.streaming.batch_log import BatchLog, Winners
 from demandlab.streaming.runner import (
     StreamOptions,
-    cached_batches,
     first_deliveries,
     read_stream,
     snapshots,
@@ -22,10 +22,10 @@ from demandlab.streaming.runner import (
 )
 
 
-def repeated_records(spark: SparkSession, out_dir: str) -> KeyedTable:
+def repeated_records(spark: SparkSession, out_dir: str) -> BatchLog:
     """The list that ``stream_duplicates`` maintains."""
     versions = VersionedTable(spark, f"{out_dir}/duplicates")
-    return KeyedTable(versions, ["record"], day="record.date_timestamp")
+    return BatchLog(versions, winners=Winners(["record"], ["n_rows"]))
 
 
 def stream_duplicates(
@@ -36,11 +36,8 @@ def stream_duplicates(
     The state holds one entry per distinct record; a batch writes only the sets that it grew.
     """
     sets = duplicate_sets(read_stream(spark, history_path, HISTORY, options))
-
-    def upsert(grown: DataFrame, _batch_id: int) -> None:
-        repeated_records(grown.sparkSession, out_dir).upsert(grown, precedence=["n_rows"])
-
-    return start(spark, cached_batches(sets, upsert).outputMode("update"), out_dir, options)
+    writer = sets.writeStream.foreachBatch(repeated_records(spark, out_dir).append)
+    return start(spark, writer.outputMode("update"), out_dir, options)
 
 
 def daily_figures(spark: SparkSession, out_dir: str) -> VersionedTable:
@@ -58,7 +55,7 @@ def stream_daily_quality(
     """Count per day the requests that need imputation or hold levels the encoder lacks."""
     transform = load_transform(spark, transform_path)
     stream = read_stream(spark, requests_path, REQUESTS, options)
-    requests = first_deliveries(stream, [REQUEST_ID], options, time="requested_at")
+    requests = first_deliveries(stream, [REQUEST_ID])
     counts = daily_quality(requests, [item.name for item in transform.numeric], transform.encoder)
     return start(spark, snapshots(counts, daily_figures(spark, out_dir)), out_dir, options)
 
@@ -68,8 +65,7 @@ def stream_daily_metrics(
 ) -> StreamingQuery:
     """Track each model's errors and verdict per day; a late row counts in its own day."""
     stream = measurable(read_stream(spark, log_path, PREDICTION_LOG, options))
-    predictions = first_deliveries(
-        stream.drop("store_id", "product_id"), ["prediction_id"], options, time="logged_at"
-    ).withColumn("logged_day", F.expr(utc_day("logged_at")))
+    once = first_deliveries(stream.drop("store_id", "product_id"), ["prediction_id"])
+    predictions = once.withColumn("logged_day", F.expr(utc_day("logged_at")))
     metrics = metrics_by(predictions, "model_name", "logged_day")
     return start(spark, snapshots(metrics, daily_figures(spark, out_dir)), out_dir, options)

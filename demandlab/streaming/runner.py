@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,15 +21,10 @@ class StreamOptions:
 
     With ``every``, such as "1 minute", it keeps running at that interval; without, it works
     off what has arrived and stops.
-
-    By default no row is ever too late, so recognising redeliveries takes one state entry
-    per id for good. A ``lateness`` such as "30 days" bounds that state in the jobs whose
-    rows carry a time, at the price of ignoring rows that come later than that.
     """
 
     every: str | None = None
     max_files_per_batch: int = 1000
-    lateness: str | None = None
 
 
 def read_stream(
@@ -45,18 +40,14 @@ def read_stream(
     return reader.option("maxFilesPerTrigger", options.max_files_per_batch).parquet(path)
 
 
-def first_deliveries(
-    stream: DataFrame, keys: Sequence[str], options: StreamOptions, time: str | None = None
-) -> DataFrame:
-    """The stream without redelivered rows.
+def first_deliveries(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stream without redelivered rows. No row is ever too late, so each key stays in state.
 
     Spark's streaming deduplication sends all copies of a row to one task. So copies are
     first thinned where they are read, which keeps a flood of them out of the shuffle.
     """
     thinned = stream.mapInArrow(partial(_thin_copies, list(keys)), stream.schema)
-    if options.lateness is None or time is None:
-        return thinned.dropDuplicates(list(keys))
-    return thinned.withWatermark(time, options.lateness).dropDuplicatesWithinWatermark(list(keys))
+    return thinned.dropDuplicates(list(keys))
 
 
 def _thin_copies(keys: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,15 +57,17 @@ def _thin_copies(keys: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator
         yield batch.take(firsts["_at_min"].combine_chunks())
 
 
-def commit_batch(table: VersionedTable, rows: DataFrame, batch_id: int, **aggregates: str) -> None:
-    """Store one batch's rows as the version ``batch_id``, exactly once.
-
-    A replayed batch is still computed, since that is what advances the query's state.
-    """
+def commit_batch(table: VersionedTable, rows: DataFrame, batch_id: int) -> None:
+    """Store one batch's rows as the version ``batch_id``, exactly once."""
     if table.is_committed(batch_id):
-        rows.write.format("noop").mode("overwrite").save()
+        pass_over(rows)
     else:
-        table.commit(rows, batch_id, **aggregates)
+        table.commit(rows, batch_id)
+
+
+def pass_over(rows: DataFrame) -> None:
+    """Compute a replayed batch without storing it, since that is what advances the state."""
+    rows.write.format("noop").mode("overwrite").save()
 
 
 def cached_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
@@ -106,3 +99,23 @@ def start(
     # A query copies the session's settings as it starts.
     with preferred_settings(spark):
         return writer.start()
+
+
+class QueryWithEnding(StreamingQuery):
+    """A running query that takes a last step once it is stopped or is seen to have finished."""
+
+    def __init__(self, query: StreamingQuery, ending: Callable[[], None]):
+        super().__init__(query._jsq)
+        self._ending = cache(ending)
+
+    def awaitTermination(self, timeout: int | None = None) -> bool | None:
+        """Wait as usual, and take the last step if the query has ended."""
+        outcome = super().awaitTermination(timeout)
+        if not self.isActive:
+            self._ending()
+        return outcome
+
+    def stop(self) -> None:
+        """Stop the query, and take the last step."""
+        super().stop()
+        self._ending()

@@ -1,6 +1,7 @@
 """Forecasting requests as they arrive. Models are loaded once, when a job starts."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -10,8 +11,8 @@ from demandlab.models.store import load_forest, load_linear, load_transform
 from demandlab.operators.missing import unkeyed_rows
 from demandlab.runtime import run_together
 from demandlab.sources.schemas import REQUESTS
-from demandlab.sources.tables import require_columns
-from demandlab.sources.versioned import KeyedTable, VersionedTable
+from demandlab.sources.versioned import VersionedTable
+from demandlab.streaming.batch_log import BatchLog, Winners
 from demandlab.streaming.runner import (
     StreamOptions,
     commit_batch,
@@ -22,9 +23,6 @@ from demandlab.streaming.runner import (
 
 REQUEST_STAMP = (REQUEST_ID, "requested_at")
 
-# Requests are for the days around now, so a batch rewrites two or three such periods.
-FORECAST_PERIOD_DAYS = 7
-
 
 def with_winner_forecast(
     requests: DataFrame, transform_path: str, winner_path: str, keep: Sequence[str]
@@ -41,7 +39,7 @@ def with_winner_forecast(
 
 def forecast_log(spark: SparkSession, out_dir: str) -> VersionedTable:
     """The table that ``stream_forecasts`` appends to."""
-    return VersionedTable(spark, f"{out_dir}/forecasts")
+    return VersionedTable(spark, f"{out_dir}/forecasts", grows=True)
 
 
 def stream_forecasts(
@@ -55,25 +53,18 @@ def stream_forecasts(
 ) -> StreamingQuery:
     """Append the winner's yhat and the forest's prediction, once for each request."""
     stream = read_stream(spark, requests_path, REQUESTS, options)
-    requests = first_deliveries(stream, [REQUEST_ID], options, time="requested_at")
+    requests = first_deliveries(stream, [REQUEST_ID])
     features = with_winner_forecast(requests, transform_path, winner_path, REQUEST_STAMP)
-    forest = load_forest(spark, forest_path)
-    require_columns(features, forest.features)
-
-    # The forest is applied batch by batch, since a large one takes several passes.
-    def append(batch: DataFrame, batch_id: int) -> None:
-        forecasts = forest.predict(batch).select(*REQUEST_STAMP, "yhat", "prediction")
-        commit_batch(forecast_log(spark, out_dir), forecasts, batch_id)
-
-    return start(spark, features.writeStream.foreachBatch(append), out_dir, options)
+    scored = load_forest(spark, forest_path).predict(features)
+    forecasts = scored.select(*REQUEST_STAMP, "yhat", "prediction")
+    append = partial(commit_batch, forecast_log(spark, out_dir))
+    return start(spark, forecasts.writeStream.foreachBatch(append), out_dir, options)
 
 
-def current_forecasts(
-    spark: SparkSession, out_dir: str, period_days: int = FORECAST_PERIOD_DAYS
-) -> KeyedTable:
+def current_forecasts(spark: SparkSession, out_dir: str) -> BatchLog:
     """The table that ``stream_current_forecasts`` maintains."""
     versions = VersionedTable(spark, f"{out_dir}/forecasts")
-    return KeyedTable(versions, RECORD_KEY, period_days=period_days)
+    return BatchLog(versions, winners=Winners(RECORD_KEY, ["requested_at", REQUEST_ID]))
 
 
 def unkeyed_requests(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -82,7 +73,7 @@ def unkeyed_requests(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def _quarantine(spark: SparkSession, out_dir: str) -> VersionedTable:
-    return VersionedTable(spark, f"{out_dir}/quarantine")
+    return VersionedTable(spark, f"{out_dir}/quarantine", grows=True)
 
 
 def stream_current_forecasts(
@@ -92,12 +83,11 @@ def stream_current_forecasts(
     winner_path: str,
     out_dir: str,
     options: StreamOptions = StreamOptions(),
-    period_days: int = FORECAST_PERIOD_DAYS,
 ) -> StreamingQuery:
     """Keep the forecast of the latest request for each store, product and day.
 
-    The stored table is the only state. Because the latest request wins whenever it arrives,
-    late rows, redeliveries and replayed batches all leave the table right.
+    The stored table is the only state, and a batch adds just its own winners to it. Because the
+    latest request wins whenever it arrives, late rows and redeliveries leave the table right.
     """
     requests = read_stream(spark, requests_path, REQUESTS, options)
     scored = with_winner_forecast(requests, transform_path, winner_path, list(REQUESTS))
@@ -105,11 +95,10 @@ def stream_current_forecasts(
     def upsert(batch: DataFrame, batch_id: int) -> None:
         unkeyed = unkeyed_rows(batch, RECORD_KEY)
         forecasts = batch.select(*RECORD_KEY, *REQUEST_STAMP, "yhat")
-        table = current_forecasts(spark, out_dir, period_days)
         run_together(
             spark,
             lambda: commit_batch(_quarantine(spark, out_dir), unkeyed, batch_id),
-            lambda: table.upsert(forecasts, precedence=["requested_at", REQUEST_ID]),
+            lambda: current_forecasts(spark, out_dir).append(forecasts, batch_id),
         )
 
     writer = scored.select(*REQUESTS, "yhat").writeStream.foreachBatch(upsert)
