@@ -28,7 +28,7 @@ class NotEnoughData(DemandLabError):
 
 
 class TooManyLevels(DemandLabError):
-    """The categorical columns hold more levels than dense indicators can represent."""
+    """The levels of the categorical columns are too large to be held as column names."""
 
 
 class StageFailed(DemandLabError):

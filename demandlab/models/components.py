@@ -56,9 +56,13 @@ def fit_components(table: DataFrame, columns: Sequence[str]) -> Components:
     """Learn scaling and components in two aggregating scans and one small decomposition."""
     scalers = fit_scalers(table, columns)
     correlations = _correlations(table, scalers)
+    return Components(scalers, correlations, *principal_axes(correlations))
+
+
+def principal_axes(correlations: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The components' variances, largest first, and one line of loadings for each."""
     variances, vectors = np.linalg.eigh(correlations)
-    loadings = np.array([_oriented(vector) for vector in vectors.T[::-1]])
-    return Components(scalers, correlations, variances[::-1].clip(min=0), loadings)
+    return variances[::-1].clip(min=0), np.array([_oriented(axis) for axis in vectors.T[::-1]])
 
 
 def _correlations(table: DataFrame, scalers: Sequence[Scaler]) -> np.ndarray:

@@ -77,13 +77,6 @@ def least_squares_weights(moments: Moments, ridge: float = 0.0) -> np.ndarray:
     return least_squares(moments.scatter[:-1, :-1], moments.scatter[:-1, -1], ridge)
 
 
-def fit_quality(moments: Moments, weights: np.ndarray) -> tuple[float, float]:
-    """The r2 and rmse of a fit on its own rows; a constant target is fitted perfectly."""
-    errors = float(squared_errors(moments, weights, intercepts(moments, weights)))
-    total = float(moments.scatter[-1, -1])
-    return 1 - errors / total if total else 1.0, (errors / moments.n) ** 0.5
-
-
 def require_usable(moments: Moments | None) -> Moments:
     """Fail unless the moments cover some rows, all with finite features."""
     if moments is None:

@@ -1,8 +1,9 @@
 """A separate least-squares model for each group of rows, such as each store.
 
 One scan finds each group's means, and a second sums the products of deviations from them.
-Both aggregate before they shuffle, so a group's size doesn't matter. Tasks then solve one
-small system per group.
+Tasks then solve one small system per group, and a third scan sums the squared residuals, which
+the products would lose to cancellation in a close fit. All three aggregate before they
+shuffle, so a group's size doesn't matter.
 """
 
 from collections.abc import Sequence
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from demandlab.functions.numbers import is_finite
 from demandlab.functions.sql import aliased, array, named, quote
-from demandlab.models.linear import fit_quality, intercepts, least_squares_weights
+from demandlab.models.linear import intercepts, least_squares_weights
 from demandlab.operators.joins import lookup_join, pin
 from demandlab.operators.moments import Moments
 
@@ -28,23 +29,36 @@ def fit_per_group(
     Returns the key, n_rows, intercept, one coef_ column per feature, r2 and rmse; a group
     with fewer than ``min_rows`` has only n_rows.
     """
-    moments = _group_moments(table.dropna(subset=[key]), key, [*features, target])
+    rows = _usable_values(table.dropna(subset=[key]), key, [*features, target])
     solve = F.arrow_udf(_solve_groups, "array<double>")
     enough_rows = F.expr(f"IF(n_rows >= {min_rows}, n_rows, 0)")
-    outputs = ["intercept", *(f"coef_{name}" for name in features), "r2", "rmse"]
-    return moments.withColumn("fit", solve(enough_rows, "mean", "products")).select(
-        key, "n_rows", *named(**{name: f"fit[{place}]" for place, name in enumerate(outputs)})
+    terms = ["intercept", *(f"coef_{name}" for name in features)]
+    solved = _group_moments(rows, key).withColumn("fit", solve(enough_rows, "mean", "products"))
+    figures = {name: f"fit[{place}]" for place, name in enumerate(terms)}
+    fits = pin(solved.select(key, "n_rows", *named(**figures, total="element_at(products, -1)")))
+
+    explained = " + ".join(f"{quote(name)} * x{place}" for place, name in enumerate(terms[1:]))
+    errors = f"sum(pow(x{len(features)} - intercept - ({explained}), 2))"
+    quality = named(
+        r2=f"IF({errors} >= 0 AND max(total) = 0, 1D, 1 - try_divide({errors}, max(total)))",
+        rmse=f"sqrt(try_divide({errors}, n_rows))",
     )
+    return lookup_join(rows, fits, [key]).groupBy(key, "n_rows", *map(quote, terms)).agg(*quality)
 
 
-def _group_moments(table: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """Per group: n_rows, the mean of each column, and the upper triangle of their products."""
+def _usable_values(table: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """The key, and the columns as x0, x1 and so on; all are null unless all are finite."""
     usable = " AND ".join(is_finite(quote(name)) for name in columns)
     values = {
         f"x{place}": f"IF(_usable, double({quote(name)}), NULL)"
         for place, name in enumerate(columns)
     }
-    rows = table.withColumn("_usable", F.expr(usable)).select(key, *named(**values))
+    return table.withColumn("_usable", F.expr(usable)).select(key, *named(**values))
+
+
+def _group_moments(rows: DataFrame, key: str) -> DataFrame:
+    """Per group: n_rows, the mean of each column, and the upper triangle of their products."""
+    values = rows.columns[1:]
     # A constant is its own mean, so that its deviations are exactly zero.
     means = {f"mean_{x}": f"IF(min({x}) = max({x}), min({x}), avg({x}))" for x in values}
     centred = lookup_join(rows, pin(rows.groupBy(key).agg(*named(**means))), [key]).selectExpr(
@@ -72,4 +86,4 @@ def _solve(n: int, mean: list[float], triangle: list[float]) -> list[float] | No
     scatter[upper] = scatter.T[upper] = triangle
     moments = Moments(n, np.array(mean), scatter, np.zeros(len(mean), bool))
     weights = least_squares_weights(moments)
-    return [intercepts(moments, weights), *weights, *fit_quality(moments, weights)]
+    return [intercepts(moments, weights), *weights]

@@ -3,16 +3,15 @@
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from demandlab.functions.numbers import is_finite
-from demandlab.functions.sql import quote
-from demandlab.models.components import fit_components, scree
-from demandlab.models.linear import fit_quality, least_squares_weights, require_usable
-from demandlab.models.transform import FeatureTransform
-from demandlab.operators.encoding import fit_encoder
+from demandlab.functions.sql import aliased, pick, quote
+from demandlab.models.components import scree
+from demandlab.models.linear import LinearModel, intercepts, least_squares_weights, require_usable
+from demandlab.models.transform import FeatureTransform, fit_inputs
 from demandlab.operators.moments import table_moments
-from demandlab.runtime import run_together
 
 
 class SweepStep(NamedTuple):
@@ -28,17 +27,31 @@ class SweepStep(NamedTuple):
 def sweep_component_counts(
     records: DataFrame, numeric: Sequence[str], categorical: Sequence[str], target: str
 ) -> Iterator[SweepStep]:
-    """Fit one model per component count, all from the moments of the fullest feature set."""
-    components, encoder = run_together(
-        records.sparkSession,
-        lambda: fit_components(records, numeric),
-        lambda: fit_encoder(records, categorical),
-    )
+    """Fit one model per component count, all from the moments of the fullest feature set.
+
+    One more scan sums all models' squared residuals, which the moments would lose to
+    cancellation in a close fit.
+    """
+    components, encoder = fit_inputs(records, numeric, categorical)
     transform = FeatureTransform.from_fit(components, encoder, len(numeric))
-    features = transform.apply(records.where(is_finite(quote(target))), [target])
+    places = {f"_place_{number}": at for number, at in enumerate(encoder.set_places())}
+    known = records.where(is_finite(quote(target))).selectExpr("*", *aliased(places))
+    features = transform.apply(known, [target, *places])
     columns = [quote(name) for name in (*transform.features, target)]
     moments = require_usable(table_moments(features, columns))
-    for count, component in enumerate(scree(components.explained_ratios()), start=1):
+
+    def squared_error(count: int) -> str:
         kept = moments.subset([*range(count), *range(len(numeric), len(columns))])
-        r2, rmse = fit_quality(kept, least_squares_weights(kept))
-        yield SweepStep(count, moments.n, component["cumulative_ratio"], r2, rmse)
+        weights = least_squares_weights(kept)
+        slopes = dict(zip(transform.components, weights[:count]))
+        forecast = LinearModel(float(intercepts(kept, weights)), slopes).expression()
+        offsets = (pick(weights[count:].tolist(), place) for place in places)
+        return f"sum(pow({' - '.join([quote(target), forecast, *offsets])}, 2))"
+
+    sums = features.selectExpr(*map(squared_error, range(1, len(numeric) + 1))).first()
+    # A further component cannot make a fit worse, except by rounding.
+    errors, total = np.minimum.accumulate(sums).tolist(), float(moments.scatter[-1, -1])
+    for component, error in zip(scree(components.explained_ratios()), errors, strict=True):
+        quality = 1 - error / total if total else 1.0, (error / moments.n) ** 0.5
+        share = component["cumulative_ratio"]
+        yield SweepStep(component["component_no"], moments.n, share, *quality)

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from demandlab.columns import component_names
 from demandlab.functions.numbers import weighted_sum
 from demandlab.functions.sql import aliased, quote
-from demandlab.models.components import Components
-from demandlab.operators.encoding import Encoder
+from demandlab.models.components import Components, fit_components
+from demandlab.operators.encoding import Encoder, fit_encoder
 from demandlab.operators.scaling import scaled
+from demandlab.runtime import run_together
 from demandlab.sources.tables import require_columns
 
 
@@ -82,3 +83,15 @@ class FeatureTransform:
         return records.selectExpr("*", *aliased(standardised)).selectExpr(
             *map(quote, keep), *aliased(scores | self.encoder.columns())
         )
+
+
+def fit_inputs(
+    records: DataFrame, numeric: Sequence[str], categorical: Sequence[str]
+) -> tuple[Components, Encoder]:
+    """Learn the components and the levels of the records, side by side."""
+    components, encoder = run_together(
+        records.sparkSession,
+        lambda: fit_components(records, numeric),
+        lambda: fit_encoder(records, categorical),
+    )
+    return components, encoder

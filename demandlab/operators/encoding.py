@@ -4,6 +4,7 @@ from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -11,15 +12,12 @@ from pyspark.sql import functions as F
 
 from demandlab.columns import LEVEL_SEPARATOR, NULL_LEVEL, ROW_ID
 from demandlab.errors import TooManyLevels
-from demandlab.functions.sql import array, literal, named, pick, quote
+from demandlab.functions.sql import array, literal, named, pick, quote, struct
+from demandlab.operators.joins import lookup_join, measure, pin
 from demandlab.operators.profiling import stack_levels, summary_rows
 from demandlab.operators.ranking import number_rows
 from demandlab.sources.tables import small_table
 
-# Every level widens every row. Far beyond these counts a column is free text, not a category.
-MAX_INDICATOR_COLUMNS = 2_000
-MAX_VECTOR_LENGTH = 100_000
-
 
 class Indicator(NamedTuple):
     """One level of one input, and the name of its 0/1 column."""
@@ -74,23 +72,15 @@ class Encoder:
         null_place = levels.index(None) + 1 if None in levels else 0
         return f"int(coalesce(array_position({known}, string({quote(input_name)})), {null_place}))"
 
+    def set_places(self) -> list[str]:
+        """Per input, which of all ``indicators`` a row with a known level sets, from 0."""
+        starts = accumulate(map(len, self.levels.values()), initial=-1)
+        return [f"({self.place(name)} + {start})" for name, start in zip(self.levels, starts)]
+
     def is_unseen(self, input_name: str) -> str:
         """Whether a row's value is none of the input's levels."""
         return f"({self.place(input_name)} = 0)"
 
-    def vectors(self, table: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The ``keep`` columns, all indicators as one array, and n_unseen."""
-        places = {f"_place_{number}": name for number, name in enumerate(self.levels)}
-        blocks = []
-        for place, name in places.items():
-            width = len(self.levels[name])
-            before, after = f"array_repeat(0D, {place} - 1)", f"array_repeat(0D, {width} - {place})"
-            blocks += [before, f"array_repeat(1D, int({place} > 0))", after]
-        unseen = " + ".join(f"int({place} = 0)" for place in places)
-        return table.select(
-            *keep, *named(**{place: self.place(name) for place, name in places.items()})
-        ).select(*keep, *named(indicators=f"concat({', '.join(blocks)})", n_unseen=unseen))
-
     def set_labels(self) -> str:
         """For a row that has the 0/1 columns, the array of the labels of those set to 1."""
         cases: dict[str, list[str]] = {}
@@ -130,19 +120,39 @@ def vocabulary(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def fit_encoder(
-    table: DataFrame, columns: Sequence[str], max_levels: int = MAX_INDICATOR_COLUMNS
-) -> Encoder:
-    """Learn every level of the columns. None is dropped: beyond ``max_levels`` this fails."""
-    found = _counted_levels(table, columns).orderBy(*_level_order()).limit(max_levels + 1).collect()
-    if len(found) > max_levels:
-        raise TooManyLevels(f"{', '.join(columns)} hold more than {max_levels} levels together")
-    return Encoder(
-        {
-            name: [row.level for row in found if row.column_no == number]
-            for number, name in enumerate(columns)
-        }
-    )
+def fit_encoder(table: DataFrame, columns: Sequence[str]) -> Encoder:
+    """Learn every level of the columns. This fails only if they are too large to collect."""
+    found = pin(_counted_levels(table, columns))
+    if not found.is_small:
+        raise TooManyLevels(f"the levels of {', '.join(columns)} take {found.n_bytes} bytes")
+    levels = {name: [] for name in columns}
+    for row in found.frame.coalesce(1).sortWithinPartitions(*_level_order()).collect():
+        levels[columns[row.column_no]].append(row.level)
+    return Encoder(levels)
+
+
+def encode_vectors(
+    table: DataFrame, known: DataFrame, columns: Sequence[str], keep: Sequence[str]
+) -> DataFrame:
+    """The ``keep`` columns, the indicators of a ``vocabulary`` as one array, and n_unseen.
+
+    Levels are looked up by joins, so the vocabulary is never collected and may have any size.
+    """
+    lookup = measure(known.selectExpr("struct(column_name, level) AS _level", "feature_no"))
+    places = [f"_place_{number}" for number in range(len(columns))]
+    for place, name in zip(places, columns, strict=True):
+        level = struct({"column_name": literal(name), "level": f"string({quote(name)})"})
+        numbers = lookup.select("_level", f"feature_no AS {place}")
+        table = lookup_join(table.withColumn("_level", F.expr(level)), numbers, ["_level"], "left")
+
+    runs, filled = [], "0"
+    for place in places:
+        zeros = f"array_repeat(0D, coalesce({place} - 1 - {filled}, 0))"
+        runs += [zeros, f"array_repeat(1D, int({place} IS NOT NULL))"]
+        filled = f"coalesce({place}, {filled})"
+    runs.append(f"array_repeat(0D, {lookup.n_rows} - {filled})")
+    unseen = " + ".join(f"int({place} IS NULL)" for place in places)
+    return table.select(*keep, *named(indicators=f"concat({', '.join(runs)})", n_unseen=unseen))
 
 
 def block_name(column_name: str) -> str | None:

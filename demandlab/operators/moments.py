@@ -8,6 +8,8 @@ any number of fits and validation scores follow without reading the rows again.
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import groupby, starmap
+from operator import itemgetter
 from typing import Any, Self
 
 import numpy as np
@@ -16,10 +18,14 @@ from pyspark.sql import DataFrame
 
 MOMENTS_SCHEMA = "n bigint, mean array<double>, scatter array<double>, binary array<boolean>"
 _GROUPED_SCHEMA = f"group bigint, {MOMENTS_SCHEMA}"
+_ARRAYS = ("mean", "scatter", "binary")
 
-# Partition summaries are merged by this many tasks, which bounds what is collected.
+# A group's summaries are merged by this many tasks, and then by one.
 MERGE_TASKS = 32
 
+# A task that meets many wide groups hands some on early, so as to hold no more than this.
+MAX_HELD_BYTES = 256 * 2**20
+
 
 @dataclass(frozen=True, eq=False)
 class Moments:
@@ -60,14 +66,14 @@ class Moments:
         at = list(places)
         return type(self)(self.n, self.mean[at], self.scatter[np.ix_(at, at)], self.binary[at])
 
+    def combined(self, weights: np.ndarray) -> Self:
+        """The summary of new columns, each a sum of the old ones by one line of ``weights``."""
+        scatter = weights @ self.scatter @ weights.T
+        return type(self)(self.n, weights @ self.mean, scatter, np.zeros(len(weights), bool))
+
     def to_record(self) -> dict[str, Any]:
         """The summary as a row of ``MOMENTS_SCHEMA``."""
-        return {
-            "n": self.n,
-            "mean": self.mean.tolist(),
-            "scatter": self.scatter.ravel().tolist(),
-            "binary": self.binary.tolist(),
-        }
+        return {"n": self.n} | {name: getattr(self, name).ravel() for name in _ARRAYS}
 
     @classmethod
     def from_record(cls, record: Mapping[str, Any]) -> Self:
@@ -84,15 +90,15 @@ def merged(parts: Iterable[Moments]) -> Moments:
 
 def grouped_moments(table: DataFrame, values: Sequence[str], group: str) -> dict[int, Moments]:
     """The moments of finite ``values`` for each of a few groups, such as folds."""
-    columns = (f"double({value}) AS x{number}" for number, value in enumerate(values))
-    summaries = (
-        table.selectExpr(f"bigint({group}) AS group", *columns)
-        .mapInArrow(_summarise_partition, _GROUPED_SCHEMA)
-        .selectExpr("*", f"spark_partition_id() % {MERGE_TASKS} AS merger")
-        .repartition("merger")
-        .mapInArrow(_merge_summaries, _GROUPED_SCHEMA)
-    )
-    return _total(_decode(summaries.collect()))
+    return dict(_decode(_summaries(table, values, group).toArrow().to_batches()))
+
+
+def ordered_moments(
+    table: DataFrame, values: Sequence[str], group: str
+) -> Iterator[tuple[int, Moments]]:
+    """The moments of any number of groups in ascending order, fetched a partition at a time."""
+    for record in _summaries(table, values, group).orderBy("group").toLocalIterator():
+        yield record["group"], Moments.from_record(record)
 
 
 def table_moments(table: DataFrame, values: Sequence[str]) -> Moments | None:
@@ -100,33 +106,46 @@ def table_moments(table: DataFrame, values: Sequence[str]) -> Moments | None:
     return grouped_moments(table, values, "0").get(0)
 
 
-def _summarise_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def parts() -> Iterator[tuple[int, Moments]]:
-        for batch in batches:
-            groups = batch.column(0).to_numpy()
-            columns = np.stack([np.asarray(column) for column in batch.columns[1:]])
-            for group in np.unique(groups).tolist():
-                yield group, Moments.of(columns.compress(groups == group, axis=1))
-
-    yield from _encode(_total(parts()))
+def _summaries(table: DataFrame, values: Sequence[str], group: str) -> DataFrame:
+    """One row per group."""
+    columns = (f"double({value}) AS x{number}" for number, value in enumerate(values))
+    summaries = table.selectExpr(f"bigint({group}) AS group", *columns).mapInArrow(
+        _summarise_partition, _GROUPED_SCHEMA
+    )
+    for n_mergers in (MERGE_TASKS, 1):
+        summaries = (
+            summaries.selectExpr("*", f"spark_partition_id() % {n_mergers} AS merger")
+            .repartition("group", "merger")
+            .sortWithinPartitions("group")
+            .mapInArrow(_merge_summaries, _GROUPED_SCHEMA)
+        )
+    return summaries
 
 
-def _merge_summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    records = (record for batch in batches for record in batch.to_pylist())
-    yield from _encode(_total(_decode(records)))
+def _summarise_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    totals: dict[int, Moments] = {}
+    for batch in batches:
+        groups = batch.column(0).to_numpy()
+        columns = np.stack([np.asarray(column) for column in batch.columns[1:]])
+        for group in np.unique(groups).tolist():
+            part = Moments.of(columns.compress(groups == group, axis=1))
+            if group not in totals and len(totals) * part.scatter.nbytes > MAX_HELD_BYTES:
+                yield _encode(*totals.popitem())
+            totals[group] = totals[group] + part if group in totals else part
+    yield from starmap(_encode, totals.items())
 
 
-def _total(parts: Iterable[tuple[int, Moments]]) -> dict[int, Moments]:
-    totals: dict[int, Moments] = {}
-    for group, part in parts:
-        totals[group] = totals[group] + part if group in totals else part
-    return totals
+def _merge_summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for group, parts in groupby(_decode(batches), itemgetter(0)):
+        yield _encode(group, merged(part for _, part in parts))
 
 
-def _decode(records: Iterable[Mapping[str, Any]]) -> Iterator[tuple[int, Moments]]:
-    return ((record["group"], Moments.from_record(record)) for record in records)
+def _decode(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Moments]]:
+    for batch in batches:
+        for group, n, *arrays in zip(*batch.select(["group", "n", *_ARRAYS]).columns, strict=True):
+            record = {name: array.values for name, array in zip(_ARRAYS, arrays, strict=True)}
+            yield group.as_py(), Moments.from_record(record | {"n": n.as_py()})
 
 
-def _encode(totals: Mapping[int, Moments]) -> Iterator[pa.RecordBatch]:
-    for group, moments in totals.items():
-        yield pa.RecordBatch.from_pylist([{"group": group, **moments.to_record()}])
+def _encode(group: int, moments: Moments) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist([{"group": group, **moments.to_record()}])

@@ -21,20 +21,14 @@ from demandlab.operators.component_charts import (
     component_grid,
     component_sample,
 )
-from demandlab.operators.encoding import (
-    MAX_VECTOR_LENGTH,
-    Encoder,
-    describe_blocks,
-    fit_encoder,
-    vocabulary,
-)
+from demandlab.operators.encoding import Encoder, describe_blocks, encode_vectors, vocabulary
 from demandlab.operators.evaluation import labelled
 from demandlab.operators.sampling import assign_folds
 from demandlab.operators.scaling import column_statistics, fit_scalers, scale_inputs
 from demandlab.plans.features import apply_features, fit_features
 from demandlab.plans.history import split_history
 from demandlab.runtime import fresh_folder
-from demandlab.sources.tables import load, small_table, table_path, table_paths
+from demandlab.sources.tables import load, read_table, small_table, table_path, table_paths
 
 
 def fit_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +37,13 @@ def fit_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_features(spark, history_path, fresh_folder(spark, "features"))
 
 
+def fit_scatter_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature job's scatter figures, as cells, when the whole history is for training."""
+    out_dir = fresh_folder(spark, "features")
+    fit_features(spark, table_path(data_dir, "demand_history"), out_dir, test_share=0)
+    return read_table(spark, f"{out_dir}/figures/scatter")
+
+
 def apply_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of every request under the saved transform."""
     inputs = table_paths(data_dir, "scoring_requests", "saved_transform")
@@ -73,9 +74,9 @@ def _requests(spark: SparkSession, data_dir: str, columns: tuple[str, ...]) -> D
 
 def onehot_encode_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's indicators under the history's levels, and how many values were unseen."""
-    history = load(spark, data_dir, "demand_history")
-    encoder = fit_encoder(history, CATEGORICAL_INPUTS, MAX_VECTOR_LENGTH)
-    return encoder.vectors(_requests(spark, data_dir, CATEGORICAL_INPUTS), [REQUEST_ID])
+    known = onehot_vocabulary(spark, data_dir)
+    requests = _requests(spark, data_dir, CATEGORICAL_INPUTS)
+    return encode_vectors(requests, known, CATEGORICAL_INPUTS, [REQUEST_ID])
 
 
 def scaler_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,11 +10,19 @@ from demandlab.errors import NotEnoughData, TooManyLevels
 from demandlab.models.components import fit_components, suggested_counts
 from demandlab.models.store import load_transform, save_transform
 from demandlab.models.transform import FeatureTransform
-from demandlab.operators.encoding import Encoder, describe_blocks, fit_encoder
-from demandlab.queries import features
-from demandlab.sources.tables import load, small_table
+from demandlab.operators import joins
+from demandlab.operators.encoding import (
+    Encoder,
+    describe_blocks,
+    encode_vectors,
+    fit_encoder,
+    vocabulary,
+)
+from demandlab.plans.features import fit_features
+from demandlab.queries import features, training
+from demandlab.sources.tables import load, small_table, table_path
 from tests import brute_force
-from tests.helpers import frame, result
+from tests.helpers import frame, result, write_frame
 
 PCS = list(component_names(5))
 
@@ -101,11 +109,50 @@ def test_a_saved_transform_gives_the_same_features(spark, awkward_dir, out_dir):
     assert (encoded[fitted.indicators].sum(axis=1) == 4).all()
 
 
-def test_levels_are_never_dropped_to_fit_a_limit(spark):
-    table = spark.range(11)
-    assert fit_encoder(table, ["id"], max_levels=11).levels == {"id": list(map(str, range(11)))}
+def test_levels_are_never_dropped_to_fit_a_limit(spark, monkeypatch):
+    table = spark.range(3000)
+    assert fit_encoder(table, ["id"]).levels == {"id": list(map(str, range(3000)))}
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 10_000)
     with pytest.raises(TooManyLevels):
-        fit_encoder(table, ["id"], max_levels=10)
+        fit_encoder(table, ["id"])
+
+
+def test_the_feature_job_and_the_sweep_take_thousands_of_levels(spark, sample_dir, tmp_path):
+    history = frame(sample_dir, "demand_history").head(3000)
+    history["region"] = [f"r{number % 2100}" for number in range(len(history))]
+    write_frame(tmp_path / "demand_history.parquet", history)
+    path = table_path(tmp_path, "demand_history")
+    found = result(fit_features(spark, path, str(tmp_path / "out"), test_share=0), "row_id")
+    assert [labels[1] for labels in found.indicators] == list("region___" + history.region)
+
+    known = history.dropna(subset="demand_forecast")
+    x = np.hstack([brute_force.scores(history, known, 7), brute_force.indicators(history, known)])
+    y = known.demand_forecast.to_numpy()
+    expected = brute_force.metrics(y, brute_force.predict(brute_force.least_squares(x, y), x))
+    fullest = training.component_count_sweep(spark, str(tmp_path)).collect()[-1]
+    assert (fullest.r2, fullest.rmse) == pytest.approx((expected["r2"], expected["rmse"]))
+
+
+@pytest.mark.parametrize("max_broadcast_bytes", [-1, 2**26])
+def test_vectors_have_one_entry_per_level_however_many(spark, monkeypatch, max_broadcast_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", max_broadcast_bytes)
+    known = vocabulary(spark.range(120_000).selectExpr("id AS a", "string(NULL) AS b"), ["a", "b"])
+    new = small_table(spark, [(7, None), (-1, None), (119_999, "x")], "a bigint, b string")
+    found = result(encode_vectors(new, known, ["a", "b"], ["a"]), "a")
+    assert {len(vector) for vector in found.indicators} == {120_001}
+    ones = [np.flatnonzero(vector).tolist() for vector in found.indicators]
+    assert ones == [[120_000], [7, 120_000], [119_999]] and found.n_unseen.tolist() == [1, 0, 1]
+
+
+def test_the_scatter_figures_count_the_training_rows_by_cell(spark, data_dir):
+    history = frame(data_dir, "demand_history")
+    cells = ["cell_1", "cell_2", "cell_3"]
+    history[cells] = np.floor(2 * brute_force.scores(history, history, 3))
+    found = result(features.fit_scatter_figures(spark, data_dir), *cells)
+    for figure, axes in [("2d", cells[:2]), ("3d", cells)]:
+        expected = history.groupby(axes).demand_forecast.agg(["size", "count", "mean"])
+        drawn = found[found.figure == figure].drop(columns="figure").dropna(axis=1, how="all")
+        assert_allclose(drawn, expected.reset_index())
 
 
 def test_missing_values_do_not_keep_a_column_from_being_binary(spark):
