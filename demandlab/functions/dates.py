@@ -1,4 +1,10 @@
-"""Day-first dates and UTC days. Nothing here depends on the session's time zone."""
+"""Dates in stated formats, and UTC days. Nothing here depends on the session's time zone."""
+
+import calendar
+import re
+from collections.abc import Sequence
+
+from demandlab.functions.sql import literal
 
 SECONDS_PER_DAY = 86_400
 
@@ -6,6 +12,21 @@ SECONDS_PER_DAY = 86_400
 FIRST_YEAR = 1678
 LAST_YEAR = 2261
 
+DAY_FIRST_FORMAT = "d/M/yyyy"
+
+# The fields of a date format, in the order of an ISO time, with the digits that each accepts.
+_FIELDS = {
+    "yyyy": "[0-9]{4}",
+    "M": "[0-9]{1,2}",
+    "MM": "[0-9]{2}",
+    "d": "[0-9]{1,2}",
+    "dd": "[0-9]{2}",
+    "H": "[01]?[0-9]|2[0-3]",
+    "HH": "[01][0-9]|2[0-3]",
+    "mm": "[0-5][0-9]",
+    "ss": "[0-5][0-9]",
+}
+
 _DAY_FIRST = r"\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 
 
@@ -27,6 +48,46 @@ def day_first_seconds(text: str) -> str:
     return f"IF({readable}, unix_date({date}) * {SECONDS_PER_DAY}L, NULL)"
 
 
+def date_seconds(text: str, formats: Sequence[str] = (DAY_FIRST_FORMAT,)) -> str:
+    """Seconds since 1970 of a text, read as UTC by the first format that fits; else null.
+
+    A format such as "yyyy-MM-dd HH:mm" fits if it matches the whole text and gives a real date.
+    """
+    return f"coalesce({', '.join(_seconds_by(text, form) for form in formats)})"
+
+
+def date_format_number(text: str, formats: Sequence[str]) -> str:
+    """The place, from 1, of the format by which ``date_seconds`` reads a text."""
+    cases = (f"WHEN {_seconds_by(text, f)} IS NOT NULL THEN {n}" for n, f in enumerate(formats, 1))
+    return f"CASE {' '.join(cases)} END"
+
+
+def _seconds_by(text: str, date_format: str) -> str:
+    if date_format == DAY_FIRST_FORMAT:
+        return day_first_seconds(text)
+    parts = re.split("(y+|M+|d+|H+|m+|s+)", date_format)
+    groups = {field[0]: f"${number}" for number, field in enumerate(parts[1::2], start=1)}
+    if not set(parts[1::2]) <= _FIELDS.keys() or not set("yMd") <= groups.keys():
+        raise ValueError(f"{date_format} is no date format of the fields {', '.join(_FIELDS)}")
+    pattern = "".join(f"({_FIELDS[p]})" if p in _FIELDS else re.escape(p) for p in parts)
+    whole = literal(rf"\A{pattern}\z")
+    iso = "{}-{}-{} {}:{}:{}Z".format(*(groups.get(field, "00") for field in "yMdHms"))
+    moment = f"try_cast(regexp_replace({text}, {whole}, {literal(iso)}) AS TIMESTAMP_LTZ)"
+    seconds = f"unix_seconds({moment})"
+    return f"IF({text} RLIKE {whole} AND {_within_years(seconds)}, {seconds}, NULL)"
+
+
+def _within_years(seconds: str) -> str:
+    first, end = (calendar.timegm((year, 1, 1, 0, 0, 0)) for year in (FIRST_YEAR, LAST_YEAR + 1))
+    return f"({seconds} BETWEEN {literal(first)} AND {literal(end - 1)})"
+
+
+def utc_month(seconds: str) -> str:
+    """The first day of the UTC month of a time in seconds; null outside the years of dates."""
+    day = f"date_from_unix_date(int(floor({seconds} / {SECONDS_PER_DAY})))"
+    return f"IF({_within_years(seconds)}, trunc({day}, 'MONTH'), NULL)"
+
+
 def utc_day(timestamp: str) -> str:
     """The UTC date of a timestamp."""
     return f"date_from_unix_date(int(floor(unix_seconds({timestamp}) / {SECONDS_PER_DAY})))"

@@ -1,12 +1,18 @@
 """Turning export rows into typed records, and audits of what that does to the values."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from demandlab.columns import ROW_ID, TEXT_COLUMNS
-from demandlab.functions.dates import day_first_seconds, is_day_first
+from demandlab.functions.dates import (
+    DAY_FIRST_FORMAT,
+    date_format_number,
+    date_seconds,
+    day_first_seconds,
+    is_day_first,
+)
 from demandlab.functions.sql import aliased, literal, named, quote
 from demandlab.functions.text import clean_category, clean_text, numeric_id
 from demandlab.operators.missing import present_values
@@ -21,7 +27,7 @@ class Rule(NamedTuple):
 
 
 RULES = {
-    "date_text": Rule("date_timestamp", day_first_seconds),
+    "date_text": Rule("date_timestamp", date_seconds),
     "store_code": Rule("store_id", numeric_id),
     "product_code": Rule("product_id", numeric_id),
     "category": Rule("category", clean_category),
@@ -38,13 +44,23 @@ _LOSS_COUNTERS = {
 }
 
 
-def clean_records(export: DataFrame, keys: Collection[str] = (ROW_ID,)) -> DataFrame:
+def clean_records(
+    export: DataFrame,
+    keys: Collection[str] = (ROW_ID,),
+    date_formats: Sequence[str] = (DAY_FIRST_FORMAT,),
+) -> DataFrame:
     """Clean a table or stream of export rows in one projection; no row is dropped.
 
     Unreadable, emptied and non-finite values become null. The rule of an absent column is
     skipped. Further text columns are trimmed and lower-cased, except for the row's ``keys``.
+    Given several ``date_formats``, date_format_no says which was the first to fit.
     """
-    return export.selectExpr(*aliased(_clean_columns(export, keys)))
+    columns = _clean_columns(export, keys)
+    if "date_text" in export.columns:
+        columns["date_timestamp"] = date_seconds("date_text", date_formats)
+        if len(date_formats) > 1:
+            columns["date_format_no"] = date_format_number("date_text", date_formats)
+    return export.selectExpr(*aliased(columns))
 
 
 def _clean_columns(export: DataFrame, keys: Collection[str] = ()) -> dict[str, str]:

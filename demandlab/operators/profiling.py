@@ -33,21 +33,24 @@ def first_rows(table: DataFrame, count: int = 5, key: str = ROW_ID) -> DataFrame
 
 def column_profile(table: DataFrame, key: str = ROW_ID) -> DataFrame:
     """Per data column: its place, its kind, the row count and how many values are missing."""
+    return table.selectExpr(f"{profile_aggregate(table, key)} AS rows").selectExpr("inline(rows)")
+
+
+def profile_aggregate(table: DataFrame, key: str = ROW_ID) -> str:
+    """The rows of ``column_profile`` as one aggregate, which another pass can take along."""
     _, categorical = column_kinds(table, key)
-    values = present_values(table.drop(key))
-    return summary_rows(
-        table,
-        (
-            {
-                "column_name": literal(name),
-                "ordinal": str(ordinal),
-                "kind": literal("categorical" if name in categorical else "numeric"),
-                "n_rows": "count(*)",
-                "n_missing": f"count(*) - count({value})",
-            }
-            for ordinal, (name, value) in enumerate(values.items(), start=1)
-        ),
-    ).selectExpr("*", f"{percent('n_missing', 'n_rows')} AS missing_pct")
+    rows = (
+        {
+            "column_name": literal(name),
+            "ordinal": str(ordinal),
+            "kind": literal("categorical" if name in categorical else "numeric"),
+            "n_rows": "count(*)",
+            "n_missing": f"count(*) - count({value})",
+            "missing_pct": percent(f"count(*) - count({value})", "count(*)"),
+        }
+        for ordinal, (name, value) in enumerate(present_values(table.drop(key)).items(), start=1)
+    )
+    return array(map(struct, rows))
 
 
 def distinct_values(table: DataFrame, key: str = ROW_ID) -> DataFrame:

@@ -31,10 +31,12 @@ def draw_rows(table: DataFrame, size: int, seed: int, key: str = ROW_ID) -> Data
 
 
 def sample_condition(table: DataFrame, size: int, seed: int, key: str = ROW_ID) -> str:
-    """A condition that holds for exactly the rows that ``draw_rows`` returns."""
-    drawn = draw_rows(table.select(quote(key)), size, seed, key)
-    last = drawn.selectExpr(f"max({ticket(seed, key)})").first()[0]
-    return "false" if last is None else f"({ticket(seed, key)} <= {literal(last)})"
+    """A condition that holds for exactly the rows that ``draw_rows`` returns.
+
+    It lists their keys, which lets a scan skip the rest of a table.
+    """
+    drawn = [literal(row[0]) for row in draw_rows(table.select(key), size, seed, key).collect()]
+    return f"({quote(key)} IN ({', '.join(drawn)}))" if drawn else "false"
 
 
 def share_condition(table: DataFrame, share: float, seed: int, key: str = ROW_ID) -> str:

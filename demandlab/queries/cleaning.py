@@ -8,12 +8,20 @@ from demandlab.plans.history import load_history, merge_export
 from demandlab.runtime import fresh_folder
 from demandlab.sources.tables import load, load_spread, table_path
 
+MIXED_DATE_FORMATS = ("d/M/yyyy", "yyyy-MM-dd", "d/M/yyyy HH:mm")
+
 
 def clean_inventory_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the cleaning job: every export row cleaned, and flagged if held out for production."""
     return clean_export(spark, table_path(data_dir, "inventory_raw"), fresh_folder(spark, "clean"))
 
 
+def clean_mixed_date_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every export row cleaned, with ISO dates and times of day read too, and by which format."""
+    paths = table_path(data_dir, "inventory_raw"), fresh_folder(spark, "clean")
+    return clean_export(spark, *paths, date_formats=MIXED_DATE_FORMATS).drop("is_production")
+
+
 def date_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every date spelling with its parsed value, to find the dates that cleaning loses."""
     return audit_dates(load(spark, data_dir, "inventory_raw"))

@@ -24,13 +24,14 @@ def _digits(code: str) -> str:
     return f"try_cast(nullif(regexp_extract({code}, '[0-9]+'), '') AS BIGINT)"
 
 
-def _text(value: str) -> str:
+def tidy(value: str) -> str:
+    """The text in lower case without outer white space; null if nothing is left."""
     space = r"[\t-\r\x{85}\p{Z}]+"
     return f"nullif(lower(regexp_replace({value}, '^{space}|{space}$', '', 'g')), '')"
 
 
 def _category(value: str) -> str:
-    letters = f"regexp_replace({_text(value)}, '[^a-z]', '', 'g')"
+    letters = f"regexp_replace({tidy(value)}, '[^a-z]', '', 'g')"
     typos = "^(electronics|furniture|clothing|toys|groceries)x$"
     return rf"nullif(regexp_replace({letters}, '{typos}', '\1'), '')"
 
@@ -40,7 +41,7 @@ def cleaned(export: str, key: str) -> str:
     return f"""
         SELECT {key}, {_RECORD} FROM (
             SELECT * REPLACE ({_FINITE_NUMBERS}, {_category("category")} AS category,
-                              {_text("region")} AS region, {_text("seasonality")} AS seasonality),
+                              {tidy("region")} AS region, {tidy("seasonality")} AS seasonality),
                    {_digits("store_code")} AS store_id, {_digits("product_code")} AS product_id,
                    {_SECONDS} AS date_timestamp
             FROM {export}
@@ -71,7 +72,7 @@ ID_SPELLING_AUDIT = f"""
 
 TEXT_CLEANUP_MAP = f"""
     SELECT column_name, level AS raw_value,
-           CASE WHEN column_name = 'category' THEN {_category("level")} ELSE {_text("level")} END
+           CASE WHEN column_name = 'category' THEN {_category("level")} ELSE {tidy("level")} END
            AS clean_value, count(*) AS n_rows
     FROM {levels("inventory_raw", ["category", "region", "seasonality"])}
     WHERE level IS NOT NULL GROUP BY ALL
@@ -106,3 +107,19 @@ EQUAL_RECORDS = f"""
     SELECT row_id, min(row_id) OVER equal AS first_row_id, count(*) OVER equal AS group_size
     FROM ({FINITE_HISTORY}) WINDOW equal AS (PARTITION BY {_RECORD}) QUALIFY group_size > 1
 """
+
+MIXED_DATE_EXPORT = f"""
+    WITH formats (date_format_no, form) AS (VALUES
+        (1, '[0-9][0-9]?/[0-9][0-9]?/[0-9]{{4}}'),
+        (2, '[0-9]{{4}}-[0-9][0-9]-[0-9][0-9]'),
+        (3, '[0-9][0-9]?/[0-9][0-9]?/[0-9]{{4}} [0-9][0-9]:[0-9][0-9]')
+    ),
+    dates AS (
+        SELECT row_id, date_format_no,
+               try_strptime(date_text, ['%d/%m/%Y', '%Y-%m-%d', '%d/%m/%Y %H:%M']) AS moment
+        FROM inventory_raw JOIN formats ON regexp_full_match(date_text, form)
+        WHERE year(moment) BETWEEN 1678 AND 2261
+    )
+    SELECT * EXCLUDE (moment) REPLACE (epoch(moment)::BIGINT AS date_timestamp)
+    FROM ({CLEAN_EXPORT}) LEFT JOIN dates USING (row_id)
+"""

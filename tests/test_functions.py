@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from demandlab.functions.csv_fields import line_content, split_fields
-from demandlab.functions.dates import day_first_seconds
+from demandlab.functions.dates import date_format_number, date_seconds, day_first_seconds
 from demandlab.functions.metrics import verdict
 from demandlab.functions.numbers import parse_number, round_half_even
 from demandlab.functions.sql import literal
@@ -139,3 +139,25 @@ def test_cleaning_skips_absent_columns_and_tidies_further_text(spark):
     schema = "batch string, store_code string, note string"
     clean = clean_records(small_table(spark, [("A ", "S1", " New ")], schema), keys=["batch"])
     assert clean.first().asDict() == {"batch": "A ", "store_id": 1, "note": "new"}
+
+
+def test_a_date_is_read_by_the_first_format_that_gives_a_real_one(spark):
+    formats = ("d/M/yyyy", "M/d/yyyy", "yyyy-MM-dd", "d.M.yyyy H:mm:ss", "yyyyMMdd")
+    examples = {
+        "2/1/2024": (1, datetime(2024, 1, 2)),
+        "1/13/2024": (2, datetime(2024, 1, 13)),
+        "2024-01-02": (3, datetime(2024, 1, 2)),
+        "29.9.2024 2:30:59": (4, datetime(2024, 9, 29, 2, 30, 59)),
+        "16780101": (5, datetime(1678, 1, 1)),
+    }
+    unfit = ["2024-1-2", "2023-02-29", "2262-01-01", "2024-01-02\n", "1x1x2024 0:00:00", None]
+    texts = [*examples, *unfit, "1.1.2024 24:00:00"]
+    expression = f"struct({date_format_number('x', formats)}, {date_seconds('x', formats)})"
+    expected = [(no, moment.replace(tzinfo=UTC).timestamp()) for no, moment in examples.values()]
+    assert evaluate(spark, expression, texts) == expected + [(None, None)] * 7
+
+
+@pytest.mark.parametrize("date_format", ["d/M/yy", "yyyy-MM", "d MMM yyyy"])
+def test_an_ambiguous_or_unknown_date_format_is_refused(date_format):
+    with pytest.raises(ValueError):
+        date_seconds("x", [date_format])
