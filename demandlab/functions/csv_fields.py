@@ -54,6 +54,13 @@ def split_fields(line: str) -> str:
     )
 
 
+def ends_in_quotes(line: str, starts_in_quotes: bool) -> str:
+    """Whether a line is valid so far and ends inside a quoted field, which the next continues."""
+    whole = f"concat({_QUOTE}, {line})" if starts_in_quotes else line
+    unclosed = rf"""\A(?:(?:{_FIELD}),)*+"(?:[^"]++|"")*+\z"""
+    return f"IF(contains({line}, {_QUOTE}), {whole} RLIKE r'{unclosed}', {starts_in_quotes})"
+
+
 def _unquote(field: str) -> str:
     """The text that a valid field stands for."""
     inner = f"substring({field}, 2, length({field}) - 2)"

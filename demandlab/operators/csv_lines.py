@@ -5,19 +5,20 @@ reduced to column positions and joined to the lines, so a huge file is parsed by
 tasks as its lines are spread over.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from demandlab.columns import DEMAND, ROW_ID
 from demandlab.functions.csv_fields import is_missing, line_content, split_fields
 from demandlab.functions.numbers import parse_number
-from demandlab.functions.sql import aliased, array, literal, named
+from demandlab.functions.sql import aliased, array, literal, named, quote
 from demandlab.operators.cleaning import DROPPED_COLUMNS
+from demandlab.operators.extra_columns import table_columns, with_extra_values
 from demandlab.operators.joins import Sized, lookup_join, measure, pin
 from demandlab.operators.profiling import summary_rows
 from demandlab.operators.ranking import number_rows
-from demandlab.sources.schemas import CSV_HEADERS, CSV_LINES, EXPORT
+from demandlab.sources.schemas import CSV_HEADERS, CSV_LINES, EXPORT, HISTORY
 
 LINE_KEY = ("file_name", "line_no")
 ROW_IDS_PER_FILE = 10**11
@@ -50,12 +51,18 @@ def _position(name: str) -> str:
 
 
 def read_headers(lines: DataFrame) -> DataFrame:
-    """Per file with a line 1: header_width, null for an invalid header, and positions."""
+    """Per file with a line 1: header_width, null for an invalid header, positions and extras.
+
+    ``positions`` places the known columns, and ``extras`` lists the header's other fields.
+    """
+    numbered = "transform(names, (name, i) -> struct(i + 1 AS column_no, name AS column_name))"
+    extras = f"filter({numbered}, extra -> NOT array_contains(positions, extra.column_no))"
     positions = array(f"int(array_position(names, {literal(h)}))" for h in CSV_HEADERS.values())
     return (
         _split(lines.where("line_no = 1").select("file_name", "line_text").distinct())
         .selectExpr("file_name", "IF(content = '', NULL, fields) AS names")
-        .selectExpr("file_name", "array_size(names) AS header_width", f"{positions} AS positions")
+        .selectExpr("*", "array_size(names) AS header_width", f"{positions} AS positions")
+        .selectExpr("* EXCEPT (names)", f"{extras} AS extras")
     )
 
 
@@ -65,17 +72,22 @@ def classify_lines(lines: DataFrame, headers: Sized) -> DataFrame:
     return _split(placed).selectExpr("*", f"{_STATUS} AS status")
 
 
-def _accepted_text(parsed: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _accepted_text(parsed: DataFrame, columns: Sequence[str], *more: str) -> DataFrame:
     """The fields of accepted lines; null where the header or the line lacks one."""
     fields = {name: f"get(fields, {_position(name)} - 1)" for name in columns}
-    return parsed.where("status = 'accepted'").selectExpr(*LINE_KEY, *aliased(fields))
+    return parsed.where("status = 'accepted'").selectExpr(*LINE_KEY, *aliased(fields), *more)
+
 
+def accepted_rows(parsed: DataFrame, further: Mapping[str, str] | None = None) -> DataFrame:
+    """The accepted lines as export rows, with any ``further`` expressions by name.
 
-def accepted_rows(parsed: DataFrame) -> DataFrame:
-    """The accepted lines as export rows. Missing and unreadable values are null."""
+    Missing and unreadable values are null.
+    """
+    further = further or {}
     typed = {name: f"IF({is_missing(name)}, NULL, {name})" for name in CSV_HEADERS}
     typed |= {name: parse_number(name) for name in NUMERIC_FIELDS}
-    return _accepted_text(parsed, list(CSV_HEADERS)).selectExpr(*LINE_KEY, *aliased(typed))
+    text = _accepted_text(parsed, list(CSV_HEADERS), *aliased(further))
+    return text.selectExpr(*LINE_KEY, *aliased(typed), *map(quote, further))
 
 
 def quarantined_lines(parsed: DataFrame) -> DataFrame:
@@ -83,25 +95,36 @@ def quarantined_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(IS_QUARANTINED).selectExpr(*CSV_LINES, "status AS reason")
 
 
-def parse_files(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The accepted rows and the quarantine of whole files. A redelivered line counts once."""
+def parse_files(lines: DataFrame, keep_extras: bool = False) -> tuple[DataFrame, DataFrame]:
+    """The accepted rows and the quarantine of whole files. A redelivered line counts once.
+
+    With ``keep_extras``, a row holds the values of its file's unknown columns as ``extras``.
+    """
     headers = pin(read_headers(lines))
-    accepted = accepted_rows(classify_lines(lines.select(*CSV_LINES).distinct(), headers))
+    parsed = classify_lines(lines.select(*CSV_LINES).distinct(), headers)
+    if keep_extras:
+        accepted = accepted_rows(with_extra_values(parsed), {"extras": "extras"})
+    else:
+        accepted = accepted_rows(parsed)
     return accepted, quarantined_lines(classify_lines(lines, headers)).distinct()
 
 
-def as_export(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The export rows and the quarantine of whole files whose lines each come once.
+def as_export(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The export rows, the quarantine and the unknown columns of files whose lines come once.
 
+    The export keeps the unknown columns after the known ones, under names in lower case.
     A row_id is made of the file's place and the line number, so no line is shuffled to get one.
     """
     headers = pin(read_headers(lines))
     places = measure(number_rows(headers.frame.select("file_name"), ["file_name"], "file_no"))
     parsed = classify_lines(lines, headers)
-    export = lookup_join(accepted_rows(parsed), places, ["file_name"]).selectExpr(
-        f"(file_no - 1) * {ROW_IDS_PER_FILE} + line_no AS {ROW_ID}", *CSV_HEADERS
+    extras = table_columns(headers.frame, parsed, [*EXPORT, *HISTORY, *LINE_KEY, "file_no"])
+    row_id = f"(file_no - 1) * {ROW_IDS_PER_FILE} + line_no AS {ROW_ID}"
+    export = lookup_join(accepted_rows(parsed, extras), places, ["file_name"]).selectExpr(
+        row_id, *CSV_HEADERS, *map(quote, extras)
     )
-    return export, quarantined_lines(parsed)
+    unknown = headers.frame.selectExpr("file_name", "inline(extras)")
+    return export, quarantined_lines(parsed), unknown
 
 
 def validate_files(lines: DataFrame) -> DataFrame:

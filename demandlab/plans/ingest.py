@@ -4,37 +4,73 @@ from pyspark.sql import DataFrame, SparkSession
 
 from demandlab.operators.cleaning import clean_records
 from demandlab.operators.csv_lines import LINE_KEY, as_export, parse_files
+from demandlab.operators.csv_records import join_quoted_lines
+from demandlab.operators.extra_columns import profile_extras
 from demandlab.runtime import preferred_settings
 from demandlab.sources.csv_files import read_csv, read_lines, write_csv
 from demandlab.sources.schemas import CSV_LINES, EXPORT
 from demandlab.sources.tables import Outputs, conform, read_table, spread
 
 
-def import_csv_files(spark: SparkSession, csv_path: str, out_dir: str) -> DataFrame:
+def import_csv_files(
+    spark: SparkSession, csv_path: str, out_dir: str, single_lines: bool = False
+) -> DataFrame:
     """Turn a CSV file, or a folder of them, into the export table that cleaning starts from.
 
-    Writes ``export``, whose row_id rises with the file's name and the line, and ``quarantine``.
+    Writes ``export``, whose row_id rises with the file's name and the line, ``quarantine``, and
+    ``extra_columns``, which lists by file the unknown columns that the export has kept too.
+    Quoted fields may hold line breaks, unless ``single_lines`` says that each line is a record.
     """
-    export, quarantined = as_export(read_lines(spark, csv_path))
-    return _store(Outputs(spark, out_dir), "export", conform(export, EXPORT), quarantined)
+    records, unclosed = read_records(spark, csv_path, single_lines)
+    export, quarantined, extra_columns = as_export(records)
+    return _store(
+        Outputs(spark, out_dir),
+        export=conform(export, EXPORT),
+        quarantine=quarantined.union(unclosed),
+        extra_columns=extra_columns,
+    )
+
+
+def read_records(
+    spark: SparkSession, csv_path: str, single_lines: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """The records of CSV files as a table of lines, and the quarantine of unclosed quotes."""
+    lines = read_lines(spark, csv_path)
+    records, unclosed = (lines, lines.limit(0)) if single_lines else join_quoted_lines(lines)
+    return records, unclosed.selectExpr("*", "'invalid_quoting' AS reason")
 
 
 def ingest_lines(spark: SparkSession, lines_path: str, out_dir: str) -> DataFrame:
     """Parse a table of CSV lines. Writes the typed ``accepted`` rows and the ``quarantine``."""
     accepted, quarantined = parse_files(read_table(spark, lines_path, CSV_LINES))
-    return _store(Outputs(spark, out_dir), "accepted", accepted, quarantined)
+    return _store(Outputs(spark, out_dir), accepted=accepted, quarantine=quarantined)
 
 
 def clean_lines(spark: SparkSession, lines_path: str, out_dir: str) -> DataFrame:
     """Parse and clean a table of CSV lines in one go. Writes ``clean`` and ``quarantine``."""
     accepted, quarantined = parse_files(read_table(spark, lines_path, CSV_LINES))
-    return _store(Outputs(spark, out_dir), "clean", clean_records(accepted, LINE_KEY), quarantined)
+    clean = clean_records(accepted, LINE_KEY)
+    return _store(Outputs(spark, out_dir), clean=clean, quarantine=quarantined)
+
+
+def clean_lines_with_extras(spark: SparkSession, lines_path: str, out_dir: str) -> DataFrame:
+    """Parse and clean a table of CSV lines, and keep the columns beyond the known ones.
+
+    Writes ``clean``, whose array ``extras`` holds each record's further values, typed and
+    cleaned; ``extra_profile``; and ``quarantine``. Returns one row per such value.
+    """
+    accepted, quarantined = parse_files(read_table(spark, lines_path, CSV_LINES), keep_extras=True)
+    out = Outputs(spark, out_dir)
+    clean = _store(out, clean=clean_records(accepted, LINE_KEY), quarantine=quarantined)
+    values = clean.selectExpr(*LINE_KEY, "inline(extras)")
+    out.table("extra_profile", profile_extras(values))
+    return values
 
 
-def _store(out: Outputs, name: str, rows: DataFrame, quarantined: DataFrame) -> DataFrame:
+def _store(out: Outputs, **tables: DataFrame) -> DataFrame:
+    """Write the tables, and return the first as stored."""
     with preferred_settings(out.spark):
-        stored, _ = out.tables({name: rows, "quarantine": quarantined})
-    return stored
+        return out.tables(tables)[0]
 
 
 def export_csv(spark: SparkSession, table_path: str, out_dir: str) -> DataFrame:
