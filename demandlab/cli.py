@@ -15,10 +15,12 @@ from demandlab.errors import DemandLabError
 from demandlab.plans import (
     chain,
     cleaning,
+    csv_forecasts,
     evaluation,
     features,
     history,
     ingest,
+    refresh,
     scoring,
     training,
 )
@@ -51,6 +53,7 @@ JOBS = (
     ingest.import_csv_files,
     ingest.ingest_lines,
     ingest.clean_lines,
+    ingest.clean_lines_with_extras,
     ingest.export_csv,
     cleaning.clean_export,
     history.find_duplicates,
@@ -62,6 +65,7 @@ JOBS = (
     features.apply_features,
     training.train_linear,
     training.train_forest,
+    training.tune_forest,
     training.train_regularized,
     training.start_model_store,
     training.promote_if_better,
@@ -70,7 +74,15 @@ JOBS = (
     scoring.score_forest,
     scoring.score_winner,
     scoring.score_requests,
+    scoring.explain_forecasts,
     scoring.backfill_forecasts,
+    csv_forecasts.forecast_csv,
+    csv_forecasts.clean_to_csv,
+    csv_forecasts.features_to_csv,
+    csv_forecasts.score_to_csv,
+    refresh.refresh_and_forecast,
+    refresh.refit_on_history,
+    refresh.forecast_from_store,
     stream_csv_lines,
     stream_cleaning,
     stream_duplicates,

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from demandlab.operators.csv_lines import audit_numbers, validate_files
-from demandlab.plans.ingest import clean_lines, export_csv, ingest_lines
+from demandlab.plans.csv_forecasts import forecast_csv
+from demandlab.plans.ingest import clean_lines, clean_lines_with_extras, export_csv, ingest_lines
 from demandlab.runtime import fresh_folder
-from demandlab.sources.tables import load_spread, table_path
+from demandlab.sources.tables import load_spread, table_path, table_paths
 
 
 def ingest_inventory_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +31,20 @@ def csv_to_clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_lines(spark, lines_path, fresh_folder(spark, "clean-lines"))
 
 
+def clean_extra_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed and cleaned values of the columns that files carry beyond the known ones."""
+    lines_path = table_path(data_dir, "inventory_lines")
+    return clean_lines_with_extras(spark, lines_path, fresh_folder(spark, "extra-columns"))
+
+
+def csv_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three saved models' forecasts of all dropped records, handed on as CSV at each stage."""
+    inputs = table_paths(
+        data_dir, "inventory_lines", "saved_transform", "saved_linear", "saved_forest"
+    )
+    return forecast_csv(spark, *inputs, fresh_folder(spark, "csv-forecasts"))
+
+
 def export_history_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history as it reads back from its CSV export: unchanged, but for missing values."""
     return export_csv(spark, table_path(data_dir, "demand_history"), fresh_folder(spark, "export"))

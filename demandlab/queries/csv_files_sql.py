@@ -1,7 +1,7 @@
 """The results of the CSV queries in DuckDB SQL."""
 
-from demandlab.queries.cleaning_sql import FINITE_HISTORY, cleaned
-from demandlab.queries.shared_sql import MEASURES, finite, union
+from demandlab.queries.cleaning_sql import FINITE_HISTORY, cleaned, tidy
+from demandlab.queries.shared_sql import MEASURES, finite, three_forecasts, union
 from demandlab.sources.schemas import CSV_HEADERS
 
 _NUMERIC = [*MEASURES, "holiday_promotion"]
@@ -38,7 +38,10 @@ def _field(column: str) -> str:
 
 
 def _number(column: str) -> str:
-    text = _field(column)
+    return _as_number(_field(column))
+
+
+def _as_number(text: str) -> str:
     pattern = r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *"
     number = finite(f"try_cast(trim({text}) AS DOUBLE)")
     return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN {number} END"
@@ -95,3 +98,34 @@ EXPORTED_HISTORY = f"""
                       nullif(seasonality, '') AS seasonality)
     FROM ({FINITE_HISTORY})
 """
+
+EXTRA_VALUES = f"""
+    WITH cells AS (
+        SELECT file_name, line_no, column_no::INT AS column_no, header[column_no] AS column_name,
+               CASE WHEN fields[column_no] NOT IN {_MISSING} THEN fields[column_no] END AS field
+        FROM (SELECT *, generate_subscripts(header, 1) AS column_no FROM {_LINES})
+        WHERE status = 'accepted' AND (list_position(header, column_name) < column_no
+                                       OR column_name NOT IN {tuple(CSV_HEADERS.values())})
+    )
+    SELECT * EXCLUDE (field, number, is_numeric),
+           CASE WHEN is_numeric THEN 'numeric' ELSE 'categorical' END AS kind,
+           CASE WHEN NOT is_numeric THEN {tidy("field")} END AS text_value,
+           CASE WHEN is_numeric THEN number END AS number_value
+    FROM (
+        SELECT *, {_as_number("field")} AS number, bool_and(field IS NULL OR number IS NOT NULL)
+               OVER (PARTITION BY file_name, column_no) AS is_numeric
+        FROM cells
+    )
+"""
+
+LINE_FORECASTS = f"""
+    WITH records AS MATERIALIZED (
+        SELECT row_number() OVER () AS record_no, * REPLACE (
+            CASE WHEN holiday_promotion IN (0, 1) THEN holiday_promotion::INT END
+            AS holiday_promotion
+        )
+        FROM ({CLEAN_LINES}) SEMI JOIN (FROM ({FILE_VALIDATION}) WHERE can_score) USING (file_name)
+    )
+    SELECT file_name, line_no, yhat_linear, yhat_forest, yhat_winner
+    FROM {three_forecasts("records", "record_no")}
+"""

@@ -13,6 +13,7 @@ from demandlab.queries.shared_sql import (
     linear_forecast,
     linear_forecasts,
     numbers,
+    three_forecasts,
 )
 
 LINEAR_SCORES = (
@@ -24,12 +25,8 @@ WINNER_SCORES = (
 FOREST_SCORES = f"FROM features_new JOIN {forest_forecast('features_new', 'row_id')} USING (row_id)"
 
 REQUEST_FORECASTS = f"""
-    WITH requests AS MATERIALIZED {features(REQUESTS)}
     SELECT request_id, store_id, product_id, date_timestamp, yhat_linear, yhat_forest, yhat_winner
-    FROM requests
-    JOIN {linear_forecast("requests", "request_id", "linear", "yhat_linear")} USING (request_id)
-    JOIN {forest_forecast("requests", "request_id", "yhat_forest")} USING (request_id)
-    JOIN {linear_forecast("requests", "request_id", "winner", "yhat_winner")} USING (request_id)
+    FROM {three_forecasts(REQUESTS, "request_id")}
 """
 
 EXPORT_FORECASTS = f"""

@@ -185,3 +185,14 @@ def forest_forecast(rows: str, key: str, output: str = "prediction") -> str:
         SELECT {key}, avg(node_value) AS {output}
         FROM walk JOIN saved_forest USING (node_id) WHERE is_leaf GROUP BY ALL
     )"""
+
+
+def three_forecasts(records: str, key: str) -> str:
+    """The records with their features, yhat_linear, yhat_forest and yhat_winner."""
+    return f"""(
+        WITH prepared AS MATERIALIZED {features(records)}
+        FROM prepared
+        JOIN {linear_forecast("prepared", key, "linear", "yhat_linear")} USING ({key})
+        JOIN {forest_forecast("prepared", key, "yhat_forest")} USING ({key})
+        JOIN {linear_forecast("prepared", key, "winner", "yhat_winner")} USING ({key})
+    )"""

@@ -7,6 +7,7 @@ from demandlab.columns import (
     DEMAND,
     ELASTIC_NET_LABEL,
     LASSO_LABEL,
+    N_COMPONENTS,
     NUMERIC_INPUTS,
     RIDGE_LABEL,
     ROW_ID,
@@ -15,6 +16,7 @@ from demandlab.columns import (
 from demandlab.functions.numbers import finite
 from demandlab.functions.sql import literal, named
 from demandlab.models import reports
+from demandlab.models.backtest import backtest_by_month
 from demandlab.models.comparison import rank_model_kinds
 from demandlab.models.forest.scoring import describe_trees
 from demandlab.models.forest.training import grow_forest
@@ -23,7 +25,13 @@ from demandlab.models.per_group import fit_per_group
 from demandlab.models.regularized import CrossValidation
 from demandlab.models.sweep import sweep_component_counts
 from demandlab.operators.evaluation import split_metrics
-from demandlab.plans.training import read_splits, train_forest, train_linear, train_regularized
+from demandlab.plans.training import (
+    read_splits,
+    train_forest,
+    train_linear,
+    train_regularized,
+    tune_forest,
+)
 from demandlab.runtime import fresh_folder
 from demandlab.sources.tables import load, small_table, spread, table_paths
 
@@ -70,6 +78,12 @@ def component_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def monthly_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's errors when transform and linear model know only the months before it."""
+    history = load(spark, data_dir, "demand_history")
+    return backtest_by_month(history, NUMERIC_INPUTS, CATEGORICAL_INPUTS, DEMAND, N_COMPONENTS)
+
+
 def train_regularized_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the regularisation job: each model's setting and test metrics, and the winner."""
     return train_regularized(spark, *_split_paths(data_dir), fresh_folder(spark, "regularized"))
@@ -129,6 +143,11 @@ def train_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.selectExpr(ROW_ID, f"{finite(TARGET)} AS {TARGET}", "prediction")
 
 
+def tune_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The validation errors of six forest settings, and the test r2 of the best after a refit."""
+    return tune_forest(spark, *_split_paths(data_dir), fresh_folder(spark, "tuned-forest"))
+
+
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features ranked by their share of a fresh forest's error reduction."""
     return reports.importances(*grow_forest(load(spark, data_dir, "features_train")))

@@ -1,6 +1,7 @@
 """Growing and applying forests: the rules of a tree, accuracy, and the paths for large data."""
 
 from dataclasses import replace
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
@@ -15,12 +16,16 @@ from demandlab.models.forest import training as growing
 from demandlab.models.forest.binning import learn_binning
 from demandlab.models.forest.scoring import Forest, feature_importances
 from demandlab.models.forest.training import ForestSettings, grow_forest
+from demandlab.models.forest.tuning import try_settings
+from demandlab.models.store import describe, load_forest, save_forest
 from demandlab.operators import evaluation
 from demandlab.operators.sampling import ticket
+from demandlab.plans.training import tune_forest
 from demandlab.queries import production, training
-from demandlab.sources.tables import load
+from demandlab.runtime import checkpoint
+from demandlab.sources.tables import load, table_paths
 from tests.brute_force import KEPT, labelled, least_squares, metrics, predict
-from tests.helpers import frame, result
+from tests.helpers import frame, plan_of, result
 
 FEW_TREES = ForestSettings(n_trees=4)
 
@@ -150,13 +155,95 @@ def test_growing_fails_without_usable_rows(spark, tiny_dir, column):
         grow_forest(table.selectExpr(f"* EXCEPT ({column})", f"double('inf') AS {column}"))
 
 
-def test_a_forest_too_large_to_broadcast_is_applied_in_groups(spark, tiny_dir, monkeypatch):
+def test_a_forest_too_large_to_broadcast_scores_in_one_pass(spark, tiny_dir, monkeypatch, capsys):
     nodes, new = load(spark, tiny_dir, "saved_forest"), load(spark, tiny_dir, "features_new")
-    at_once = result(Forest(nodes).predict(new), "row_id")
+    broadcast = result(Forest(nodes).predict(new), "row_id")
     monkeypatch.setattr(scoring, "MAX_BROADCAST_NODES", 10_000)
-    monkeypatch.setattr(scoring, "NODES_PER_TASK", 3_000)
-    in_groups = result(Forest(nodes).predict(new), "row_id")
-    assert_allclose(in_groups.prediction, at_once.prediction, rtol=1e-12)
+    monkeypatch.setattr(scoring, "NODES_PER_TASK", 10_000)
+    monkeypatch.delattr(type(spark.sparkContext), "broadcast")
+    forest = Forest(nodes)
+    assert result(forest.predict(new), "row_id").equals(broadcast)
+
+    monkeypatch.delattr(type(spark.sparkContext), "addFile")
+    plan = plan_of(forest.predict(new), capsys)
+    assert "features_new" in plan and plan.count(") ArrowEvalPython") == 1
+
+
+def test_a_saved_forest_scores_without_its_nodes(spark, tiny_dir, out_dir, monkeypatch):
+    nodes, new = load(spark, tiny_dir, "saved_forest"), load(spark, tiny_dir, "features_new")
+    expected = result(Forest(nodes).predict(new), "row_id")
+    save_forest(out_dir, nodes, KEPT)
+    monkeypatch.delattr(Forest, "_pack")
+    monkeypatch.delattr(scoring.ForestSummary, "of")
+    assert result(load_forest(spark, out_dir).predict(new), "row_id").equals(expected)
+
+
+def test_a_far_out_target_spoils_only_the_leaves_that_hold_it(spark, sample_dir):
+    train = evaluation.labelled(load(spark, sample_dir, "features_train"))
+    test = evaluation.labelled(load(spark, sample_dir, "features_test"))
+    far_out = f"IF(row_id = {train.first().row_id}, 1e18, objetivo) AS objetivo"
+
+    def median_error(table) -> float:
+        nodes = checkpoint(grow_forest(table, ForestSettings(n_trees=30)).nodes)
+        found = result(Forest(nodes).predict(test))
+        return (found.prediction - found.objetivo).abs().median()
+
+    spoiled = train.selectExpr("* EXCEPT (objetivo)", far_out)
+    assert median_error(spoiled) < 1.1 * median_error(train)
+
+
+@pytest.mark.parametrize("max_branch_rows", [10, 1000])
+def test_a_leaf_beside_a_far_out_target_keeps_its_value(spark, monkeypatch, max_branch_rows):
+    monkeypatch.setattr(growing, "MAX_BRANCH_ROWS", max_branch_rows)
+    table = spark.range(200).selectExpr(
+        "id AS row_id", "double(id < 40) AS flag", "IF(id < 40, 1e100, 1e-7) AS objetivo"
+    )
+    nodes = result(grow_forest(table, replace(FEW_TREES, max_depth=1)).nodes, "node_id")
+    assert_allclose(nodes.node_value[nodes.is_leaf], [1e-7, 1e100] * 4, rtol=1e-14)
+
+
+def test_all_trees_share_one_scan_per_upper_level(spark, awkward_dir, monkeypatch):
+    table, settings = load(spark, awkward_dir, "features_train"), replace(FEW_TREES, max_depth=3)
+    settings = replace(settings, features_per_split=len(KEPT))
+    expected = result(grow_forest(table, settings).nodes, "node_id")
+    scan = Mock(wraps=growing._split_large)
+    monkeypatch.setattr(growing, "_split_large", scan)
+    monkeypatch.setattr(growing, "MAX_BRANCH_ROWS", 20)
+    monkeypatch.setattr(growing, "MAX_WAVE_PAIRS", 1)
+    assert result(grow_forest(table, settings).nodes, "node_id").equals(expected)
+    assert scan.call_count == settings.max_depth
+
+
+def test_a_deep_forest_cut_short_is_the_shallow_forest(spark, tiny_dir):
+    table = load(spark, tiny_dir, "features_train")
+    cut = result(scoring.cut_to_depth(grow_forest(table, FEW_TREES).nodes, 3), "node_id")
+    shallow = result(grow_forest(table, replace(FEW_TREES, max_depth=3)).nodes, "node_id")
+    pd.testing.assert_frame_equal(cut, shallow, rtol=1e-12)
+
+
+def test_tuning_validates_on_the_last_fifth_and_saves_the_best(spark, tiny_dir, out_dir):
+    paths = table_paths(tiny_dir, "features_train", "features_test")
+    trials = result(tune_forest(spark, *paths, out_dir, [1, 20, 21], [2, 16], FEW_TREES))
+    rows = frame(tiny_dir, "features_train").dropna()
+    n_valid = len(rows) // 5
+    assert set(zip(trials.n_fit, trials.n_valid)) == {(len(rows) - n_valid, n_valid)}
+    (best,) = trials[trials.is_best].itertuples()
+    assert (best.max_depth, best.valid_rmse) == (20, trials.valid_rmse.min())
+    assert len(trials) == 6 and trials.test_r2.notna().equals(trials.is_best)
+
+    table = load(spark, tiny_dir, "features_train")
+    is_valid = f"row_id >= {rows.row_id.iloc[-n_valid]}"
+    settings = replace(FEW_TREES, features_per_split=best.split_features)
+    alone = Forest(checkpoint(grow_forest(table.where(f"NOT {is_valid}"), settings).nodes))
+    found = result(alone.predict(table.where(is_valid))).dropna()
+    assert best.valid_r2 == pytest.approx(metrics(found.objetivo, found.prediction)["r2"])
+
+    saved = load_forest(spark, f"{out_dir}/model")
+    found = result(saved.predict(evaluation.labelled(load(spark, tiny_dir, "features_test"))))
+    assert best.test_r2 == pytest.approx(metrics(found.objetivo, found.prediction)["r2"])
+    assert describe(spark, f"{out_dir}/model")["features_per_split"] == best.split_features
+    with pytest.raises(NotEnoughData):
+        try_settings(table.limit(9), [5], [4])
 
 
 def test_incomplete_rows_get_no_forecast_and_incomplete_tables_fail(spark, tiny_dir):

@@ -10,7 +10,17 @@ from demandlab.columns import RECORD_KEY, STANDARD_FEATURES
 from demandlab.errors import MissingColumns, MissingInput, NotEnoughData, OutputInTheWay
 from demandlab.models.forest.training import ForestSettings
 from demandlab.models.store import describe, load_linear
-from demandlab.plans import cleaning, evaluation, features, history, ingest, scoring, training
+from demandlab.plans import (
+    cleaning,
+    csv_forecasts,
+    evaluation,
+    features,
+    history,
+    ingest,
+    refresh,
+    scoring,
+    training,
+)
 from demandlab.queries import cleaning_sql
 from demandlab.sources.tables import table_path, table_paths
 from tests.helpers import (
@@ -26,6 +36,7 @@ from tests.helpers import (
 
 FEATURES = list(STANDARD_FEATURES)
 SPLITS = ("features_train", "features_test")
+SAVED = ("saved_transform", "saved_linear", "saved_forest")
 
 INPUTS = {
     cleaning.clean_export: ("inventory_raw",),
@@ -37,12 +48,16 @@ INPUTS = {
     features.apply_features: ("scoring_requests", "saved_transform"),
     training.train_linear: SPLITS,
     training.train_forest: SPLITS,
+    training.tune_forest: SPLITS,
     training.train_regularized: SPLITS,
     evaluation.evaluate_models: ("features_test", "saved_linear", "saved_forest"),
     scoring.score_linear: ("features_new", "saved_linear"),
     scoring.score_forest: ("features_new", "saved_forest"),
     scoring.score_winner: ("features_new", "saved_linear"),
-    scoring.score_requests: ("scoring_requests", "saved_transform", "saved_linear", "saved_forest"),
+    scoring.score_requests: ("scoring_requests", *SAVED),
+    scoring.explain_forecasts: ("scoring_requests", *SAVED),
+    csv_forecasts.forecast_csv: ("inventory_lines", *SAVED),
+    refresh.refresh_and_forecast: ("inventory_raw", "demand_history", "scoring_requests"),
     scoring.backfill_forecasts: ("inventory_raw", "saved_transform", "saved_linear"),
 }
 
@@ -126,6 +141,8 @@ def test_fitting_features(run, out_dir):
     assert 1 <= report["k90"] <= report["k95"] <= len(report["explained_variance"]) == 7
     for figure, n_rows in [("diagnostics", 9), ("box_plots", 9), ("histograms", 270)]:
         assert len(stored_csv(f"{out_dir}/figures/{figure}")) == n_rows
+    scatter = stored(f"{out_dir}/figures/scatter")
+    assert scatter.groupby("figure").n_rows.sum().to_dict() == {"2d": len(returned) // 2}
 
 
 def test_applying_features(run, tiny_dir, out_dir):

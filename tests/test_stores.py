@@ -1,14 +1,20 @@
 """The maintained history and the model store: complete changes, or none."""
 
+from contextlib import contextmanager
+
 import pytest
 
 from demandlab.errors import MissingInput
 from demandlab.models.linear import LinearModel
-from demandlab.models.store import linear_table, load_linear_models
+from demandlab.models.store import describe, linear_table, load_linear_models, save_linear
+from demandlab.plans.features import fit_features
 from demandlab.plans.history import load_history, merge_export, stored_history
+from demandlab.plans.refresh import forecast_from_store, refit_on_history
+from demandlab.plans.scoring import score_linear
 from demandlab.plans.training import promote_if_better, start_model_store
 from demandlab.queries import cleaning_sql
-from demandlab.sources.tables import small_table, table_path, table_paths, write_table
+from demandlab.sources import files
+from demandlab.sources.tables import load, small_table, table_path, table_paths, write_table
 from demandlab.sources.versioned import KeyedTable, VersionedTable
 from tests.helpers import assert_same_rows, frame, run_sql, stored
 
@@ -19,6 +25,72 @@ def crash(*_arguments, **_notes):
     raise OSError("made-up crash")
 
 
+@pytest.fixture
+def failing_at(monkeypatch):
+    """Expects a crash, which it causes when a folder or file whose path holds a text is begun."""
+
+    @contextmanager
+    def failing(part: str):
+        write_text = files.write_text
+
+        def write_or_crash(spark, path: str, text: str) -> None:
+            (crash if part in path else write_text)(spark, path, text)
+
+        with monkeypatch.context() as patch, pytest.raises(OSError):
+            patch.setattr(files, "write_text", write_or_crash)
+            yield
+
+    return failing
+
+
+@pytest.mark.parametrize("write", ["/quarantine/", "/.version-", "_version.json", "_COMMITTED"])
+def test_a_rerun_after_any_failed_write_equals_an_undisturbed_merge(
+    spark, awkward_dir, out_dir, failing_at, write
+):
+    for job, table in [(load_history, "demand_history"), (merge_export, "inventory_raw")]:
+        with failing_at(write):
+            job(spark, table_path(awkward_dir, table), out_dir)
+        found = job(spark, table_path(awkward_dir, table), out_dir)
+    assert_same_rows(found, run_sql(awkward_dir, cleaning_sql.MERGED_HISTORY))
+    for version, rows in enumerate(["demand_history", f"({cleaning_sql.CLEAN_EXPORT})"]):
+        unkeyed = "store_id IS NULL OR product_id IS NULL OR date_timestamp IS NULL"
+        expected = run_sql(awkward_dir, f"SELECT row_id FROM {rows} WHERE {unkeyed}")
+        quarantine = spark.read.parquet(f"{out_dir}/quarantine/version={version}")
+        assert_same_rows(quarantine.select("row_id"), expected)
+
+
+def test_a_model_without_its_description_does_not_load(spark, out_dir, failing_at):
+    model = LinearModel(1.0, {"pc1": 2.0})
+    with failing_at("_model.json"):
+        save_linear(spark, out_dir, "linear", model, ["pc1", "pc2"])
+    with pytest.raises(MissingInput, match="not saved completely"):
+        load_linear_models(spark, out_dir)
+    save_linear(spark, out_dir, "linear", model, ["pc1", "pc2"])
+    assert load_linear_models(spark, out_dir) == {"linear": model}
+    assert describe(spark, out_dir)["expected_columns"] == ["pc1", "pc2"]
+
+
+def test_a_stopped_refit_leaves_the_earlier_pair_in_use(spark, tiny_dir, out_dir, failing_at):
+    history, requests = table_paths(tiny_dir, "demand_history", "scoring_requests")
+    models = f"{out_dir}/models"
+    refit_on_history(spark, history, models)
+    before = forecast_from_store(spark, requests, models, out_dir).toArrow()
+    with failing_at("/model/_model.json"):
+        refit_on_history(spark, history, models, n_components=2)
+    assert_same_rows(forecast_from_store(spark, requests, models, out_dir), before)
+    assert refit_on_history(spark, history, models, n_components=2) == 1
+    assert "pc3" not in load_linear_models(spark, models)["linear"].weights
+
+
+def test_features_are_fitted_from_the_folder_of_a_merged_history(spark, tiny_dir, tmp_path):
+    store_dir = str(tmp_path / "store")
+    load_history(spark, table_path(tiny_dir, "demand_history"), store_dir)
+    merged = merge_export(spark, table_path(tiny_dir, "inventory_raw"), store_dir)
+    fitted = fit_features(spark, store_dir, str(tmp_path / "features"))
+    targets = merged.selectExpr("demand_forecast AS objetivo").toArrow()
+    assert_same_rows(fitted.select("objetivo"), targets)
+
+
 def test_a_stopped_merge_is_unseen_and_can_be_rerun(spark, awkward_dir, out_dir, monkeypatch):
     history_path, export_path = table_paths(awkward_dir, "demand_history", "inventory_raw")
     before = load_history(spark, history_path, out_dir).toArrow()
@@ -83,5 +155,8 @@ def test_promotion_replaces_one_model_and_only_when_it_wins(spark, tiny_dir, tmp
 
     assert promote() == "refit"
     assert len(current()["linear"].weights) == 16 and current()["other"] == models["other"]
+    scored = score_linear(spark, table_path(tiny_dir, "features_new"), store.path, str(tmp_path))
+    refitted = current()["linear"].predict(load(spark, tiny_dir, "features_new"))
+    assert_same_rows(scored, refitted.toArrow())
     start_model_store(spark, table_path(tiny_dir, "saved_linear"), store.path)
     assert promote() == "saved" and store.versions() == [0, 1]
