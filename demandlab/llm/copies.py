@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandlab.functions.sql import named, record
-from demandlab.llm.frames import KEY, TEXT, attach, keep_rows, store, unwrap
+from demandlab.llm.frames import KEY, TEXT, attach, cut_bytes, keep_rows, store, unwrap
 
 BLOCK_BYTES = 1024
 
@@ -72,18 +72,16 @@ def name_texts(docs: DataFrame, carry: Sequence[str], block_bytes: int = BLOCK_B
 
 def _blocks(docs: DataFrame, carry: Sequence[str], block_bytes: int) -> DataFrame:
     """One row per block: its bytes as ``value``, its ``position`` and the ``last`` position."""
-    texts = docs.selectExpr("doc_id", f"binary({TEXT}) AS bytes", f"{record(carry)} AS row")
-    texts = texts.withColumn("last", F.expr(f"greatest(length(bytes) - 1, 0) div {block_bytes}"))
+    texts = docs.selectExpr("doc_id", f"{TEXT} AS text", f"{record(carry)} AS row")
 
     def cut(rows: DataFrame) -> DataFrame:
-        block = f"substring(bytes, int(i * {block_bytes} + 1), {block_bytes})"
-        blocks = f"posexplode(transform(sequence(0, last), i -> {block})) AS (position, value)"
-        return rows.selectExpr("row", "last", blocks).withColumn("hash", F.xxhash64("value"))
+        blocks = rows.selectExpr("row", cut_bytes("binary(text)", block_bytes))
+        return blocks.withColumn("hash", F.xxhash64("value"))
 
     counts = cut(texts).groupBy("hash").count()
     hot = store(counts.where(f"count > {HOT_OCCURRENCES}").selectExpr("hash", "true AS hot"))
     # In a fixed order, a task that is run again gives its blocks the same places.
-    placed = cut(texts.sortWithinPartitions("doc_id", "bytes")).withColumn(
+    placed = cut(texts.sortWithinPartitions("doc_id", "text")).withColumn(
         "place", F.monotonically_increasing_id()
     )
     return attach(placed, hot, "hash", "left").selectExpr(

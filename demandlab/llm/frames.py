@@ -24,6 +24,23 @@ MAX_BROADCAST_BYTES = 16 * 2**20
 MIN_TASK_BYTES = 256 * 2**10
 
 
+def let(name: str, value: str, body: str) -> str:
+    """``body`` with ``name`` standing for ``value``, which is computed only once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def cut_bytes(data: str, size: int) -> str:
+    """A generator of the blocks of binary ``data``: ``position``, ``last`` position and ``value``.
+
+    Empty data has one empty block.
+    """
+    last = f"greatest(length(whole) - 1, 0) div {size}"
+    value = f"substring(whole, int(i * {size} + 1), {size})"
+    block = f"struct(i AS position, {last} AS last, {value} AS value)"
+    # Unless it is bound first, the whole value is copied out of its row again for every block.
+    return f"inline({let('whole', data, f'transform(sequence(0, {last}), i -> {block})')})"
+
+
 def store(frame: DataFrame, **aggregates: str) -> Sized:
     """Checkpoint and measure a DataFrame; it is read back in no more tasks than it is worth."""
     stored = pin(frame, **aggregates)

@@ -16,9 +16,10 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from demandlab.functions.sql import literal, named
-from demandlab.llm.frames import TEXT, WORD, WORD_COUNT, store
+from demandlab.llm.frames import TEXT, WORD, WORD_COUNT, let, store
 from demandlab.operators.joins import salted_join
 
 LOT_PIECES = 2048
@@ -120,14 +121,25 @@ def assemble_sequences(docs: DataFrame, pieces: DataFrame) -> DataFrame:
 
     ``pieces`` must come from packing ``docs`` with the default size and cluster.
     """
-    texts = docs.selectExpr(f"struct(doc_id, {EQUAL_TEXTS} AS cluster) AS key", "text").distinct()
-    placed = pieces.where("length > 0").selectExpr("*", "struct(doc_id, cluster) AS key")
-    words = f"slice(regexp_extract_all(text, {literal(WORD)}, 0), int(start + 1), int(length))"
-    part = f"struct(bin_offset, length, {words} AS words)"
+    key = "struct(doc_id, cluster, start) AS key"
+    placed = store(
+        pieces.where("length > 0").selectExpr(key, "bin_id", "bin_offset", "length"),
+        longest="coalesce(max(length), 1)",
+    )
+    capacity = placed.figures["longest"]
+    starts = f"sequence(0L, greatest(size(every) - 1, 0), {capacity}L)"
+    cut = f"transform({starts}, start -> struct(start, slice(every, int(start + 1), {capacity})))"
+    parts = let("every", f"regexp_extract_all(text, {literal(WORD)}, 0)", cut)
+    contents = (
+        docs.select("doc_id", "text")
+        .distinct()
+        .withColumn("cluster", F.expr(EQUAL_TEXTS))
+        .selectExpr("doc_id", "cluster", f"inline({parts}) AS (start, words)")
+    )
     return (
-        salted_join(placed, texts, ["key"], "inner")
+        salted_join(placed.frame, contents.selectExpr(key, "words"), ["key"], "inner")
         .groupBy("bin_id")
-        .agg(*named(parts=f"sort_array(collect_list({part}))"))
+        .agg(*named(parts="sort_array(collect_list(struct(bin_offset, length, words)))"))
         .selectExpr("bin_id", "flatten(parts.words) AS words", "parts.length AS lengths")
     )
 

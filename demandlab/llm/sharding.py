@@ -96,7 +96,7 @@ def assign_shards(docs: DataFrame, tree: ShardTree, key: str = "doc_id") -> Data
 
     Slots count from 0 without gaps, in a shuffled order that follows from the ids. Rows with
     the same key, null included, share a shard; if their ids tie too, they take adjacent slots.
-    A shard is numbered in many slices at once, so neither it nor a hot key is one task's work.
+    A shard is numbered in many slices by id, so neither it nor a hot key is one task's work.
     """
     placed = (
         wrap(docs, f"{quote(key)} AS key", "doc_id", f"xxhash64({tree.seed}, doc_id) AS turn")

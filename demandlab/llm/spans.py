@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandlab.functions.sql import array, literal, pick
-from demandlab.llm.frames import KEY, TEXT, attach, store, unwrap, wrap
+from demandlab.llm.frames import KEY, TEXT, attach, let, store, unwrap, wrap
 
 # Reaching a position in UTF-8 means walking there, so long texts are cut into pages first.
 _PAGE = 1024
@@ -30,11 +30,6 @@ class Rule(NamedTuple):
     hint: str | None = None
 
 
-def _let(name: str, value: str, body: str) -> str:
-    """``body`` with ``name`` standing for ``value``, which is computed only once."""
-    return f"transform(array({value}), {name} -> {body})[0]"
-
-
 def _matches(text: str, pattern: str) -> str:
     """Each ``match`` of a pattern, with the ``stride`` from the end of the last to its own."""
     found = f"regexp_extract_all({text}, {literal(pattern)}, 0)"
@@ -93,7 +88,7 @@ def with_spans(docs: DataFrame, spans: DataFrame, kinds: Sequence[str]) -> DataF
 
 def paged(text: str, body: str) -> str:
     """``body``, in which ``excerpt`` reads from ``text``."""
-    return _let("pages", f"regexp_extract_all({text}, '(?s).{{1,{_PAGE}}}', 0)", body)
+    return let("pages", f"regexp_extract_all({text}, '(?s).{{1,{_PAGE}}}', 0)", body)
 
 
 def excerpt(start: str, end: str) -> str:

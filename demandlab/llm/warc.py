@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from demandlab.errors import OutputInTheWay
 from demandlab.functions.sql import literal, named
-from demandlab.llm.frames import attach, store
+from demandlab.llm.frames import attach, cut_bytes, store
 from demandlab.llm.warc_format import DamagedArchive, decode_records, encode_records
 from demandlab.sources import files
 
@@ -113,13 +113,8 @@ def _records(pages: DataFrame, min_revisit_bytes: int, captured_at: datetime) ->
 
 
 def _chunks(records: DataFrame, chunk_bytes: int) -> DataFrame:
-    last = f"greatest(length(payload) - 1, 0) div {chunk_bytes}"
-    data = f"i -> substring(payload, int(i * {chunk_bytes} + 1), {chunk_bytes})"
-    chunks = f"posexplode(transform(sequence(0, last), {data})) AS (n, data)"
-    return (
-        records.withColumn("last", F.expr(last))
-        .selectExpr("header", "last", chunks)
-        .selectExpr("if(n = 0, header, NULL) AS header", "n = last AS is_last", "data")
+    return records.selectExpr("header", cut_bytes("payload", chunk_bytes)).selectExpr(
+        "if(position = 0, header, NULL) AS header", "position = last AS is_last", "value AS data"
     )
 
 

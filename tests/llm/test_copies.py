@@ -7,6 +7,7 @@ import pytest
 
 from demandlab.llm import copies, queries, queries_sql
 from demandlab.llm.copies import drop_copies, find_copies
+from demandlab.llm.frames import cut_bytes
 from tests.helpers import assert_same_rows, run_sql
 from tests.llm.corpus import documents, rows_of, with_clashes
 
@@ -39,6 +40,12 @@ def test_long_texts_differ_in_any_one_byte(spark):
     assert rows_of(found) == expected(texts)
 
 
+def test_cutting_a_huge_text_takes_linear_time(spark):
+    huge = spark.range(1).selectExpr("binary(repeat(id, 60000000)) AS data").repartition(2)
+    blocks = huge.selectExpr(cut_bytes("data", 1000))
+    assert blocks.selectExpr("count(value)", "max(last)").first() == (60_000, 59_999)
+
+
 def test_exactly_one_row_stays_among_null_and_repeated_ids(spark):
     rows = [(None, "a"), (1, "a"), (2, "b"), (2, "b"), (2, "c"), (None, "d"), (None, "d")]
     docs = with_clashes(documents(spark, [*rows, (3, None, None), (4, "")]))
