@@ -49,9 +49,12 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, handing each result on as Parquet in the shared folder."""
-    outputs = Outputs(spark, fresh_folder(spark, "corpus"))
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, and return the last one's result.
+
+    Each result is handed on as Parquet, below ``out_dir`` or else in the cluster's shared folder.
+    """
+    outputs = Outputs(spark, out_dir or fresh_folder(spark, "corpus"))
     docs = load(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = outputs.table(name, stage(spark, docs, sf_dir))
