@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandlab.llm.set_index import exact_threshold
+from demandlab.llm.set_index import Postings, exact_threshold
 from demandlab.llm.set_join import group_similar
 from demandlab.llm.words import AT_PUNCTUATION, Words, as_set, hash_words, mix, runs
 
@@ -107,15 +107,16 @@ class SpotSignatures:
                 sets[number] = as_set(alone.chains(self.chain_length + 1))
         return sets
 
-    def index_keys(self, shared: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
+    def index_keys(self, shared: np.ndarray, counts: np.ndarray, size: int) -> Postings:
         """The rarest signatures, in each length partition where a shorter partner can be.
 
         The list is pruned where so many have been missed that the similarity is out of reach.
         """
         shortest_partner = math.ceil(self.threshold * size)
-        rarest = mix(shared[: len(shared) - shortest_partner + 1])
+        overlaps = np.arange(len(shared), shortest_partner - 1, -1)
         low, high = (bisect_right(self._partition_starts, n) for n in (shortest_partner, size))
-        return as_set(np.concatenate([rarest + part for part in range(low, high + 1)]))
+        keys = [mix(shared[: len(overlaps)]) + partition for partition in range(low, high + 1)]
+        return Postings(np.concatenate(keys), np.tile(overlaps, len(keys)))
 
     @cached_property
     def _partition_starts(self) -> list[int]:

@@ -19,7 +19,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from demandlab.llm.frames import keep_rows
-from demandlab.llm.set_index import exact_threshold
+from demandlab.llm.set_index import Postings, exact_threshold
 from demandlab.llm.set_join import group_similar
 from demandlab.llm.words import AT_SPACES, as_set, hash_words, mix
 
@@ -48,21 +48,22 @@ class CombinationPrefixes:
             for start, end in pairwise(words.offsets.tolist())
         ]
 
-    def index_keys(self, shared: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
+    def index_keys(self, shared: np.ndarray, counts: np.ndarray, size: int) -> Postings:
         """The single shingles and the combinations of the set's extended prefix."""
         smallest_partner = math.ceil(self.threshold * size)
         # Shingles that no other set holds come first, and are sure losses without any key.
-        losses = len(shared) - smallest_partner + 1
+        overlaps = range(len(shared), smallest_partner - 1, -1)
         tokens, arities = mix(shared), 1 + np.searchsorted(self.class_limits, counts)
-        n_single = min(losses, np.count_nonzero(arities == 1))
-        keys = tokens[:n_single].tolist()
-        if losses > n_single:
+        n_single = min(len(overlaps), np.count_nonzero(arities == 1))
+        postings = list(zip(tokens[:n_single].tolist(), overlaps))
+        if len(overlaps) > n_single:
             frequent = list(zip(tokens[n_single:].tolist(), arities[n_single:].tolist()))
             # Two sets meet in the layout of the smaller one, so each size octave is served.
             octaves = range(smallest_partner.bit_length(), size.bit_length() + 1)
             for n_parts in {self._part_count(2 ** (octave - 1)) for octave in octaves}:
-                keys.extend(_combinations(frequent, n_parts, losses - n_single))
-        return as_set(np.array(keys, np.uint64))
+                postings.extend(_combinations(frequent, n_parts, overlaps[n_single:]))
+        widest = dict(sorted(postings))
+        return Postings(np.fromiter(widest, np.uint64), np.fromiter(widest.values(), np.int64))
 
     def _part_count(self, size: int) -> int:
         """Into how many parts to cut each class, for sets of at least ``size`` shingles.
@@ -75,17 +76,18 @@ class CombinationPrefixes:
         return min((size - overlap) // 2 + 1, (overlap - 1) // spent)
 
 
-def _combinations(frequent: list[tuple[int, int]], n_parts: int, losses: int) -> Iterator[int]:
-    """Extend the prefix token by token until avoiding all its keys takes ``losses`` losses."""
+def _combinations(
+    frequent: list[tuple[int, int]], n_parts: int, overlaps: range
+) -> Iterator[tuple[int, int]]:
+    """Extend the prefix token by token, until its sure losses rule out all ``overlaps``."""
     parts = defaultdict(list)
     for token, arity in frequent:
         arity = arity if n_parts else 1
         earlier = parts[arity, token % max(n_parts, 1)]
         for others in combinations(earlier, arity - 1):
-            yield (token + sum(others)) % 2**64
+            yield (token + sum(others)) % 2**64, overlaps[0]
         earlier.append(token)
-        losses -= len(earlier) >= arity
-        if not losses:
+        if len(earlier) >= arity and not (overlaps := overlaps[1:]):
             return
 
 

@@ -11,11 +11,12 @@ the corpus, so codes rarely collide, and a collision can only add candidates.
 import hashlib
 import math
 from fractions import Fraction
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from demandlab.llm.frames import group_count
 from demandlab.llm.words import run_starts, runs
@@ -24,7 +25,23 @@ BATCH_BYTES = 8 * 2**20
 SHARD_TOKENS = 1_000_000
 
 _COUNTS = "batch bigint, shard bigint, cells binary, counts binary"
-_INDEXED = "digest binary, text string, size bigint, n_shared bigint, index_keys array<bigint>"
+_INDEXED = pa.schema(
+    {
+        "digest": pa.binary(),
+        "text": pa.string(),
+        "size": pa.int64(),
+        "typicality": pa.float64(),
+        "index_keys": pa.list_(pa.int64()),
+        "overlaps": pa.list_(pa.int64()),
+    }
+)
+
+
+class Postings(NamedTuple):
+    """A set's index keys. Where one is the first key in common, the overlap is at most so large."""
+
+    keys: np.ndarray
+    overlaps: np.ndarray
 
 
 class SetScheme(Protocol):
@@ -37,7 +54,7 @@ class SetScheme(Protocol):
     def token_sets(self, texts: list[bytes]) -> list[np.ndarray]:
         """Each text's distinct tokens in ascending order."""
 
-    def index_keys(self, shared: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
+    def index_keys(self, shared: np.ndarray, counts: np.ndarray, size: int) -> Postings:
         """Keys of which any two sets that link have one in common.
 
         ``shared`` are those of a set's ``size`` tokens that other sets hold too, rarest first,
@@ -60,7 +77,8 @@ def set_digest(tokens: np.ndarray) -> bytes:
 def index_texts(texts: DataFrame, scheme: SetScheme, n_bytes: int, n_tokens: int) -> DataFrame:
     """The index keys of those ``texts`` that share enough tokens with others to link at all.
 
-    The texts have distinct sets, of ``n_tokens`` tokens and from ``n_bytes`` bytes in all.
+    The texts have distinct sets, of ``n_tokens`` tokens and from ``n_bytes`` bytes in all. A
+    text's ``typicality`` says by how many texts its tokens are shared on average.
     """
     n_batches = group_count(texts, n_bytes, BATCH_BYTES)
     n_shards = group_count(texts, n_tokens, SHARD_TOKENS)
@@ -83,15 +101,17 @@ def index_texts(texts: DataFrame, scheme: SetScheme, n_bytes: int, n_tokens: int
                 at = at[known.take(at, mode="clip") == codes]
                 if len(at) >= math.ceil(scheme.threshold * len(tokens)):
                     at = at[np.lexsort((at, counts[at]))]
-                    keys = scheme.index_keys(known[at], counts[at], len(tokens)).view(np.int64)
-                    found.append((set_digest(tokens), text, len(tokens), len(at), keys))
-        return _indexed_table(found)
+                    keys, overlaps = scheme.index_keys(known[at], counts[at], len(tokens))
+                    typicality = counts[at].sum() / len(tokens)
+                    described = set_digest(tokens), text, len(tokens), typicality
+                    found.append((*described, keys.view(np.int64), overlaps))
+        return pa.Table.from_struct_array(pa.array(found, pa.struct(_INDEXED)))
 
     batches = texts.selectExpr(f"pmod(xxhash64(text), {n_batches}) AS batch", "text")
     counted = batches.groupBy("batch").applyInArrow(count_batch, _COUNTS)
     totals = counted.groupBy("shard").applyInArrow(_shared_totals, _COUNTS)
     both = batches.groupBy("batch").cogroup(totals.groupBy("batch"))
-    return both.applyInArrow(index_batch, _INDEXED)
+    return both.applyInArrow(index_batch, from_arrow_schema(_INDEXED))
 
 
 def _shared_totals(shard: pa.Table) -> pa.Table:
@@ -129,14 +149,3 @@ def _unpacked(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     shards = np.repeat(rows["shard"].to_numpy().astype(np.uint64), sizes)
     codes = shards << 32 | np.frombuffer(b"".join(cells), "<u4")
     return np.repeat(rows["batch"].to_numpy(), sizes), codes, np.frombuffer(b"".join(counts), "<u4")
-
-
-def _indexed_table(rows: list[tuple]) -> pa.Table:
-    fields = {
-        "digest": pa.binary(),
-        "text": pa.string(),
-        "size": pa.int64(),
-        "n_shared": pa.int64(),
-        "index_keys": pa.list_(pa.int64()),
-    }
-    return pa.Table.from_struct_array(pa.array(rows, pa.struct(fields)))

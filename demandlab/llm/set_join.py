@@ -116,24 +116,16 @@ def _neighbourhoods(nodes: DataFrame, threshold: Fraction) -> DataFrame:
     postings = nodes.selectExpr(
         "node",
         "size",
-        "n_shared",
+        "typicality",
         f"greatest(octet_length(text) / {BLOCK_BYTES}, 1 / {BLOCK_TEXTS}) AS load",
-        "index_keys",
-    ).withColumn("index_key", F.explode("index_keys"))
-    buckets = store(
-        postings.groupBy("index_key")
-        .agg(
-            *named(
-                anchor="max(struct(n_shared / size, node)).node", smallest="min(size)", n="count(*)"
-            )
-        )
-        .where("n > 1")
-        .drop("n")
-    )
-    # At best a node has all its shared tokens in common with the bucket's smallest set.
-    union = "(size + smallest - n_shared)"
-    may_link = f"n_shared * {threshold.denominator} >= {union} * {threshold.numerator}"
-    found = attach(postings.drop("index_keys"), buckets, "index_key").where(may_link)
+        "arrays_zip(index_keys, overlaps) AS postings",
+    ).selectExpr("* EXCEPT (postings)", "inline(postings) AS (index_key, overlap)")
+    figures = named(anchor="max(struct(typicality, node)).node", smallest="min(size)", n="count(*)")
+    buckets = store(postings.groupBy("index_key").agg(*figures).where("n > 1").drop("n"))
+    # A node leaves a bucket if what overlap remains is too small even for the smallest set there.
+    union = "(size + smallest - overlap)"
+    may_link = f"overlap * {threshold.denominator} >= {union} * {threshold.numerator}"
+    found = attach(postings, buckets, "index_key").where(may_link)
     return store(found.select("anchor", "node", "load").distinct()).frame
 
 

@@ -59,26 +59,28 @@ def test_hashed_shingles_overlap_exactly_as_the_words_do(texts, width):
 )
 @given(size=st.integers(1, 140), draw=st.randoms(use_true_random=True))
 @settings(deadline=None, max_examples=300)
-def test_sets_that_link_always_share_an_index_key(scheme, size, draw):
+def test_sets_that_link_share_a_key_that_allows_for_their_overlap(scheme, size, draw):
     base = [draw.getrandbits(50) for _ in range(size)]
     fewest = max(1, int(size * scheme.threshold))
     sets = [set(base), *(set(draw.sample(base, draw.randint(fewest, size))) for _ in range(6))]
     counts = Counter(token for tokens in sets for token in tokens)
 
-    def keys(tokens: set[int]) -> set[int]:
+    def keys(tokens: set[int], overlap: int) -> set[int]:
         shared = sorted((counts[token], token) for token in tokens if counts[token] > 1)
         held, codes = np.array(shared, np.uint64).T
-        return set(scheme.index_keys(codes, held, len(tokens)).tolist())
+        postings = scheme.index_keys(codes, held, len(tokens))
+        return set(postings.keys[postings.overlaps >= overlap].tolist())
 
     for one, other in combinations(sets, 2):
-        assert not links(one, other, scheme.threshold) or keys(one) & keys(other)
+        overlap = len(one & other)
+        assert not links(one, other, scheme.threshold) or keys(one, overlap) & keys(other, overlap)
 
 
 def test_one_frequent_shingle_in_common_makes_no_candidate():
     scheme = CombinationPrefixes(1, Fraction(4, 5))
     one, other = (np.array([0, *range(first, first + 99)], np.uint64) for first in (100, 200))
     for count, is_candidate in [(2, True), (100, False), (5000, False)]:
-        keys = (scheme.index_keys(tokens, np.full(100, count), 100) for tokens in (one, other))
+        keys = (scheme.index_keys(tokens, np.full(100, count), 100).keys for tokens in (one, other))
         assert bool(len(np.intersect1d(*keys))) == is_candidate
 
 
