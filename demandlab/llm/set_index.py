@@ -28,7 +28,7 @@ _COUNTS = "batch bigint, shard bigint, cells binary, counts binary"
 _INDEXED = pa.schema(
     {
         "digest": pa.binary(),
-        "text": pa.string(),
+        "text": pa.binary(),
         "size": pa.int64(),
         "typicality": pa.float64(),
         "index_keys": pa.list_(pa.int64()),

@@ -117,7 +117,7 @@ def _neighbourhoods(nodes: DataFrame, threshold: Fraction) -> DataFrame:
         "node",
         "size",
         "typicality",
-        f"greatest(octet_length(text) / {BLOCK_BYTES}, 1 / {BLOCK_TEXTS}) AS load",
+        f"least(greatest(length(text) / {BLOCK_BYTES}, 1 / {BLOCK_TEXTS}), 1) AS load",
         "arrays_zip(index_keys, overlaps) AS postings",
     ).selectExpr("* EXCEPT (postings)", "inline(postings) AS (index_key, overlap)")
     figures = named(anchor="max(struct(typicality, node)).node", smallest="min(size)", n="count(*)")
