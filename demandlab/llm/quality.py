@@ -1,6 +1,6 @@
 """Grading documents with an ordinal regression on hashed text."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -8,7 +8,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
+from demandlab.functions.sql import literal, named
 from demandlab.llm.frames import attach, store, unwrap, wrap
 from demandlab.llm.ordinal import SparseRows, fit_ordinal, sigmoid
 from demandlab.llm.words import AT_PUNCTUATION, as_set, hash_words, runs
@@ -29,6 +31,8 @@ _SHARE_SCALE = 10.0
 MIN_EVIDENCE = 10.0
 MIN_WORDS = 20
 
+_ENTRIES = pa.struct({"features": pa.list_(pa.int32()), "values": pa.list_(pa.float32())})
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -100,38 +104,53 @@ def fit_quality_model(
     texts = attach(docs.select("doc_id", "text"), sample, "doc_id")
     texts = texts.groupBy("turn", "grade").agg(F.max("text").alias("text"))
     examples = store(texts.select("turn", "grade", _features("text").alias("x"))).frame
-    sizes = examples.selectExpr("turn", "size(x.features) AS n").toArrow().sort_by("turn")
-    n_fitting = np.searchsorted(np.cumsum(sizes["n"].to_numpy()), max_entries, side="right")
-    if not n_fitting:
-        return QualityModel(np.empty(0), np.empty(0), np.zeros(_N_FEATURES))
-    chosen = examples.where(F.col("turn") <= sizes["turn"][n_fitting - 1].as_py())
-    table = chosen.select("turn", "grade", "x.*").toArrow().sort_by("turn")
-
-    grades, ranks = np.unique(table["grade"].to_numpy(), return_inverse=True)
-    if len(grades) == 1:
+    listed = examples.selectExpr("turn", "grade", "size(x.features) AS n").toArrow().sort_by("turn")
+    listed = listed[: np.searchsorted(np.cumsum(listed["n"]), max_entries, side="right")]
+    grades, ranks, totals = np.unique(listed["grade"], return_inverse=True, return_counts=True)
+    if len(grades) < 2:
         return QualityModel(grades, np.empty(0), np.zeros(_N_FEATURES))
-    features, values = (table[name].combine_chunks() for name in ("features", "values"))
-    parts = features.flatten(), values.flatten(), features.value_lengths()
-    rows = SparseRows(*map(np.asarray, parts))
-    weights, thresholds = fit_ordinal(_screened(rows, ranks), ranks, _N_FEATURES, penalty)
+
+    examples = examples.where(F.col("turn") <= listed["turn"][-1].as_py())
+    words = _telling_words(examples, dict(zip(grades.tolist(), totals.tolist(), strict=True)))
+    weights, thresholds = fit_ordinal(_collected(examples, words), ranks, _N_FEATURES, penalty)
     return QualityModel(grades, thresholds, weights)
 
 
-def _screened(rows: SparseRows, ranks: np.ndarray) -> SparseRows:
-    """The rows without the words that say nothing of the grade, but would let a fit memorise it."""
-    used, feature = np.unique(rows.features, return_inverse=True)
-    totals = np.bincount(ranks)
-    cell = feature * len(totals) + np.repeat(ranks, rows.sizes)
-    holding = np.bincount(cell, minlength=len(used) * len(totals)).reshape(len(used), -1)
-    evidence = np.zeros(len(used))
-    for counts in (holding, totals - holding):
-        expected = np.maximum(counts.sum(axis=1, keepdims=True), 1) * totals / len(ranks)
-        evidence += 2 * (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=1)
-    strongest = np.sort(evidence[used < WORD_FEATURES])[-MIN_WORDS:]
-    needed = strongest.min(initial=MIN_EVIDENCE * (len(totals) - 1))
-    kept = ((evidence >= needed) | (used >= WORD_FEATURES))[feature]
-    sizes = np.add.reduceat(kept, np.cumsum(rows.sizes) - rows.sizes, dtype=np.int64)
-    return SparseRows(rows.features[kept], rows.values[kept], sizes)
+def _telling_words(examples: DataFrame, totals: Mapping[float, int]) -> np.ndarray:
+    """The words that say something of the grade. The others would let a fit memorise it."""
+    n_rows, cells = sum(totals.values()), []
+    for grade, total in totals.items():
+        holding = f"count_if(grade = {literal(grade)})"
+        margins = {holding: "count(*)", f"{total} - {holding}": f"{n_rows} - count(*)"}
+        for count, margin in margins.items():
+            expected = f"({margin}) * {literal(total / n_rows)}"
+            cells.append(f"coalesce(2 * ({count}) * ln(try_divide({count}, {expected})), 0)")
+    tested = (
+        examples.selectExpr("grade", "explode(x.features) AS word")
+        .where(f"word < {WORD_FEATURES}")
+        .groupBy("word")
+        .agg(*named(evidence=" + ".join(cells)))
+        .toArrow()
+    )
+    evidence = tested["evidence"].to_numpy()
+    needed = np.sort(evidence)[-MIN_WORDS:].min(initial=MIN_EVIDENCE * (len(totals) - 1))
+    return tested["word"].to_numpy()[evidence >= needed]
+
+
+def _collected(examples: DataFrame, words: np.ndarray) -> SparseRows:
+    """The examples in their turn, of whose words only the given ones leave the executors."""
+
+    @F.arrow_udf(from_arrow_type(_ENTRIES))
+    def narrowed(rows: pa.Array) -> pa.Array:
+        wanted = np.arange(_N_FEATURES) >= WORD_FEATURES
+        wanted[words] = True
+        entries = ([part.values.to_numpy() for part in row.values()] for row in rows)
+        return pa.array([(at[wanted[at]], values[wanted[at]]) for at, values in entries], _ENTRIES)
+
+    table = examples.select("turn", narrowed("x").alias("x")).toArrow().sort_by("turn")
+    features, values = table["x"].combine_chunks().flatten()
+    parts = features.flatten(), values.flatten(), features.value_lengths()
+    return SparseRows(*map(np.asarray, parts))
 
 
 def hashed_text(texts: list[bytes]) -> SparseRows:
@@ -160,9 +179,8 @@ def _text_features(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]
 
 
 def _features(text: str) -> Column:
-    @F.arrow_udf("features array<int>, values array<float>")
+    @F.arrow_udf(from_arrow_type(_ENTRIES))
     def hashed_features(texts: pa.Array) -> pa.Array:
-        kind = pa.struct({"features": pa.list_(pa.int32()), "values": pa.list_(pa.float32())})
-        return pa.array([row for run in runs(texts) for row in _text_features(run)], kind)
+        return pa.array([row for run in runs(texts) for row in _text_features(run)], _ENTRIES)
 
     return hashed_features(text)
