@@ -171,8 +171,8 @@ def _links(seats: DataFrame, nodes: Sized, scheme: SetScheme) -> DataFrame:
         linked = ids != ids[first]
         return pa.table({"node": ids[linked], "other": ids[first][linked]})
 
-    # Dealing the seats by tile first spreads an anchor's many copies over many tasks.
-    seats = store(seats.repartition("anchor", "tile")).frame
+    # Dealing out the seats first spreads an anchor's many copies over many tasks.
+    seats = store(seats.repartition("node", "tile")).frame
     seated = attach(seats, nodes.select("node", "text"), "node")
     return seated.groupBy("anchor", "tile").applyInArrow(verify, "node bigint, other bigint")
 
