@@ -14,6 +14,7 @@ from demandlab.functions.sql import literal, named
 from demandlab.llm.frames import attach, store, unwrap, wrap
 from demandlab.llm.ordinal import SparseRows, fit_ordinal, sigmoid
 from demandlab.llm.words import AT_PUNCTUATION, as_set, hash_words, runs
+from demandlab.operators.joins import measure
 
 MAX_TRAINING_ROWS = 10_000
 MAX_TRAINING_ENTRIES = 5_000_000
@@ -112,7 +113,13 @@ def fit_quality_model(
 
     examples = examples.where(F.col("turn") <= listed["turn"][-1].as_py())
     words = _telling_words(examples, dict(zip(grades.tolist(), totals.tolist(), strict=True)))
-    weights, thresholds = fit_ordinal(_collected(examples, words), ranks, _N_FEATURES, penalty)
+    rows = _collected(examples, words)
+    weights, thresholds = fit_ordinal(rows, ranks, _N_FEATURES, penalty)
+
+    residuals = ranks - sigmoid(rows.scores(weights)[:, None] - thresholds).sum(axis=1)
+    misfit = pa.table({"turn": listed["turn"], "residual": residuals})
+    rows = _collected(examples, np.append(words, _overlooked_words(examples, misfit, words)))
+    weights, thresholds = fit_ordinal(rows, ranks, _N_FEATURES, penalty)
     return QualityModel(grades, thresholds, weights)
 
 
@@ -137,6 +144,21 @@ def _telling_words(examples: DataFrame, totals: Mapping[float, int]) -> np.ndarr
     return tested["word"].to_numpy()[evidence >= needed]
 
 
+def _overlooked_words(examples: DataFrame, misfit: pa.Table, chosen: np.ndarray) -> np.ndarray:
+    """The few further words that go most with the ``residual`` that a first fit has left."""
+    residuals = measure(examples.sparkSession.createDataFrame(misfit))
+    pulls = (
+        attach(examples, residuals, "turn")
+        .selectExpr("residual", "inline(arrays_zip(x.features, x.values)) AS (word, value)")
+        .where(f"word < {WORD_FEATURES}")
+        .groupBy("word")
+        .agg(*named(pull="abs(sum(bigint(1e6 * residual * value)))"))
+        .toArrow()
+    )
+    words = pulls.sort_by([("pull", "descending"), ("word", "ascending")])["word"].to_numpy()
+    return words[~np.isin(words, chosen)][:MIN_WORDS]
+
+
 def _collected(examples: DataFrame, words: np.ndarray) -> SparseRows:
     """The examples in their turn, of whose words only the given ones leave the executors."""
 
