@@ -9,8 +9,9 @@ import gzip
 import io
 import uuid
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from datetime import UTC, datetime
+from functools import partial
 from itertools import chain
 from urllib.parse import quote
 
@@ -24,7 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from demandlab.errors import OutputInTheWay
 from demandlab.functions.sql import literal, named
 from demandlab.llm.frames import attach, cut_bytes, store
-from demandlab.llm.warc_format import DamagedArchive, decode_records, encode_records
+from demandlab.llm.warc_format import DamagedArchive, decode_records, encode_records, repack_records
 from demandlab.sources import files
 
 CHUNK_BYTES = 64 * 2**10
@@ -33,17 +34,20 @@ BATCH_BYTES = 4 * 2**20
 CHUNKS = pa.schema(
     {
         "archive": pa.string(),
+        "record_no": pa.int64(),
         "record_id": pa.string(),
         "chunk_no": pa.int64(),
         "is_last": pa.bool_(),
         "record_type": pa.string(),
         "url": pa.string(),
+        "content_type": pa.string(),
         "page_id": pa.int64(),
         "refers_to": pa.int64(),
         "refers_to_record": pa.string(),
         "payload_bytes": pa.int64(),
         "payload_digest": pa.string(),
         "running_digest": pa.string(),
+        "head": pa.binary(),
         "data": pa.binary(),
     }
 )
@@ -65,20 +69,49 @@ def write_archives(
     are written alike under one record id. Other columns are ignored. ``folder`` must be new or
     empty, and gets a ``_SUCCESS`` file once all archives are complete; no rows give no archives.
     """
-    spark = pages.sparkSession
+    _require_unused(pages.sparkSession, folder)
+    records = _records(pages, min_revisit_bytes, captured_at or datetime.now(UTC))
+    return _write_files(_chunks(records, chunk_bytes), folder, partial(encode_records, level=level))
+
+
+def repack_archives(chunks: DataFrame, folder: str, level: int = 1) -> int:
+    """Write records chosen from ``read_archives`` to new archives; return the number of files.
+
+    Each record is copied byte for byte, headers included, and is never held whole. The rows
+    may come in any order, and record ids may be null or repeated. A record whose chunks are not
+    all there once and unchanged raises ``DamagedArchive``. A revisit is copied whether or not
+    its response is. ``folder`` is treated as in ``write_archives``.
+    """
+    _require_unused(chunks.sparkSession, folder)
+    place = ["archive", "record_no", "chunk_no"]
+    ordered = (
+        chunks.select(*place, "record_id", "is_last", "running_digest", "head", "data")
+        .repartition("archive", "record_no")
+        .sortWithinPartitions(*place)
+    )
+    return _write_files(ordered, folder, partial(repack_records, level=level))
+
+
+def _require_unused(spark: SparkSession, folder: str) -> None:
     if files.exists(spark, folder) and files.footprint(spark, folder)[0]:
         raise OutputInTheWay(f"{folder} is not empty")
+
+
+def _write_files(
+    table: DataFrame, folder: str, encode: Callable[[Iterable[dict]], Iterable[bytes]]
+) -> int:
+    """Write one archive for each partition of a table of chunks that has rows."""
+    spark = table.sparkSession
     location = files.qualified(spark, folder)
 
     def write_archive(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks = (row for batch in batches for row in _rows(batch, BATCH_BYTES // chunk_bytes + 1))
+        chunks = (row for batch in batches for row in _rows(batch))
         if first := next(chunks, None):
             name = f"part-{TaskContext.get().partitionId():05d}.warc.gz"
-            _write_file(location, name, encode_records(chain([first], chunks), level))
+            _write_file(location, name, encode(chain([first], chunks)))
             yield pa.record_batch({"archive": [name]})
 
-    records = _records(pages, min_revisit_bytes, captured_at or datetime.now(UTC))
-    n_files = _chunks(records, chunk_bytes).mapInArrow(write_archive, "archive string").count()
+    n_files = table.mapInArrow(write_archive, "archive string").count()
     files.write_text(spark, f"{folder}/_SUCCESS", "")
     return n_files
 
@@ -118,7 +151,8 @@ def _chunks(records: DataFrame, chunk_bytes: int) -> DataFrame:
     )
 
 
-def _rows(batch: pa.RecordBatch, at_once: int) -> Iterator[dict]:
+def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
+    at_once = 1 + len(batch) * BATCH_BYTES // (1 + batch.nbytes)
     for start in range(0, len(batch), at_once):
         yield from batch.slice(start, at_once).to_pylist()
 
@@ -139,7 +173,9 @@ def read_archives(spark: SparkSession, path: str, chunk_bytes: int = CHUNK_BYTES
 
     ``data`` is the payload without HTTP headers, in pieces of ``chunk_bytes``; a revisit or an
     empty payload has one empty piece. ``running_digest`` is the base32 SHA-1 of the pieces so
-    far, and ``payload_digest`` what the record declares. Damage raises ``DamagedArchive``.
+    far, and ``payload_digest`` what the record declares. Chunk 0 has the raw headers as ``head``.
+    ``record_no`` counts within the ``archive``, and tells records apart whatever their ids.
+    Damage raises ``DamagedArchive``.
     """
     files.require(spark, path)
 
@@ -162,7 +198,7 @@ def _read_file(archive: str, chunk_bytes: int) -> Iterator[pa.RecordBatch]:
         rows, n_bytes = [], 0
         for chunk in decode_records(stream, chunk_bytes):
             rows.append(chunk | {"archive": archive})
-            n_bytes += len(chunk["data"]) + len(chunk["url"] or "") + 2**10
+            n_bytes += len(chunk["data"]) + len(chunk["head"] or chunk["url"] or "") + 2**10
             if n_bytes >= BATCH_BYTES:
                 yield pa.RecordBatch.from_pylist(rows, CHUNKS)
                 rows, n_bytes = [], 0
@@ -180,5 +216,5 @@ def list_records(chunks: DataFrame) -> DataFrame:
     return (
         chunks.where("is_last")
         .withColumns({"payload_digest": digest, "n_chunks": F.expr("chunk_no + 1")})
-        .drop("chunk_no", "is_last", "running_digest", "data")
+        .drop("chunk_no", "is_last", "running_digest", "head", "data")
     )

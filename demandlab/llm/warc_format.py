@@ -34,6 +34,30 @@ def encode_records(chunks: Iterable[dict], level: int) -> Iterator[bytes]:
             yield member.compress(_END_OF_RECORD) + member.flush()
 
 
+def repack_records(chunks: Iterable[dict], level: int) -> Iterator[bytes]:
+    """The bytes of an archive from the ordered chunks that ``decode_records`` gave.
+
+    The digests are grown again, so a chunk that is missing, repeated or changed is noticed.
+    """
+    due = None
+    for chunk in chunks:
+        record = chunk["archive"], chunk["record_no"]
+        if (record, chunk["chunk_no"]) != (due or (record, 0)):
+            raise DamagedArchive(f"a chunk is missing or repeated at record {chunk['record_id']}")
+        if not due:
+            member, running = zlib.compressobj(level, wbits=_GZIP_FRAMING), hashlib.sha1()
+            yield member.compress(chunk["head"])
+        running.update(chunk["data"])
+        if _base32(running.digest()) != chunk["running_digest"]:
+            raise DamagedArchive(f"record {chunk['record_id']} does not match its digest")
+        yield member.compress(chunk["data"])
+        due = None if chunk["is_last"] else (record, chunk["chunk_no"] + 1)
+        if not due:
+            yield member.compress(_END_OF_RECORD) + member.flush()
+    if due:
+        raise DamagedArchive(f"record {chunk['record_id']} lacks its last chunk")
+
+
 def _heads(
     record_id: str,
     page_id: int | None,
@@ -86,14 +110,16 @@ def _base32(digest: bytes) -> str:
 def decode_records(stream: BinaryIO, chunk_bytes: int) -> Iterator[dict]:
     """The chunks of all records of an unpacked archive; a record has at least one.
 
-    Each chunk carries the SHA-1 of the payload up to its own end.
+    Each chunk carries the SHA-1 of the payload up to its own end, and a record's first chunk
+    has as its ``head`` all bytes in front of the payload.
     """
+    record_no = 0
     while line := stream.readline(MAX_HEAD_BYTES):
         if not line.strip():
             continue
         if not line.startswith(b"WARC/"):
             raise DamagedArchive(f"a record starts with {line[:20]!r}")
-        record, left = _read_heads(stream)
+        record, head, left = _read_heads(stream)
         running, chunk_no = hashlib.sha1(), 0
         while left or not chunk_no:
             data = stream.read(min(left, chunk_bytes))
@@ -105,29 +131,34 @@ def decode_records(stream: BinaryIO, chunk_bytes: int) -> Iterator[dict]:
             if not left:
                 _finish(stream, record, digest)
             yield record | {
+                "record_no": record_no,
                 "chunk_no": chunk_no,
                 "is_last": not left,
                 "running_digest": digest,
+                "head": None if chunk_no else line + head,
                 "data": data,
             }
             chunk_no += 1
+        record_no += 1
 
 
-def _read_heads(stream: BinaryIO) -> tuple[dict, int]:
-    """What the headers say of a record, and how many bytes of payload follow them."""
-    fields, http = _read_fields(stream, MAX_HEAD_BYTES)[0], {}
+def _read_heads(stream: BinaryIO) -> tuple[dict, bytes, int]:
+    """What the headers say of a record, their bytes, and how many bytes of payload follow."""
+    fields, head = _read_fields(stream, MAX_HEAD_BYTES)
+    http, content_type = {}, fields.get("content-type")
     left = _number(fields, "content-length")
     if left is None or left < 0:
         raise DamagedArchive("a record lacks its length")
     if fields.get("content-type", "").startswith("application/http"):
-        http, n_read = _read_fields(stream, min(left, MAX_HEAD_BYTES))
-        left -= n_read
+        http, http_head = _read_fields(stream, min(left, MAX_HEAD_BYTES))
+        head, left, content_type = head + http_head, left - len(http_head), http.get("content-type")
     is_revisit = fields.get("warc-type") == "revisit"
     algorithm, _, digest = fields.get("warc-payload-digest", "").upper().partition(":")
     record = {
         "record_id": fields.get("warc-record-id"),
         "record_type": fields.get("warc-type"),
         "url": fields.get("warc-target-uri"),
+        "content_type": content_type,
         "page_id": _number(fields, "page-id"),
         "refers_to_record": fields.get("warc-refers-to"),
         "refers_to": _number(fields, "refers-to-page-id"),
@@ -135,21 +166,21 @@ def _read_heads(stream: BinaryIO) -> tuple[dict, int]:
         "payload_digest": digest if algorithm == "SHA1" and len(digest) == 32 else None,
         "is_whole": not is_revisit and fields.keys().isdisjoint(_PARTIAL),
     }
-    return record, left
+    return record, head, left
 
 
 _PARTIAL = ("warc-truncated", "warc-segment-number")
 
 
-def _read_fields(stream: BinaryIO, max_bytes: int) -> tuple[dict[str, str], int]:
-    """The fields up to the next blank line by lower-case name, and the number of bytes read."""
-    fields, name, n_read = {}, None, 0
+def _read_fields(stream: BinaryIO, max_bytes: int) -> tuple[dict[str, str], bytes]:
+    """The fields up to the next blank line by lower-case name, and the bytes that were read."""
+    fields, name, head = {}, None, bytearray()
     while True:
-        line = stream.readline(max_bytes - n_read)
-        n_read += len(line)
+        line = stream.readline(max_bytes - len(head))
+        head += line
         text = line.rstrip(b"\r\n").decode(errors="replace")
         if not text:
-            return fields, n_read
+            return fields, bytes(head)
         if name and text[0] in " \t":
             fields[name] = f"{fields[name]} {text.strip(' \t')}".lstrip(" ")
         else:
