@@ -30,14 +30,14 @@ MIX = Recipe(in_turn([3, 1, 2]), volume=1.5, max_rate=2)
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in 16 shards, and its shard once a third region brings a 17th."""
-    tree = ShardTree.regular(16)
+    tree, grown = ShardTree.regular(16), ShardTree.regular(17)
     described = load(spark, data_dir, "documents").selectExpr(
         "doc_id",
         f"octet_length({TEXT}) + 1L AS size",
         f"crc32({TEXT}) AS text_crc32",
         "'key' AS law",
     )
-    return assign_shards(described, tree).withColumn("grown_shard", tree.grown().shard_of("doc_id"))
+    return assign_shards(described, tree).withColumn("grown_shard", grown.shard_of("doc_id"))
 
 
 def spot_signature_groups(spark: SparkSession, data_dir: str) -> DataFrame:
