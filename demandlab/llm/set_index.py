@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from demandlab.llm.frames import group_count
+from demandlab.llm.frames import KEY, group_count
 from demandlab.llm.words import run_starts, runs
 
 BATCH_BYTES = 8 * 2**20
@@ -74,14 +74,17 @@ def set_digest(tokens: np.ndarray) -> bytes:
     return hashlib.sha256(tokens).digest()[:16]
 
 
-def index_texts(texts: DataFrame, scheme: SetScheme, n_bytes: int, n_tokens: int) -> DataFrame:
-    """The index keys of those ``texts`` that share enough tokens with others to link at all.
+def index_texts(
+    docs: DataFrame, wanted: DataFrame, scheme: SetScheme, n_bytes: int, n_tokens: int
+) -> DataFrame:
+    """The index keys of those texts that share enough tokens with others to link at all.
 
-    The texts have distinct sets, of ``n_tokens`` tokens and from ``n_bytes`` bytes in all. A
-    text's ``typicality`` says by how many texts its tokens are shared on average.
+    Only documents with a ``wanted`` key take part. They have distinct sets, of ``n_tokens``
+    tokens and from ``n_bytes`` bytes in all. A text's ``typicality`` says by how many texts its
+    tokens are shared on average.
     """
-    n_batches = group_count(texts, n_bytes, BATCH_BYTES)
-    n_shards = group_count(texts, n_tokens, SHARD_TOKENS)
+    n_batches = group_count(docs, n_bytes, BATCH_BYTES)
+    n_shards = group_count(docs, n_tokens, SHARD_TOKENS)
 
     def coded(tokens: np.ndarray) -> np.ndarray:
         return ((tokens >> 32) * n_shards >> 32 << 32) | (tokens & 0xFFFFFFFF)
@@ -107,13 +110,31 @@ def index_texts(texts: DataFrame, scheme: SetScheme, n_bytes: int, n_tokens: int
                     found.append((*described, keys.view(np.int64), overlaps))
         return pa.Table.from_struct_array(pa.array(found, pa.struct(_INDEXED)))
 
-    batches = texts.selectExpr(f"pmod(xxhash64(text), {n_batches}) AS batch", "text")
+    batches = _batches(docs, wanted, n_batches)
     counted = batches.groupBy("batch").applyInArrow(count_batch, _COUNTS)
     totals = counted.groupBy("shard").applyInArrow(_shared_totals, _COUNTS)
     both = batches.groupBy("batch").cogroup(totals.groupBy("batch"))
     return both.applyInArrow(index_batch, from_arrow_schema(_INDEXED))
 
 
+def _batches(docs: DataFrame, wanted: DataFrame, n_batches: int) -> DataFrame:
+    """One ``text`` for each ``wanted`` key, with its ``batch``.
+
+    The keys are dealt along with the texts, so that one shuffle also does the work of a join.
+    """
+    texts = docs.selectExpr(f"{KEY} AS key", "text", "false AS is_request")
+    requests = wanted.selectExpr("key", "NULL AS text", "true AS is_request")
+    follows_request = "lag(is_request) OVER (PARTITION BY batch, key ORDER BY is_request DESC)"
+    return (
+        texts.unionByName(requests)
+        .selectExpr("*", f"pmod(xxhash64(key), {n_batches}) AS batch")
+        .repartition("batch")
+        .selectExpr("batch", "text", f"{follows_request} AS is_wanted")
+        .where("is_wanted")
+        .drop("is_wanted")
+    )
+
+
 def _shared_totals(shard: pa.Table) -> pa.Table:
     """Answer each batch with the totals of those of its tokens that are not unique."""
     batches, codes, counts = _unpacked(shard)

@@ -60,8 +60,10 @@ def group_similar(docs: DataFrame, scheme: SetScheme) -> DataFrame:
     firsts = attach(rows, copied, "digest", "left").selectExpr(
         "key", "size", "digest", "coalesce(first.key, key) AS first"
     )
-    distinct = keep_rows(texts, firsts.selectExpr("key", "size > 0 AND key = first AS kept"))
-    indexed = index_texts(distinct, scheme, sets.figures["all_bytes"], sets.figures["all_tokens"])
+    # Texts are dealt by key, which spreads copies, but not the repeats of one row.
+    unrepeated = keep_rows(texts, rows.selectExpr("key", "true AS kept"))
+    totals = sets.figures["all_bytes"], sets.figures["all_tokens"]
+    indexed = index_texts(unrepeated, sets.frame.select("first.key"), scheme, *totals)
     nodes = store(indexed.withColumn("node", F.monotonically_increasing_id()))
     leaders = _leaders(nodes, _components(nodes, scheme), sets)
     return attach(firsts, leaders, "digest", "left").selectExpr(
