@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 
 from demandlab.llm.frames import keep_rows
 from demandlab.llm.set_index import Postings, exact_threshold
-from demandlab.llm.set_join import group_similar
+from demandlab.llm.set_join import Links, group_similar, pair_similar
 from demandlab.llm.words import AT_SPACES, as_set, hash_words, mix
 
 # Shingles that up to so many sets hold are indexed singly, then in pairs; the rest in triples.
@@ -104,6 +104,15 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) ->
     return groups.selectExpr("key.doc_id", "size AS n_shingles", "leader.doc_id AS component_id")
 
 
+def shingle_links(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> Links:
+    """The links behind ``near_duplicates``, with their similarities and their number per row.
+
+    The same rules hold for ties and for odd rows. The cost follows the number of links between
+    different texts, so ask for ``near_duplicates`` wherever the groups are enough.
+    """
+    return pair_similar(docs, CombinationPrefixes(width, exact_threshold(similarity)))
+
+
 def drop_near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:
     """Keep one row of each component of ``near_duplicates``: that with the smallest id.
 

@@ -10,9 +10,12 @@
    left outside the largest component are then compared with all the rest.
 
 No link is lost: two nodes that share a key either meet in a tile or are already connected.
+Where the links themselves are wanted, ``pair_similar`` lists them in place of the last step.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -34,12 +37,68 @@ BLOCK_BYTES = 4 * 2**20
 _TOKENS_AT_ONCE = 4096
 
 
+class Links(NamedTuple):
+    """A join's result, in which documents with equal sets stand together as their ``first`` key.
+
+    ``members`` has each document's ``key``, its set's ``size`` and its ``first``. ``pairs`` has
+    each two different sets that link once: ``first``, ``second``, ``n_common`` and ``similarity``.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
+
+    def counts(self) -> DataFrame:
+        """Each document's ``key``, and ``n_links``: the other rows that it links with."""
+        classes = store(self.members.where("size > 0").groupBy("first").count())
+        backward = self.pairs.select("second", "first")
+        partners = self.pairs.select("first", "second").union(backward)
+        others = attach(partners, classes.select("first AS second", "count"), "second")
+        linked = others.select("first", "count").union(classes.select("first", "count - 1").frame)
+        totals = store(linked.groupBy("first").agg(*named(n_links="sum(count)")))
+        counted = attach(self.members, totals, "first", "left")
+        return counted.selectExpr("key", "coalesce(n_links, 0) AS n_links")
+
+
 def group_similar(docs: DataFrame, scheme: SetScheme) -> DataFrame:
     """One row per document: its ``key``, its set's ``size`` and its group's ``leader``.
 
     A group holds all documents that reach each other by links, and its leader is the key with
     the smallest id, null last. A document with an empty set links with nothing.
     """
+    firsts, sets, nodes = _indexed(docs, scheme)
+    leaders = _leaders(nodes, _components(nodes, scheme), sets)
+    return attach(firsts, leaders, "digest", "left").selectExpr(
+        "key", "size", "coalesce(leader, first) AS leader"
+    )
+
+
+def pair_similar(docs: DataFrame, scheme: SetScheme) -> Links:
+    """Every link between different sets, with the smaller key first. Copies add no pairs."""
+    firsts, sets, nodes = _indexed(docs, scheme)
+    members = _neighbourhoods(nodes.frame, scheme.threshold)
+    # With no main component to spare, every node is a stray.
+    layout = attach(members, _large(members), "anchor", "left").selectExpr(
+        "anchor", "node", "false AS in_main", "0 AS n_main", "coalesce(n_blocks, 1) AS n_stray"
+    )
+
+    def verify(tile: pa.Table) -> pa.Table:
+        common, union, linked = _compared(tile, scheme)
+        ids, block, partner = (tile[name].to_numpy() for name in ("node", "block", "partner"))
+        at = np.nonzero(linked & (ids[:, None] < ids) & (partner[:, None] == block))
+        found = [ids[at[0]], ids[at[1]], common[at], common[at] / union[at]]
+        return pa.table(found, ["node", "other", "n_common", "similarity"])
+
+    columns = "node bigint, other bigint, n_common bigint, similarity double"
+    pairs = store(_by_tile(_crossed(layout), nodes, verify, columns).distinct()).frame
+    keys = store(nodes.frame.join(sets.frame, "digest").select("node", "first.key"))
+    for end in ("node", "other"):
+        pairs = attach(pairs, keys.select(f"node AS {end}", f"key AS {end}_key"), end)
+    ends = "least(node_key, other_key) AS first", "greatest(node_key, other_key) AS second"
+    return Links(firsts.drop("digest"), pairs.selectExpr(*ends, "n_common", "similarity"))
+
+
+def _indexed(docs: DataFrame, scheme: SetScheme) -> tuple[DataFrame, Sized, Sized]:
+    """The documents with the ``first`` key of their set, the distinct sets, and the nodes."""
     texts = docs.select("doc_id", "text")
     summed_up = texts.withColumn("set", _summary(scheme))
     rows = store(summed_up.select(*named(key=KEY, n_bytes="octet_length(text)"), "set.*")).frame
@@ -64,11 +123,7 @@ def group_similar(docs: DataFrame, scheme: SetScheme) -> DataFrame:
     unrepeated = keep_rows(texts, rows.selectExpr("key", "true AS kept"))
     totals = sets.figures["all_bytes"], sets.figures["all_tokens"]
     indexed = index_texts(unrepeated, sets.frame.select("first.key"), scheme, *totals)
-    nodes = store(indexed.withColumn("node", F.monotonically_increasing_id()))
-    leaders = _leaders(nodes, _components(nodes, scheme), sets)
-    return attach(firsts, leaders, "digest", "left").selectExpr(
-        "key", "size", "coalesce(leader, first) AS leader"
-    )
+    return firsts, sets, store(indexed.withColumn("node", F.monotonically_increasing_id()))
 
 
 def _summary(scheme: SetScheme) -> Column:
@@ -95,9 +150,7 @@ def _leaders(nodes: Sized, roots: Sized, sets: Sized) -> Sized:
 
 def _components(nodes: Sized, scheme: SetScheme) -> Sized:
     members = _neighbourhoods(nodes.frame, scheme.threshold)
-    large = store(
-        members.groupBy("anchor").agg(*named(n_blocks="ceil(sum(load))")).where("n_blocks > 1")
-    )
+    large = _large(members)
     # Two seats at random connect a dense cluster across tiles, and the anchor connects a star.
     tiles = """CASE WHEN n_blocks IS NULL THEN array(0L)
         WHEN node = anchor THEN sequence(0L, n_blocks - 1)
@@ -131,6 +184,12 @@ def _neighbourhoods(nodes: DataFrame, threshold: Fraction) -> DataFrame:
     return store(found.select("anchor", "node", "load").distinct()).frame
 
 
+def _large(members: DataFrame) -> Sized:
+    """The ``anchor`` and ``n_blocks`` of each neighbourhood that fills more than one block."""
+    sizes = members.groupBy("anchor").agg(*named(n_blocks="ceil(sum(load))"))
+    return store(sizes.where("n_blocks > 1"))
+
+
 def _seats_for_strays(members: DataFrame, roots: Sized) -> DataFrame:
     """Tiles in which each node outside its neighbourhood's main component meets every other."""
     rooted = attach(members, roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -148,35 +207,47 @@ def _seats_for_strays(members: DataFrame, roots: Sized) -> DataFrame:
             "ceil(total - main.load) AS n_stray",
         )
     )
-    block = "if(root = main, n_stray + pmod(xxhash64(node), n_main), pmod(xxhash64(node), n_stray))"
-    partners = "sequence(0L, n_stray + if(root = main, 0, n_main) - 1)"
-    return (
-        attach(rooted, layouts, "anchor")
-        .selectExpr("*", f"{block} AS block", f"explode({partners}) AS partner")
-        .selectExpr(
-            "anchor", "node", "greatest(block, partner) * n_stray + least(block, partner) AS tile"
-        )
-    )
+    return _crossed(attach(rooted, layouts, "anchor").selectExpr("*", "root = main AS in_main"))
+
+
+def _crossed(layout: DataFrame) -> DataFrame:
+    """Seats at which each of ``n_stray`` blocks meets itself, the others and ``n_main`` more."""
+    block = "if(in_main, n_stray + pmod(xxhash64(node), n_main), pmod(xxhash64(node), n_stray))"
+    partners = "sequence(0L, n_stray + if(in_main, 0, n_main) - 1)"
+    tile = "greatest(block, partner) * n_stray + least(block, partner) AS tile"
+    seats = layout.selectExpr("*", f"{block} AS block", f"explode({partners}) AS partner")
+    return seats.selectExpr("anchor", "node", "block", "partner", tile)
 
 
 def _links(seats: DataFrame, nodes: Sized, scheme: SetScheme) -> DataFrame:
     """Compare the texts of each tile, and link each to the first one of its component there."""
-    threshold = scheme.threshold
 
     def verify(tile: pa.Table) -> pa.Table:
-        sets = [tokens for run in runs(tile["text"]) for tokens in scheme.token_sets(run)]
-        sizes = np.array([len(tokens) for tokens in sets])
-        common = _overlaps(sets, sizes)
-        union = sizes[:, None] + sizes - common
-        first = _first_reached(common * threshold.denominator >= union * threshold.numerator)
+        first = _first_reached(_compared(tile, scheme)[-1])
         ids = tile["node"].to_numpy()
         linked = ids != ids[first]
         return pa.table({"node": ids[linked], "other": ids[first][linked]})
 
+    return _by_tile(seats, nodes, verify, "node bigint, other bigint")
+
+
+def _by_tile(
+    seats: DataFrame, nodes: Sized, verify: Callable[[pa.Table], pa.Table], columns: str
+) -> DataFrame:
     # Dealing out the seats first spreads an anchor's many copies over many tasks.
     seats = store(seats.repartition("node", "tile")).frame
     seated = attach(seats, nodes.select("node", "text"), "node")
-    return seated.groupBy("anchor", "tile").applyInArrow(verify, "node bigint, other bigint")
+    return seated.groupBy("anchor", "tile").applyInArrow(verify, columns)
+
+
+def _compared(tile: pa.Table, scheme: SetScheme) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each two texts of a tile: their common tokens, all their tokens, and if they link."""
+    sets = [tokens for run in runs(tile["text"]) for tokens in scheme.token_sets(run)]
+    sizes = np.array([len(tokens) for tokens in sets])
+    common = _overlaps(sets, sizes)
+    union = sizes[:, None] + sizes - common
+    threshold = scheme.threshold
+    return common, union, common * threshold.denominator >= union * threshold.numerator
 
 
 def _overlaps(sets: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:

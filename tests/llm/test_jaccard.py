@@ -12,7 +12,12 @@ from hypothesis import strategies as st
 from demandlab.llm import queries, queries_sql, set_index, set_join
 from demandlab.llm.components import connect
 from demandlab.llm.fingerprints import SpotSignatures
-from demandlab.llm.jaccard import CombinationPrefixes, drop_near_duplicates, near_duplicates
+from demandlab.llm.jaccard import (
+    CombinationPrefixes,
+    drop_near_duplicates,
+    near_duplicates,
+    shingle_links,
+)
 from demandlab.sources.tables import small_table
 from tests.helpers import assert_same_rows, run_sql
 from tests.llm.corpus import (
@@ -99,6 +104,34 @@ def test_no_link_is_lost_in_groups_of_many_tiles(spark, monkeypatch):
     assert rows_of(found) == expected(texts, 4, Fraction(17, 20))
 
 
+def test_every_link_between_different_texts_is_listed_once_and_counted(spark, monkeypatch):
+    monkeypatch.setattr(set_join, "BLOCK_TEXTS", 4)
+    star, tied = prose(1, 150), prose(2, 24)
+    texts = [altered(star, seed, seed % 4) for seed in range(40)]
+    texts += [" ".join(tied[:n]) for n in (24, 20, 20, 16)] + [None, "", "alone"]
+    sets = [shingles(text, 5) for text in texts]
+    linked = [
+        (one, other, len(a & b), len(a & b) / len(a | b))
+        for (one, a), (other, b) in combinations(enumerate(sets), 2)
+        if links(a, b, Fraction(4, 5))
+    ]
+    firsts = [sets.index(tokens) if tokens else doc_id for doc_id, tokens in enumerate(sets)]
+    found = shingle_links(with_clashes(documents(spark, enumerate(texts))))
+    listed = rows_of(found.pairs, "first.doc_id", "second.doc_id", "n_common", "similarity")
+    assert listed == [pair for pair in linked if set(pair[:2]) <= set(firsts)]
+    assert rows_of(found.members, "key.doc_id", "first.doc_id") == list(enumerate(firsts))
+    counts = [sum(doc_id in pair[:2] for pair in linked) for doc_id in range(len(texts))]
+    assert rows_of(found.counts(), "key.doc_id", "n_links") == list(enumerate(counts))
+
+
+def test_repeated_rows_link_with_each_other_unless_they_are_wordless(spark):
+    rows = [(None, "a b"), (None, "a b"), (1, "A b"), (2, ""), (2, "")]
+    found = shingle_links(documents(spark, rows))
+    wanted = [(None, 2), (None, 2), (1, 2), (2, 0), (2, 0)]
+    assert rows_of(found.counts(), "key.doc_id", "n_links") == wanted
+    assert rows_of(found.pairs) == rows_of(shingle_links(documents(spark, [])).counts()) == []
+
+
 def test_ties_link_and_short_empty_and_long_texts_follow_the_rules(spark):
     words, long = prose(4, 24), prose(5, 300_000)
     texts = [" ".join(words[:n]) for n in (24, 20, 16)]
