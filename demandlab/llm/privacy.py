@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from demandlab.functions.sql import literal, named
 from demandlab.llm.frames import KEY, TEXT, attach, store
-from demandlab.llm.spans import Rule, excerpt, find_spans, paged, rewrite
+from demandlab.llm.spans import Rule, excerpt, find_spans, has_match, paged, rewrite
 from demandlab.operators.joins import Sized
 
 _LETTER = r"[\p{L}\p{M}\p{N}]"
@@ -91,12 +91,14 @@ def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     without an entity, null and empty ones included, have no spans. Rows that agree in id and
     text all count, and are reported once. A disclosure equal to a threshold reaches it.
     """
+    # The other texts only add to the counts, and are never joined or shuffled.
+    suspects = store(docs.select("doc_id", "text").where(has_match(policy.rules))).frame
     mentions = store(
-        find_spans(docs, policy.rules).selectExpr(
+        find_spans(suspects, policy.rules).selectExpr(
             "key", "kind", "start", "end", "copies", f"{_entity_digest()} AS entity"
         )
     ).frame
-    nearby = store(_terms_nearby(docs, mentions, policy.reach)).frame
+    nearby = store(_terms_nearby(suspects, mentions, policy.reach)).frame
     disclosures = _disclosures(docs, mentions, nearby, policy.min_texts)
     too_high = store(disclosures.where(f"disclosure >= {literal(float(policy.generalise_at))}"))
     telling = store(
@@ -105,7 +107,7 @@ def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
         .agg(F.max("disclosure").alias("disclosure"))
     )
     removed = f"disclosure >= {literal(float(policy.remove_at))}"
-    terms = _occurrences(docs, telling).selectExpr(
+    terms = _occurrences(suspects, telling).selectExpr(
         "key",
         f"if({removed}, 'removed', 'generalised') AS kind",
         "start",
@@ -194,7 +196,7 @@ def _disclosures(
         .selectExpr("pair", "pair.*", "n_both")
     ).frame
     entities = store(holders.groupBy("entity").agg(F.sum("copies").alias("n_entity")))
-    terms = _document_counts(docs, store(together.select("term").distinct()))
+    terms = _document_counts(docs, together.select("term").distinct())
     information = f"ln({docs.count()} / n_entity)"
     # An entity that every document holds carries no information to disclose.
     disclosure = f"coalesce(1 + try_divide(ln(n_both / n_term), {information}), 0) AS disclosure"
@@ -202,9 +204,10 @@ def _disclosures(
     return counted.selectExpr("pair", disclosure)
 
 
-def _document_counts(docs: DataFrame, wanted: Sized) -> Sized:
+def _document_counts(docs: DataFrame, wanted: DataFrame) -> Sized:
     """In how many of all documents each wanted ``term`` occurs, anywhere in the text."""
     words = f"regexp_extract_all({TEXT}, {literal(_TERM)}, 0)"
     terms = f"explode(array_distinct(transform({words}, word -> {_term_hash('word')}))) AS term"
-    occurring = attach(docs.selectExpr(terms).groupBy("term").count(), wanted, "term")
-    return store(occurring.withColumnRenamed("count", "n_term"))
+    counts = docs.selectExpr(terms).groupBy("term").agg(*named(n_term="count(*)"))
+    # Both sides have one row per term, so no pass over the texts need look for hot ones.
+    return store(counts.join(wanted, "term"))

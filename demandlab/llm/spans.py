@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandlab.functions.sql import array, literal, pick
+from demandlab.functions.sql import any_of, array, literal, pick
 from demandlab.llm.frames import KEY, TEXT, attach, let, store, unwrap, wrap
 
 # Reaching a position in UTF-8 means walking there, so long texts are cut into pages first.
@@ -30,6 +30,13 @@ class Rule(NamedTuple):
     hint: str | None = None
 
 
+def has_match(rules: Sequence[Rule]) -> str:
+    """A condition on ``text`` that holds wherever one of the rules finds a span."""
+    return any_of(
+        f"({rule.hint or 'true'}) AND text RLIKE {literal(rule.pattern)}" for rule in rules
+    )
+
+
 def _matches(text: str, pattern: str) -> str:
     """Each ``match`` of a pattern, with the ``stride`` from the end of the last to its own."""
     found = f"regexp_extract_all({text}, {literal(pattern)}, 0)"
