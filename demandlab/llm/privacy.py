@@ -1,9 +1,9 @@
-"""Finding personal data, and the words nearby that would give it away once it is gone.
+"""Finding personal data, and the words that would give it away once it is gone.
 
 A protected entity c carries log(N / n(c)) of information, where n counts documents. A term t
 reveals log(N n(c, t) / (n(c) n(t))) of it: their pointwise mutual information, where n(c, t)
-counts the documents in which t stands near c. The ratio of the two is the term's disclosure; at
-1, the term occurs nowhere but beside c. (Sánchez and Batet, "C-sanitized: A Privacy Model for
+counts the documents that hold both, however far apart. The ratio of the two is the term's
+disclosure; at 1, it never occurs without c. (Sánchez and Batet, "C-sanitized: A Privacy Model for
 Document Redaction and Sanitization", 2016.)
 
 All counts cover the whole corpus, and only built-in functions are used.
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from demandlab.functions.sql import literal, named
 from demandlab.llm.frames import KEY, TEXT, attach, store
-from demandlab.llm.spans import Rule, excerpt, find_spans, has_match, paged, rewrite
+from demandlab.llm.spans import Rule, find_spans, has_match, rewrite
 from demandlab.operators.joins import Sized
 
 _LETTER = r"[\p{L}\p{M}\p{N}]"
@@ -64,14 +64,13 @@ KINDS = (*(rule.kind for rule in BASE_RULES), "name", "generalised", "removed")
 class Policy:
     """What to protect besides e-mail and IP addresses and card and phone numbers, and how well.
 
-    ``names`` are protected wherever they stand as whole words, in any case. A term is near an
-    entity within ``reach`` code points. It is generalised from a disclosure of ``generalise_at``
-    and removed from one of ``remove_at``, if ``min_texts`` different texts show it near that
-    entity: in a single text, every rare word would seem to disclose everything.
+    ``names`` are protected wherever they stand as whole words, in any case. A term is generalised
+    from a disclosure of ``generalise_at`` and removed from one of ``remove_at``, if ``min_texts``
+    different texts hold it with that entity: in a single text, every rare word would seem to
+    disclose everything.
     """
 
     names: tuple[str, ...] = ()
-    reach: int = 100
     min_texts: int = 2
     generalise_at: float = 0.9
     remove_at: float = 0.99
@@ -98,11 +97,12 @@ def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
             "key", "kind", "start", "end", "copies", f"{_entity_digest()} AS entity"
         )
     ).frame
-    nearby = store(_terms_nearby(suspects, mentions, policy.reach)).frame
-    disclosures = _disclosures(docs, mentions, nearby, policy.min_texts)
-    too_high = store(disclosures.where(f"disclosure >= {literal(float(policy.generalise_at))}"))
+    n_docs, threshold = docs.count(), literal(float(policy.generalise_at))
+    pairs = store(_candidate_pairs(docs, suspects, mentions, n_docs, threshold)).frame
+    disclosures = _disclosures(pairs, n_docs, policy.min_texts)
+    too_high = store(disclosures.where(f"disclosure >= {threshold}"))
     telling = store(
-        attach(nearby, too_high, "pair")
+        attach(pairs, too_high, "pair")
         .groupBy(*named(use="struct(key, pair.term)"))
         .agg(F.max("disclosure").alias("disclosure"))
     )
@@ -118,7 +118,7 @@ def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     entities = mentions.selectExpr(
         "key", "kind", "start", "end", "1D AS disclosure", "'[' || upper(kind) || ']' AS substitute"
     )
-    return entities.unionByName(terms)
+    return _with_uncovered(entities, terms)
 
 
 def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -135,37 +135,35 @@ def _entity_digest() -> str:
     return f"unhex(left(sha2(kind || ':' || {plain}, 256), 32))"
 
 
-def _terms_nearby(docs: DataFrame, mentions: DataFrame, reach: int) -> DataFrame:
-    """Per document, each distinct ``pair`` of a mentioned entity and a whole term within reach.
+def _entities_held(mentions: DataFrame) -> Sized:
+    """Each document's ``entities``, as a hash of all their ``holders`` and a count of those.
 
-    A stretch of text ends at the neighbouring mention. So no term belongs to an entity, and a
-    document yields at most two pairs per word, however many entities it holds.
+    Entities that the same documents hold score alike with every term, so they are listed as one.
+    A directory of addresses found nowhere else thus costs no more than a single address.
     """
-    order = "PARTITION BY key ORDER BY start, end, kind"
-    last_end = f"max(end) OVER ({order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    # One code point more than the reach is read, and a term that gets so far is left out.
-    low = f"greatest(start - {reach + 1}, {last_end}, 0) AS low"
-    high = f"least(end + {reach + 1}, lead(start) OVER ({order})) AS high"
-    stretches = store(
-        mentions.selectExpr("*", low, high)
-        .groupBy("key")
-        .agg(F.expr("collect_list(struct(entity, low, start, end, high)) AS stretches"))
-    )
-    sides = f"{excerpt('at.low', 'at.start')} AS before, {excerpt('at.end', 'at.high')} AS after"
-    read = paged("text", f"transform(stretches, at -> struct(at.entity AS entity, {sides}))")
+    held = mentions.select("key", "copies", "entity").distinct()
+    figures = named(holders="bit_xor(xxhash64(key))", n_entity="sum(copies)")
+    counted = attach(held, store(held.groupBy("entity").agg(*figures)), "entity")
+    listed = named(entities="collect_set(struct(holders, n_entity))")
+    return store(counted.groupBy("key").agg(*listed))
+
 
-    def within_reach(side: str, outermost: str) -> str:
-        trimmed = f"regexp_replace({side}, {literal(outermost)}, '')"
-        return f"if(length({side}) > {reach}, {trimmed}, {side})"
+def _candidate_pairs(
+    docs: DataFrame, suspects: DataFrame, mentions: DataFrame, n_docs: int, threshold: str
+) -> DataFrame:
+    """Per row, each ``pair`` of an entity and a term of the whole text that may be telling.
 
-    before, after = within_reach("before", rf"\A{_TERM}"), within_reach("after", rf"{_TERM}\z")
-    terms = f"explode(regexp_extract_all({before} || ' ' || {after}, {literal(_TERM)}, 0)) AS term"
+    The two share no more documents than there are suspects with either. A pair that misses the
+    ``threshold`` even then is never formed, which changes no result.
+    """
+    uses = suspects.selectExpr(f"{KEY} AS key", "text").selectExpr("key", _distinct_terms())
+    counted = attach(uses, _document_counts(docs, uses), "term")
+    at_most = _disclosure("least(held.n_entity, n_suspects)", "held.n_entity", n_docs)
+    possible = f"explode(filter(entities, held -> {at_most} >= {threshold})) AS entity"
     return (
-        attach(docs.selectExpr(f"{KEY} AS key", "text"), stretches, "key")
-        .selectExpr("key", f"inline({read})")
-        .selectExpr("key", "entity", terms)
-        .selectExpr("key", f"struct(entity, {_term_hash('term')} AS term) AS pair")
-        .distinct()
+        attach(counted, _entities_held(mentions), "key")
+        .selectExpr("key", "term", "n_term", possible)
+        .selectExpr("key", "struct(entity.holders, term) AS pair", "entity.n_entity", "n_term")
     )
 
 
@@ -178,36 +176,45 @@ def _occurrences(docs: DataFrame, telling: Sized) -> DataFrame:
     return attach(words.selectExpr("key", "start", "end", "match", use), telling, "use")
 
 
+def _with_uncovered(entities: DataFrame, terms: DataFrame) -> DataFrame:
+    """The spans of the entities, and of those terms that are not merely a part of one."""
+    spans = entities.selectExpr("*", "true AS is_entity").unionByName(
+        terms.selectExpr("*", "false AS is_entity")
+    )
+    covered = "max(if(is_entity, end, 0)) OVER (PARTITION BY key ORDER BY start) AS covered"
+    shown = spans.selectExpr("*", covered).where("is_entity OR end > covered")
+    return shown.select(entities.columns)
+
+
 def _term_hash(term: str) -> str:
     return f"xxhash64(lower({term}))"
 
 
-def _disclosures(
-    docs: DataFrame, mentions: DataFrame, nearby: DataFrame, min_texts: int
-) -> DataFrame:
+def _distinct_terms() -> str:
+    """A generator of each ``term`` of a whole text, once."""
+    words = f"regexp_extract_all({TEXT}, {literal(_TERM)}, 0)"
+    return f"explode(array_distinct(transform({words}, word -> {_term_hash('word')}))) AS term"
+
+
+def _disclosure(n_both: str, n_entity: str, n_docs: int) -> str:
+    """The share of an entity's information that a term found in ``n_term`` documents reveals."""
+    # An entity that every document holds carries no information to disclose.
+    return f"coalesce(1 + try_divide(ln({n_both} / n_term), ln({n_docs} / {n_entity})), 0)"
+
+
+def _disclosures(pairs: DataFrame, n_docs: int, min_texts: int) -> DataFrame:
     """The ``disclosure`` of each ``pair`` of entity and term that enough texts show."""
-    holders = mentions.select("key", "copies", "entity").distinct()
-    together = store(
-        nearby.selectExpr("key", "pair", "pair.entity")
-        .join(holders, ["key", "entity"])
-        .groupBy("pair")
-        .agg(*named(n_both="sum(copies)", n_texts="count(DISTINCT key.text_hash)"))
+    return (
+        pairs.groupBy("pair", "n_entity", "n_term")
+        .agg(*named(n_both="count(*)", n_texts="count(DISTINCT key.text_hash)"))
         .where(f"n_texts >= {min_texts}")
-        .selectExpr("pair", "pair.*", "n_both")
-    ).frame
-    entities = store(holders.groupBy("entity").agg(F.sum("copies").alias("n_entity")))
-    terms = _document_counts(docs, together.select("term").distinct())
-    information = f"ln({docs.count()} / n_entity)"
-    # An entity that every document holds carries no information to disclose.
-    disclosure = f"coalesce(1 + try_divide(ln(n_both / n_term), {information}), 0) AS disclosure"
-    counted = attach(attach(together, entities, "entity"), terms, "term")
-    return counted.selectExpr("pair", disclosure)
+        .selectExpr("pair", f"{_disclosure('n_both', 'n_entity', n_docs)} AS disclosure")
+    )
 
 
-def _document_counts(docs: DataFrame, wanted: DataFrame) -> Sized:
-    """In how many of all documents each wanted ``term`` occurs, anywhere in the text."""
-    words = f"regexp_extract_all({TEXT}, {literal(_TERM)}, 0)"
-    terms = f"explode(array_distinct(transform({words}, word -> {_term_hash('word')}))) AS term"
-    counts = docs.selectExpr(terms).groupBy("term").agg(*named(n_term="count(*)"))
+def _document_counts(docs: DataFrame, uses: DataFrame) -> Sized:
+    """For each ``term`` that the suspects use, how many of them and of all documents hold it."""
+    wanted = uses.groupBy("term").agg(*named(n_suspects="count(*)"))
+    counts = docs.selectExpr(_distinct_terms()).groupBy("term").agg(*named(n_term="count(*)"))
     # Both sides have one row per term, so no pass over the texts need look for hot ones.
     return store(counts.join(wanted, "term"))

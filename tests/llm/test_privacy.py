@@ -102,6 +102,52 @@ def test_terms_are_treated_by_how_much_they_disclose(spark):
     ]
 
 
+def test_a_term_discloses_from_anywhere_in_its_document(spark):
+    far = "and " * 60
+    letters = [f"Quillon {far} 10.0.0.{n} kim@example.com" for n in range(3)]
+    others = [f"and 10.0.0.{n % 3}" for n in range(60)]
+    found = rows_of(sanitise(documents(spark, enumerate(letters + others))), "doc_id", "text")
+    assert [text for _, text in found] == [f" {far} [IP] [EMAIL]"] * 3 + ["and [IP]"] * 60
+
+
+def term_spans(texts: list[str]) -> list[tuple]:
+    """The spans of telling terms, from scoring every entity with every term of its text."""
+    terms = [set(re.findall(r"\w+", text)) for text in texts]
+    entities = [{text[start:end] for _, start, end in base_spans(text)} for text in texts]
+    found = []
+    for doc_id, text in enumerate(texts):
+        for word in re.finditer(r"\w+", text):
+            if any(start <= word.start() < end for _, start, end in base_spans(text)):
+                continue
+            scores = []
+            for entity in entities[doc_id]:
+                holders = {n for n, held in enumerate(entities) if entity in held}
+                users = {n for n, used in enumerate(terms) if word[0] in used}
+                rarity, both = len(texts) / len(holders), holders & users
+                if len({texts[n] for n in both}) > 1:
+                    scores.append(math.log(rarity * len(both) / len(users), rarity))
+            if (score := max(scores, default=0)) >= 0.9:
+                kind = "removed" if score >= 0.99 else "generalised"
+                found.append((doc_id, *word.span(), kind, pytest.approx(score)))
+    return found
+
+
+def test_telling_terms_are_those_that_scoring_all_pairs_gives(spark):
+    draw, texts = random.Random(0), []
+    for _ in range(300):
+        people = draw.sample(range(40), draw.choice([0, 0, 0, 0, 1, 3]))
+        words = [f"p{n}@example.com 10.0.0.{n}" for n in people]
+        words += [f"{part}{n}" for n in people for part in "pqr" if draw.random() < 0.7]
+        words += [f"r{draw.randrange(200)}", f"w{draw.randrange(400)}", "-" * 120]
+        texts.append(" ".join(draw.sample(words, len(words))))
+    texts += texts[:30]
+    wanted = term_spans(texts)
+    assert {span[3] for span in wanted} == {"generalised", "removed"}
+    found = find_personal_data(documents(spark, enumerate(texts)))
+    terms = found.where("kind IN ('generalised', 'removed')")
+    assert rows_of(terms, "key.doc_id", "start", "end", "kind", "disclosure") == wanted
+
+
 def test_listed_names_and_odd_rows(spark):
     text = "😀" * 2000 + " Call ZOË (Ames) on +1 555 010 0199, not Zoëlle."
     plain = [(2, None, None), (3, ""), (1, "nothing")]
