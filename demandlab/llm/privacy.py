@@ -3,8 +3,8 @@
 A protected entity c carries log(N / n(c)) of information, where n counts documents. A term t
 reveals log(N n(c, t) / (n(c) n(t))) of it: their pointwise mutual information, where n(c, t)
 counts the documents that hold both, however far apart. The ratio of the two is the term's
-disclosure; at 1, it never occurs without c. (Sánchez and Batet, "C-sanitized: A Privacy Model for
-Document Redaction and Sanitization", 2016.)
+disclosure; at 1, the term never occurs without c. (Sánchez and Batet, "C-sanitized: A Privacy
+Model for Document Redaction and Sanitization", 2016.)
 
 All counts cover the whole corpus, and only built-in functions are used.
 """
@@ -13,10 +13,9 @@ import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from demandlab.functions.sql import literal, named
-from demandlab.llm.frames import KEY, TEXT, attach, store
+from demandlab.llm.frames import KEY, TEXT, attach, let, store
 from demandlab.llm.spans import Rule, find_spans, has_match, rewrite
 from demandlab.operators.joins import Sized
 
@@ -65,9 +64,9 @@ class Policy:
     """What to protect besides e-mail and IP addresses and card and phone numbers, and how well.
 
     ``names`` are protected wherever they stand as whole words, in any case. A term is generalised
-    from a disclosure of ``generalise_at`` and removed from one of ``remove_at``, if ``min_texts``
-    different texts hold it with that entity: in a single text, every rare word would seem to
-    disclose everything.
+    from a disclosure of ``generalise_at``. It is removed from one of ``remove_at``, if
+    ``min_texts`` different texts hold it with that entity. In fewer texts a rare word may stand
+    with an entity by chance, so it is only generalised: hidden, but with its place and class kept.
     """
 
     names: tuple[str, ...] = ()
@@ -99,21 +98,22 @@ def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     ).frame
     n_docs, threshold = docs.count(), literal(float(policy.generalise_at))
     pairs = store(_candidate_pairs(docs, suspects, mentions, n_docs, threshold)).frame
-    disclosures = _disclosures(pairs, n_docs, policy.min_texts)
-    too_high = store(disclosures.where(f"disclosure >= {threshold}"))
+    too_high = store(_disclosures(pairs, n_docs).where(f"disclosure >= {threshold}"))
+    removed = f"disclosure >= {literal(float(policy.remove_at))} AND n_texts >= {policy.min_texts}"
     telling = store(
         attach(pairs, too_high, "pair")
-        .groupBy(*named(use="struct(key, pair.term)"))
-        .agg(F.max("disclosure").alias("disclosure"))
+        .groupBy("key", "pair.term")
+        .agg(*named(disclosure="max(disclosure)", removed=f"bool_or({removed})"))
+        .groupBy("key")
+        .agg(*named(terms="sort_array(collect_list(struct(term, disclosure, removed)))"))
     )
-    removed = f"disclosure >= {literal(float(policy.remove_at))}"
     terms = _occurrences(suspects, telling).selectExpr(
         "key",
-        f"if({removed}, 'removed', 'generalised') AS kind",
+        "if(removed, 'removed', 'generalised') AS kind",
         "start",
         "end",
         "disclosure",
-        f"if({removed}, '', {_WORD_CLASS}) AS substitute",
+        f"if(removed, '', {_WORD_CLASS}) AS substitute",
     )
     entities = mentions.selectExpr(
         "key", "kind", "start", "end", "1D AS disclosure", "'[' || upper(kind) || ']' AS substitute"
@@ -145,7 +145,7 @@ def _entities_held(mentions: DataFrame) -> Sized:
     figures = named(holders="bit_xor(xxhash64(key))", n_entity="sum(copies)")
     counted = attach(held, store(held.groupBy("entity").agg(*figures)), "entity")
     listed = named(entities="collect_set(struct(holders, n_entity))")
-    return store(counted.groupBy("key").agg(*listed))
+    return store(counted.groupBy("key").agg(*listed), most="max(array_max(entities.n_entity))")
 
 
 def _candidate_pairs(
@@ -157,23 +157,52 @@ def _candidate_pairs(
     ``threshold`` even then is never formed, which changes no result.
     """
     uses = suspects.selectExpr(f"{KEY} AS key", "text").selectExpr("key", _distinct_terms())
-    counted = attach(uses, _document_counts(docs, uses), "term")
-    at_most = _disclosure("least(held.n_entity, n_suspects)", "held.n_entity", n_docs)
-    possible = f"explode(filter(entities, held -> {at_most} >= {threshold})) AS entity"
+    entities = _entities_held(mentions)
+
+    def may_tell(n_entity: str) -> str:
+        return f"{_disclosure(f'least({n_entity}, n_suspects)', n_entity, n_docs)} >= {threshold}"
+
+    # A term's bound is highest with an entity whose count is as close to its own as any can be.
+    closest = f"least({min(entities.figures['most'] or 1, n_docs - 1)}L, n_suspects)"
+    terms = store(_document_counts(docs, uses).where(may_tell(closest)))
+    possible = f"explode(filter(entities, held -> {may_tell('held.n_entity')})) AS entity"
     return (
-        attach(counted, _entities_held(mentions), "key")
+        attach(attach(uses, terms, "term"), entities, "key")
         .selectExpr("key", "term", "n_term", possible)
         .selectExpr("key", "struct(entity.holders, term) AS pair", "entity.n_entity", "n_term")
     )
 
 
 def _occurrences(docs: DataFrame, telling: Sized) -> DataFrame:
-    """The span of each telling term wherever its document has it, near the entity or not."""
-    affected = store(telling.frame.select("use.key").distinct())
-    texts = attach(docs.selectExpr(f"{KEY} AS key", "doc_id", "text"), affected, "key", "semi")
-    words = find_spans(texts, [Rule("term", _TERM, hint="true")])
-    use = f"struct(key, {_term_hash('match')} AS term) AS use"
-    return attach(words.selectExpr("key", "start", "end", "match", use), telling, "use")
+    """The span of each of a document's telling ``terms``, wherever its text has it.
+
+    The other words only add to the ``stride`` from one hit to the next, and are never shuffled.
+    """
+    looked_up = f"transform(words, (word, n) -> struct(n AS n, {_look_up('word')} AS entry))"
+    passed = "sequence(coalesce(get(hits, i - 1).n + 1, 0), hit.n)"
+    stride = f"aggregate({passed}, 0L, (total, n) -> total + length(gaps[n]) + length(words[n]))"
+    hit = f"struct(hit.n AS n, hit.entry AS entry, words[hit.n] AS match, {stride} AS stride)"
+    found = f"transform(hits, (hit, i) -> {hit})"
+    found = let("hits", f"filter({looked_up}, hit -> hit.entry IS NOT NULL)", found)
+    found = let("gaps", f"split(text, {literal(_TERM)})", found)
+    found = let("words", f"regexp_extract_all(text, {literal(_TERM)}, 0)", found)
+    return (
+        attach(docs.selectExpr(f"{KEY} AS key", "text"), telling, "key")
+        .selectExpr("key", f"inline({found})")
+        .repartition("key")
+        .distinct()
+        .selectExpr("*", "sum(stride) OVER (PARTITION BY key ORDER BY n) AS end")
+        .selectExpr("key", "end - length(match) AS start", "end", "match", "entry.*")
+    )
+
+
+def _look_up(word: str) -> str:
+    """A word's entry in the sorted ``terms`` or null, by bisection, as Spark scans its maps."""
+    ahead = "place + shiftleft(1, bit)"
+    step = f"(place, bit) -> if(get(terms, {ahead}).term <= sought, {ahead}, place)"
+    entry = "place -> if(terms[place].term = sought, terms[place], NULL)"
+    search = f"aggregate(sequence(int(log2(size(terms))), 0), 0, {step}, {entry})"
+    return let("sought", _term_hash(word), search)
 
 
 def _with_uncovered(entities: DataFrame, terms: DataFrame) -> DataFrame:
@@ -202,19 +231,18 @@ def _disclosure(n_both: str, n_entity: str, n_docs: int) -> str:
     return f"coalesce(1 + try_divide(ln({n_both} / n_term), ln({n_docs} / {n_entity})), 0)"
 
 
-def _disclosures(pairs: DataFrame, n_docs: int, min_texts: int) -> DataFrame:
-    """The ``disclosure`` of each ``pair`` of entity and term that enough texts show."""
+def _disclosures(pairs: DataFrame, n_docs: int) -> DataFrame:
+    """The ``disclosure`` of each ``pair`` of entity and term, and how many texts show it."""
     return (
         pairs.groupBy("pair", "n_entity", "n_term")
         .agg(*named(n_both="count(*)", n_texts="count(DISTINCT key.text_hash)"))
-        .where(f"n_texts >= {min_texts}")
-        .selectExpr("pair", f"{_disclosure('n_both', 'n_entity', n_docs)} AS disclosure")
+        .selectExpr("pair", "n_texts", f"{_disclosure('n_both', 'n_entity', n_docs)} AS disclosure")
     )
 
 
-def _document_counts(docs: DataFrame, uses: DataFrame) -> Sized:
+def _document_counts(docs: DataFrame, uses: DataFrame) -> DataFrame:
     """For each ``term`` that the suspects use, how many of them and of all documents hold it."""
     wanted = uses.groupBy("term").agg(*named(n_suspects="count(*)"))
     counts = docs.selectExpr(_distinct_terms()).groupBy("term").agg(*named(n_term="count(*)"))
     # Both sides have one row per term, so no pass over the texts need look for hot ones.
-    return store(counts.join(wanted, "term"))
+    return counts.join(wanted, "term")

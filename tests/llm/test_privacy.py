@@ -69,7 +69,8 @@ def test_long_runs_neither_overflow_nor_stall(spark):
     texts = ["1 " * n, "a" * n + "@", "a@b" + ".c" * n, "1" * n + ".1", "+1" + " " * n]
     texts.append(" ".join(f"user{number}@example.com says" for number in range(10_000)))
     found = find_personal_data(documents(spark, enumerate(texts))).groupBy("key.doc_id", "kind")
-    assert rows_of(found.count()) == [(2, "email", 1), (5, "email", 10_000)]
+    wanted = [(2, "email", 1), (5, "email", 10_000), (5, "generalised", 10_000)]
+    assert rows_of(found.count()) == wanted
 
 
 @pytest.mark.usefixtures("nothing_fits_a_broadcast")
@@ -88,16 +89,20 @@ def test_terms_are_treated_by_how_much_they_disclose(spark):
     found = find_personal_data(docs).where("key.doc_id = 0")
     partly = math.log(100 * 3 / (3 * 4)) / math.log(100 / 3)
     assert rows_of(found, "start", "end", "kind", "disclosure") == [
+        (0, 5, "generalised", 1),
+        (6, 8, "generalised", 1),
         (13, 19, "removed", 1),
+        (20, 22, "generalised", 1),
         (23, 30, "generalised", pytest.approx(partly)),
         (32, 47, "email", 1),
+        (48, 53, "generalised", 1),
     ]
     assert [text for _, text in rows_of(sanitise(docs), "doc_id", "text")] == [
-        "Write to the  of [NAME]: [EMAIL] today",
-        "the  in [WORD] is [EMAIL]",
-        f" from [NAME], [EMAIL] {far} ",
+        "[NAME] [WORD] the  [WORD] [NAME]: [EMAIL] [WORD]",
+        "the  [WORD] [WORD] [WORD] [EMAIL]",
+        f" [WORD] [NAME], [EMAIL] {far} ",
         texts[3],
-        *["a lone zither and [EMAIL]"] * 2,
+        *["a [WORD] [WORD] and [EMAIL]"] * 2,
         *texts[6:],
     ]
 
@@ -110,6 +115,12 @@ def test_a_term_discloses_from_anywhere_in_its_document(spark):
     assert [text for _, text in found] == [f" {far} [IP] [EMAIL]"] * 3 + ["and [IP]"] * 60
 
 
+def test_a_name_found_only_with_a_once_mentioned_address_is_generalised(spark):
+    texts = ["ask Quillon at kim@example.com", *["ask at the desk"] * 9]
+    found = rows_of(sanitise(documents(spark, enumerate(texts))), "doc_id", "text")
+    assert [text for _, text in found] == ["ask [NAME] at [EMAIL]", *texts[1:]]
+
+
 def term_spans(texts: list[str]) -> list[tuple]:
     """The spans of telling terms, from scoring every entity with every term of its text."""
     terms = [set(re.findall(r"\w+", text)) for text in texts]
@@ -124,10 +135,10 @@ def term_spans(texts: list[str]) -> list[tuple]:
                 holders = {n for n, held in enumerate(entities) if entity in held}
                 users = {n for n, used in enumerate(terms) if word[0] in used}
                 rarity, both = len(texts) / len(holders), holders & users
-                if len({texts[n] for n in both}) > 1:
-                    scores.append(math.log(rarity * len(both) / len(users), rarity))
-            if (score := max(scores, default=0)) >= 0.9:
-                kind = "removed" if score >= 0.99 else "generalised"
+                score = math.log(rarity * len(both) / len(users), rarity)
+                scores.append((score, len({texts[n] for n in both})))
+            if (score := max(scores, default=[0])[0]) >= 0.9:
+                kind = "removed" if any(s >= 0.99 and n > 1 for s, n in scores) else "generalised"
                 found.append((doc_id, *word.span(), kind, pytest.approx(score)))
     return found
 
@@ -152,7 +163,10 @@ def test_listed_names_and_odd_rows(spark):
     text = "😀" * 2000 + " Call ZOË (Ames) on +1 555 010 0199, not Zoëlle."
     plain = [(2, None, None), (3, ""), (1, "nothing")]
     docs = with_clashes(documents(spark, [(None, text), (1, text), (1, text), *plain]))
-    hidden = "😀" * 2000 + " Call [NAME] on [PHONE], not Zoëlle."
+    hidden = "😀" * 2000 + " [NAME] [NAME] [WORD] [PHONE], [WORD] [NAME]."
     wanted = with_clashes(documents(spark, [(None, hidden), (1, hidden), (1, hidden), *plain]))
-    assert rows_of(sanitise(docs, Policy(names=("Zoë", "Zoë (Ames)")))) == rows_of(wanted)
+    policy = Policy(names=("Zoë", "Zoë (Ames)"))
+    assert rows_of(sanitise(docs, policy)) == rows_of(wanted)
+    listed = find_personal_data(docs, policy).where("kind = 'name'")
+    assert rows_of(listed, "key.doc_id", "start", "end") == [(None, 2006, 2016), (1, 2006, 2016)]
     assert rows_of(sanitise(docs.limit(0))) == []
