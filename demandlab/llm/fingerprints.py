@@ -10,7 +10,6 @@ from bisect import bisect_right
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +41,8 @@ FILLERS = """
 class SpotSignatures:
     """Chains of ``chain_length`` content words, each ``distance`` such words after the last.
 
+    A stretch without such a signature adds a chain from each of its words, if it has at least
+    ``long_stretch`` words or more than half of its text's. Shorter ones are taken for menus.
     Two texts match from a Jaccard ``similarity`` of their signatures. This is a ``SetScheme``.
     """
 
@@ -50,6 +51,7 @@ class SpotSignatures:
     similarity: float = 0.8
     anchors: str = ANCHORS
     fillers: str = FILLERS
+    long_stretch: int = 50
 
     def __post_init__(self):
         if min(self.chain_length, self.distance) < 1:
@@ -59,8 +61,7 @@ class SpotSignatures:
         """A text's distinct signatures in ascending order, eight bytes each.
 
         Equal texts have equal fingerprints. Case in A to Z and ASCII punctuation are ignored.
-        A text in which no anchor precedes a content word takes a chain from every word
-        instead. A null or wordless text has the empty fingerprint.
+        A null or wordless text has the empty fingerprint.
         """
 
         @F.arrow_udf("binary")
@@ -100,12 +101,21 @@ class SpotSignatures:
         chains = content.chains(self.chain_length, self.distance)
         signatures = mix(words.hashes[spots] + chains[first_link])
 
-        sets = [as_set(signatures[a:b]) for a, b in pairwise(spots.searchsorted(words.offsets))]
-        for number, (start, end) in enumerate(pairwise(words.offsets)):
-            if not len(sets[number]):
-                alone = Words(words.hashes[start:end], np.array([0, end - start]))
-                sets[number] = as_set(alone.chains(self.chain_length + 1))
-        return sets
+        places, plain = self._stretch_chains(words, spots)
+        anchored = np.split(signatures, spots.searchsorted(words.offsets))[1:-1]
+        unanchored = np.split(plain, places.searchsorted(words.offsets))[1:-1]
+        return [as_set(np.concatenate(both)) for both in zip(anchored, unanchored, strict=True)]
+
+    def _stretch_chains(self, words: Words, spots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place and chain of each word in a long stretch; chains end with their stretch."""
+        edges = as_set(np.concatenate([words.offsets, spots, spots + 1]))
+        starts, lengths = edges[:-1], np.diff(edges)
+        text_lengths = np.diff(words.offsets)[words.offsets.searchsorted(starts, "right") - 1]
+        is_long = (lengths >= self.long_stretch) | (2 * lengths > text_lengths)
+        is_long[starts.searchsorted(spots)] = False
+        places = np.flatnonzero(np.repeat(is_long, lengths))
+        stretches = Words(words.hashes[places], np.append(0, np.cumsum(lengths[is_long])))
+        return places, stretches.chains(self.chain_length + 1)
 
     def index_keys(self, shared: np.ndarray, counts: np.ndarray, size: int) -> Postings:
         """The rarest signatures, in each length partition where a shorter partner can be.

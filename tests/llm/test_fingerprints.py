@@ -3,6 +3,7 @@
 import re
 import string
 from fractions import Fraction
+from itertools import pairwise
 
 import pytest
 from hypothesis import given, settings
@@ -21,13 +22,18 @@ STORY = "The ferry left a quiet harbour, and the crew was glad of an early start
 
 def signatures(text: str | None, length: int = 2, distance: int = 1) -> set[tuple]:
     words = re.sub(f"[{re.escape(string.punctuation)}]", " ", text or "").encode().lower().split()
-    found, content = set(), []
-    for word in reversed(words):
+    found, content, spots = set(), [], []
+    for at, word in reversed(list(enumerate(words))):
         if word not in COMMON_WORDS:
             content = [word, *content[: length * distance]]
         elif word in ANCHOR_WORDS and (chain := content[distance - 1 :: distance][:length]):
             found.add(("spot", word, *chain))
-    return found or {tuple(words[at : at + length + 1]) for at in range(len(words))}
+            spots.append(at)
+    for after, before in pairwise([len(words), *spots, -1]):
+        stretch = words[before + 1 : after]
+        if len(stretch) >= 50 or 2 * len(stretch) > len(words):
+            found |= {tuple(stretch[at : at + length + 1]) for at in range(len(stretch))}
+    return found
 
 
 def compare(spark, pairs: list[tuple], at_least: float = 0.0) -> list[float]:
@@ -65,6 +71,19 @@ def test_empty_anchorless_and_long_texts(spark):
     assert compare(spark, []) == []
 
 
+def test_one_anchor_does_not_replace_the_fingerprint_of_a_text_without_any(spark):
+    one, other = (" ".join(prose(seed, 200)) for seed in (1, 2))
+    line = " the small print"
+    pairs = [(one, one + line), (one + line, other + line), ("w x y z", "w x y z" + line)]
+    assert compare(spark, pairs) == pytest.approx([200 / 201, 1 / 401, 4 / 5])
+
+
+def test_a_long_stretch_counts_beside_the_signatures_of_longer_prose():
+    texts = [" ".join([*prose(1, n_words), *[STORY] * 9]).encode() for n_words in (0, 49, 50)]
+    alone, short, long = (set(tokens) for tokens in SpotSignatures().token_sets(texts))
+    assert alone == short < long and len(long - alone) == 50
+
+
 def test_pruning_hides_only_what_is_below_the_threshold(spark):
     pairs = [(STORY, STORY[:end]) for end in (20, 50, 75, 90)]
     sets = [map(signatures, pair) for pair in pairs]
