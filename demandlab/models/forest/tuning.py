@@ -14,7 +14,7 @@ from demandlab.models.forest.scoring import Forest, cut_to_depth
 from demandlab.models.forest.training import ForestSettings, grow_forest
 from demandlab.operators.evaluation import compare_forecasts, labelled
 from demandlab.operators.ranking import RankSearch
-from demandlab.runtime import checkpoint, run_together
+from demandlab.runtime import run_together
 
 VALIDATION_PARTS = 5
 MIN_ROWS = 10
@@ -61,7 +61,7 @@ def try_settings(
     trials = []
     for width in set(split_features):
         deepest = replace(settings, max_depth=max(depths), features_per_split=width)
-        nodes = checkpoint(grow_forest(rows.where(is_fitted), deepest).nodes)
+        nodes = grow_forest(rows.where(is_fitted), deepest).nodes
         checks = (partial(validate, nodes, depth, width) for depth in set(depths))
         trials += run_together(rows.sparkSession, *checks)
     return sorted(trials, key=lambda trial: (trial.valid_rmse, *trial[:2]))

@@ -1,5 +1,7 @@
 """Growing and applying forests: the rules of a tree, accuracy, and the paths for large data."""
 
+import os
+import time
 from dataclasses import replace
 from unittest.mock import Mock
 
@@ -214,6 +216,41 @@ def test_all_trees_share_one_scan_per_upper_level(spark, awkward_dir, monkeypatc
     assert scan.call_count == settings.max_depth
 
 
+def test_no_shuffle_stays_on_disk_when_the_next_wave_begins(spark, tiny_dir, monkeypatch):
+    table, grow_wave, left_over = load(spark, tiny_dir, "features_train"), growing._grow_wave, []
+    expected = result(grow_forest(table, FEW_TREES).nodes, "node_id")
+    disks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files() -> set[str]:
+        names = (name for disk in disks for *_, names in os.walk(disk) for name in names)
+        return {name for name in names if name.startswith("shuffle_")}
+
+    def learn_and_note_files(rows):
+        binning = learn_binning(rows)
+        earlier.update(shuffle_files())
+        return binning
+
+    def look_and_grow(*arguments):
+        deadline = time.monotonic() + 5
+        while shuffle_files() - earlier and time.monotonic() < deadline:
+            time.sleep(0.05)
+        left_over.append(shuffle_files() - earlier)
+        return grow_wave(*arguments)
+
+    earlier = set()
+    monkeypatch.setattr(growing, "learn_binning", learn_and_note_files)
+    monkeypatch.setattr(growing, "_grow_wave", look_and_grow)
+    monkeypatch.setattr(growing, "MAX_WAVE_PAIRS", 1)
+    assert result(grow_forest(table, FEW_TREES).nodes, "node_id").equals(expected)
+    assert left_over == [set()] * FEW_TREES.n_trees
+
+
+@pytest.mark.parametrize(("n_rows", "n_trees"), [(50_000, 100), (15_000_000, 6), (10**9, 1)])
+def test_waves_hold_fewer_trees_as_the_rows_grow(n_rows, n_trees):
+    rows = Mock(**{"sparkSession.sparkContext.defaultParallelism": 12})
+    assert growing._trees_per_wave(rows, n_rows, 100) == n_trees
+
+
 def test_a_deep_forest_cut_short_is_the_shallow_forest(spark, tiny_dir):
     table = load(spark, tiny_dir, "features_train")
     cut = result(scoring.cut_to_depth(grow_forest(table, FEW_TREES).nodes, 3), "node_id")
