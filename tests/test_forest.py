@@ -3,6 +3,7 @@
 import os
 import time
 from dataclasses import replace
+from itertools import product
 from unittest.mock import Mock
 
 import numpy as np
@@ -125,6 +126,31 @@ def test_trees_do_not_depend_on_where_their_nodes_are_grown(spark, awkward_dir,
     assert result(grow_forest(table.repartition(7), FEW_TREES).nodes, "node_id").equals(in_tasks)
 
 
+@pytest.mark.parametrize("n_candidates", [1, 4, 15])
+def test_flags_are_counted_together_and_give_their_own_cells(monkeypatch, n_candidates):
+    rng, n_bins, sizes = np.random.default_rng(0), [2, 64, 1, 3, *[2] * 11], np.array([150, 1, 49])
+    bins = [rng.integers(n, size=200, dtype=np.uint8) for n in n_bins]
+    target, weight = rng.integers(-999, 999, 200) * 1.0, rng.integers(1, 9, 200, dtype=np.uint8)
+    rules = ForestSettings(features_per_split=n_candidates).rules(splits.Packing.of(n_bins))
+    sample, peak = splits.Sample(rules.packing.pack(bins), target, weight), splits.exponent_fields
+    nodes = np.zeros(3, splits.NODE)
+    nodes["node_id"], nodes["n_rows"], nodes["peak"] = [4, 5, 6], sizes, peak(target).max()
+    one_pass = Mock(wraps=splits._count_byte)
+    monkeypatch.setattr(splits, "_count_byte", one_pass)
+    cells = pd.DataFrame(splits.count_cells(nodes, sizes, sample, rules))
+    assert one_pass.call_count <= 5
+
+    expected = []
+    for node_id, features in zip(nodes["node_id"], rules.candidates(nodes), strict=True):
+        for feature, number in product(features, range(splits.N_BINS)):
+            rows = (nodes["node_id"].repeat(sizes) == node_id) & (bins[feature] == number)
+            if rows.any():
+                sums = rows.sum(), weight[rows].sum(), weight[rows] @ target[rows]
+                expected.append([node_id, feature, number, *sums, peak(target[rows]).max()])
+    cells["total"] *= 2.0**cells.scale
+    assert cells.drop(columns=["attempt", "scale"]).to_numpy().tolist() == expected
+
+
 def test_each_tree_draws_its_own_bootstrap_sample():
     rows = np.arange(100_000)
     first, second = (splits.bootstrap(rows, rows, rows, tree_id) for tree_id in (1, 2))
