@@ -2,8 +2,8 @@
 
 import math
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import cached_property
+from collections.abc import Callable, Iterator, Sequence
+from functools import cached_property, partial
 from pathlib import Path
 from typing import NamedTuple, Self
 
@@ -26,6 +26,9 @@ from demandlab.sources.tables import require_columns
 MAX_BROADCAST_NODES = 2**22
 NODES_PER_TASK = 200_000
 
+# A task gathers about this many feature values, 32 MB, and opens each tree once for them all.
+VALUES_PER_PASS = 2**22
+
 _ARRAY_TYPES = (np.int16, np.float64, np.int32)
 _PACKED = "tree_id bigint, " + ", ".join(f"{name} binary" for name in Tree._fields)
 
@@ -57,7 +60,7 @@ class Forest:
 
     Tasks pack each tree into flat arrays, which reach the executors once, however often the
     forest scores. A forest grows with its training data, so only a small one is broadcast. A
-    large one goes to the executors' disks as files, which their workers map into memory.
+    large one goes to the executors' disks as files, of which a worker maps one at a time.
 
     A saved forest brings its ``summary`` and the folder of its ``packed`` trees along.
     """
@@ -102,8 +105,8 @@ class Forest:
         )
 
     @cached_property
-    def _shipped(self) -> Callable[[], Iterable[pa.Table]]:
-        """Send the packed trees to the executors; the result fetches them inside a task."""
+    def _shipped(self) -> list[Callable[[], pa.Table]]:
+        """Send the packed trees to the executors; each result opens some of them inside a task."""
         spark = self.nodes.sparkSession
         is_small = self.n_nodes <= MAX_BROADCAST_NODES
         if not is_small and self._packed is None:
@@ -112,27 +115,56 @@ class Forest:
         if is_small:
             trees = spark.read.schema(_PACKED).parquet(*paths) if paths else self._pack()
             shared = spark.sparkContext.broadcast(trees.toArrow())
-            return lambda: [shared.value]
+            return [lambda: shared.value]
         for path in paths:
             spark.sparkContext.addFile(path)
-        return lambda: (_mapped(path.rpartition("/")[2]) for path in paths)
+        return [partial(_mapped, path.rpartition("/")[2]) for path in paths]
 
     def _leaf_sum(self) -> Column:
         """The sum of the reached leaves' values; null if a feature is null or NaN."""
-        fetch_trees = self._shipped
+        parts = self._shipped
 
-        def leaf_sum(*columns: pa.Array) -> pa.Array:
-            rows = np.column_stack([np.asarray(column, np.float64) for column in columns])
-            total = np.zeros(len(rows))
-            for tree in _in_id_order(fetch_trees()):
-                total += tree.threshold.take(tree.leaves(rows))
-            return pa.array(total, mask=np.isnan(rows).any(axis=1))
+        def leaf_sum(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+            return _leaf_sums(parts, batches)
 
         # Leaves test column 0, which sends every row left. That frees a leaf's threshold to
         # hold its value.
         return F.arrow_udf(leaf_sum, "double")(F.lit(-math.inf), *map(quote, self.features))
 
 
+def _leaf_sums(
+    parts: Sequence[Callable[[], pa.Table]], batches: Iterator[tuple[pa.Array, ...]]
+) -> Iterator[pa.Array]:
+    """Walk one tree after another, by id, which makes a forecast the same to the last bit."""
+    places = sorted(
+        (tree_id, part, row)
+        for part, open_part in enumerate(parts)
+        for row, tree_id in enumerate(open_part()["tree_id"].to_pylist())
+    )
+    for blocks in _gathered(batches):
+        totals = [np.zeros(len(rows)) for rows in blocks]
+        for _, part, row in places:
+            tree = _tree_at(parts[part](), row)
+            for total, rows in zip(totals, blocks, strict=True):
+                total += tree.threshold.take(tree.leaves(rows))
+        for total, rows in zip(totals, blocks, strict=True):
+            yield pa.array(total, mask=np.isnan(rows).any(axis=1))
+
+
+def _gathered(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[list[np.ndarray]]:
+    """Each batch as a matrix, in groups of about ``VALUES_PER_PASS`` values."""
+    blocks = []
+    for batch in batches:
+        # A lone column comes without a tuple around it.
+        columns = batch if isinstance(batch, tuple) else [batch]
+        blocks.append(np.column_stack([np.asarray(column, np.float64) for column in columns]))
+        if sum(rows.size for rows in blocks) >= VALUES_PER_PASS:
+            yield blocks
+            blocks = []
+    if blocks:
+        yield blocks
+
+
 def _mapped(name: str) -> pa.Table:
     """A shipped file of trees, mapped into memory. The first task to need it unpacks it."""
     shipped = Path(SparkFiles.get(name))
@@ -144,14 +176,15 @@ def _mapped(name: str) -> pa.Table:
     return feather.read_table(flat, memory_map=True)
 
 
-def _in_id_order(tables: Iterable[pa.Table]) -> list[Tree]:
-    """Views of the packed trees, in the order that makes a forecast the same to the last bit."""
-    trees = {
-        tree_id.as_py(): Tree(*map(np.frombuffer, (a.as_buffer() for a in arrays), _ARRAY_TYPES))
-        for table in tables
-        for tree_id, *arrays in zip(*table.columns, strict=True)
-    }
-    return [trees[tree_id] for tree_id in sorted(trees)]
+def _tree_at(trees: pa.Table, row: int) -> Tree:
+    """A view of one packed tree. It goes by the buffers, since Arrow copies a value it looks up."""
+    arrays = []
+    for name, dtype in zip(Tree._fields, _ARRAY_TYPES, strict=True):
+        value = trees[name].slice(row, 1).chunk(0).cast(pa.large_binary())
+        _, offsets, data = value.buffers()
+        start, end = np.frombuffer(offsets, np.int64, value.offset + 2)[-2:].tolist()
+        arrays.append(np.frombuffer(data[start:end], dtype))
+    return Tree(*arrays)
 
 
 def _link_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

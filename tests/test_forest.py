@@ -3,11 +3,13 @@
 import os
 import time
 from dataclasses import replace
+from functools import partial
 from itertools import product
 from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from numpy.testing import assert_allclose
 from pyspark.ml.feature import VectorAssembler
@@ -197,6 +199,26 @@ def test_a_forest_too_large_to_broadcast_scores_in_one_pass(spark, tiny_dir, mon
     assert "features_new" in plan and plan.count(") ArrowEvalPython") == 1
 
 
+def test_scoring_holds_one_part_of_a_forest_at_a_time_and_copies_no_tree(monkeypatch):
+    n_nodes, held = 50_000, []
+
+    def open_part(*tree_ids: int) -> pa.Table:
+        held.append(pa.total_allocated_bytes())
+        columns = {"tree_id": tree_ids, "feature": [bytes(2 * n_nodes)] * 2}
+        columns["threshold"] = [np.full(n_nodes, 1 / tree_id).tobytes() for tree_id in tree_ids]
+        return pa.table(columns | {"left": [bytes(4 * n_nodes)] * 2})
+
+    monkeypatch.setattr(scoring, "VALUES_PER_PASS", 4)
+    parts = [partial(open_part, tree_id + 20, tree_id) for tree_id in range(20, 0, -1)]
+    sums = scoring._leaf_sums(parts, iter([(pa.array([-np.inf, None]),)] * 3))
+    expected = np.cumsum(1 / np.arange(1, 41))[-1]
+    assert [batch.to_pylist() for batch in sums] == [[expected, None]] * 3
+    part = open_part(1, 2)
+    assert max(held) - held[0] < 2 * part.nbytes
+    packed = np.frombuffer(part["threshold"].chunk(0).buffers()[2])
+    assert np.shares_memory(scoring._tree_at(part, 1).threshold, packed)
+
+
 def test_a_saved_forest_scores_without_its_nodes(spark, tiny_dir, out_dir, monkeypatch):
     nodes, new = load(spark, tiny_dir, "saved_forest"), load(spark, tiny_dir, "features_new")
     expected = result(Forest(nodes).predict(new), "row_id")
