@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from demandlab.errors import MissingInput
 from demandlab.functions.sql import array, literal, named, quote
 from demandlab.models.forest.trees import Tree
-from demandlab.runtime import fresh_folder
+from demandlab.runtime import SHORT_LIVED_SHUFFLES, fresh_folder, preferred_settings
 from demandlab.sources import files
 from demandlab.sources.tables import require_columns
 
@@ -85,7 +85,9 @@ class Forest:
 
     def packed_into(self, folder: str) -> Self:
         """Write the packed trees to a new folder, and return the forest that scores from there."""
-        self._pack().write.parquet(folder)
+        trees_per_file = max(NODES_PER_TASK * self.n_trees // self.n_nodes, 1)
+        with preferred_settings(self.nodes.sparkSession, SHORT_LIVED_SHUFFLES):
+            self._pack().write.option("maxRecordsPerFile", trees_per_file).parquet(folder)
         return type(self)(self.nodes, self.summary, folder)
 
     def _pack(self) -> DataFrame:
@@ -101,7 +103,8 @@ class Forest:
                 "node_depth = 0 AS is_root",
             )
             .repartition(math.ceil(self.n_nodes / NODES_PER_TASK), "tree_id")
-            .mapInArrow(_link_trees, _PACKED)
+            .groupBy("tree_id")
+            .applyInArrow(_link_tree, _PACKED)
         )
 
     @cached_property
@@ -187,18 +190,12 @@ def _tree_at(trees: pa.Table, row: int) -> Tree:
     return Tree(*arrays)
 
 
-def _link_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per tree, with the bytes of its arrays."""
-    if not (received := list(batches)):
-        return
-    nodes = pa.Table.from_batches(received)
-    tree_id = nodes["tree_id"].to_numpy()
-    columns = {name: nodes[name].to_numpy() for name in nodes.column_names[1:]}
-    order = np.lexsort((columns["node_id"], tree_id))
-    for places in np.split(order, np.flatnonzero(np.diff(tree_id[order])) + 1):
-        tree = Tree.link(**{name: values[places] for name, values in columns.items()})
-        arrays = {name: [values.tobytes()] for name, values in tree._asdict().items()}
-        yield pa.record_batch({"tree_id": tree_id[places[:1]], **arrays})
+def _link_tree(nodes: pa.Table) -> pa.Table:
+    """From the nodes of one tree, one row with the bytes of its arrays."""
+    order = nodes["node_id"].to_numpy().argsort()
+    tree = Tree.link(**{name: nodes[name].to_numpy()[order] for name in nodes.column_names[1:]})
+    arrays = {name: [values.tobytes()] for name, values in tree._asdict().items()}
+    return pa.table({"tree_id": nodes["tree_id"][:1], **arrays})
 
 
 def cut_to_depth(nodes: DataFrame, depth: int) -> DataFrame:

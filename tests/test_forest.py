@@ -5,11 +5,13 @@ import time
 from dataclasses import replace
 from functools import partial
 from itertools import product
+from pathlib import Path
 from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from numpy.testing import assert_allclose
 from pyspark.ml.feature import VectorAssembler
@@ -219,6 +221,18 @@ def test_scoring_holds_one_part_of_a_forest_at_a_time_and_copies_no_tree(monkeyp
     assert np.shares_memory(scoring._tree_at(part, 1).threshold, packed)
 
 
+def test_large_trees_are_packed_and_saved_one_by_one(spark, tiny_dir, out_dir, monkeypatch):
+    nodes, new = load(spark, tiny_dir, "saved_forest"), load(spark, tiny_dir, "features_new")
+    forest = Forest(nodes.where("tree_id <= 12"))
+    expected = result(forest.predict(new), "row_id")
+    monkeypatch.setattr(scoring, "MAX_BROADCAST_NODES", 0)
+    monkeypatch.setattr(scoring, "NODES_PER_TASK", forest.n_nodes // forest.n_trees)
+    saved = save_forest(out_dir, forest.nodes, KEPT)
+    trees_by_file = [len(pq.read_table(path)) for path in Path(out_dir).glob("_trees/*.parquet")]
+    assert max(trees_by_file) == 1 and sum(trees_by_file) == forest.n_trees > 1
+    assert result(saved.predict(new), "row_id").equals(expected)
+
+
 def test_a_saved_forest_scores_without_its_nodes(spark, tiny_dir, out_dir, monkeypatch):
     nodes, new = load(spark, tiny_dir, "saved_forest"), load(spark, tiny_dir, "features_new")
     expected = result(Forest(nodes).predict(new), "row_id")
