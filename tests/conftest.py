@@ -4,7 +4,7 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tests.awkward import write_awkward_tables
 
@@ -59,6 +59,19 @@ def out_dir(tmp_path) -> str:
     return str(tmp_path / "out")
 
 
+@pytest.fixture
+def written(monkeypatch) -> dict[str, DataFrame]:
+    """Fills with each DataFrame that is written as Parquet, by its path."""
+    tables, write = {}, DataFrameWriter.parquet
+
+    def note_and_write(writer: DataFrameWriter, path: str, **options) -> None:
+        tables[path] = writer._df
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return tables
+
+
 @pytest.fixture
 def setting(spark):
     """Sets options of the session for the length of one test."""

@@ -2,6 +2,7 @@
 
 import json
 import math
+import re
 from collections.abc import Sequence
 from pathlib import Path
 
@@ -83,6 +84,11 @@ def plan_of(table: DataFrame, capsys) -> str:
     return capsys.readouterr().out
 
 
+def steps_of(table: DataFrame, capsys) -> list[str]:
+    """The names of the physical plan's operators."""
+    return re.findall(r"^\(\d+\) (\w+)", plan_of(table, capsys), re.MULTILINE)
+
+
 def evaluate(spark: SparkSession, expression: str, values: Sequence, kind: str = "string") -> list:
     """The expression's result for each value of a column ``x``."""
     table = small_table(spark, ([value] for value in values), f"x {kind}")
