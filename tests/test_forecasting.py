@@ -6,12 +6,13 @@ import pytest
 from numpy.testing import assert_allclose
 
 from demandlab.columns import CATEGORICAL_INPUTS, NUMERIC_INPUTS
+from demandlab.plans.history import stored_history
 from demandlab.plans.refresh import refresh_and_forecast
 from demandlab.queries import cleaning_sql, production, production_sql, training
 from demandlab.queries.shared_sql import REQUESTS
 from demandlab.sources.tables import table_paths
 from tests import brute_force
-from tests.helpers import frame, result, run_sql, write_frame
+from tests.helpers import frame, result, run_sql, steps_of, write_frame
 
 
 def refitted_forecasts(history: pd.DataFrame, rows: pd.DataFrame) -> np.ndarray:
@@ -38,6 +39,15 @@ def test_repeating_a_refresh_changes_nothing(spark, awkward_dir, out_dir):
     pd.testing.assert_frame_equal(*runs, rtol=1e-10)
 
 
+def test_a_refresh_shuffles_once_per_table_it_stores(spark, tiny_dir, out_dir, written, capsys):
+    paths = table_paths(tiny_dir, "inventory_raw", "demand_history", "scoring_requests")
+    refresh_and_forecast(spark, *paths, out_dir)
+    versions = stored_history(spark, out_dir).store
+    for path in (versions.folder(0), versions.folder(1), f"{out_dir}/forecasts"):
+        moves = [step for step in steps_of(written[path], capsys) if step.endswith("Exchange")]
+        assert moves == ["Exchange"]
+
+
 def test_each_month_is_forecast_from_the_months_before_it(spark, data_dir):
     history = frame(data_dir, "demand_history")
     history = history[history.date_timestamp.between(-9_214_560_000, 9_214_646_399)]
