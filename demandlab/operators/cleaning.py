clean_mixed_date_export: stop rescanning for what the job already knows

Symptom: Cleaning an export of 2.05 million rows read 24.8 million, in twelve full passes.
Evidence: Box plots and frequencies each scanned the clean table to count values that the raw insights had just counted. Finding the first five rows and fetching 100 known ids took about 2 million rows each.
Fix: Clean the stored distinct values and build both charts from their counts. Use the drawn ids to skip Parquet pages when fetching the production rows, and to bound the search for the first rows. Every table and report is still written.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1251 -> 957 s, shuffle 0.40 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 2.42 GB, longest task 47 -> 30 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 5770 -> 3557 s, shuffle 2.32 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 18.22 -> 14.28 GB, longest task 108 -> 48 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1100 -> 835 s, shuffle 0.30 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 3.00 -> 2.41 GB, longest task 44 -> 27 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -77,6 +77,39 @@ def _clean_columns(export: DataFrame, keys: Collection[str] = ()) -> dict[str, s
     return columns
 
 
+def clean_distinct_values(
+    export: DataFrame, counted: DataFrame, date_formats: Sequence[str] = (DAY_FIRST_FORMAT,)
+) -> DataFrame:
+    """The clean table's values and their row counts, from the export's ``distinct_values``.
+
+    Each rule looks at a single value, so no row of the export is read. The result has
+    column_name, text_value, number_value and n_rows; spellings that merge keep a row each.
+    """
+    _, texts = column_kinds(export)
+    cells, sources = {}, {}
+    for name in export.drop(ROW_ID).columns:
+        value = "text_value" if name in texts else "number_value"
+        cells[name] = f"IF(column_name = {literal(name)}, {value}, NULL)"
+        sources[RULES[name].output if name in RULES else name] = name
+    if "date_text" in cells:
+        sources["date_timestamp"] = "date_text"
+    # A value's column and count take the place of the row's id, which cleaning leaves alone.
+    rows = counted.selectExpr(f"struct(column_name, n_rows) AS {ROW_ID}", *aliased(cells))
+    cleaned = clean_records(rows, date_formats=date_formats)
+
+    def by_source(names: Sequence[str], expression: Callable[[str], str]) -> str:
+        cases = (f"WHEN {literal(sources[name])} THEN {expression(name)}" for name in names)
+        return f"CASE {ROW_ID}.column_name {' '.join(cases)} END" if names else "NULL"
+
+    numeric, categorical = ([n for n in names if n in sources] for names in column_kinds(cleaned))
+    return cleaned.selectExpr(
+        f"string({by_source(numeric + categorical, literal)}) AS column_name",
+        f"string({by_source(categorical, quote)}) AS text_value",
+        f"double({by_source(numeric, quote)}) AS number_value",
+        f"{ROW_ID}.n_rows",
+    ).where("column_name IS NOT NULL")
+
+
 def cleaning_summary(export: DataFrame) -> DataFrame:
     """One row: the shape before and after cleaning, duplicates, and values that were lost."""
     cleaned = {name: value for name, value in _clean_columns(export).items() if name != ROW_ID}

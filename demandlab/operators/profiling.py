@@ -25,8 +25,18 @@ def summary_rows(table: DataFrame, rows: Iterable[Mapping[str, str]]) -> DataFra
     return table.selectExpr(f"{array(map(struct, rows))} AS rows").selectExpr("inline(rows)")
 
 
-def first_rows(table: DataFrame, count: int = 5, key: str = ROW_ID) -> DataFrame:
-    """The rows with the smallest keys. Finding those first lets the scan skip the rest."""
+def first_rows(
+    table: DataFrame, count: int = 5, key: str = ROW_ID, sample: DataFrame | None = None
+) -> DataFrame:
+    """The rows with the smallest keys. Finding those first lets the scan skip the rest.
+
+    They come no later than the first rows of any ``sample`` of the table, so the search for
+    them skips whatever follows those.
+    """
+    if sample is not None:
+        known = sample.select(key).dropna().orderBy(key).take(count)
+        if known and len(known) == count:
+            table = table.where(f"{quote(key)} IS NULL OR {quote(key)} <= {literal(known[-1][0])}")
     (last,) = table.select(key).orderBy(key).limit(count).selectExpr(f"max({quote(key)})").first()
     return table.where(f"{quote(key)} <= {literal(last)}").orderBy(key).limit(count)
 
@@ -83,12 +93,28 @@ def stack_levels(table: DataFrame, columns: Sequence[str], keep: Sequence[str] =
     return table.selectExpr(*map(quote, keep), f"posexplode({levels}) AS (column_no, level)")
 
 
-def level_counts(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The row count of each non-null level of each column; levels compare exactly."""
+def stack_counted(counted: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The ``distinct_values`` of some columns as cells: column_no, level, value and n_rows."""
+    column_no = f"int(array_position({array(map(literal, columns))}, column_name)) - 1"
+    return counted.where(counted.column_name.isin(*columns)).selectExpr(
+        f"{column_no} AS column_no", "text_value AS level", "number_value AS value", "n_rows"
+    )
+
+
+def level_counts(
+    table: DataFrame, columns: Sequence[str], counted: DataFrame | None = None
+) -> DataFrame:
+    """The row count of each non-null level of each column; levels compare exactly.
+
+    If the table's texts are already ``counted``, as by ``distinct_values``, it is not scanned.
+    """
+    if counted is None:
+        cells, n_rows = stack_levels(table, columns), "count(*)"
+    else:
+        cells, n_rows = stack_counted(counted, columns), "coalesce(sum(n_rows), 0)"
     return (
-        stack_levels(table, columns)
-        .where("level IS NOT NULL")
+        cells.where("level IS NOT NULL")
         .groupBy("column_no", "level")
-        .agg(*named(n_rows="count(*)"))
+        .agg(*named(n_rows=n_rows))
         .selectExpr(f"{pick(columns, 'column_no')} AS column_name", "level", "n_rows")
     )
