@@ -16,6 +16,7 @@ from demandlab.operators import joins
 from demandlab.operators.cleaning import clean_records
 from demandlab.operators.duplicates import duplicate_members
 from demandlab.queries import (
+    cleaning,
     cleaning_sql,
     csv_files,
     csv_files_sql,
@@ -25,7 +26,7 @@ from demandlab.queries import (
     streams,
     streams_sql,
 )
-from demandlab.sources.tables import load, small_table, table_path
+from demandlab.sources.tables import Outputs, load, small_table, table_path
 from tests.helpers import assert_same_rows, plan_of, result, run_sql
 
 
@@ -153,3 +154,16 @@ def test_preferred_settings_yield_to_the_session_and_leave_no_trace(spark, setti
         assert spark.conf.get(chosen) == "9000"
         assert spark.conf.get(left_open) == runtime.PREFERRED_SETTINGS[left_open]
     assert (spark.conf.get(chosen), spark.conf.get(left_open, None)) == ("9000", None)
+
+
+def test_mixed_dates_are_cleaned_by_methods_short_enough_to_compile(spark, tiny_dir, monkeypatch):
+    key, limits, write = "spark.sql.codegen.hugeMethodLimit", {}, Outputs.table
+
+    def note_and_write(out, name, table):
+        limits[name] = int(spark.conf.get(key))
+        return write(out, name, table)
+
+    monkeypatch.setattr(Outputs, "table", note_and_write)
+    settings = spark.conf.getAll
+    cleaning.clean_mixed_date_export(spark, tiny_dir)
+    assert limits["clean"] <= 8000 and spark.conf.getAll == settings
